@@ -24,12 +24,16 @@ STAGES = ("collect", "load", "features", "scores", "serving", "publish")
 
 @dataclass(frozen=True)
 class WeeklyRefresh:
-    """One refresh, named by its run time. Each stage is a method that can run alone and returns its row count."""
+    """One refresh, named by its run time. Each stage is a method that can run alone and returns its row count.
+
+    Without a `seed` queues have their expected length. The cluster model lies in `model_dir`, or among the inputs.
+    """
 
     warehouse: Warehouse
     data_dir: str
     run_time: datetime
     seed: int | None = None
+    model_dir: str | None = None
 
     def run(self) -> dict[str, int]:
         """Run the stages not finished yet. One that fails or yields no rows is not finished and stops the rest."""
@@ -59,7 +63,7 @@ class WeeklyRefresh:
         return load_day(self.warehouse, self.warehouse.day_files, self.day)
 
     def features(self) -> int:
-        model = ClusterModel.load(self.warehouse.spark, self.data_dir)
+        model = ClusterModel.load(self.warehouse.spark, self.model_dir or self.data_dir)
         return serve.refresh_features(self.warehouse, self._raw_places(), model, self.run_time)
 
     def scores(self) -> int:

@@ -6,7 +6,6 @@ its `beam` nearest pivots, so the work per vector and layer is constant. No laye
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from placeflow.functions.values import uniform_draw
 from placeflow.functions.workers import shipped
 from placeflow.operators.dedupe import top_per_key
 from placeflow.operators.reuse import materialize
-from placeflow.operators.skew import spread_join
+from placeflow.operators.skew import slice_count, spread_join
 
 SEEKERS_PER_GROUP = 20_000
 DISTANCES_PER_BLOCK = 2_000_000
@@ -25,23 +24,20 @@ DISTANCES_PER_BLOCK = 2_000_000
 
 def nearest_neighbours(points: DataFrame, wanted: int, fan_out: int = 128, beam: int = 8) -> DataFrame:
     """From (`id`, `vector`) to (`id`, `nearest`): `wanted` structs of true `squared_distance` and `id`, in order."""
-    # Equal vectors are searched once. Their first few ids are all that any result can name.
+    # Equal vectors form one site and are searched once. Their first few ids are all that any result can name.
     leading = top_per_key(points, ["vector"], ["id"], wanted + 1, "_position")
-    sites = leading.groupBy("vector").agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
-    sites = materialize(sites)
+    sites = materialize(leading.groupBy("vector").agg(F.min("id").alias("site"), F.collect_list("id").alias("ids")))
     total, first_site = sites.agg(F.count("*"), F.min("site")).first()
 
     beam = max(beam, wanted + 1)
-    probes, cells = sites.withColumns({"cell": F.lit(0).cast("bigint"), "choice": F.lit(1)}), 1
+    probes, cells = sites.selectExpr("*", "0 as choice", "0L as cell"), 1
     for size in _layer_sizes(total, fan_out):
         is_pivot = (uniform_draw(F.col("site")) < size / total) | (F.col("site") == first_site)
         pivots = probes.where(is_pivot).withColumn("ids", F.array("site"))
-        chosen = _search(probes, pivots, beam, seekers_per_cell=total * min(1, beam / cells))
-        chosen = materialize(sites.join(chosen, "site"))
-        probes = chosen.select(*sites.columns, F.posexplode("nearest.id").alias("choice", "cell"))
-        probes, cells = probes.withColumn("choice", F.col("choice") + 1), size
+        routed = materialize(sites.join(_search(probes, pivots, beam, _shares(sites, total, cells, beam)), "site"))
+        probes, cells = routed.select(*sites.columns, F.posexplode("nearest.id").alias("choice", "cell")), size
 
-    found = _search(probes, probes, wanted + 1, seekers_per_cell=total * min(1, beam / cells))
+    found = _search(probes, probes, wanted + 1, _shares(sites, total, cells, beam))
     matched = spread_join(points, sites.join(found, "site").select("vector", "nearest"), ["vector"], salt_by="id")
     others = F.filter("nearest", lambda match: match.id != F.col("id"))
     return matched.select("id", F.slice(others, 1, wanted).alias("nearest"))
@@ -55,22 +51,29 @@ def _layer_sizes(total: int, fan_out: int) -> list[int]:
     return sizes[:-1]
 
 
-def _search(probes: DataFrame, targets: DataFrame, keep: int, seekers_per_cell: float) -> DataFrame:
+def _shares(sites: DataFrame, total: int, cells: int, beam: int) -> int:
+    """Into how many groups the seekers of a cell are dealt, to keep the groups small and all tasks busy."""
+    return math.ceil(max(total * min(beam, cells) / SEEKERS_PER_GROUP, slice_count(sites)) / cells)
+
+
+def _search(probes: DataFrame, targets: DataFrame, keep: int, shares: int) -> DataFrame:
     """Per site, the `keep` nearest among the targets filed under the cells that it probes."""
-    shares = max(1, math.ceil(seekers_per_cell / SEEKERS_PER_GROUP))
-    seekers = probes.select("cell", F.pmod(F.hash("site"), F.lit(shares)).alias("share"), "site", "vector")
-    filed = targets.where("choice = 1").selectExpr(
+    seekers = probes.selectExpr("cell", f"pmod(hash(site), {shares}) as share", "site", "vector")
+    filed = targets.where("choice = 0").selectExpr(
         "cell as home", f"explode(sequence(0, {shares - 1})) as copy", "ids as target_ids", "vector as target"
     )
+    compare = shipped(_nearest_in_cell)
     groups = seekers.groupBy("cell", "share").cogroup(filed.groupBy("home", "copy"))
-    compare = partial(shipped(_nearest_in_cell), keep)
-    matches = groups.applyInArrow(lambda left, right: compare(left, right), "site bigint, distances array<double>, ids array<bigint>")
-    pairs = F.arrays_zip(F.col("distances").alias("squared_distance"), F.col("ids").alias("id"))
-    return matches.groupBy("site").agg(F.slice(F.sort_array(F.flatten(F.collect_list(pairs))), 1, keep).alias("nearest"))
+    matches = groups.applyInArrow(
+        lambda asking, offered: compare(asking, offered, keep),
+        "site bigint, squared_distance array<double>, id array<bigint>",
+    )
+    candidates = F.flatten(F.collect_list(F.arrays_zip("squared_distance", "id")))
+    return matches.groupBy("site").agg(F.slice(F.sort_array(candidates), 1, keep).alias("nearest"))
 
 
-def _nearest_in_cell(keep: int, seekers: pa.Table, targets: pa.Table) -> pa.Table:
-    schema = pa.schema({"site": pa.int64(), "distances": pa.list_(pa.float64()), "ids": pa.list_(pa.int64())})
+def _nearest_in_cell(seekers: pa.Table, targets: pa.Table, keep: int) -> pa.Table:
+    schema = pa.schema({"site": pa.int64(), "squared_distance": pa.list_(pa.float64()), "id": pa.list_(pa.int64())})
     if not len(seekers) or not len(targets):
         return schema.empty_table()
     id_lists = targets["target_ids"].combine_chunks()
@@ -79,13 +82,22 @@ def _nearest_in_cell(keep: int, seekers: pa.Table, targets: pa.Table) -> pa.Tabl
     ids, vectors = ids[by_id], _matrix(targets["target"])[id_lists.value_parent_indices().to_numpy()[by_id]]
     asked, norms = _matrix(seekers["vector"]), (vectors**2).sum(1)
     blocks = np.array_split(asked, math.ceil(len(asked) * len(vectors) / DISTANCES_PER_BLOCK))
-    picks = np.concatenate([np.argsort(norms - 2 * block @ vectors.T, kind="stable")[:, :keep] for block in blocks])
+    picks = np.concatenate([_smallest(norms - 2 * block @ vectors.T, keep) for block in blocks])
     distances = ((asked[:, None, :] - vectors[picks]) ** 2).sum(2)
     offsets = np.arange(0, picks.size + 1, picks.shape[1], dtype=np.int32)
     lists = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (distances, ids[picks])]
     return pa.table([seekers["site"], *lists], schema=schema)
 
 
+def _smallest(scores: np.ndarray, keep: int) -> np.ndarray:
+    """The positions of each row's `keep` smallest scores, the earlier on ties. Overwrites the scores."""
+    picks = np.empty((len(scores), min(keep, scores.shape[1])), int)
+    for pick in picks.T:
+        pick[:] = scores.argmin(1)
+        scores[np.arange(len(scores)), pick] = np.inf
+    return picks
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     values = vectors.combine_chunks().flatten().to_numpy()
     return values.reshape(len(vectors), len(values) // len(vectors))

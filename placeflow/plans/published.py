@@ -1,6 +1,6 @@
 """Statistics, rankings and map views of the published places."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions import geo
@@ -10,21 +10,37 @@ from placeflow.operators.dedupe import top_per_key
 from placeflow.operators.density import dense_areas
 from placeflow.operators.proximity import best_within
 from placeflow.operators.sequence import Sequence, descending
+from placeflow.operators.skew import spread_join
 
+FILTER_LEVELS = ["region", "city", "category"]
 ZOOM_LEVELS = (0, 1, 2)
 
 
 def region_stats(app_places: DataFrame) -> DataFrame:
     """Counts and means by region, city and category; `depth` says how many of the three a row is grouped by."""
-    levels = ["region", "city", "category"]
     rated = F.when(F.col("rating") > 0, F.col("rating"))
-    stats = app_places.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("places"),
-        F.avg("waiting").alias("avg_waiting"),
-        mean_of(F.sum(rated), F.count(rated)).alias("avg_rating"),
+    avg_rating = mean_of(F.sum(rated), F.count(rated))
+    return _with_subtotals(app_places, places=F.count("*"), avg_waiting=F.avg("waiting"), avg_rating=avg_rating)
+
+
+def search_stats(searches: DataFrame, app_places: DataFrame) -> DataFrame:
+    """Searches, searching users and places looked for by region, city and category, at the depths of `region_stats`.
+
+    `searches` has a `user_id` and the `restaurant_id` looked for. An unknown place counts under null.
+    """
+    # Counting first leaves a famous place with one row per user, and these are then dealt out for the join.
+    interests = searches.groupBy("restaurant_id", "user_id").count()
+    places = app_places.select("restaurant_id", *FILTER_LEVELS)
+    located = spread_join(interests, places, ["restaurant_id"], "left", salt_by="user_id", like=searches)
+    return _with_subtotals(
+        located, searches=F.sum("count"), users=F.count_distinct("user_id"), places=F.count_distinct("restaurant_id")
     )
-    return stats.select("depth", *levels, "places", "avg_waiting", "avg_rating")
+
+
+def _with_subtotals(rows: DataFrame, **figures: Column) -> DataFrame:
+    depth = (len(FILTER_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
+    groups = rows.rollup(*FILTER_LEVELS).agg(depth, *(figure.alias(name) for name, figure in figures.items()))
+    return groups.select("depth", *FILTER_LEVELS, *figures)
 
 
 def top_places(app_places: DataFrame, count: int = 10) -> DataFrame:

@@ -13,6 +13,12 @@ def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_health(new_warehouse(spark), *read_inputs(spark, data_dir, "job_runs", "task_runs"), RUN_TIME).lines
 
 
+def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the present alert, in reading order."""
+    report = monitoring.health_report(*read_inputs(spark, data_dir, "job_runs", "task_runs"), RUN_TIME)
+    return monitoring.alert_text(report)
+
+
 def health_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ten-minute health check of the past six weeks would have counted."""
     return monitoring.health_replay(*read_inputs(spark, data_dir, "job_runs", "task_runs"), FIRST_CHECK, RUN_TIME)

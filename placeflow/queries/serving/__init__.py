@@ -32,6 +32,11 @@ def publish_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(warehouse.read(tables.APP_PLACES), INPUTS["app_places"])
 
 
+def serving_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are handed to the app's database, in the order of its key."""
+    return serving.app_extract(map_search(spark, data_dir))
+
+
 def publish_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a publication would change in the app's table, without writing anything."""
     rows = serving.map_rows(*_places_and_scores(spark, data_dir))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.jobs.serve import adopt_app_places
 from placeflow.models.clusters import ClusterModel
 from placeflow.queries.setting import new_warehouse
 from placeflow.schemas import APP_SCORE, SCORE_COLUMNS
@@ -29,9 +28,8 @@ def stream_region_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue and scores in the app's table, following each place's newest reading."""
-    warehouse = new_warehouse(spark)
-    adopt_app_places(warehouse, read_input(spark, data_dir, "app_places"))
-    catch_up(readings.publish_scores(warehouse, replay(spark, data_dir, "waiting_readings")))
+    warehouse, app_places = new_warehouse(spark), read_input(spark, data_dir, "app_places")
+    catch_up(readings.publish_scores(warehouse, replay(spark, data_dir, "waiting_readings"), app_places))
     scores = (f"cast({name} as {APP_SCORE}) as {name}" for name in SCORE_COLUMNS)
     return warehouse.read(tables.APP_PLACES).selectExpr("restaurant_id", "waiting", *scores, "scored_at")
 

@@ -27,6 +27,9 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith((".", "_")))
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_record(self) -> dict:
         stream = self._files.open(self._path)
         try:

@@ -7,6 +7,11 @@ from placeflow.sources.warehouse import TableSpec
 _SCORES = dict.fromkeys(SCORE_COLUMNS, "double")
 _LINE_ORIGIN = {"file_name": "string", "line_no": "bigint", "file_date": "date"}
 
+SEARCH_CALLS = TableSpec(
+    "search_calls", INPUTS["search_pages"] | {"fetch_error": "string", "attempts": "int"}, by_day="crawl_date"
+)
+PAGE_FETCHES = TableSpec("page_fetches", INPUTS["place_pages"] | {"attempts": "int"}, by_day="crawl_date")
+
 RAW_PLACES = TableSpec("raw_places", PLACE)
 ACCEPTED_LINES = TableSpec("accepted_lines", _LINE_ORIGIN | PLACE, ("file_name", "line_no"), by_day="file_date")
 QUARANTINE = TableSpec(
@@ -134,9 +139,7 @@ DISCOVERIES = TableSpec(
     ("id",),
     by_key=True,
 )
-COUNTED_READINGS = TableSpec(
-    "counted_readings", {"reading_id": "bigint", "hour_start": "timestamp"}, by_day="hour_start"
-)
+COUNTED_READINGS = TableSpec("counted_readings", {"reading_id": "bigint", "loaded": "bigint"}, order=("loaded",))
 REGION_WAITING = TableSpec(
     "region_waiting",
     {

@@ -9,6 +9,7 @@ from placeflow.schemas import INPUTS, ddl
 from placeflow.sources.files import Location
 from placeflow.sources.inputs import input_path, read_input
 
+MIN_FILE_BYTES = 512 << 10
 # The columns that put each input's rows in the order in which they arrived.
 ARRIVAL_ORDER = {
     "search_pages": ["request_id"],
@@ -30,13 +31,13 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
 
     A table of enough files is streamed where it lies. One of fewer is first cut into files by order of arrival.
     """
-    rows = read_input(spark, data_dir, name)
+    rows, source = read_input(spark, data_dir, name), Location(spark, input_path(data_dir, name))
     files = len(rows.inputFiles())
-    if files >= batches:
-        return landing_folder(spark, input_path(data_dir, name), name, math.ceil(files / batches))
-    folder = Location(spark, scratch_folder(spark, name))
-    rows.repartitionByRange(batches, *ARRIVAL_ORDER[name]).write.parquet(folder.path)
-    for position, file in enumerate(folder.names(), 1):
-        # The file source takes the oldest file first.
-        (folder / file).set_modified(1000 * position)
-    return landing_folder(spark, folder.path, name, 1)
+    if files < batches:
+        files = batches * min(spark.sparkContext.defaultParallelism, 1 + source.size() // (batches * MIN_FILE_BYTES))
+        source = Location(spark, scratch_folder(spark, name))
+        rows.repartitionByRange(files, *ARRIVAL_ORDER[name]).write.parquet(source.path)
+        for position, file in enumerate(source.names(), 1):
+            # The file source takes the oldest file first.
+            (source / file).set_modified(1000 * position)
+    return landing_folder(spark, source.path, name, math.ceil(files / batches))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from placeflow.functions.clock import hour_start, local_day
 from placeflow.functions.values import mean_of
 from placeflow.jobs.backfill import absorb_readings
+from placeflow.jobs.serve import adopt_app_places
 from placeflow.operators.reuse import cached
 from placeflow.plans.serving import newest_scores
 from placeflow.plans.waiting import TIME, regions
@@ -29,16 +30,18 @@ def waiting_events(warehouse: Warehouse, readings: DataFrame) -> DataStreamWrite
 
 
 def region_waiting(warehouse: Warehouse, readings: DataFrame, app_places: DataFrame) -> DataStreamWriter:
-    """Keep hourly queue figures per region. Repeats are recognised among the readings counted for the same days."""
+    """Keep hourly queue figures per region, counting each reading once.
+
+    The copies of a reading share their load time, so a batch looks for them only among the counted readings of its own
+    span of load times, and Parquet statistics skip the rest.
+    """
     counted, figures = warehouse.table(tables.COUNTED_READINGS), warehouse.table(tables.REGION_WAITING)
 
     def apply(batch: Batch) -> None:
-        (first_day,) = batch.rows.agg(F.min(local_day("hour_start"))).first()
-        if not first_day:
-            return
+        span = batch.rows.agg(F.min("loaded"), F.max("loaded")).first()
+        seen = counted.read().where(F.col("loaded").between(*span)).selectExpr("reading_id", "true as seen")
         once = batch.rows.dropDuplicates(["reading_id"])
-        # A left join keeps its place after the removal of copies; an anti join would be moved before it.
-        seen = counted.read(since=first_day).selectExpr("reading_id", "true as seen")
+        # A left join stays behind the removal of copies; the optimizer would move an anti join before it.
         with cached(once.join(seen, "reading_id", "left").where("seen is null")) as fresh:
             places = fresh.groupBy("hour_start", "id").agg(
                 F.count("*").alias("readings"),
@@ -50,8 +53,8 @@ def region_waiting(warehouse: Warehouse, readings: DataFrame, app_places: DataFr
             batch.fold(figures, _by_region(places.join(regions(app_places), "id", "left")), _by_region)
             batch.append(counted, fresh)
 
-    needed = readings.select("reading_id", "id", "waiting", hour_start(TIME).alias("hour_start"))
-    return writer(warehouse, "region_waiting", needed, apply)
+    times = hour_start(TIME).alias("hour_start"), F.unix_micros("loaded_at").alias("loaded")
+    return writer(warehouse, "region_waiting", readings.select("reading_id", "id", "waiting", *times), apply)
 
 
 def _by_region(figures: DataFrame) -> DataFrame:
@@ -62,8 +65,9 @@ def _by_region(figures: DataFrame) -> DataFrame:
     )
 
 
-def publish_scores(warehouse: Warehouse, readings: DataFrame) -> DataStreamWriter:
-    """Give the places in the stored app table their newest queue and scores. Unknown places are not added."""
+def publish_scores(warehouse: Warehouse, readings: DataFrame, app_places: DataFrame) -> DataStreamWriter:
+    """Give the stored app table, which starts as `app_places`, the newest queues and scores. No place is added."""
+    adopt_app_places(warehouse, app_places)
 
     def apply(batch: Batch) -> None:
         newest = newest_scores(batch.rows).withColumnsRenamed({"id": "restaurant_id", TIME: "scored_at"})
