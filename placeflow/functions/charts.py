@@ -111,8 +111,8 @@ def _measure(pixels: np.ndarray) -> np.ndarray:
 def is_bar_colour(red: np.ndarray, green: np.ndarray, blue: np.ndarray) -> np.ndarray:
     value = np.maximum(np.maximum(red, green), blue)
     chroma = value - np.minimum(np.minimum(red, green), blue)
-    sixths = np.select([value == red, value == green], [green - blue, blue - red + 2 * chroma], red - green + 4 * chroma)
-    hue = np.floor(30 * sixths / np.maximum(chroma, 1) % 180 + 0.5)
+    turn = np.select([value == red, value == green], [green - blue, blue - red + 2 * chroma], red - green + 4 * chroma)
+    hue = np.floor(30 * turn / np.maximum(chroma, 1) % 180 + 0.5)
     saturation = np.floor(255 * chroma / np.maximum(value, 1) + 0.5)
     bounds = ((hue, BAR_HUE), (saturation, BAR_SATURATION), (value, BAR_VALUE))
     return np.logical_and.reduce([(low <= part) & (part <= high) for part, (low, high) in bounds])

@@ -71,4 +71,4 @@ def _triple(values: list[Column]) -> Column:
 
 def _squared(offsets: list[Column]) -> Column:
     u, v, w = offsets
-    return u * u + v * v + w * w
+    return u**2 + v**2 + w**2

@@ -44,8 +44,14 @@ def no_visits() -> Column:
 
 
 def day_part_sums(levels: str) -> dict[str, Column]:
-    """The total of each day part, from the named column of levels."""
-    return {part: F.expr(" + ".join(f"int({levels}[{hour}])" for hour in hours)) for part, hours in DAY_PARTS.items()}
+    """The total of each day part, from the named column of levels.
+
+    Written out as additions, they would fuse with parsing and labelling into a method too long for the JVM to compile.
+    """
+    return {
+        part: F.expr(f"aggregate(array{hours}, 0, (total, hour) -> total + {levels}[hour])")
+        for part, hours in DAY_PARTS.items()
+    }
 
 
 def known_slots(bars: Column) -> Column:

@@ -30,7 +30,7 @@ class Arrivals(NamedTuple):
 
 
 def arrivals(table: Table, rows: DataFrame, day: Column) -> Arrivals | None:
-    """The rows loaded since the table's mark, if any. Those at the mark are taken again, in case more have joined them."""
+    """The rows loaded since the table's mark, if any. Those at the mark are taken again, as more may have come."""
     mark = table.mark("loaded_at")
     if mark is not None:
         rows = rows.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(mark)))

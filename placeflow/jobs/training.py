@@ -2,7 +2,7 @@
 
 import logging
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from placeflow.operators.reuse import cached, materialize
 from placeflow.plans.crawls import current_places
 from placeflow.plans.features import current_measures
 from placeflow.plans.waiting import TIME, settled_readings
+from placeflow.schemas import no_rows
 from placeflow.sources.inputs import read_input
 from placeflow.sources.warehouse import Warehouse
 
@@ -63,17 +64,16 @@ def choose_clusters(
     if fits:
         log.info("separation by number of clusters: %s", {count: fit.separation for count, fit in fits.items()})
         _save_clusters(warehouse, fits[best].model)
-
-    trials = [{"k": count, "separation": fit.separation, "chosen": count == best} for count, fit in fits.items()]
-    distances = F.array(*(fit.model.distances() for fit in fits.values())).cast("array<array<double>>")
-    rows = points.select("id", F.posexplode(distances).alias("position", "distances"))
-    trial = constant(trials, "array<struct<k: int, separation: double, chosen: boolean>>")[F.col("position")]
-    rows = rows.withColumns({"trial": trial, "cluster": nearest_position("distances")})
-    return rows.select("trial.k", "id", "cluster", "trial.separation", "trial.chosen")
+    trials = (
+        points.select(F.lit(count), "id", nearest_position(fit.model.distances()), F.lit(fit.separation))
+        for count, fit in fits.items()
+    )
+    none = no_rows(warehouse.spark, {"k": "int", "id": "bigint", "cluster": "int", "separation": "double"})
+    return reduce(DataFrame.union, trials, none).withColumn("chosen", F.col("k") == best)
 
 
 def _points(places: DataFrame, scaler: Scaler) -> DataFrame:
-    return scaler.encode(places.where(scaler.is_complete())).select("id", "scaled", "flag")
+    return scaler.encode(places.where(scaler.is_complete())).select("id", "flag", *scaler.scaled_names)
 
 
 def _save_clusters(warehouse: Warehouse, model: ClusterModel) -> str:

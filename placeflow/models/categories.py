@@ -72,6 +72,7 @@ def _with_clues(places: DataFrame, hashes: int) -> DataFrame:
         "levels", lambda level, hour: F.concat_ws(" at ", F.ceil(level / F.col("peak") * LEVEL_STEPS), hour)
     )
     day = F.when(F.col("peak") > 0, steps).otherwise(F.array())
-    rows = places.withColumn("profile", parse_profile("hourly_visit")).withColumn("levels", visit_levels(F.col("profile")))
+    rows = places.withColumn("profile", parse_profile("hourly_visit"))
+    rows = rows.withColumn("levels", visit_levels(F.col("profile")))
     rows = rows.withColumn("peak", F.array_max("levels")).withColumn("clues", F.concat(*spelling, day))
     return HashingTF(numFeatures=hashes, inputCol="clues", outputCol="features").transform(rows)

@@ -4,7 +4,6 @@ A place has a few numeric measures and sets at most one category flag. What the
 centroid thus depends only on its category and is looked up, so labelling costs the same for any number of categories.
 """
 
-import json
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -69,12 +68,17 @@ class Scaler:
     def flag_positions(self) -> list[int]:
         return [position for position, name in enumerate(self.columns) if name.startswith(FLAG_PREFIX)]
 
+    @cached_property
+    def scaled_names(self) -> list[str]:
+        return [f"scaled_{self.columns[position]}" for position in self.measure_positions]
+
     def scale(self, raw: np.ndarray | float) -> np.ndarray:
         return (raw - self.center) / self.spread
 
     def is_complete(self) -> Column:
         """Whether a place has every value that the model reads."""
-        return F.expr(" and ".join(f"{name} is not null" for name in NULLABLE_MEASURES if name in self.columns) or "true")
+        known = [f"{name} is not null" for name in NULLABLE_MEASURES if name in self.columns]
+        return F.expr(" and ".join(known) or "true")
 
     def vector(self) -> Column:
         """All scaled values of a place. A column that the data lacks is 0 before scaling."""
@@ -89,11 +93,14 @@ class Scaler:
         return F.array(*items).cast("array<double>")
 
     def encode(self, places: DataFrame) -> DataFrame:
-        """Adds the compact form of `vector`: the `scaled` measures, and the `flag` that is set (from 1; 0 for none)."""
+        """Adds the compact form of `vector`: the `scaled_names`, and the `flag` that is set (from 1; 0 for none).
+
+        A missing measure becomes NaN, which spreads through sums like a null but needs no check in compiled code.
+        """
         categories = [self.columns[position].removeprefix(FLAG_PREFIX) for position in self.flag_positions]
         flag = F.array_position(constant(categories, "array<string>"), F.col("category"))
-        scaled = F.array(*map(self._scaled_measure, self.measure_positions)).cast("array<double>")
-        return places.withColumns({"scaled": scaled, "flag": F.coalesce(flag.cast("int"), F.lit(0))})
+        scaled = (F.coalesce(self._scaled_measure(position), F.lit(np.nan)) for position in self.measure_positions)
+        return places.withColumns(dict(zip(self.scaled_names, scaled), flag=F.coalesce(flag.cast("int"), F.lit(0))))
 
     def _scaled_measure(self, position: int) -> Column:
         return (F.col(self.columns[position]) - float(self.center[position])) / float(self.spread[position])
@@ -142,19 +149,19 @@ class ClusterModel:
 
     def distances(self) -> Column:
         """The squared distance of an encoded place from each centroid."""
-        terms = [f"(scaled[{i}] - at[{i}]) * (scaled[{i}] - at[{i}])" for i in range(len(self.scaler.measure_positions))]
-        tables = f"{_table_sql(self.measure_coordinates)}, {_table_sql(self.flag_distances)}[flag]"
-        return F.expr(f"zip_with({tables}, (at, rest) -> {' + '.join([*terms, 'rest'])})")
+        distances = []
+        for coordinates, by_flag in zip(self.measure_coordinates.tolist(), self.flag_distances.T.tolist()):
+            terms = (f"pow({name} - double('{at!r}'), 2)" for name, at in zip(self.scaler.scaled_names, coordinates))
+            distances.append(F.expr(" + ".join(terms) or "0") + F.get(constant(by_flag, "array<double>"), "flag"))
+        return F.array(*distances).cast("array<double>")
 
-    def assign(self, encoded: DataFrame) -> DataFrame:
+    def label(self, places: DataFrame) -> DataFrame:
         """Adds the nearest `cluster`, the lowest on ties, and the `squared_distance`; null if a measure is null."""
         nearest = F.get(constant(self.clusters, "array<int>"), nearest_position("_distances"))
-        measured = encoded.withColumn("_distances", self.distances())
-        return measured.withColumns({"cluster": nearest, "squared_distance": F.array_min("_distances")}).drop("_distances")
-
-    def label(self, places: DataFrame) -> DataFrame:
-        """`assign` for places that have their measures and `category` but are not encoded yet."""
-        return self.assign(self.scaler.encode(places)).drop("scaled", "flag")
+        distances = F.when(self.scaler.is_complete(), self.distances())
+        measured = self.scaler.encode(places).withColumn("_distances", distances)
+        smallest = F.array_min("_distances")
+        return measured.select(*places.columns, nearest.alias("cluster"), smallest.alias("squared_distance"))
 
 
 def nearest_position(distances: Column | str) -> Column:
@@ -162,10 +169,6 @@ def nearest_position(distances: Column | str) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _table_sql(values: np.ndarray) -> str:
-    return f"from_json('{json.dumps(values.tolist())}', 'array<array<double>>')"
-
-
 def _saved_rows(spark: SparkSession, folder: str, part: str, limit: int) -> list:
     try:
         rows = read_input(spark, folder, part)

@@ -4,14 +4,18 @@ Spark ML's k-means cannot start from saved centroids, and its seeding changes wi
 aggregation, which serves several models at once and returns one row per model, cluster and category flag.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.models.clusters import ClusterModel, Scaler, nearest_position
+from placeflow.functions.workers import shipped
+from placeflow.models.clusters import ClusterModel, Scaler
+from placeflow.schemas import ddl
 
 SEEDING_SAMPLE = 512
 SEEDING_TRIES = 4
@@ -67,13 +71,11 @@ def refit(points: DataFrame, model: ClusterModel, passes: int) -> Pass:
 
 def seeding_sample(points: DataFrame, scaler: Scaler, seed: int, distinct: int) -> Groups:
     """A bounded, repeatable choice of different points: at least `distinct` of them, if there are so many."""
-    drawn = points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").select("flag", "scaled").take(SEEDING_SAMPLE)
-    found = [(flag, *scaled) for flag, scaled in drawn]
+    columns = ["flag", *scaler.scaled_names]
+    found = points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").select(*columns).take(SEEDING_SAMPLE)
     if len(found) == SEEDING_SAMPLE and len(set(found)) < distinct:
-        rare = points.select("flag", "scaled").distinct().orderBy("flag", "scaled").take(distinct)
-        found += [(flag, *scaled) for flag, scaled in rare]
-    table = np.array(found, float).reshape(len(found), 1 + len(scaler.measure_positions))
-    table, counts = np.unique(table, axis=0, return_counts=True)
+        found += points.select(*columns).distinct().orderBy(*columns).take(distinct)
+    table, counts = np.unique(np.array(found, float).reshape(-1, len(columns)), axis=0, return_counts=True)
     return Groups(table[:, 0].astype(int), counts, table[:, 1:] * counts[:, None])
 
 
@@ -97,29 +99,45 @@ def fit(points: DataFrame, scaler: Scaler, sample: Groups, cluster_counts: list[
 
 def _assign_all(points: DataFrame, models: list[tuple[ClusterModel | None, ClusterModel]]) -> list[Pass]:
     """One pass over the points for each pair of an earlier model, if any, and the model to assign with."""
-    unknown = F.lit(None).cast("array<double>")
-    distances = (
-        F.struct((earlier.distances() if earlier else unknown).alias("before"), model.distances().alias("now"))
-        for earlier, model in models
-    )
-    rows = points.select("scaled", "flag", F.posexplode(F.array(*distances)).alias("model", "to"))
-    rows = rows.withColumns({"cluster": nearest_position("to.now"), "former": nearest_position("to.before")})
-    width = len(models[0][1].scaler.measure_positions)
-    totals = rows.groupBy("model", "cluster", "flag").agg(
-        F.count("*"),
-        F.expr("count_if(former != cluster)"),
-        F.expr("coalesce(sum(to.now[former]), 0)"),
-        *(F.expr(f"sum(scaled[{position}])") for position in range(width)),
-    )
-    table = np.array(sorted(totals.collect()), float).reshape(-1, 6 + width)
+    tables = [(_distance_tables(earlier or model), _distance_tables(model)) for earlier, model in models]
+    measures = models[0][1].scaler.scaled_names
+    keys, figures = ["model", "cluster", "flag"], ["places", "switched", "scatter", *measures]
+    schema = ddl(dict.fromkeys(keys, "bigint") | dict.fromkeys(figures, "double"))
+    tally = shipped(_tally)
+    tallies = points.select("flag", *measures).mapInArrow(lambda rows: tally(rows, tables, keys + figures), schema)
+    totals = np.array(sorted(tallies.groupBy(*keys).sum(*figures).collect()), float).reshape(-1, len(keys + figures))
     outcomes = []
     for number, (_, model) in enumerate(models):
-        own = table[table[:, 0] == number]
-        means, sizes = _means(model, own[:, 1].astype(int), Groups(own[:, 2].astype(int), own[:, 3], own[:, 6:]))
-        outcomes.append(Pass(model, means, sizes, int(own[:, 4].sum()), own[:, 5].sum()))
+        own = totals[totals[:, 0] == number]
+        _, clusters, flags, places, switched, scatter = own[:, :6].T
+        means, sizes = _means(model, clusters.astype(int), Groups(flags.astype(int), places, own[:, 6:]))
+        outcomes.append(Pass(model, means, sizes, int(switched.sum()), scatter.sum()))
     return outcomes
 
 
+def _tally(batches: Iterator[pa.RecordBatch], tables: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """For each batch and model, the figures of a pass summed by cluster and flag."""
+    for batch in filter(len, batches):
+        flags, scaled = batch["flag"].to_numpy(), np.column_stack(batch.columns)[:, 1:]
+        span = flags.max() + 1
+        for number, (earlier, current) in enumerate(tables):
+            distances = _distances(scaled, flags, *current)
+            cluster, former = distances.argmin(1), _distances(scaled, flags, *earlier).argmin(1)
+            groups, group_of = np.unique(cluster * span + flags, return_inverse=True)
+            figures = [np.ones(len(batch)), cluster != former, distances[np.arange(len(batch)), former], *scaled.T]
+            keys = [np.full(len(groups), number), *np.divmod(groups, span)]
+            yield pa.record_batch([*keys, *(np.bincount(group_of, figure) for figure in figures)], names=names)
+
+
+def _distance_tables(model: ClusterModel) -> tuple[np.ndarray, np.ndarray]:
+    return model.measure_coordinates, model.flag_distances
+
+
+def _distances(scaled: np.ndarray, flags: np.ndarray, coordinates: np.ndarray, by_flag: np.ndarray) -> np.ndarray:
+    """`ClusterModel.distances` on arrays. In SQL, every pass would have to compile its centroids anew."""
+    return sum((scaled[:, [axis]] - along) ** 2 for axis, along in enumerate(coordinates.T)) + by_flag[flags]
+
+
 def _means(model: ClusterModel, labels: np.ndarray, groups: Groups) -> tuple[ClusterModel, np.ndarray]:
     """The model with each centroid at the mean of the groups labelled with its position; one without any stays."""
     scaler, count = model.scaler, len(model.clusters)
@@ -144,8 +162,7 @@ def _separation(outcome: Pass, scatter: float) -> float | None:
 
 
 def _sample_distances(model: ClusterModel, sample: Groups) -> np.ndarray:
-    offsets = (sample.sums / sample.counts[:, None])[:, None, :] - model.measure_coordinates
-    return np.maximum((offsets**2).sum(2) + model.flag_distances[sample.flags], 0)
+    return np.maximum(_distances(sample.sums / sample.counts[:, None], sample.flags, *_distance_tables(model)), 0)
 
 
 def _centred_on(scaler: Scaler, chosen: Groups) -> ClusterModel:

@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: list[str], order: list[Column | str], count: int, number: str) -> DataFrame:
-    """The first `count` rows of each key, numbered from 1 in the column `number`.
+def top_per_key(
+    rows: DataFrame, keys: list[str], order: list[Column | str], count: int, number: str | None = None
+) -> DataFrame:
+    """The first `count` rows of each key, numbered from 1 in the column `number` if one is named.
 
     Spark applies such a limit in every map task as well, so a key sends at most `count` rows per task into the
     shuffle, however many it has.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(number, position).where(F.col(number) <= count)
+    top = rows.withColumn("_position", position).where(F.col("_position") <= count)
+    return top.withColumnRenamed("_position", number) if number else top.drop("_position")
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+    return top_per_key(rows, keys, order, 1)

@@ -12,9 +12,9 @@ DIVISION = 4
 
 def shortlists(rows: DataFrame, keys: list[str], order: list[str], fields: list[str], size: int) -> DataFrame:
     """Per key: `members`, its first `size` rows as structs in order, and whether it is `crowded` with more."""
-    leading = top_per_key(rows, keys, order, size + 1, "_position")
+    leading = top_per_key(rows, keys, order, size + 1).groupBy(*keys)
     members = F.sort_array(F.collect_list(F.struct(*order, *fields)))
-    return leading.groupBy(*keys).agg(F.slice(members, 1, size).alias("members"), (F.count("*") > size).alias("crowded"))
+    return leading.agg(F.slice(members, 1, size).alias("members"), (F.count("*") > size).alias("crowded"))
 
 
 def into_cells_around(rows: DataFrame, at: str, reach: float, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ DISTANCES_PER_BLOCK = 2_000_000
 def nearest_neighbours(points: DataFrame, wanted: int, fan_out: int = 128, beam: int = 8) -> DataFrame:
     """From (`id`, `vector`) to (`id`, `nearest`): `wanted` structs of true `squared_distance` and `id`, in order."""
     # Equal vectors form one site and are searched once. Their first few ids are all that any result can name.
-    leading = top_per_key(points, ["vector"], ["id"], wanted + 1, "_position")
+    leading = top_per_key(points, ["vector"], ["id"], wanted + 1)
     sites = materialize(leading.groupBy("vector").agg(F.min("id").alias("site"), F.collect_list("id").alias("ids")))
     total, first_site = sites.agg(F.count("*"), F.min("site")).first()
 

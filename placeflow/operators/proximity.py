@@ -37,10 +37,7 @@ def best_within(seekers: DataFrame, offers: DataFrame, metres: float, wanted: in
     finished = []
     while True:
         lists = shortlists(offers, ["asked", "part"], ["cost", "id"], ["load", "at"], max(list_size, wanted))
-        visits = spread_join(asks, lists, ["asked"], salt_by="id").where(
-            (F.col("part.least_load") < F.col("load")) & geo.cell_in_reach(F.col("at"), F.col("part.cell"), side, reach)
-        )
-        progress = materialize(_read_lists(visits, reach, wanted))
+        progress = materialize(_read_lists(spread_join(asks, lists, ["asked"], salt_by="id"), side, reach, wanted))
         finished.append(progress.where(F.size("open") == 0).drop("open"))
         asks = progress.withColumn("asked", F.explode("open")).drop("open")
         if asks.isEmpty():
@@ -56,12 +53,19 @@ def _part(cube: Column, least_load: Column) -> Column:
     return F.struct("kind", cube.alias("cell"), least_load.alias("least_load"))
 
 
-def _read_lists(visits: DataFrame, reach: float, wanted: int) -> DataFrame:
+def _read_lists(visits: DataFrame, side: float, reach: float, wanted: int) -> DataFrame:
     """Per seeker: its `best` offers so far, and the `open` parts whose unlisted offers could still displace one."""
-    suits = F.filter("members", lambda offer: (offer.load < F.col("load")) & geo.within(offer.at, F.col("at"), reach))
+
+    def take(taken: Column, offer: Column) -> Column:
+        suits = (F.size(taken) < wanted) & (offer.load < F.col("load")) & geo.within(offer.at, F.col("at"), reach)
+        return F.when(suits, F.array_append(taken, offer)).otherwise(taken)
+
+    may_suit = F.expr("part.least_load < load") & geo.cell_in_reach(F.col("at"), F.col("part.cell"), side, reach)
+    first_suitable = F.aggregate("members", F.array_repeat(F.get("members", 0), 0), take)
     last = F.element_at("members", -1)
-    unread = F.when(F.col("crowded"), F.struct("part", F.struct(last.cost, last.id).alias("after")))
-    read = visits.withColumns({"found": F.concat("best", F.slice(suits, 1, wanted)), "unread": unread})
+    unread = F.when(may_suit & F.col("crowded"), F.struct("part", F.struct(last.cost, last.id).alias("after")))
+    found = F.when(may_suit, F.concat("best", first_suitable)).otherwise(F.col("best"))
+    read = visits.withColumns({"found": found, "unread": unread})
     seekers = read.groupBy("id", "kind", "at", "load").agg(
         F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_set("found")))), 1, wanted).alias("best"),
         F.collect_list("unread").alias("open"),
@@ -74,7 +78,7 @@ def _read_lists(visits: DataFrame, reach: float, wanted: int) -> DataFrame:
 def _still_needed(offers: DataFrame, asks: DataFrame, wanted: int) -> DataFrame:
     """The offers of the parts asked for. Of those that no division can separate, only the first few can be chosen."""
     asked = spread_join(offers, asks.select("asked").distinct(), ["asked"], "semi", salt_by="id")
-    return materialize(top_per_key(asked, ["kind", "at", "load"], ["cost", "id"], wanted, "_position").drop("_position"))
+    return materialize(top_per_key(asked, ["kind", "at", "load"], ["cost", "id"], wanted))
 
 
 def _load_span(offers: DataFrame) -> int:

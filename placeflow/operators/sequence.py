@@ -8,13 +8,16 @@ Without heavy keys the plan is the plain window.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from placeflow.functions.values import constant
-from placeflow.operators.skew import SAMPLES_PER_SLICE, key_hash, sample_heavy_keys, slice_count
+from placeflow.operators.dedupe import first_per_key
+from placeflow.operators.skew import heavy_keys, key_hash, slice_count
 
 
 def descending(number: Column | str) -> Column:
@@ -30,6 +33,7 @@ class Sequence:
     keys: list[str]
     order: list[str]
     heavy: list[int]
+    heavy_ties: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[Column], like: DataFrame | None = None) -> Self:
@@ -38,16 +42,28 @@ class Sequence:
         The cuts come from a sample of `rows`, or of `like`, a cheaper frame with about the same keys and order.
         """
         numbers = {f"_order{index}": number.cast("bigint") for index, number in enumerate(order)}
-        samples = sample_heavy_keys(rows if like is None else like, keys, list(numbers.values()))
-        cuts = {(key, *at) for key, sampled in samples.items() for at in sorted(sampled)[::SAMPLES_PER_SLICE]}
-        sequence = cls(rows.withColumns(numbers), keys, list(numbers), list(samples))
-        number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), sorted(cuts)))
+        heavy = heavy_keys(rows if like is None else like, keys, list(numbers.values()))
+        cuts = [(key, *start) for key, starts in heavy.items() for start in starts]
+        sequence = cls(rows.withColumns(numbers), keys, list(numbers), list(heavy), len(set(cuts)) < len(cuts))
+        number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), sorted(set(cuts))))
         return replace(sequence, frame=sequence.frame.withColumn("_slice", number.otherwise(0)))
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop("_slice", *self.order)
 
+    def without_ties(self, preferred: Column) -> Self:
+        """Of the rows with equal key and order, keep the one that `preferred` sorts first.
+
+        The window's own sort finds them. Only if one position has more rows than a slice should hold are they thinned
+        in the map tasks first, at the price of a second shuffle.
+        """
+        if self.heavy_ties:
+            return replace(self, frame=first_per_key(self.frame, [*self.keys, *self.order], [preferred]))
+        window = self._window().orderBy(*self.order, preferred)
+        tied = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(window)) for name in self.order))
+        return replace(self, frame=self.frame.withColumn("_tied", tied).where("not _tied").drop("_tied"))
+
     def previous(self, **values: Column) -> Self:
         """Each value in the row before, null in a key's first row. The order must have no ties."""
         boxed = {name: F.struct(value.alias("value")) for name, value in values.items()}
@@ -95,9 +111,9 @@ class Sequence:
         frame = self.frame.withColumns({f"_inside_{name}": column for name, column in inside.items()})
         carried = dict.fromkeys(inside, F.lit(None))
         if self.heavy:
-            address = [*self.keys, "_slice"]
+            address, summaries = [*self.keys, "_slice"], {"_key": F.first(key_hash(self.keys)), **whole}
             slices = self.frame.where(self._is_heavy()).groupBy(*address)
-            slices = slices.agg(F.first(key_hash(self.keys)).alias("_key"), *(whole[name].alias(name) for name in whole))
+            slices = slices.agg(*(summary.alias(name) for name, summary in summaries.items()))
             before = Window.partitionBy("_key", *self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
             carry = slices.select(
                 F.struct(*address).alias("_address"),

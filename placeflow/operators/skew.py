@@ -4,8 +4,6 @@ A sample of bounded size decides only how the work is divided. Every row takes p
 the same whatever the sample holds.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +24,16 @@ def key_hash(keys: list[Column | str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def sample_heavy_keys(rows: DataFrame, keys: list[str], values: list[Column]) -> dict[int, list[list]]:
-    """For the hash of each heavy key, the `values` of its sampled rows."""
-    narrow = rows.select(key_hash(keys), *values)
-    total = narrow.count()
+def heavy_keys(rows: DataFrame, keys: list[str], order: list[Column]) -> dict[int, list[list[int]]]:
+    """For the hash of each heavy key, the values of `order` at which its slices start."""
+    positions = rows.select(key_hash(keys).alias("key"), F.array(*order).cast("array<bigint>").alias("at"))
+    total = positions.count()
     if total < SAMPLES_PER_SLICE:
         return {}
-    share = min(1.0, SAMPLES_PER_SLICE * slice_count(rows) / total)
-    samples = defaultdict(list)
-    for key, *sampled in narrow.sample(fraction=share, seed=0).collect():
-        samples[key].append(sampled)
-    return {key: sampled for key, sampled in samples.items() if len(sampled) >= SAMPLES_PER_SLICE}
+    sample = positions.sample(fraction=min(1.0, SAMPLES_PER_SLICE * slice_count(rows) / total), seed=0)
+    keyed = sample.groupBy("key").agg(F.sort_array(F.collect_list("at")).alias("sampled"))
+    starts = F.filter("sampled", lambda _, index: index % SAMPLES_PER_SLICE == 0)
+    return dict(keyed.where(F.size("sampled") >= SAMPLES_PER_SLICE).select("key", starts).collect())
 
 
 def spread_join(
@@ -53,11 +50,11 @@ def spread_join(
     The rows of a heavy key are dealt out by their `salt_by` column, and its rows in `few` go to each share. To find
     such keys `many` is read twice more; where that is costly, `like` names a cheaper frame with the same keys.
     """
-    heavy = sample_heavy_keys(many if like is None else like, on, [])
+    heavy = heavy_keys(many if like is None else like, on, [])
     if not heavy:
         return many.join(few, on, how)
-    hashed = key_hash([F.col(key).cast(many.schema[key].dataType) for key in on])
-    counts = [len(sampled) // SAMPLES_PER_SLICE + 1 for sampled in heavy.values()]
+    hashed = key_hash([F.col(key).cast(many.schema[key].dataType.simpleString()) for key in on])
+    counts = [len(slices) for slices in heavy.values()]
     lookup = F.map_from_arrays(constant(list(heavy), "array<bigint>"), constant(counts, "array<bigint>"))
     shares = F.when(hashed.isin(list(heavy)), lookup[hashed]).otherwise(1)
     dealt = many.withColumn("_share", F.pmod(F.xxhash64(salt_by), shares))

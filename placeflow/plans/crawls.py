@@ -63,8 +63,9 @@ def rating_movers(history: DataFrame, count: int = 20) -> DataFrame:
     change = F.col("rating_diff")
     moves = history.where(is_rated(F.col("prev_rating")) & is_rated(F.col("new_rating")) & (change != 0))
     moves = moves.withColumn("direction", F.when(change > 0, "up").otherwise("down"))
-    top = top_per_key(moves, ["changed_at", "direction"], [F.abs(change).desc(), "restaurant_id"], count, "place_no")
-    return top.select("changed_at", "direction", "place_no", "restaurant_id", "prev_rating", "new_rating", "rating_diff")
+    lists = ["changed_at", "direction"]
+    top = top_per_key(moves, lists, [F.abs(change).desc(), "restaurant_id"], count, "place_no")
+    return top.select(*lists, "place_no", "restaurant_id", "prev_rating", "new_rating", "rating_diff")
 
 
 def place_versions(place_raw: DataFrame) -> DataFrame:

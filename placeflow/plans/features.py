@@ -20,7 +20,7 @@ def with_levels(places: DataFrame) -> DataFrame:
 
 def hour_columns() -> list[str]:
     """Expressions that spread `levels` over time0 to time23."""
-    return [f"levels[{hour}] as {name}" for hour, name in enumerate(HOUR_COLUMNS)]
+    return [f"get(levels, {hour}) as {name}" for hour, name in enumerate(HOUR_COLUMNS)]
 
 
 def with_measures(places: DataFrame) -> DataFrame:

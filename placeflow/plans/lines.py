@@ -24,23 +24,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Adds the typed fields of each `line`, and the `reason` why it is bad: 'quote', 'fields', a column or null."""
     # Each match must start where the last one ended, so broken quoting leaves a part of the line uncovered.
     cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    # Passing through a generator keeps later filters from repeating the split for every field they test.
-    split = lines.withColumn("_cells", F.explode(F.array(cells)))
-    texts = split.selectExpr("*", *(f"{_unquoted(index)} as _{name}" for index, name in enumerate(PLACE)))
-    typed = texts.withColumns({name: _typed(F.col(f"_{name}"), kind) for name, kind in PLACE.items()})
+    split = lines.withColumn("_cells", cells).withColumn("_texts", F.transform("_cells", _unquoted))
+    texts = {name: F.get("_texts", index) for index, name in enumerate(PLACE)}
+    typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in PLACE.items()})
 
     reason = F.when(F.array_join("_cells", ",") != F.col("line"), "quote")
     reason = reason.when(F.size("_cells") != len(PLACE), "fields").when(F.col("id").isNull(), "id")
     for name, kind in PLACE.items():
         if kind != "string" and name != "id":
-            reason = reason.when(F.expr(f"{name} is null and _{name} is not null"), name)
-    return typed.select(*lines.columns, reason.alias("reason"), *PLACE)
+            reason = reason.when(F.isnull(name) & texts[name].isNotNull(), name)
+    # Passing through a generator keeps a later filter from repeating the split for every field that it tests.
+    return typed.select(*lines.columns, F.inline(F.array(F.struct(reason.alias("reason"), *PLACE))))
 
 
-def _unquoted(index: int) -> str:
-    cell = f"get(_cells, {index})"
-    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""case when {cell} in ('', '""') then null when startswith({cell}, '"') then {inner} else {cell} end"""
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
 
 
 def _typed(text: Column, kind: str) -> Column:

@@ -44,5 +44,6 @@ def duplicate_listings(place_raw: DataFrame) -> DataFrame:
 def similar_places(place_raw: DataFrame, scaler: Scaler, count: int = 5) -> DataFrame:
     """For each place with complete features, about the nearest others in the cluster model's space."""
     points = current_measures(place_raw).where(scaler.is_complete()).select("id", scaler.vector().alias("vector"))
-    matches = nearest_neighbours(materialize(points), count).selectExpr("id", "posexplode(nearest) as (position, other)")
+    neighbours = nearest_neighbours(materialize(points), count)
+    matches = neighbours.selectExpr("id", "posexplode(nearest) as (position, other)")
     return matches.selectExpr("id", "position + 1 as match_no", "other.id as similar_id", "other.squared_distance")

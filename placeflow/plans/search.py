@@ -16,8 +16,8 @@ MAX_SEARCH_WORDS = 100_000
 DOCUMENT_TEXTS = ["place_name", "category_name", "category_group_code", "address_name", "phone", "x", "y"]
 DOCUMENT_SCHEMA = ", ".join(f"{name} string" for name in ["id", *DOCUMENT_TEXTS])
 # Documents and `meta` are read in a second step, so that an odd one does not spoil its page.
-ENVELOPE_SCHEMA = "response struct<documents: array<string>, meta: string>, whole boolean, unreadable string"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+ENVELOPE_SCHEMA = "response struct<documents: array<string>, meta: string>, whole boolean, corrupt string"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def planned_searches(districts: DataFrame, words: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def parse_responses(pages: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. The envelope's last field shows that nothing else followed it.
     envelope = F.concat(F.lit('{"response":'), "body", F.lit(',"whole":true}'))
     parsed = pages.withColumn("body", F.from_json(envelope, ENVELOPE_SCHEMA, STRICT_JSON))
-    response = F.when(F.col("body.whole") & F.col("body.unreadable").isNull(), F.col("body.response"))
+    response = F.when(F.col("body.whole") & F.col("body.corrupt").isNull(), F.col("body.response"))
     is_end = F.from_json(response["meta"], "is_end boolean")["is_end"].eqNullSafe(True)
     return parsed.withColumns({"documents": response["documents"], "is_end": is_end}).drop("body")
 

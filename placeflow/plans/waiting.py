@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.clock import DAY, instant, local_day, local_hour, micros, time_of_day, utc_text
@@ -27,15 +27,14 @@ def newest_readings(readings: DataFrame, columns: list[str]) -> DataFrame:
     return newest.select("id", "newest.*")
 
 
+def _timeline(readings: DataFrame, order: Column, like: DataFrame | None = None) -> Sequence:
+    """The settled readings of each place, in an order made from their time."""
+    return Sequence.of(readings, ["id"], [order], like).without_ties(F.desc("reading_id"))
+
+
 def queue_steps(readings: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The settled readings with the `previous_waiting` of their place."""
-    timeline = Sequence.of(
-        settled_readings(readings, ["reading_id", "waiting"]),
-        ["id"],
-        [F.unix_micros(TIME)],
-        like=readings if like is None else like,
-    )
-    return timeline.previous(previous_waiting=F.col("waiting")).rows
+    return _timeline(readings, F.unix_micros(TIME), like).previous(previous_waiting=F.col("waiting")).rows
 
 
 def events_among(steps: DataFrame) -> DataFrame:
@@ -86,8 +85,7 @@ def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def queue_episodes(readings: DataFrame, longest_gap: timedelta = timedelta(minutes=90)) -> DataFrame:
     """Each unbroken spell during which a place had a queue."""
     now, queued = F.unix_micros(TIME), F.col("waiting") > 0
-    timeline = Sequence.of(settled_readings(readings, ["waiting"]), ["id"], [now], like=readings)
-    timeline = timeline.previous(queued_before=F.when(queued, now))
+    timeline = _timeline(readings, now).previous(queued_before=F.when(queued, now))
     continues = (now - F.col("queued_before") <= micros(longest_gap)).eqNullSafe(True)
     spells = timeline.last_known(started_at=F.when(~continues, F.col(TIME))).rows.where(queued)
     return spells.groupBy("id", "started_at").agg(
@@ -103,8 +101,7 @@ def time_weighted_waiting(readings: DataFrame, holds_for: timedelta = timedelta(
     if holds_for > timedelta(days=1):
         raise ValueError("a reading can hold for one day at most")
     now = F.unix_micros(TIME)
-    backwards = Sequence.of(settled_readings(readings, ["waiting"]), ["id"], [descending(now)], like=readings)
-    spans = backwards.previous(next_time=now).rows.where("waiting is not null")
+    spans = _timeline(readings, descending(now)).previous(next_time=now).rows.where("waiting is not null")
     spans = spans.withColumn("span", F.least(F.col("next_time") - now, F.lit(micros(holds_for))))
     today = F.least("span", DAY - time_of_day(TIME))
     pieces = spans.select("*", F.posexplode(F.array(today, F.col("span") - today)).alias("days_on", "piece"))
@@ -133,16 +130,16 @@ def readings_as_of_crawl(readings: DataFrame, place_raw: DataFrame, columns: lis
 
     Crawls and readings are put on one timeline, so no reading is paired with more than one crawl.
     """
-    position = [F.unix_date(local_day(TIME)).alias("day"), time_of_day(TIME).alias("moment")]
+    placed = readings.withColumns({"day": F.unix_date(local_day(TIME)), "moment": time_of_day(TIME)})
     crawls = settled_crawls(place_raw).select(
         "id",
         F.unix_date("update_time").alias("day"),
         F.lit(-1).alias("moment"),
         F.struct(F.col("update_time").alias("crawl_date"), *columns).alias("crawled"),
     )
-    both = settled_readings(readings, ["waiting"]).select("*", *position).unionByName(crawls, allowMissingColumns=True)
-    timeline = Sequence.of(both, ["id"], [F.col("day"), F.col("moment")], like=readings.select("id", *position))
-    attached = timeline.last_known(crawl=F.col("crawled")).rows
+    both = placed.unionByName(crawls, allowMissingColumns=True)
+    timeline = Sequence.of(both, ["id"], [F.col("day"), F.col("moment")], like=placed)
+    attached = timeline.without_ties(F.desc("reading_id")).last_known(crawl=F.col("crawled")).rows
     return attached.where("crawled is null").select("id", TIME, "waiting", "crawl.*")
 
 

@@ -8,6 +8,7 @@ SELECT update_time,
     count(*) FILTER (now.id = before.id AND now.place_name IS DISTINCT FROM before.place_name) AS renamed,
     count(*) FILTER (now.id = before.id AND now.rating IS DISTINCT FROM before.rating) AS rerated
 FROM crawls now
-FULL JOIN (SELECT days.update_time, id, place_name, rating FROM days JOIN crawls ON crawls.update_time = previous) before
-    USING (update_time, id)
+FULL JOIN (
+    SELECT days.update_time, id, place_name, rating FROM days JOIN crawls ON crawls.update_time = previous
+) before USING (update_time, id)
 GROUP BY update_time

@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT run_no, restaurant_id, (make_timestamp(epoch_us(measured_at)) + INTERVAL 9 HOUR)::DATE AS day FROM {added_events}
+    SELECT run_no, restaurant_id, (make_timestamp(epoch_us(measured_at)) + INTERVAL 9 HOUR)::DATE AS day
+    FROM {added_events}
 ), crawls AS {added_crawls},
 stored(model, added_in, restaurant_id, day) AS (
     SELECT 'waiting_events', * FROM events

@@ -1,5 +1,6 @@
 SELECT dag_id,
-    date_trunc('week', make_timestamp(epoch_us(coalesce(start_date, logical_date))) + INTERVAL 9 HOUR)::DATE AS week_start,
+    date_trunc('week', make_timestamp(epoch_us(coalesce(start_date, logical_date))) + INTERVAL 9 HOUR)::DATE
+        AS week_start,
     count(*) AS runs,
     count(*) FILTER (state = 'failed') AS failed_runs,
     avg(CASE state WHEN 'failed' THEN 1 WHEN 'success' THEN 0 END) AS failure_rate,

@@ -12,7 +12,7 @@ from placeflow.sources.warehouse import TableSpec, Warehouse
 
 RUN_TIME = datetime(2025, 2, 17, 3, tzinfo=UTC)
 SEED = 0
-# When the history jobs ran before RUN_TIME, the first health check to replay, and where the forecast's test week starts.
+# When the history jobs ran before RUN_TIME, the first health check to replay, and the forecast's test week.
 EARLIER_RUNS = (datetime(2025, 1, 19, 19, tzinfo=UTC), datetime(2025, 2, 2, 19, tzinfo=UTC))
 FIRST_CHECK = datetime(2025, 1, 6, tzinfo=UTC)
 TEST_WEEK = datetime(2025, 2, 9, 15, tzinfo=UTC)

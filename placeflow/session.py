@@ -6,6 +6,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods longer than this, so Spark should split such a stage into its operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that repeat the same plans, run after run or batch after batch, outgrow the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (

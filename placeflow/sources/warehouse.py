@@ -142,11 +142,18 @@ class Table:
         folders, count = self._stage(base, rows)
         if count or not unless_empty:
             self._commit(base, sorted(set(base.folders) - set(replaced)) + folders, marks or {})
-            for folder in self._written_here.intersection(replaced):
-                (self._data / folder).discard()
-            self._written_here = self._written_here.difference(replaced).union(folders)
+            self._written_here.update(folders)
+            self._drop_own(replaced)
         return count
 
+    def _drop_own(self, replaced: list[str]) -> None:
+        """Remove the replaced folders that this run wrote, and with the last part of a write its whole folder."""
+        own = self._written_here.intersection(replaced)
+        self._written_here -= own
+        in_use = {_write_name(folder) for folder in self._written_here}
+        for folder in {folder if _write_name(folder) in in_use else _write_name(folder) for folder in own}:
+            (self._data / folder).discard()
+
     def _stage(self, base: Snapshot, rows: DataFrame) -> tuple[list[str], int]:
         """Write the rows where no reader looks yet. Returns the folders that hold them, and their number."""
         name = uuid.uuid4().hex
@@ -174,6 +181,10 @@ class Table:
         self._versions.add(after.version, asdict(after))
 
 
+def _write_name(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _part(folder: str) -> str:
     return folder.partition("/part=")[2]
 

@@ -38,7 +38,7 @@ NOW = at("2025-02-17 03:00")
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     return {
-        "districts": [{"district_id": 9 - number, "district": name} for number, name in enumerate(["a", "b ", "a", ""])],
+        "districts": [{"district_id": -index, "district": name} for index, name in enumerate(["a", "b ", "a", ""])],
         "search_words": [{"word_no": 7, "word": "soup"}, {"word_no": -1, "word": "grill"}],
         "search_pages": [_search_page(draw, number) for number in draw.sample(range(1000), 90)],
         "day_file_lines": _day_file_lines(draw),
@@ -92,7 +92,7 @@ def _crawl(draw: random.Random, number: int) -> dict:
         "img_url": draw.choice([None, "None", "http://photos.example/" + "p" * 500]),
         "update_time": MONDAY + timedelta(weeks=week),
         "loaded_at": at("2025-01-05 19:00", weeks=week + draw.choice([0, 0, 0, 1, 3])),
-        **(dict.fromkeys(["place_name", "category_name", "address_name", "phone", "rating"]) if number % 4 == 0 else {}),
+        **({} if number % 4 else dict.fromkeys(["place_name", "category_name", "address_name", "phone", "rating"])),
     }
 
 
@@ -227,4 +227,5 @@ def _run(draw: random.Random) -> dict:
 
 def _task(draw: random.Random, number: int) -> dict:
     run_id = draw.choice([3, draw.randrange(220), draw.randrange(30)])
-    return {"task_run_id": number, "run_id": run_id, "task_id": f"t{number % 5}", "try_number": number % 3, **_run(draw)}
+    task = {"task_run_id": number, "run_id": run_id, "task_id": f"t{number % 5}", "try_number": number % 3}
+    return task | _run(draw)

@@ -15,7 +15,6 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny plans, on which the JVM's optimizing compiler only costs time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

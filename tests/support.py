@@ -64,10 +64,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def run_sql(data_dir: str, sql: str, **instead: pa.Table) -> pa.Table:
-    """Run DuckDB over the folder's tables, some of which may be swapped for others."""
+    """Run DuckDB over the folder's tables, and any that are given beside them or in their place."""
     with duckdb.connect() as engine:
         engine.execute("SET TimeZone = 'UTC'; SET threads = 2")
-        for name in INPUTS:
+        for name in INPUTS | instead:
             engine.register(name, instead[name] if name in instead else pq.read_table(f"{data_dir}/{name}.parquet"))
         return engine.sql(sql).to_arrow_table()
 

@@ -36,8 +36,8 @@ def test_drawn_queues_follow_their_distribution_and_enter_the_scores(spark):
     for row, plain in known:
         assert 0 <= row["waiting"] <= plain["current_visitors"]
         if plain["rec_convenience"] is not None:
-            without_queue = [one["rec_convenience"] + 0.5 * one["waiting"] / (one["waiting"] + 10) for one in (row, plain)]
-            assert math.isclose(*without_queue, abs_tol=1e-12)
+            unqueued = [one["rec_convenience"] + 0.5 * one["waiting"] / (one["waiting"] + 10) for one in (row, plain)]
+            assert math.isclose(*unqueued, abs_tol=1e-12)
 
 
 def test_a_draw_depends_on_seed_and_run_time_but_not_on_partitioning(spark):

@@ -35,13 +35,13 @@ def expected_listings(data_dir: str) -> list[dict]:
     def spelling(text):
         return "".join(unicodedata.normalize("NFC", text or "").lower().split())
 
-    holders = defaultdict(list)
-    for place in sql_rows(data_dir, "measured_crawls"):
+    def traits(place: dict) -> set[tuple]:
         phone = (re.sub("[^0-9]", "", place["phone"] or ""),)
-        for trait in ((place["id"], "itself", "only"), phone, (spelling(place["place_name"]), spelling(place["address_name"]))):
-            if place["is_current"] and all(trait):
-                holders[trait].append(place["id"])
-    groups = smallest_reachable([(ids[0], other) for ids in holders.values() for other in ids])
+        return set(filter(all, [phone, (spelling(place["place_name"]), spelling(place["address_name"]))]))
+
+    places = {place["id"]: traits(place) for place in sql_rows(data_dir, "measured_crawls") if place["is_current"]}
+    links = [(one, other) for one in places for other in places if one == other or places[one] & places[other]]
+    groups = smallest_reachable(links)
     sizes = Counter(groups.values())
     return [{"id": place, "group_id": group, "group_size": sizes[group]} for place, group in groups.items()]
 
@@ -65,7 +65,7 @@ def crowded_map(tmp_path_factory) -> str:
     draw = random.Random(3)
 
     def around(x: float, y: float, metres: float, count: int) -> list[tuple]:
-        return [(x + draw.uniform(-metres, metres) / 1e5, y + draw.uniform(-metres, metres) / 1e5) for _ in range(count)]
+        return [tuple(degrees + draw.uniform(-metres, metres) / 1e5 for degrees in (x, y)) for _ in range(count)]
 
     points = around(127, 37, 700, 350) + around(127, 37, 0, 200) + around(127.003, 37, 60, 80)
     points += around(10, 0, 4, 40) + around(10.00098, 0, 4, 40) + around(10.00194, 0, 4, 40)
@@ -92,7 +92,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, many_tasks)
     links = [*pairwise(nodes[:200]), *((nodes[200], other) for other in nodes[200:450])]
     links += [tuple(draw.choices(nodes[450:], k=2)) for _ in range(120)] * 2
     found = connected_components(spark.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"])))
-    assert values(found, "node", "root") == sorted(pair for pair in smallest_reachable(links).items() if len(set(pair)) > 1)
+    expected = [(node, root) for node, root in smallest_reachable(links).items() if node != root]
+    assert values(found, "node", "root") == sorted(expected)
 
 
 def test_duplicate_listings(spark, awkward):

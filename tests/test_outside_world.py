@@ -93,7 +93,8 @@ def test_the_upsert_statement_is_all_or_nothing_and_survives_a_retried_task(spar
         monkeypatch.setattr(
             AppDatabase, "_stage", lambda _, rows, name: engine.from_arrow(rows.union(rows).toArrow()).create(name)
         )
-        rows, database = spark.range(1, 9).selectExpr("id as restaurant_ID", "string(id) as name"), AppDatabase("unused")
+        rows = spark.range(1, 9).selectExpr("id as restaurant_ID", "string(id) as name")
+        database = AppDatabase("unused")
         database.upsert(rows.where("restaurant_ID < 3"), "main.places", "restaurant_ID")
         with pytest.raises(duckdb.ConstraintException):
             database.upsert(rows, "places", "restaurant_ID")

@@ -114,9 +114,8 @@ def test_day_files_are_plain_csv_and_a_rerun_replaces_only_its_day(spark, crawle
 
     lines = [row for file in tmp_path.glob("*/*.csv") for row in csv.DictReader(file.read_text("utf-8").splitlines())]
     assert list(lines[0]) == list(PLACE)
-    assert sorted((int(line["id"]), line["place_name"], len(json.loads(line["hourly_visit"]))) for line in lines) == sorted(
-        (row["id"], row["place_name"] or "", 24) for row in collected
-    )
+    written = [(int(line["id"]), line["place_name"], len(json.loads(line["hourly_visit"]))) for line in lines]
+    assert sorted(written) == sorted((row["id"], row["place_name"] or "", 24) for row in collected)
 
 
 def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(

@@ -44,6 +44,16 @@ def test_rank_equals_the_plain_window_although_most_rows_tie(lopsided, many_task
     assert _busiest_task(ranked, "rank") < 0.5
 
 
+@pytest.mark.parametrize(("position", "heavy_ties"), [("score", True), ("pmod(time, 2000)", False)])
+def test_ties_are_settled_however_many_there_are(lopsided, position, heavy_ties):
+    rows = lopsided.withColumn("at", F.expr(position))
+    sequence = Sequence.of(rows, ["key"], [F.col("at")]).without_ties(F.desc("time")).previous(last=F.col("time"))
+    assert sequence.heavy_ties == heavy_ties
+    settled = rows.groupBy("key", "at").agg(F.max("time").alias("time"))
+    expected = settled.withColumn("last", F.lag("time").over(Window.partitionBy("key").orderBy("at")))
+    assert_same_rows(sequence.rows.select(*expected.columns), expected)
+
+
 def test_a_misleading_sample_changes_no_result(lopsided):
     sequence = Sequence.of(lopsided, ["key"], [F.col("time")], like=lopsided.withColumn("time", F.col("score")))
     expected = lopsided.withColumn("last", F.lag("score").over(Window.partitionBy("key").orderBy("time")))

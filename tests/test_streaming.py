@@ -43,7 +43,7 @@ def scrambled(spark, awkward, tmp_path, monkeypatch):
         ("stream_failed_run_tasks", "failed_run_tasks"),
     ],
 )
-def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkward, scrambled, stop_at_commit, name, table):
+def test_a_batch_written_but_not_acknowledged_counts_once(spark, awkward, scrambled, stop_at_commit, name, table):
     stop_at_commit(table, nth=2, after=True)
     with pytest.raises(StreamingQueryException, match=Stopped.__name__):
         getattr(streams, name)(spark, awkward)
@@ -53,6 +53,6 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkwar
 def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, awkward, tmp_path):
     spans = []
     stream = replay(spark, awkward, "job_runs").writeStream.option("checkpointLocation", str(tmp_path))
-    stream = stream.foreachBatch(lambda rows, _: spans.append(sorted(run_id for (run_id,) in rows.select("run_id").collect())))
+    stream = stream.foreachBatch(lambda rows, _: spans.append(sorted(row.run_id for row in rows.collect())))
     stream.trigger(availableNow=True).start().awaitTermination()
     assert len(spans) == 3 and sum(spans, []) == list(range(200))
