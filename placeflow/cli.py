@@ -1,25 +1,43 @@
 """Run the jobs and queries of the restaurant map. A scheduler calls one command per task."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from placeflow.functions.clock import to_local
 from placeflow.jobs import backfill, serve, training
 from placeflow.jobs.alerts import check_health
+from placeflow.jobs.archive import archive_refresh
+from placeflow.jobs.crawl import crawl_day
 from placeflow.jobs.history import update_history
 from placeflow.jobs.weekly import STAGES, WeeklyRefresh
 from placeflow.models.clusters import ClusterModel
+from placeflow.plans.serving import app_extract
 from placeflow.queries.catalog import all_queries
 from placeflow.session import build_session
+from placeflow.sources import tables
+from placeflow.sources.app_database import AppDatabase
+from placeflow.sources.files import Location
 from placeflow.sources.inputs import input_path, read_input
 from placeflow.sources.warehouse import Warehouse
+from placeflow.sources.web import HttpService, Pace
 from placeflow.streaming import alerts, places, readings
 from placeflow.streaming.batches import catch_up
 from placeflow.streaming.feeds import landing_folder
 
+# Where an input that is not in the input folder comes from: the tables that `crawl` and `archive` fill.
+OWN_INPUTS = {
+    "search_pages": tables.SEARCH_CALLS,
+    "place_pages": tables.PAGE_FETCHES,
+    "place_raw": tables.CRAWL_ARCHIVE,
+    "waiting_readings": tables.SCORE_ARCHIVE,
+}
+
 
 class Run:
     """The session, warehouse and inputs that the options of a job name."""
@@ -30,6 +48,9 @@ class Run:
         self.warehouse = Warehouse(self.spark, options.warehouse)
 
     def table(self, name: str) -> DataFrame:
+        is_given = Location(self.spark, input_path(self.options.data, name)).exists()
+        if not is_given and name in OWN_INPUTS and self.warehouse.table(OWN_INPUTS[name]).exists():
+            return self.warehouse.read(OWN_INPUTS[name])
         return read_input(self.spark, self.options.data, name)
 
     def stream(self, name: str) -> DataFrame:
@@ -81,14 +102,35 @@ def query(options: argparse.Namespace) -> None:
         result.show()
 
 
+def crawl(options: argparse.Namespace) -> None:
+    """Search for every district and word, and fetch the pages of the restaurants found."""
+    run = Run(options)
+    service = HttpService(options.search_url, options.page_url, options.chart_url, options.headers)
+    day, pace = to_local(options.run_time).date(), Pace(options.connections)
+    crawl_day(run.warehouse, run.table("districts"), run.table("search_words"), service, day, pace, options.pages)
+
+
 def refresh(options: argparse.Namespace) -> str | None:
     """Take the day's crawl through to the app table, resuming after a stop."""
-    job = WeeklyRefresh(Run(options).warehouse, options.data, options.run_time, options.seed, options.model)
+    run = Run(options)
+    job = WeeklyRefresh(run.warehouse, run.table, options.model or options.data, options.run_time, options.seed)
     counts = {options.stage: getattr(job, options.stage)()} if options.stage else job.run()
     print(*(f"{stage}: {count} rows" for stage, count in counts.items()), sep="\n")
     return None if all(counts.values()) else "a stage yielded no rows"
 
 
+def export(options: argparse.Namespace) -> None:
+    """Upsert the serving table into the app's database."""
+    rows = app_extract(Run(options).warehouse.read(tables.SERVING)).withColumnRenamed("restaurant_id", options.key)
+    if not rows.isEmpty():
+        AppDatabase(options.url, options.properties).upsert(rows, options.table, options.key)
+
+
+def archive(options: argparse.Namespace) -> None:
+    """Keep the present raw and score tables as input for the history jobs."""
+    archive_refresh(Run(options).warehouse, datetime.now(UTC))
+
+
 def history(options: argparse.Namespace) -> None:
     """Extend the four history tables from their high-water marks."""
     run = Run(options)
@@ -137,12 +179,16 @@ def leftovers(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
-    data, warehouse, job = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, warehouse, model, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables and models")
-    job.add_argument("--model", help="folder of the cluster model (default: the input folder)")
-    job.add_argument(
+    model.add_argument("--model", help="folder of the cluster model (default: the input folder)")
+    clock.add_argument(
         "--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO time, UTC unless it says so"
     )
     parser = argparse.ArgumentParser(prog="placeflow", description=__doc__)
@@ -158,18 +204,31 @@ def _parser() -> argparse.ArgumentParser:
     added = command(query, data)
     added.add_argument("name", choices=sorted(all_queries()), metavar="name")
     added.add_argument("--out", help="new folder for the result as Parquet")
-    added = command(refresh, data, warehouse, job)
+    added = command(crawl, data, warehouse, clock)
+    added.add_argument("--search-url", required=True)
+    added.add_argument("--page-url", required=True, help="address of a place's page, with {id} in it")
+    added.add_argument("--chart-url", required=True, help="address of a place's chart image, with {id} in it")
+    added.add_argument("--headers", type=_json_file, default={}, help="JSON file of headers for the search service")
+    added.add_argument("--pages", type=int, default=1, help="most pages per search")
+    added.add_argument("--connections", type=int, default=Pace.connections)
+    added = command(refresh, data, warehouse, model, clock)
     added.add_argument("--stage", choices=STAGES, help="run only this stage")
     added.add_argument("--seed", type=int, help="draw the queues instead of taking their expected length")
+    added = command(export, warehouse)
+    added.add_argument("--url", required=True, help="JDBC address")
+    added.add_argument("--table", required=True)
+    added.add_argument("--key", default="restaurant_id", help="name of the table's key column")
+    added.add_argument("--properties", type=_json_file, default={}, help="JSON file with user and password")
+    command(archive, warehouse)
     added = command(history, data, warehouse)
     added.add_argument("--run-no", type=int, required=True, help="rises from run to run; a retry keeps it")
     added.add_argument("--full-refresh", action="store_true", help="rebuild the tables from all rows")
     added = command(repair, data, warehouse)
     added.add_argument("--run-no", type=int, required=True, help="rises from run to run; a retry keeps it")
-    command(dashboards, data, warehouse, job)
-    command(health, data, warehouse, job)
-    command(train, data, warehouse, job).add_argument("name", choices=TRAININGS)
-    added = command(stream, data, warehouse, job)
+    command(dashboards, data, warehouse, model)
+    command(health, data, warehouse, clock)
+    command(train, data, warehouse, model, clock).add_argument("name", choices=TRAININGS)
+    added = command(stream, data, warehouse, model)
     added.add_argument("name", choices=STREAMS)
     added.add_argument("--files-per-batch", type=int, default=1000)
     added.add_argument("--every", help="keep running, with a batch at this interval, such as '10 minutes'")

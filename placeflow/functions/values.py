@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def constant(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), kind)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed a single time. Inside array lambdas, Spark shares no subexpressions."""
+    return F.transform(F.array(value), use)[0]
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Whole-number division toward minus infinity, without passing through a double."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placeflow.functions.text import matches
+from placeflow.functions.values import once
 from placeflow.schemas import HOURS
 
 # The hours of each part of the day. Saved models were trained with hour 21 in two parts and hour 16 in none.
@@ -62,14 +63,15 @@ def known_slots(bars: Column) -> Column:
 def fill_gaps(bars: Column) -> Column:
     """Put each null bar on the line between its known neighbours, or level with the only neighbour it has."""
 
-    def estimate(slot: Column) -> Column:
-        before = F.array_max(F.filter(known_slots(bars), lambda known: known < slot))
-        after = F.array_min(F.filter(known_slots(bars), lambda known: known > slot))
-        return F.zip_with(F.array(before), F.array(after), lambda left, right: _on_line(bars, slot, left, right))[0]
+    def on_line(slot: Column, left: Column, right: Column) -> Column:
+        slope = (bars[right] - bars[left]) / (right - left)
+        return F.coalesce(slope * (slot - left) + bars[left], bars[left], bars[right])
 
-    return F.transform(bars, lambda bar, slot: F.coalesce(bar, estimate(slot)))
+    def estimate(slot: Column, known: Column) -> Column:
+        earlier = F.size(F.filter(known, lambda other: other < slot))
+        return once(earlier, lambda count: on_line(slot, F.get(known, count - 1), F.get(known, count)))
 
+    def filled(known: Column) -> Column:
+        return F.transform(bars, lambda bar, slot: F.coalesce(bar, estimate(slot, known)))
 
-def _on_line(bars: Column, slot: Column, left: Column, right: Column) -> Column:
-    slope = (bars[right] - bars[left]) / (right - left)
-    return F.coalesce(slope * (slot - left) + bars[left], bars[left], bars[right])
+    return once(known_slots(bars), filled)

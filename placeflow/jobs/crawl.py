@@ -14,7 +14,7 @@ from placeflow.sources.web import Pace, Service, call_searches, fetch_pages
 log = logging.getLogger(__name__)
 
 
-def crawl(
+def crawl_day(
     warehouse: Warehouse, districts: DataFrame, words: DataFrame, service: Service, day: date, pace: Pace, pages: int
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the day's search responses and place pages, in the form that `collect_days` takes.

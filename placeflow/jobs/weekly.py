@@ -1,6 +1,7 @@
 """The whole chain for one day, from raw responses to the app table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,9 +13,8 @@ from placeflow.jobs import serve
 from placeflow.jobs.collect import collect_days
 from placeflow.jobs.load import load_day
 from placeflow.models.clusters import ClusterModel
-from placeflow.plans.crawls import current_places
+from placeflow.plans.crawls import current_places, with_record_ids
 from placeflow.sources import tables
-from placeflow.sources.inputs import read_input
 from placeflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,14 +26,14 @@ STAGES = ("collect", "load", "features", "scores", "serving", "publish")
 class WeeklyRefresh:
     """One refresh, named by its run time. Each stage is a method that can run alone and returns its row count.
 
-    Without a `seed` queues have their expected length. The cluster model lies in `model_dir`, or among the inputs.
+    `inputs` gives an input table by name. Without a `seed`, queues have their expected length.
     """
 
     warehouse: Warehouse
-    data_dir: str
+    inputs: Callable[[str], DataFrame]
+    model_dir: str
     run_time: datetime
     seed: int | None = None
-    model_dir: str | None = None
 
     def run(self) -> dict[str, int]:
         """Run the stages not finished yet. One that fails or yields no rows is not finished and stops the rest."""
@@ -56,14 +56,14 @@ class WeeklyRefresh:
 
     def collect(self) -> int:
         of_the_day = F.col("crawl_date") == self.day
-        responses, pages = (self._input(name).where(of_the_day) for name in ("search_pages", "place_pages"))
+        responses, pages = (self.inputs(name).where(of_the_day) for name in ("search_pages", "place_pages"))
         return collect_days(responses, pages, self.warehouse.day_files).written
 
     def load(self) -> int:
         return load_day(self.warehouse, self.warehouse.day_files, self.day)
 
     def features(self) -> int:
-        model = ClusterModel.load(self.warehouse.spark, self.model_dir or self.data_dir)
+        model = ClusterModel.load(self.warehouse.spark, self.model_dir)
         return serve.refresh_features(self.warehouse, self._raw_places(), model, self.run_time)
 
     def scores(self) -> int:
@@ -75,13 +75,8 @@ class WeeklyRefresh:
         return serve.refresh_serving(self.warehouse, places, self.warehouse.read(tables.SCORES))
 
     def publish(self) -> int:
-        serve.adopt_app_places(self.warehouse, self._input("app_places"))
+        serve.adopt_app_places(self.warehouse, self.inputs("app_places"))
         return serve.publish(self.warehouse, self.warehouse.read(tables.SERVING))
 
-    def _input(self, name: str) -> DataFrame:
-        return read_input(self.warehouse.spark, self.data_dir, name)
-
     def _raw_places(self) -> DataFrame:
-        """A loaded day has no record order, so a hash of the row settles a repeated id the same way every time."""
-        raw = self.warehouse.read(tables.RAW_PLACES)
-        return raw.withColumn("record_id", F.xxhash64(*raw.columns))
+        return with_record_ids(self.warehouse.read(tables.RAW_PLACES))

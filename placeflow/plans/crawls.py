@@ -16,6 +16,11 @@ from placeflow.operators.reuse import distinct_days
 VERSIONED_COLUMNS = ["place_name", "category_name", "address_name", "phone", "rating"]
 
 
+def with_record_ids(loaded: DataFrame) -> DataFrame:
+    """A day loaded in parallel has no record order, so a hash of the row settles a repeated id, the same every time."""
+    return loaded.withColumn("record_id", F.xxhash64(*loaded.columns))
+
+
 def settled_crawls(place_raw: DataFrame) -> DataFrame:
     """One row per place and crawl day: the one loaded first."""
     return first_per_key(place_raw, ["id", "update_time"], ["record_id"])

@@ -1,6 +1,7 @@
 """The map's serving table, its publication, and the dashboard tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,12 +50,12 @@ def serving_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app's table after today's crawl has gone through every stage; unchanged if the day cannot be loaded."""
+    """The app's table after today's crawl has gone through every stage; unchanged if a stage refuses its input."""
     warehouse = new_warehouse(spark)
     serve.adopt_app_places(warehouse, read_input(spark, data_dir, "app_places"))
     try:
-        WeeklyRefresh(warehouse, data_dir, RUN_TIME).run()
-    except BadDayFile as failure:
+        WeeklyRefresh(warehouse, partial(read_input, spark, data_dir), data_dir, RUN_TIME).run()
+    except (BadDayFile, FileNotFoundError) as failure:
         log.error("nothing was published: %s", failure)
     return warehouse.read(tables.APP_PLACES).select(*INPUTS["app_places"])
 

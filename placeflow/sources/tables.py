@@ -18,6 +18,7 @@ QUARANTINE = TableSpec(
     "quarantine", _LINE_ORIGIN | {"reason": "string", "line": "string"}, ("file_name", "line_no"), by_day="file_date"
 )
 
+# Features and scores leave their plans hashed by id. Sorted too, their files let a join on id skip row groups.
 FEATURES = TableSpec("features", {"id": "bigint", **PLACE_FEATURES, "calculated_at": "timestamp"}, order=("id",))
 SCORES = TableSpec(
     "scores",
@@ -34,6 +35,9 @@ APP_PLACES = TableSpec(
     order=("restaurant_id",),
 )
 
+CRAWL_ARCHIVE = TableSpec("crawl_archive", INPUTS["place_raw"], by_day="update_time")
+SCORE_ARCHIVE = TableSpec("score_archive", INPUTS["waiting_readings"], by_day="calculation_timestamp")
+
 DASHBOARD_PLACES = TableSpec("dashboard_places", {"id": "bigint"} | MAP_FIELDS)
 VISITORS_BY_CATEGORY = TableSpec(
     "visitors_by_category", {"id": "bigint", **dict.fromkeys(HOUR_COLUMNS, "smallint"), "category": "string"}
@@ -139,7 +143,7 @@ DISCOVERIES = TableSpec(
     ("id",),
     by_key=True,
 )
-COUNTED_READINGS = TableSpec("counted_readings", {"reading_id": "bigint", "loaded": "bigint"}, order=("loaded",))
+COUNTED_READINGS = TableSpec("counted_readings", {"reading_id": "bigint", "loaded_at": "timestamp"}, by_day="loaded_at")
 REGION_WAITING = TableSpec(
     "region_waiting",
     {

@@ -105,8 +105,10 @@ class Table:
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *, marks: Marks | None = None
     ) -> int:
-        """Rewrite the parts that the batch touches as `combine(stored, batch)`. Returns the size of the batch."""
+        """Rewrite the parts that the batch touches as `combine(stored, batch)`. Returns how many rows came in."""
         base = self.snapshot()
+        if not base.folders:
+            return self._write(base, combine(self._scan([]), batch), [], marks, unless_empty=True)
         with cached(batch):
             sizes = batch.groupBy(self._part_column(base)).count()
             touched = dict(collect_small(sizes, MAX_DAYS, f"the list of parts of {self.spec.name}"))

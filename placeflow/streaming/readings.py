@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from placeflow.functions.clock import hour_start, local_day
+from placeflow.functions.clock import from_micros, hour_start, local_day, to_local
 from placeflow.functions.values import mean_of
 from placeflow.jobs.backfill import absorb_readings
 from placeflow.jobs.serve import adopt_app_places
@@ -33,13 +33,17 @@ def region_waiting(warehouse: Warehouse, readings: DataFrame, app_places: DataFr
     """Keep hourly queue figures per region, counting each reading once.
 
     The copies of a reading share their load time, so a batch looks for them only among the counted readings of its own
-    span of load times, and Parquet statistics skip the rest.
+    span of load times.
     """
     counted, figures = warehouse.table(tables.COUNTED_READINGS), warehouse.table(tables.REGION_WAITING)
 
     def apply(batch: Batch) -> None:
-        span = batch.rows.agg(F.min("loaded"), F.max("loaded")).first()
-        seen = counted.read().where(F.col("loaded").between(*span)).selectExpr("reading_id", "true as seen")
+        span = batch.rows.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
+        if None in span:
+            return
+        first, last = map(from_micros, span)
+        seen = counted.read(since=to_local(first).date()).where(F.col("loaded_at").between(first, last))
+        seen = seen.selectExpr("reading_id", "true as seen")
         once = batch.rows.dropDuplicates(["reading_id"])
         # A left join stays behind the removal of copies; the optimizer would move an anti join before it.
         with cached(once.join(seen, "reading_id", "left").where("seen is null")) as fresh:
@@ -53,8 +57,8 @@ def region_waiting(warehouse: Warehouse, readings: DataFrame, app_places: DataFr
             batch.fold(figures, _by_region(places.join(regions(app_places), "id", "left")), _by_region)
             batch.append(counted, fresh)
 
-    times = hour_start(TIME).alias("hour_start"), F.unix_micros("loaded_at").alias("loaded")
-    return writer(warehouse, "region_waiting", readings.select("reading_id", "id", "waiting", *times), apply)
+    needed = readings.select("reading_id", "id", "waiting", "loaded_at", hour_start(TIME).alias("hour_start"))
+    return writer(warehouse, "region_waiting", needed, apply)
 
 
 def _by_region(figures: DataFrame) -> DataFrame:

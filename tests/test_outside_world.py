@@ -11,7 +11,7 @@ import pytest
 
 from placeflow import cli
 from placeflow.jobs.alerts import check_health
-from placeflow.jobs.crawl import crawl
+from placeflow.jobs.crawl import crawl_day
 from placeflow.plans.collect import collected_places, crawl_outcomes
 from placeflow.sources import tables, web
 from placeflow.sources.app_database import AppDatabase
@@ -49,8 +49,8 @@ def test_crawl_pages_retries_and_resumes_without_repeating_calls(spark, warehous
     arguments = warehouse, *plan, MadeUpService(), MONDAY, web.Pace(connections=2, pause=0, attempts=2), 3
     stop_at_commit("search_calls", after=True)
     with pytest.raises(Stopped):
-        crawl(*arguments)
-    responses, fetches = crawl(*arguments)
+        crawl_day(*arguments)
+    responses, fetches = crawl_day(*arguments)
 
     once, twice = ["north grill 1", "north soup 1", "north soup 2", "south soup 1", "place 1"], ["place 2", "place 3"]
     assert sorted(calls.read_text().splitlines()) == sorted(once + 2 * [*twice, "south grill 1"])

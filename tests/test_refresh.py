@@ -5,6 +5,7 @@ import json
 import logging
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from placeflow.queries.catalog import equivalent_sql
 from placeflow.queries.setting import RUN_TIME
 from placeflow.schemas import INPUTS, PLACE, SCORE_COLUMNS
 from placeflow.sources import tables
-from placeflow.sources.inputs import read_inputs
+from placeflow.sources.inputs import read_input, read_inputs
 from placeflow.sources.warehouse import RunInProgress, Warehouse
 from tests import pictures
 from tests.support import (
@@ -83,6 +84,10 @@ def refreshed(crawled, collected) -> pa.Table:
     return run_sql(crawled, unrounded, place_raw=raw, waiting_readings=scores)
 
 
+def _refresh(warehouse: Warehouse, data_dir: str, run_time=RUN_TIME) -> WeeklyRefresh:
+    return WeeklyRefresh(warehouse, partial(read_input, warehouse.spark, data_dir), data_dir, run_time)
+
+
 def test_chart_bars(spark, crawled, fetches):
     expected = [
         {"fetch_id": fetch["fetch_id"], "id": fetch["id"], "slot": slot, "bar": bar}
@@ -123,22 +128,22 @@ def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(
 ):
     stop_at_commit("scores", nth=2)
     with pytest.raises(Stopped):
-        WeeklyRefresh(warehouse, crawled, RUN_TIME).run()
+        _refresh(warehouse, crawled).run()
     assert not warehouse.table(tables.SERVING).exists()
 
     restarted = Warehouse(spark, warehouse.root.path)
-    counts = WeeklyRefresh(restarted, crawled, RUN_TIME).run()
+    counts = _refresh(restarted, crawled).run()
     assert tuple(counts) == STAGES and len(set(counts.values())) == 1
     assert restarted.table(tables.RAW_PLACES).snapshot().version == 1
     assert_same_rows(restarted.read(tables.APP_PLACES).select(*INPUTS["app_places"]), refreshed)
 
-    assert WeeklyRefresh(restarted, crawled, RUN_TIME).run() == counts
-    WeeklyRefresh(restarted, crawled, RUN_TIME).publish()
+    assert _refresh(restarted, crawled).run() == counts
+    _refresh(restarted, crawled).publish()
     assert_same_rows(restarted.read(tables.APP_PLACES).select(*INPUTS["app_places"]), refreshed)
 
 
 def test_a_day_without_a_crawl_stops_the_chain(crawled, warehouse):
-    assert WeeklyRefresh(warehouse, crawled, RUN_TIME + timedelta(days=9)).run() == {"collect": 0}
+    assert _refresh(warehouse, crawled, RUN_TIME + timedelta(days=9)).run() == {"collect": 0}
 
 
 def test_a_day_that_cannot_be_loaded_leaves_the_app_unchanged(spark, tmp_path):
