@@ -3,24 +3,28 @@
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.clock import instant
 from placeflow.plans.crawls import with_record_ids
 from placeflow.sources import tables
-from placeflow.sources.warehouse import Warehouse
+from placeflow.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def archive_refresh(warehouse: Warehouse, now: datetime) -> None:
     """Append the present raw table and score table to their archives. Each version of them is appended once."""
-    reading_id = F.xxhash64("id", "calculation_timestamp", instant(now))
-    for source, target, identified in (
-        (tables.RAW_PLACES, tables.CRAWL_ARCHIVE, with_record_ids),
-        (tables.SCORES, tables.SCORE_ARCHIVE, lambda scores: scores.withColumn("reading_id", reading_id)),
-    ):
-        version, kept = warehouse.table(source).snapshot().version, warehouse.table(target)
-        if not kept.has_reached(source.name, version):
-            rows = identified(warehouse.read(source)).withColumn("loaded_at", instant(now))
-            log.info("archived %d rows of %s", kept.append(rows, marks={source.name: version}), source.name)
+    raw, scores = warehouse.table(tables.RAW_PLACES), warehouse.table(tables.SCORES)
+    _keep(raw, with_record_ids(raw.read()), warehouse.table(tables.CRAWL_ARCHIVE), now)
+    # Scoring the same time again gives a higher version, which makes the new readings corrections of the old ones.
+    readings = scores.read().withColumn("reading_id", F.lit(scores.snapshot().version))
+    _keep(scores, readings, warehouse.table(tables.SCORE_ARCHIVE), now)
+
+
+def _keep(source: Table, rows: DataFrame, archive: Table, now: datetime) -> None:
+    name, version = source.spec.name, source.snapshot().version
+    if source.exists() and not archive.has_reached(name, version):
+        kept = archive.append(rows.withColumn("loaded_at", instant(now)), marks={name: version})
+        log.info("archived %d rows of %s", kept, name)

@@ -75,7 +75,10 @@ def _extend(table: Table, history: Callable, place_raw: DataFrame, run_no: int,
     """A run compares only the crawls that it adds, so a place's first row of the run has no previous value."""
     if full_refresh or not table.exists():
         return _reported(table, table.replace(history(place_raw).withColumn("written_in", F.lit(run_no))))
-    newer = place_raw.where(F.col("update_time") > F.lit(table.newest_day()))
+    if not (mark := table.newest_day()):
+        log.warning("%s is empty and so has no high-water mark; fill it with a full refresh", table.spec.name)
+        return 0
+    newer = place_raw.where(F.col("update_time") > mark)
     return _reported(table, table.upsert(history(newer).withColumn("written_in", F.lit(run_no))))
 
 

@@ -4,7 +4,6 @@ import logging
 from datetime import datetime
 from functools import partial, reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +33,12 @@ def train_clusters(warehouse: Warehouse, place_raw: DataFrame, clusters: int = 6
     places = materialize(current_measures(place_raw).select("id", "category", *MEASURES))
     complete = places.dropna(subset=MEASURES)
     scaler = Scaler.fit(complete)
-    model = ClusterModel(scaler, [], np.zeros((0, len(scaler.columns))))
     with cached(_points(complete, scaler)) as points:
         sample = kmeans.seeding_sample(points, scaler, seed, clusters)
-        if count := min(clusters, len(sample.flags)):
-            model = kmeans.fit(points, scaler, sample, [count], seed)[count].model
+        if not (count := min(clusters, len(sample.flags))):
+            log.warning("no place has complete features, so no cluster model was saved")
+            return places.select("id", F.lit(None).cast("int").alias("cluster"))
+        model = kmeans.fit(points, scaler, sample, [count], seed)[count].model
     return ClusterModel.load(warehouse.spark, _save_clusters(warehouse, model)).label(places).select("id", "cluster")
 
 

@@ -125,7 +125,7 @@ class Sequence:
         return replace(self, frame=frame.select(*self.frame.columns, *added))
 
     def _is_heavy(self) -> Column:
-        return key_hash(self.keys).isin(self.heavy)
+        return key_hash(self.keys).isin(self.heavy) if self.keys else F.lit(True)
 
     def _window(self, *finer: Column) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice", *finer).orderBy(*self.order)

@@ -22,6 +22,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The visible entries of the folder in order; none if it is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -62,13 +65,16 @@ class Versions:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._newest = len(folder.names())
+        self._newest = 0
 
     def newest(self) -> int:
-        """The highest version, 0 if there is none."""
-        version = self._newest
-        while self._file(version + 1).exists():
-            version += 1
+        """The highest version, 0 if there is none. Versions have no gaps, so a few probes find it without a listing."""
+        version, stride = self._newest, 1
+        while stride:
+            if self._file(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         self._newest = version
         return version
 

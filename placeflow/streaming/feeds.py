@@ -23,6 +23,9 @@ ARRIVAL_ORDER = {
 
 def landing_folder(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the input table `name`."""
+    if Location(spark, path).is_file():
+        # The file source takes a folder or a pattern, so a lone file is given as the pattern that matches only it.
+        path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(ddl(INPUTS[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

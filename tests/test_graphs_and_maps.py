@@ -101,6 +101,11 @@ def test_duplicate_listings(spark, awkward):
         assert_same_rows(learning.duplicate_listings(spark, data_dir), expected_listings(data_dir))
 
 
+def test_dining_areas(spark, awkward):
+    for data_dir in (awkward, given_tables("sf0.01")):
+        assert_same_rows(published.dining_areas(read_input(spark, data_dir, "app_places")), expected_areas(data_dir))
+
+
 @pytest.mark.parametrize("list_size", [2, 32])
 def test_dining_areas_do_not_depend_on_the_length_of_the_lists(spark, crowded_map, monkeypatch, list_size):
     monkeypatch.setattr(published, "dense_areas", partial(published.dense_areas, list_size=list_size))
