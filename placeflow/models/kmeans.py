@@ -62,7 +62,7 @@ class Fit:
 def refit(points: DataFrame, model: ClusterModel, passes: int) -> Pass:
     """Move the centroids to the means of their places, `passes` times or until they stand still."""
     for _ in range(passes):
-        (outcome,) = _assign_all(points, [(None, model)])
+        (outcome,) = _assign_all(points, [(model, model)])
         if np.allclose(outcome.means.centroids, model.centroids, rtol=0, atol=1e-13):
             break
         model = outcome.means
@@ -81,25 +81,25 @@ def seeding_sample(points: DataFrame, scaler: Scaler, seed: int, distinct: int)
 
 def fit(points: DataFrame, scaler: Scaler, sample: Groups, cluster_counts: list[int], seed: int) -> dict[int, Fit]:
     """A model for each number of clusters, none above the size of the sample. The sample only supplies the starts."""
-    pending = {count: (None, _start(scaler, sample, count, seed)) for count in cluster_counts}
-    fits = {}
+    starts = [_start(scaler, sample, count, seed) for count in cluster_counts]
+    unsettled, fits = _assign_all(points, [(start, start) for start in starts]), {}
     for passes_left in reversed(range(MAX_PASSES)):
-        if not pending:
-            break
-        outcomes = _assign_all(points, [(before and before.model, model) for before, model in pending.values()])
-        for (count, (before, _)), outcome in zip(list(pending.items()), outcomes):
-            settled = before and before.sizes.all() and outcome.switched <= SETTLED_SHARE * outcome.sizes.sum()
+        moved = [(last.model, _without_empty(last.means, last.sizes, sample)) for last in unsettled]
+        steps, unsettled = zip(unsettled, _assign_all(points, moved)), []
+        for last, outcome in steps:
+            settled = last.sizes.all() and outcome.switched <= SETTLED_SHARE * last.sizes.sum()
             if settled or not passes_left:
-                fits[count] = Fit(before.model, _separation(before, outcome.scatter))
-                del pending[count]
+                fits[len(last.model.clusters)] = Fit(last.model, _separation(last, outcome.scatter))
             else:
-                pending[count] = outcome, _without_empty(outcome.means, outcome.sizes, sample)
-    return {count: fits[count] for count in cluster_counts}
+                unsettled.append(outcome)
+    return dict(sorted(fits.items()))
 
 
-def _assign_all(points: DataFrame, models: list[tuple[ClusterModel | None, ClusterModel]]) -> list[Pass]:
-    """One pass over the points for each pair of an earlier model, if any, and the model to assign with."""
-    tables = [(_distance_tables(earlier or model), _distance_tables(model)) for earlier, model in models]
+def _assign_all(points: DataFrame, models: list[tuple[ClusterModel, ClusterModel]]) -> list[Pass]:
+    """One pass over the points for all pairs of an earlier model and the model to assign with."""
+    if not models:
+        return []
+    tables = [(_distance_tables(earlier), _distance_tables(model)) for earlier, model in models]
     measures = models[0][1].scaler.scaled_names
     keys, figures = ["model", "cluster", "flag"], ["places", "switched", "scatter", *measures]
     schema = ddl(dict.fromkeys(keys, "bigint") | dict.fromkeys(figures, "double"))

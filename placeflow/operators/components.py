@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions.workers import shipped
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = _shortened(links.where("node != root"))
     while not _is_settled(links):
-        links = _shortened(_small_star(materialize(_large_star(links))))
+        links = _shortened(_small_star(_large_star(links)))
     return links
 
 
@@ -44,9 +44,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = spread_join(links, lowest, ["node"], salt_by="root")
+    """Link each node and its smaller neighbours to the smallest of them. It has at most one from each chunk."""
+    moved = links.withColumn("lowest", F.min("root").over(Window.partitionBy("node")))
     return moved.selectExpr("if(root = lowest, node, root) as node", "lowest as root")
 
 

@@ -30,6 +30,7 @@ def best_within(seekers: DataFrame, offers: DataFrame, metres: float, wanted: in
     """
     reach = geo.chord(metres)
     side, band = 2 * reach, None
+    # An offer is listed in its `part`. A seeker names the part it has `asked` for and gets the lists of all its pieces.
     whole_cell = _part(geo.cell(F.col("at"), side), F.lit(_ANY_LOAD))
     offers = offers.withColumns({"asked": whole_cell, "part": whole_cell})
     asks = into_cells_around(seekers, "at", reach, "cell")

@@ -27,7 +27,11 @@ def descending(number: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Sequence:
-    """Rows in order within each key. Methods add columns, and any chain of them shuffles the rows once."""
+    """Rows in order within each key. Methods add columns, and their windows share one shuffle.
+
+    `frame` has the rows with their `_slice` and the columns named in `order`. `heavy` lists the hashes of the heavy
+    keys, and `heavy_ties` says whether a single position fills more than a slice.
+    """
 
     frame: DataFrame
     keys: list[str]
@@ -44,7 +48,8 @@ class Sequence:
         numbers = {f"_order{index}": number.cast("bigint") for index, number in enumerate(order)}
         heavy = heavy_keys(rows if like is None else like, keys, list(numbers.values()))
         cuts = [(key, *start) for key, starts in heavy.items() for start in starts]
-        sequence = cls(rows.withColumns(numbers), keys, list(numbers), list(heavy), len(set(cuts)) < len(cuts))
+        heavy_ties = len(set(cuts)) < len(cuts)
+        sequence = cls(rows.withColumns(numbers), keys, list(numbers), list(heavy), heavy_ties)
         number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), sorted(set(cuts))))
         return replace(sequence, frame=sequence.frame.withColumn("_slice", number.otherwise(0)))
 
@@ -111,19 +116,23 @@ class Sequence:
         frame = self.frame.withColumns({f"_inside_{name}": column for name, column in inside.items()})
         carried = dict.fromkeys(inside, F.lit(None))
         if self.heavy:
-            address, summaries = [*self.keys, "_slice"], {"_key": F.first(key_hash(self.keys)), **whole}
-            slices = self.frame.where(self._is_heavy()).groupBy(*address)
-            slices = slices.agg(*(summary.alias(name) for name, summary in summaries.items()))
-            before = Window.partitionBy("_key", *self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-            carry = slices.select(
-                F.struct(*address).alias("_address"),
-                *(earlier(F.col(name)).over(before).alias(f"_carried_{name}") for name in whole),
-            )
-            frame = frame.join(F.broadcast(carry), F.struct(*address) == F.col("_address"), "left")
+            carry = F.broadcast(self._carry(whole, earlier))
+            frame = frame.join(carry, F.struct(*self.keys, "_slice") == F.col("_address"), "left")
             carried = {name: F.col(f"_carried_{name}") for name in whole}
         added = [combine(F.col(f"_inside_{name}"), carried[name]).alias(name) for name in inside]
         return replace(self, frame=frame.select(*self.frame.columns, *added))
 
+    def _carry(self, whole: dict, earlier: Callable) -> DataFrame:
+        """One row for each slice of a heavy key, with what the key's earlier slices amount to."""
+        # The hash gives the window below a partition column also where there are no keys.
+        summaries = {"_hash": F.first(key_hash(self.keys)), **whole}
+        slices = self.frame.where(self._is_heavy()).groupBy(*self.keys, "_slice")
+        before = Window.partitionBy("_hash", *self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        return slices.agg(*(summary.alias(name) for name, summary in summaries.items())).select(
+            F.struct(*self.keys, "_slice").alias("_address"),
+            *(earlier(F.col(name)).over(before).alias(f"_carried_{name}") for name in whole),
+        )
+
     def _is_heavy(self) -> Column:
         return key_hash(self.keys).isin(self.heavy) if self.keys else F.lit(True)
 

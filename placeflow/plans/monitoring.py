@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.clock import SECOND, instant, local_monday, local_text, micros, micros_between
 from placeflow.functions.values import floor_div
+from placeflow.operators.reuse import materialize
 from placeflow.operators.sequence import Sequence, descending
 
 # How often health is checked, how far back failures count, and from when a run is too long.
@@ -45,7 +46,8 @@ def health_report(
     running = section("long_running", job_runs.where("state = 'running'"), "run_id", job, "start_date")
     recent = failures.where(time >= instant(now - look_back)).withColumn("urgency", descending(F.unix_micros(time)))
     overdue = running.where(time <= instant(now - long_run)).withColumn("urgency", F.unix_micros(time))
-    lines = Sequence.of(recent.union(overdue), ["section"], [F.col("urgency"), F.col("source_id")])
+    # Numbering reads its rows several times, and these are few beside the logs that they come from.
+    lines = Sequence.of(materialize(recent.union(overdue)), ["section"], [F.col("urgency"), F.col("source_id")])
     numbered = lines.rank("line_no", salt_by="source_id").rows
     return numbered.select("section", "line_no", "source_id", "label", local_text(time).alias("local_time"))
 

@@ -48,7 +48,8 @@ def hourly_scores(features: DataFrame) -> DataFrame:
     days = features.withColumn("ratios", ratios).selectExpr(*_FIGURES, "ratios")
     days = days.withColumn("day", F.transform("ratios", balanced))
     days = days.withColumn("best_hour", F.array_position("day", F.array_max("day")) - 1)
-    hours = _scored(days.select("*", F.posexplode("ratios").alias("local_hour", "hour_ratio")))
+    # The plain generator would add a test for empty lists, which computes the ratios a second time.
+    hours = _scored(days.select("*", F.posexplode_outer("ratios").alias("local_hour", "hour_ratio")))
     return hours.selectExpr(
         "id", "local_hour", "current_visitors", "waiting", *SCORE_COLUMNS, "local_hour <=> best_hour as is_best"
     )

@@ -55,8 +55,9 @@ def parse_responses(pages: DataFrame) -> DataFrame:
 
 def listed_places(responses: DataFrame, keep: list[str]) -> DataFrame:
     """One row per document, with its `hit_no` on the page and the columns in `keep`."""
-    documents = responses.select(*keep, F.posexplode("documents").alias("position", "document"))
-    return documents.withColumn("document", F.from_json("document", DOCUMENT_SCHEMA)).select(
+    # Parsing inside the generator keeps a later filter on the fields from parsing again.
+    documents = F.transform("documents", lambda document: F.from_json(document, DOCUMENT_SCHEMA))
+    return responses.select(*keep, F.posexplode(documents).alias("position", "document")).select(
         *keep,
         (F.col("position") + 1).alias("hit_no"),
         number(F.col("document.id"), "[0-9]{1,18}", "bigint").alias("id"),

@@ -13,7 +13,7 @@ from placeflow.sources.warehouse import Warehouse
 from placeflow.streaming.batches import writer
 
 # The tasks of one run are spread over this many keys of the join's state. A checkpoint depends on the number.
-TASK_SHARES = 16
+TASK_SHARES = 8
 
 
 def failure_counts(warehouse: Warehouse, task_runs: DataFrame, lateness: timedelta | None = None) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeflow.operators.reuse import scratch_folder
 from placeflow.schemas import INPUTS, ddl
@@ -39,7 +40,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     if files < batches:
         files = batches * min(spark.sparkContext.defaultParallelism, 1 + source.size() // (batches * MIN_FILE_BYTES))
         source = Location(spark, scratch_folder(spark, name))
-        rows.repartitionByRange(files, *ARRIVAL_ORDER[name]).write.parquet(source.path)
+        # The row number lets a large group of copies span several files.
+        rows.repartitionByRange(files, *ARRIVAL_ORDER[name], F.monotonically_increasing_id()).write.parquet(source.path)
         for position, file in enumerate(source.names(), 1):
             # The file source takes the oldest file first.
             (source / file).set_modified(1000 * position)

@@ -95,6 +95,14 @@ def test_rare_places_get_clusters_although_nearly_all_others_are_alike(spark, wa
     assert values(labels.select("cluster").distinct(), "cluster") == [(cluster,) for cluster in range(kinds)]
 
 
+def test_models_train_with_a_category_for_nearly_every_place(spark, warehouse):
+    place_raw = read_input(spark, given_tables("sf0.01"), "place_raw")
+    place_raw = place_raw.withColumn("category_name", F.expr("'food > kind ' || id % 300"))
+    labels = training.train_clusters(warehouse, place_raw).dropna()
+    assert values(labels.select("cluster").distinct(), "cluster") == [(cluster,) for cluster in range(6)]
+    assert training.train_categories(warehouse, place_raw).where("predicted is null").isEmpty()
+
+
 def test_the_best_separated_cluster_count_is_chosen(spark, data_dir):
     ids, points = model_points(data_dir)
     rows = rows_of(learning.choose_cluster_count(spark, data_dir).orderBy("id"))

@@ -63,6 +63,10 @@ def test_events_read_four_columns_of_the_readings(spark, plan_of):
     }
 
 
+def test_documents_are_parsed_once_although_their_fields_are_filtered(plan_of):
+    assert plan_of("restaurant_list").count("from_json(StructField(id") == 1
+
+
 def test_state_filters_reach_the_scan(plan_of):
     assert "EqualTo(state,failed)" in plan_of("failed_run_causes")
 

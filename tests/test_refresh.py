@@ -12,12 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from placeflow.jobs import serve
+from placeflow.jobs.archive import archive_refresh
 from placeflow.jobs.collect import collect_days
 from placeflow.jobs.weekly import STAGES, WeeklyRefresh
 from placeflow.models.clusters import ClusterModel
 from placeflow.plans.serving import labelled_places, newest_scores
+from placeflow.plans.waiting import waiting_events
 from placeflow.queries import collect, serving
 from placeflow.queries.catalog import equivalent_sql
 from placeflow.queries.setting import RUN_TIME
@@ -142,6 +145,17 @@ def test_a_stopped_refresh_resumes_at_its_first_unfinished_stage(
     assert_same_rows(restarted.read(tables.APP_PLACES).select(*INPUTS["app_places"]), refreshed)
 
 
+def test_each_version_of_the_scores_is_archived_once_and_a_later_one_corrects_it(spark, warehouse):
+    places = spark.range(1, 3).selectExpr("id", "9D as quality_score", "int(id) as time12")
+    for population in (2.0, 4.0):
+        serve.refresh_scores(warehouse, places.withColumn("base_population", F.lit(population)), RUN_TIME, None)
+        archive_refresh(warehouse, RUN_TIME)
+        archive_refresh(warehouse, RUN_TIME)
+    readings = warehouse.read(tables.SCORE_ARCHIVE)
+    assert readings.count() == 4 and not warehouse.table(tables.CRAWL_ARCHIVE).exists()
+    assert values(waiting_events(readings), "restaurant_id", "waiting_count") == [(1, 0), (2, 10)]
+
+
 def test_a_day_without_a_crawl_stops_the_chain(crawled, warehouse):
     assert _refresh(warehouse, crawled, RUN_TIME + timedelta(days=9)).run() == {"collect": 0}
 
