@@ -158,7 +158,9 @@ def _separation(outcome: Pass, scatter: float) -> float | None:
     if len(sizes) < 2 or sizes.sum() == len(sizes) or not scatter:
         return None
     between = sizes @ ((centroids - np.average(centroids, axis=0, weights=sizes)) ** 2).sum(1)
-    return float((between / (len(sizes) - 1)) / (scatter / (sizes.sum() - len(sizes))))
+    index = (between / (len(sizes) - 1)) / (scatter / (sizes.sum() - len(sizes)))
+    # Later digits depend on the order in which the tasks' sums were added.
+    return float(f"{index:.12g}")
 
 
 def _sample_distances(model: ClusterModel, sample: Groups) -> np.ndarray:

@@ -50,7 +50,7 @@ class Sequence:
         cuts = [(key, *start) for key, starts in heavy.items() for start in starts]
         heavy_ties = len(set(cuts)) < len(cuts)
         sequence = cls(rows.withColumns(numbers), keys, list(numbers), list(heavy), heavy_ties)
-        number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), sorted(set(cuts))))
+        number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), set(cuts)))
         return replace(sequence, frame=sequence.frame.withColumn("_slice", number.otherwise(0)))
 
     @property
@@ -116,8 +116,10 @@ class Sequence:
         frame = self.frame.withColumns({f"_inside_{name}": column for name, column in inside.items()})
         carried = dict.fromkeys(inside, F.lit(None))
         if self.heavy:
-            carry = F.broadcast(self._carry(whole, earlier))
-            frame = frame.join(carry, F.struct(*self.keys, "_slice") == F.col("_address"), "left")
+            # Rows look up their slice number alone, which is cheap. The range test tells apart keys of equal hash.
+            address = F.col("_address")
+            own_slice = (F.col("_slice") == F.col("_number")) & self._address().between(address, address)
+            frame = frame.join(F.broadcast(self._carry(whole, earlier)), own_slice, "left")
             carried = {name: F.col(f"_carried_{name}") for name in whole}
         added = [combine(F.col(f"_inside_{name}"), carried[name]).alias(name) for name in inside]
         return replace(self, frame=frame.select(*self.frame.columns, *added))
@@ -129,10 +131,14 @@ class Sequence:
         slices = self.frame.where(self._is_heavy()).groupBy(*self.keys, "_slice")
         before = Window.partitionBy("_hash", *self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         return slices.agg(*(summary.alias(name) for name, summary in summaries.items())).select(
-            F.struct(*self.keys, "_slice").alias("_address"),
+            F.col("_slice").alias("_number"),
+            self._address().alias("_address"),
             *(earlier(F.col(name)).over(before).alias(f"_carried_{name}") for name in whole),
         )
 
+    def _address(self) -> Column:
+        return F.struct(*self.keys, "_slice")
+
     def _is_heavy(self) -> Column:
         return key_hash(self.keys).isin(self.heavy) if self.keys else F.lit(True)
 
@@ -147,10 +153,11 @@ def _plus(inside: Column, carried: Column) -> Column:
     return inside + F.coalesce(carried, F.lit(0))
 
 
-def _slice_number(position: Column, cuts: list[tuple]) -> Column:
-    """Binary search among the cuts: even between two of them, odd exactly on one."""
+def _slice_number(position: Column, cuts: set[tuple]) -> Column:
+    """Binary search among the cuts: even between two of them, odd exactly on one. No two keys share a number."""
+    key_starts = {cut[:1] for cut in cuts}
     # An array with one more item sorts right after the array itself.
-    bounds = [bound for cut in cuts for bound in (cut, (*cut, 0))]
+    bounds = sorted([*cuts, *((*cut, 0) for cut in cuts), *key_starts, *key_starts])
     table = constant(bounds, "array<array<bigint>>")
     steps = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
     return F.aggregate(

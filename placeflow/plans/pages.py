@@ -59,6 +59,22 @@ def place_details(fetches: DataFrame) -> DataFrame:
     return first_per_key(usable, ["crawl_date", "id"], ["fetch_id"])
 
 
+def fetch_outcomes(fetches: DataFrame) -> DataFrame:
+    """Per crawl day, how many fetches ended in each way, with failures told apart by their error.
+
+    Collection drops a place without a readable chart silently, so this is where a changed page layout shows first.
+    """
+    outcome = (
+        F.when(F.col("fetch_error").isNotNull(), "failed")
+        .when(F.isnull("chart_png"), "no_chart")
+        .when(F.isnull("bars"), "unreadable_chart")
+        .when(F.array_max("bars").isNull(), "no_bars")
+        .otherwise("read")
+    )
+    read = across_cores(fetches, "fetch_id").withColumn("bars", bar_heights("chart_png"))
+    return read.groupBy("crawl_date", outcome.alias("outcome"), "fetch_error").agg(F.count("*").alias("fetches"))
+
+
 def _successful(fetches: DataFrame) -> DataFrame:
     return across_cores(fetches.where("fetch_error is null"), "fetch_id")
 

@@ -1,8 +1,9 @@
 """Checks on the loaded data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.functions.clock import local_day
 from placeflow.functions.geo import is_located
 from placeflow.functions.text import is_blank
 from placeflow.functions.visits import parse_profile
@@ -47,3 +48,17 @@ def id_integrity(place_raw: DataFrame, readings: DataFrame, app_places: DataFram
         F.max("calculation_timestamp").alias("last_reading"),
     )
     return places.where("raw_rows = 0 or reading_rows = 0 or not in_app")
+
+
+def arrival_delays(place_raw: DataFrame, readings: DataFrame) -> DataFrame:
+    """How many rows of each source were loaded so many local days after the day that they describe.
+
+    The longest delay is how far back a repair must rewrite; the late rows are what a high-water mark can miss.
+    """
+
+    def delays(source: str, rows: DataFrame, day: Column) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), F.datediff(local_day("loaded_at"), day).alias("days_late"))
+
+    crawls = delays("place_raw", place_raw, F.col("update_time"))
+    scores = delays("waiting_readings", readings, local_day("calculation_timestamp"))
+    return crawls.union(scores).groupBy("source", "days_late").agg(F.count("*").alias("row_count"))

@@ -48,6 +48,11 @@ def place_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.place_details(read_input(spark, data_dir, "place_pages"))
 
 
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's page fetches ended, which tells a failing service from a changed page."""
+    return pages.fetch_outcomes(read_input(spark, data_dir, "place_pages"))
+
+
 def collect_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage of a day's collection lets through."""
     responses, fetches = read_inputs(spark, data_dir, "search_pages", "place_pages")

@@ -39,3 +39,8 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that are missing from the crawls, the readings or the app."""
     return quality.id_integrity(*read_inputs(spark, data_dir, "place_raw", "waiting_readings", "app_places"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late crawls and readings arrive, which says whether the history needs repairs and how far back."""
+    return quality.arrival_delays(*read_inputs(spark, data_dir, "place_raw", "waiting_readings"))

@@ -56,6 +56,8 @@ class Snapshot:
 
 
 class Table:
+    """A stored table. Each change is one commit, and fails if another run has committed since it began."""
+
     def __init__(self, root: Location, spec: TableSpec):
         self.spark, self.spec = root.spark, spec
         self._data = root / "data"
@@ -86,6 +88,7 @@ class Table:
         return mark is not None and mark >= step
 
     def newest_day(self) -> date | None:
+        """The last day that has rows, known without reading any."""
         return max((date.fromisoformat(_part(folder)) for folder in self.snapshot().folders), default=None)
 
     def read(self, since: date | None = None) -> DataFrame:
@@ -117,9 +120,9 @@ class Table:
                 self._write(base, combine(self._scan(replaced), batch), replaced, marks)
         return sum(touched.values())
 
-    def upsert(self, batch: DataFrame, *, marks: Marks | None = None) -> int:
+    def upsert(self, batch: DataFrame) -> int:
         """Insert the batch's rows, each in place of any stored row with the same key."""
-        return self.merge(conform(batch, self.spec.schema), self._batch_wins, marks=marks)
+        return self.merge(conform(batch, self.spec.schema), self._batch_wins)
 
     def _batch_wins(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         return stored.join(batch, [stored[name].eqNullSafe(batch[name]) for name in self.spec.key], "anti").union(batch)
@@ -176,7 +179,8 @@ class Table:
                 staging.discard()
         if not count:
             return [], 0
-        return [f"{name}/{part}" for part in staging.names()] if parts else [name], count
+        folders = [f"{name}/{part}" for part in staging.names()] if parts else [name]
+        return folders, count
 
     def _commit(self, base: Snapshot, folders: list[str], marks: Marks) -> None:
         after = Snapshot(base.version + 1, base.buckets, folders, base.marks | marks)

@@ -96,3 +96,15 @@ def test_the_first_usable_fetch_settles_the_details(spark):
         (1, 11, False, 4, 0, 0, [10.0] * 24, None),
         (2, 20, True, 0, 0, 0, [0.0] * 24, "None"),
     ]
+
+
+def test_every_fetch_has_one_outcome(spark):
+    images = [None, b"", pictures.chart([0] * 24), pictures.chart([2] * 24), pictures.chart([0, 3] * 12)]
+    fetches = [{"chart_png": image} for image in images] + [{"chart_png": images[-1], "fetch_error": "timed out"}]
+    assert values(pages.fetch_outcomes(frame(spark, "place_pages", fetches)), "outcome", "fetch_error", "fetches") == [
+        ("failed", "timed out", 1),
+        ("no_bars", None, 1),
+        ("no_chart", None, 1),
+        ("read", None, 2),
+        ("unreadable_chart", None, 1),
+    ]

@@ -54,6 +54,13 @@ def test_ties_are_settled_however_many_there_are(lopsided, position, heavy_ties)
     assert_same_rows(sequence.rows.select(*expected.columns), expected)
 
 
+def test_keys_with_the_same_hash_stay_apart(spark):
+    # Hashing skips nulls, so (1, null) and (null, 1) collide.
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 1, null) as a", "if(id % 3 = 0, null, 1) as b")
+    expected = rows.withColumn("last", F.lag("id").over(Window.partitionBy("a", "b").orderBy("id")))
+    assert_same_rows(Sequence.of(rows, ["a", "b"], [F.col("id")]).previous(last=F.col("id")).rows, expected)
+
+
 def test_a_misleading_sample_changes_no_result(lopsided):
     sequence = Sequence.of(lopsided, ["key"], [F.col("time")], like=lopsided.withColumn("time", F.col("score")))
     expected = lopsided.withColumn("last", F.lag("score").over(Window.partitionBy("key").orderBy("time")))

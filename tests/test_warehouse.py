@@ -1,7 +1,9 @@
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -51,6 +53,13 @@ def test_days_from_a_date_on_are_read_and_replaced_alone(spark, warehouse):
     assert table.newest_day() == date(2025, 1, 2)
 
 
+def test_each_day_is_one_file_in_the_declared_order(spark, warehouse):
+    table = warehouse.table(replace(DAILY, order=("note",)))
+    table.replace(_notes(spark, "md5(string(id))", 0, 300))
+    files = [pq.read_table(file)["note"].to_pylist() for file in table.read().inputFiles()]
+    assert len(files) == 3 and all(notes == sorted(notes) for notes in files)
+
+
 def test_a_failed_write_changes_nothing_and_clears_its_staging(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.replace(_notes(spark, "'old'", 0, 1))
