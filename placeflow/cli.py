@@ -174,7 +174,7 @@ def stream(options: argparse.Namespace) -> None:
 
 
 def leftovers(options: argparse.Namespace) -> None:
-    """Print the table folders that are no longer in use."""
+    """Print the table folders and day files that are no longer in use."""
     for folder in Run(options).warehouse.leftovers():
         print(folder)
 

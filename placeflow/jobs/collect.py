@@ -23,6 +23,6 @@ def collect_days(search_pages: DataFrame, place_pages: DataFrame, folder: str) -
     for day in sorted(collect_small(stage_counts(outcomes, search_pages), MAX_DAYS, "the list of crawl days")):
         log.info("%s: %d hits, %d of restaurants, %d distinct, %d with details, of which %d placeholders", *day)
     places = collected_places(outcomes)
-    written = write_days(as_day_file(places), folder)
+    written = write_days(as_day_file(places), folder).rows
     log.info("wrote %d places to %s", written, folder)
     return Collection(places, written)

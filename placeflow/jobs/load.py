@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placeflow.operators.reuse import cached
 from placeflow.plans.crawls import settled_crawls
 from placeflow.plans.lines import check_lines, data_lines
-from placeflow.sources.day_files import day_path, read_lines, read_places, write_days
+from placeflow.sources.day_files import day_folder, read_lines, read_places, write_days
 from placeflow.sources.tables import ACCEPTED_LINES, QUARANTINE, RAW_PLACES
 from placeflow.sources.warehouse import Warehouse
 
@@ -22,9 +22,9 @@ class BadDayFile(ValueError):
 
 def load_day(warehouse: Warehouse, folder: str, day: date) -> int:
     """Replace the raw table by one day's files. Any bad line fails the day and leaves the table as it was."""
-    path = day_path(folder, day)
+    path = day_folder(warehouse.spark, folder, day)
     _require_sound(warehouse.spark, path)
-    loaded = warehouse.table(RAW_PLACES).replace(read_places(warehouse.spark, path))
+    loaded = warehouse.table(RAW_PLACES).replace(read_places(warehouse.spark, [path]))
     log.info("loaded %d places of %s", loaded, day)
     return loaded
 
@@ -66,5 +66,6 @@ def sift_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[int, int]:
 
 def export_days(place_raw: DataFrame, folder: str) -> DataFrame:
     """Write the crawl history as day files, and return what reading them back gives."""
-    log.info("exported %d places to %s", write_days(settled_crawls(place_raw), folder), folder)
-    return read_places(place_raw.sparkSession, folder, line_breaks=True)
+    written = write_days(settled_crawls(place_raw), folder)
+    log.info("exported %d places to %s", written.rows, folder)
+    return read_places(place_raw.sparkSession, written.folders, line_breaks=True)

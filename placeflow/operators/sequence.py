@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from placeflow.functions.values import constant
+from placeflow.functions.values import constant, once
 from placeflow.operators.dedupe import first_per_key
 from placeflow.operators.skew import heavy_keys, key_hash, slice_count
 
@@ -160,6 +160,10 @@ def _slice_number(position: Column, cuts: set[tuple]) -> Column:
     bounds = sorted([*cuts, *((*cut, 0) for cut in cuts), *key_starts, *key_starts])
     table = constant(bounds, "array<array<bigint>>")
     steps = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= position, at + step).otherwise(at)
-    )
+
+    def search(sought: Column) -> Column:
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= sought, at + step).otherwise(at)
+        )
+
+    return once(position, search)

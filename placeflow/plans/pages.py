@@ -42,8 +42,8 @@ def place_details(fetches: DataFrame) -> DataFrame:
     Pages and charts are read before the choice, so that only the few extracted values are shuffled.
     """
     failed = F.col("failed")
-    marked = across_cores(fetches, "fetch_id").withColumn("failed", F.col("fetch_error").isNotNull())
-    read = marked.withColumns(
+    marked = fetches.withColumn("failed", F.col("fetch_error").isNotNull())
+    read = across_cores(marked.where("failed or chart_png is not null"), "fetch_id").withColumns(
         {"texts": page_texts(F.when(~failed, F.col("html"))), "bars": bar_heights(F.when(~failed, F.col("chart_png")))}
     )
     fields = _fields(F.col("texts"))

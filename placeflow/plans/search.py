@@ -70,9 +70,12 @@ def is_restaurant() -> Column:
 
 
 def followed_pages(pages: DataFrame) -> DataFrame:
-    """Parsed responses, marked `reached` if they are a page's last attempt and no earlier page ended the search."""
-    order = [F.col("page"), descending("request_id")]
-    searches = Sequence.of(parse_responses(pages), ["crawl_date", "query"], order, like=pages)
+    """Parsed responses with the number of places `listed`.
+
+    One is `reached` if it is its page's last attempt and no earlier page ended the search.
+    """
+    responses = parse_responses(pages).withColumn("listed", F.array_size("documents"))
+    searches = Sequence.of(responses, ["crawl_date", "query"], [F.col("page"), descending("request_id")], like=pages)
     last_attempt = ~F.col("page").eqNullSafe(F.col("previous_page"))
     ends = (last_attempt & (F.col("is_end") | (_hit_count() == 0))).cast("int")
     searches = searches.previous(previous_page=F.col("page")).running_sum(endings=ends)
@@ -101,7 +104,7 @@ def restaurant_list(hits: DataFrame) -> DataFrame:
 def search_coverage(districts: DataFrame, words: DataFrame, pages: DataFrame) -> DataFrame:
     """For each crawl day, whether each planned search is 'complete', 'broken' or 'missing'."""
     hits = F.when(F.col("reached"), _hit_count()).otherwise(0)
-    ends_cleanly = (F.col("is_end") & (hits > 0)) | (F.col("reached") & (F.array_size("documents") == 0))
+    ends_cleanly = (F.col("is_end") & (hits > 0)) | (F.col("reached") & (F.col("listed") == 0))
     made = followed_pages(pages).groupBy("crawl_date", "query")
     made = made.agg(
         F.count("*").alias("requests"),
@@ -115,4 +118,4 @@ def search_coverage(districts: DataFrame, words: DataFrame, pages: DataFrame) ->
 
 
 def _hit_count() -> Column:
-    return F.coalesce(F.array_size("documents"), F.lit(0))
+    return F.coalesce("listed", F.lit(0))

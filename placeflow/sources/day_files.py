@@ -1,14 +1,22 @@
-"""CSV day files: each crawl day is a folder `day=yyyyMMdd` of UTF-8 files, each with a header line."""
+"""CSV day files: each crawl day is a folder `day=yyyyMMdd` of UTF-8 files, each with a header line.
+
+A day written here lies in a numbered edition inside that folder. Writing it again adds an edition, which takes the
+place of the one before at a stroke and deletes nothing.
+"""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.functions.values import floor_div
+from placeflow.operators.skew import slice_count
 from placeflow.schemas import PLACE, ddl
+from placeflow.sources.files import Location
 
-LINES_PER_FILE = 1_000_000
+# The bounds on the length of the pieces into which a long file is cut.
+MIN_PIECE, MAX_PIECE = 1_000, 1_000_000
 
 # Quotes inside a field are doubled; backslashes and white space are text.
 DIALECT = {
@@ -21,26 +29,54 @@ DIALECT = {
 }
 
 
+class Written(NamedTuple):
+    rows: int
+    folders: list[str]
+
+
 def day_path(root: str, day: date) -> str:
     return f"{root}/day={day.isoformat().replace('-', '')}"
 
 
-def write_days(places: DataFrame, root: str) -> int:
-    """Write the places under their `update_time` and count them. A day written before is replaced; others stay."""
-    written = Observation()
-    rows = places.select(*PLACE, F.date_format("update_time", "yyyyMMdd").alias("day")).hint("rebalance", "day")
-    writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").partitionBy("day")
-    writer.options(**DIALECT, emptyValue="", partitionOverwriteMode="dynamic").csv(root)
-    return written.get["rows"]
+def day_folder(spark: SparkSession, root: str, day: date) -> str:
+    """The folder whose files make up the day: its newest edition, or else the day's folder itself."""
+    return max(_editions(Location(spark, day_path(root, day))), default=day_path(root, day))
+
 
+def replaced_editions(spark: SparkSession, root: str) -> list[str]:
+    days = Location(spark, root)
+    return [edition for day in days.names() for edition in _editions(days / day)[:-1]]
 
-def read_places(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
-    """The places in all files under a path, by position; a line that does not fit fails the read.
+
+def _editions(day: Location) -> list[str]:
+    return [f"{day.path}/{name}" for name in day.names() if name.startswith("edition=")]
+
+
+def write_days(places: DataFrame, root: str) -> Written:
+    """Write the places under their `update_time`. A day written before is replaced as a whole; other days stay."""
+    days, counted, folders = Location(places.sparkSession, root), Observation(), []
+    rows = places.select(*PLACE, F.date_format("update_time", "yyyyMMdd").alias("day")).hint("rebalance", "day")
+    writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**DIALECT, emptyValue="")
+    staging = days.new_child("_")
+    try:
+        writer.partitionBy("day").csv(staging.path)
+        for day in staging.names():
+            newest = max((int(edition.rpartition("=")[2]) for edition in _editions(days / day)), default=0)
+            edition = days / f"{day}/edition={newest + 1:06}"
+            (staging / day).publish_as(edition)
+            folders.append(edition.path)
+    finally:
+        staging.discard()
+    return Written(counted.get["rows"], folders)
+
+
+def read_places(spark: SparkSession, folders: list[str], line_breaks: bool = False) -> DataFrame:
+    """The places in all files under the folders, by position; a line that does not fit fails the read.
 
     With `line_breaks` a quoted field may span lines, at the price that no file is split between tasks.
     """
     reader = spark.read.schema(ddl(PLACE | {"update_time": "string"}))
-    rows = reader.options(**DIALECT, mode="FAILFAST", multiLine=line_breaks, recursiveFileLookup=True).csv(path)
+    rows = reader.options(**DIALECT, mode="FAILFAST", multiLine=line_breaks, recursiveFileLookup=True).csv(folders)
     return rows.withColumn("update_time", F.to_date(F.replace("update_time", F.lit("-")), "yyyyMMdd"))
 
 
@@ -56,8 +92,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def lay_out(lines: DataFrame, root: str) -> None:
     """Turn a table of numbered lines into day files under a new folder, in pieces where a file is long."""
+    length = min(max(lines.count() // slice_count(lines), MIN_PIECE), MAX_PIECE)
     label = F.regexp_replace(F.right("file_name", F.lit(80)), r"[^\w.-]", "_")
-    piece = F.concat_ws("-", label, F.hex(F.xxhash64("file_name")), floor_div(F.col("line_no"), LINES_PER_FILE))
+    piece = F.concat_ws("-", label, F.hex(F.xxhash64("file_name")), floor_div(F.col("line_no"), length))
     placed = lines.select(F.date_format("file_date", "yyyyMMdd").alias("day"), piece.alias("file"), "line_no", "line")
     headers = placed.select("day", "file", F.lit(None), F.lit(",".join(PLACE))).distinct()
     files = placed.where("line_no != 1").union(headers).repartition("day", "file")

@@ -17,7 +17,15 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Self:
-        return Location(self.spark, f"{self.path}/{name}")
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def new_child(self, prefix: str = "") -> "OwnLocation":
+        """A path inside this folder that nothing has used yet."""
+        return OwnLocation(self.spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -42,21 +50,29 @@ class Location:
 
     def create_record(self, record: dict) -> None:
         """Make the file appear whole or not at all; an error if it is there already."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        draft = Location(self.spark, self.path.rpartition("/")[0]).new_child("_")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            draft.discard()
-            raise FileExistsError(f"{self.path} was written by another run")
+        draft.publish_as(self)
 
     def set_modified(self, epoch_millis: int) -> None:
         self._files.setTimes(self._path, epoch_millis, -1)
 
+
+class OwnLocation(Location):
+    """A path that this run made up itself, or one inside it. No other kind can be moved or removed."""
+
+    def publish_as(self, target: Location) -> None:
+        """Move the finished file or folder into place; an error, and the end of it, if the place is taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            self.discard()
+            raise FileExistsError(f"{target.path} was written by another run")
+
     def discard(self) -> None:
-        """Remove the path. Only for one that this run made itself, under a name of its own."""
         self._files.delete(self._path, True)
 
 

@@ -8,7 +8,6 @@ Replaced folders are removed if this run wrote them. Those of earlier runs are o
 """
 
 import time
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from placeflow.functions.clock import local_day
 from placeflow.operators.reuse import MAX_DAYS, cached, collect_small
 from placeflow.schemas import Schema, conform, ddl, no_rows
-from placeflow.sources.files import Location, Versions
+from placeflow.sources.day_files import replaced_editions
+from placeflow.sources.files import Location, OwnLocation, Versions
 
 Marks = dict[str, int]
 
@@ -62,7 +62,7 @@ class Table:
         self.spark, self.spec = root.spark, spec
         self._data = root / "data"
         self._versions = Versions(root / "versions")
-        self._written_here: set[str] = set()
+        self._own_writes: dict[str, OwnLocation] = {}
 
     def snapshot(self) -> Snapshot:
         version = self._versions.newest()
@@ -146,23 +146,21 @@ class Table:
     ) -> int:
         folders, count = self._stage(base, rows)
         if count or not unless_empty:
-            self._commit(base, sorted(set(base.folders) - set(replaced)) + folders, marks or {})
-            self._written_here.update(folders)
-            self._drop_own(replaced)
+            kept = sorted(set(base.folders) - set(replaced))
+            self._commit(base, kept + folders, marks or {})
+            self._drop_own(replaced, kept)
         return count
 
-    def _drop_own(self, replaced: list[str]) -> None:
+    def _drop_own(self, replaced: list[str], kept: list[str]) -> None:
         """Remove the replaced folders that this run wrote, and with the last part of a write its whole folder."""
-        own = self._written_here.intersection(replaced)
-        self._written_here -= own
-        in_use = {_write_name(folder) for folder in self._written_here}
-        for folder in {folder if _write_name(folder) in in_use else _write_name(folder) for folder in own}:
-            (self._data / folder).discard()
+        in_use = {folder.partition("/")[0] for folder in kept}
+        for name, _, part in (folder.partition("/") for folder in replaced):
+            if name in self._own_writes:
+                (self._own_writes[name] / part if name in in_use else self._own_writes.pop(name)).discard()
 
     def _stage(self, base: Snapshot, rows: DataFrame) -> tuple[list[str], int]:
         """Write the rows where no reader looks yet. Returns the folders that hold them, and their number."""
-        name = uuid.uuid4().hex
-        staging, written = self._data / name, Observation()
+        staging, written = self._data.new_child(), Observation()
         parts = ["part"] if self.spec.by_day or self.spec.by_key else []
         rows = conform(rows, self.spec.schema)
         if parts:
@@ -179,7 +177,8 @@ class Table:
                 staging.discard()
         if not count:
             return [], 0
-        folders = [f"{name}/{part}" for part in staging.names()] if parts else [name]
+        self._own_writes[staging.name] = staging
+        folders = [f"{staging.name}/{part}" for part in staging.names()] if parts else [staging.name]
         return folders, count
 
     def _commit(self, base: Snapshot, folders: list[str], marks: Marks) -> None:
@@ -187,10 +186,6 @@ class Table:
         self._versions.add(after.version, asdict(after))
 
 
-def _write_name(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
 def _part(folder: str) -> str:
     return folder.partition("/part=")[2]
 
@@ -218,12 +213,11 @@ class Warehouse:
 
     def save_model(self, name: str, write: Callable[[str], None]) -> str:
         """Have `write` fill a new folder, record that as the model's next version and return it. Older ones stay."""
-        folder = uuid.uuid4().hex
-        write(f"{self.root.path}/models/{name}/data/{folder}")
+        folder = (self.root / f"models/{name}/data").new_child()
+        write(folder.path)
         versions = Versions(self.root / f"models/{name}/versions")
-        version = versions.newest() + 1
-        versions.add(version, {"folder": folder})
-        return self.model_path(name, version)
+        versions.add(versions.newest() + 1, {"folder": folder.name})
+        return folder.path
 
     def model_path(self, name: str, version: int | None = None) -> str:
         """The folder of one version of a model, by default the newest."""
@@ -237,19 +231,19 @@ class Warehouse:
     def exclusive(self, job: str, lease: timedelta = timedelta(hours=6)) -> Iterator[None]:
         """Refuse to run beside another run of the job. The claim of a run that died lapses with its lease."""
         claims = self.root / f"locks/{job}"
-        mine = f"{int(time.time() + lease.total_seconds())}-{uuid.uuid4().hex}"
-        (claims / mine).create_record({"application": self.spark.sparkContext.applicationId})
+        mine = claims.new_child(f"{int(time.time() + lease.total_seconds())}-")
+        mine.create_record({"application": self.spark.sparkContext.applicationId})
         try:
             for claim in claims.names():
-                if claim != mine and int(claim.partition("-")[0]) > time.time():
+                if claim != mine.name and int(claim.partition("-")[0]) > time.time():
                     raise RunInProgress(f"{job} is already running: {claims.path}/{claim}")
             yield
         finally:
-            (claims / mine).discard()
+            mine.discard()
 
     def leftovers(self) -> list[str]:
-        """Table folders that no current version uses. They can be deleted while no job is running."""
-        unused = []
+        """Table folders and day files that are no longer in use. They can be deleted while no job is running."""
+        unused = replaced_editions(self.spark, self.day_files)
         for name in (self.root / "tables").names():
             data, versions = self.root / f"tables/{name}/data", Versions(self.root / f"tables/{name}/versions")
             live = set(versions.read(versions.newest())["folders"]) if versions.newest() else set()

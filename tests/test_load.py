@@ -52,7 +52,7 @@ def test_a_stop_before_the_swap_leaves_the_old_table(warehouse, tmp_path, stop_a
 
 
 def test_long_files_are_laid_out_in_pieces_and_read_in_splits(spark, awkward, warehouse, monkeypatch):
-    monkeypatch.setattr(day_files, "LINES_PER_FILE", 10)
+    monkeypatch.setattr(day_files, "MAX_PIECE", 10)
     day_files.lay_out(read_input(spark, awkward, "day_file_lines"), warehouse.day_files)
     assert len(list(Path(day_files.day_path(warehouse.day_files, DAYS[1])).glob("*/*.txt"))) == 6
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")

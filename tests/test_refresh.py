@@ -26,6 +26,7 @@ from placeflow.queries.catalog import equivalent_sql
 from placeflow.queries.setting import RUN_TIME
 from placeflow.schemas import INPUTS, PLACE, SCORE_COLUMNS
 from placeflow.sources import tables
+from placeflow.sources.day_files import day_folder
 from placeflow.sources.inputs import read_input, read_inputs
 from placeflow.sources.warehouse import RunInProgress, Warehouse
 from tests import pictures
@@ -113,14 +114,19 @@ def test_stage_counts(spark, crawled, collected):
     assert values(counts, *counts.columns) == [(day, *(stage[day] for stage in stages)) for day in sorted(stages[0])]
 
 
-def test_day_files_are_plain_csv_and_a_rerun_replaces_only_its_day(spark, crawled, collected, tmp_path):
-    responses, pages = read_inputs(spark, crawled, "search_pages", "place_pages")
-    assert_same_rows(collect_days(responses, pages, str(tmp_path)).places, collected)
-    yesterday = set(tmp_path.glob("day=20250216/*.csv"))
-    collect_days(responses.where(responses.crawl_date == TODAY), pages, str(tmp_path))
-    assert set(tmp_path.glob("day=20250216/*.csv")) == yesterday != set()
+def test_day_files_are_plain_csv_and_a_rerun_replaces_only_its_day(spark, crawled, collected, warehouse):
+    def folders() -> list[str]:
+        return [day_folder(spark, warehouse.day_files, day) for day in (TODAY - timedelta(days=1), TODAY)]
 
-    lines = [row for file in tmp_path.glob("*/*.csv") for row in csv.DictReader(file.read_text("utf-8").splitlines())]
+    responses, pages = read_inputs(spark, crawled, "search_pages", "place_pages")
+    assert_same_rows(collect_days(responses, pages, warehouse.day_files).places, collected)
+    yesterday, today = folders()
+    collect_days(responses.where(responses.crawl_date == TODAY), pages, warehouse.day_files)
+    assert yesterday in folders() and today not in folders()
+    assert warehouse.leftovers() == [today]
+
+    files = [file for folder in folders() for file in Path(folder).glob("*.csv")]
+    lines = [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines())]
     assert list(lines[0]) == list(PLACE)
     written = [(int(line["id"]), line["place_name"], len(json.loads(line["hourly_visit"]))) for line in lines]
     assert sorted(written) == sorted((row["id"], row["place_name"] or "", 24) for row in collected)
