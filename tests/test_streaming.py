@@ -1,15 +1,19 @@
 """Streams fed in scrambled order and stopped in the middle of a batch still end with the batch result."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from placeflow.queries import streams
+from placeflow.sources.tables import FAILURE_COUNTS
 from placeflow.sources.warehouse import Warehouse
+from placeflow.streaming.alerts import failure_counts
+from placeflow.streaming.batches import catch_up
 from placeflow.streaming.feeds import landing_folder, replay
-from tests.support import Stopped, assert_matches_sql
+from tests.support import Stopped, arrow_table, assert_matches_sql, assert_same_rows, at, sql_rows, values
 
 
 @pytest.fixture
@@ -50,6 +54,21 @@ def test_a_batch_written_but_not_acknowledged_counts_once(spark, awkward, scramb
     assert_matches_sql(spark, awkward, name)
 
 
+def test_a_limit_on_lateness_closes_old_failure_windows(spark, warehouse, tmp_path):
+    folder = tmp_path / "tasks"
+    folder.mkdir()
+    for hours_late in (0, 9):
+        task = {"dag_id": "load", "state": "failed", "start_date": at("2025-02-17 12:00", hours=-hours_late)}
+        pq.write_table(arrow_table("task_runs", [task]), folder / f"{hours_late}.parquet")
+        catch_up(failure_counts(warehouse, landing_folder(spark, str(folder), "task_runs", 1), timedelta(hours=1)))
+    assert values(warehouse.read(FAILURE_COUNTS), "first_failure") == [(at("2025-02-17 12:00"),)] * 6
+
+
+def test_a_lone_file_can_be_streamed(spark, awkward, warehouse):
+    catch_up(failure_counts(warehouse, landing_folder(spark, f"{awkward}/task_runs.parquet", "task_runs", 1)))
+    assert_same_rows(warehouse.read(FAILURE_COUNTS), sql_rows(awkward, "stream_failure_alerts"))
+
+
 def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, awkward, tmp_path):
     spans = []
     stream = replay(spark, awkward, "job_runs").writeStream.option("checkpointLocation", str(tmp_path))
