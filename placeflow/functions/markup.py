@@ -1,22 +1,26 @@
 """Finds the texts of interest in a place's page. Spark has no HTML reader; what the texts mean is decided in SQL."""
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from placeflow.functions.workers import in_arrow_batches
 
 # The classes of the spans that hold ratings, counter titles and counter values, and of the div that holds the photos.
 SPAN_CLASSES = {"num_star": "ratings", "info_tit": "titles", "info_num": "counts"}
 PHOTO_BOARD_CLASS = "inner_board"
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands of them.
+_LONG_NUMBER_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def page_texts(html: Column | str) -> Column:
     """A struct of the page's `ratings`, `titles` and `counts`, each in document order, and its first `photo`."""
     returns = "struct<ratings: array<string>, titles: array<string>, counts: array<string>, photo: string>"
-    return in_arrow_batches(read_pages, returns, html)
+    return in_arrow_batches(read_pages, returns, F.make_valid_utf8(html))
 
 
 def read_pages(pages: pa.Array) -> pa.Array:
@@ -37,7 +41,7 @@ class _PlacePage(HTMLParser):
         self.photo = None
 
     def read(self, html: str) -> dict:
-        self.feed(html)
+        self.feed(_LONG_NUMBER_ENTITY.sub(r"&#\1", html))
         self.close()
         texts = {
             name: ["".join(self.text[span["start"] : span["end"]]) for span in spans]
@@ -45,6 +49,10 @@ class _PlacePage(HTMLParser):
         }
         return {**texts, "photo": self.photo}
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers take '<![' for the start of a comment, where the base class would fail on most of what follows."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         element = {"tag": tag, "start": len(self.text), "end": None}
         self.open_elements.append(element)

@@ -23,6 +23,8 @@ DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then get lost inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

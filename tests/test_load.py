@@ -1,12 +1,13 @@
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from placeflow.jobs.load import BadDayFile, load_day, load_days, sift_lines
+from placeflow.jobs.load import BadDayFile, export_days, load_day, load_days, sift_lines
 from placeflow.sources import day_files, tables
 from placeflow.sources.inputs import read_input
-from tests.support import Stopped, assert_same_rows, sql_rows, values
+from tests.support import Stopped, assert_same_rows, frame, sql_rows, values
 
 HEADER = "\N{BYTE ORDER MARK}id,name"
 DAYS = [date(2025, 2, day) for day in (12, 13, 14)]
@@ -63,6 +64,14 @@ def test_long_files_are_laid_out_in_pieces_and_read_in_splits(spark, awkward, wa
     assert_same_rows(warehouse.read(tables.RAW_PLACES), sql_rows(awkward, "load_day_files"))
 
 
+def test_any_mix_of_troublesome_characters_survives_an_export(spark, warehouse):
+    characters = ['"', ",", " ", "\\", "\t", "\r", "\n", "\0", "#", "a", "\N{BYTE ORDER MARK}", "\N{POT OF FOOD}"]
+    names = ["".join(mix) for length in (1, 2, 3) for mix in product(characters, repeat=length)]
+    places = [{"id": number, "update_time": DAYS[0], "place_name": name} for number, name in enumerate(names)]
+    read_back = export_days(frame(spark, "place_raw", places), warehouse.day_files)
+    assert values(read_back, "id", "place_name") == list(enumerate(names))
+
+
 def test_headers_good_and_bad_lines_add_up_however_often_they_are_sifted(spark, awkward, warehouse):
     lines = read_input(spark, awkward, "day_file_lines")
     good, bad = sift_lines(warehouse, lines)

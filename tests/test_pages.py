@@ -21,6 +21,7 @@ PAGES = [
     ("<span class='big num_star'>\n<b>4.25</b>&nbsp;</span><span class=num_star>1</span>", "4.3", 0, 0, None),
     ('<span class="num_star_max">5</span><SPAN CLASS="num_star"><span>&#51;</span>.5</SPAN>', "3.5", 0, 0, None),
     ('<!-- <span class="num_star">1</span> --><script>"<span class=num_star>2</span>"</script>', "0.0", 0, 0, None),
+    (f'<![odd]>&#{"9" * 5000};<span class="num_star">&#{"0" * 5000}52;</span><![', "4.0", 0, 0, None),
     ('<li><span class="num_star">2<script>9</script></li>7', "2.0", 0, 0, None),
     ('<p title="<span class=num_star>">1</p><span class="num_star">99.95</span>', None, 0, 0, None),
     ('<span class="num_star"></span>' + _counter("후기", "999+") + _counter("블로그", "9" * 19), None, None, None, None),
