@@ -30,6 +30,7 @@ def check_health(
     look_back: timedelta = LOOK_BACK,
     long_run: timedelta = LONG_RUN,
 ) -> Alert:
+    """Write one alert if anything failed within `look_back` of `now`, or has been running for `long_run`."""
     lines = materialize(health_report(job_runs, task_runs, now, look_back, long_run))
     if lines.isEmpty():
         return Alert(lines, None)

@@ -16,7 +16,7 @@ from placeflow.functions.clock import instant, local_day, local_midnight
 from placeflow.jobs.concurrency import together
 from placeflow.operators.dedupe import first_per_key
 from placeflow.plans import crawls, waiting
-from placeflow.plans.waiting import TIME
+from placeflow.schemas import TIME
 from placeflow.sources import tables
 from placeflow.sources.warehouse import Marks, Table, Warehouse
 
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 
 class Arrivals(NamedTuple):
+    """New rows, the earliest day that they concern, and the marks to commit once they are absorbed."""
+
     rows: DataFrame
     first_day: date
     marks: Marks

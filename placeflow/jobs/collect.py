@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 
 class Collection(NamedTuple):
+    """The collected places as they stood before writing, and how many were written."""
+
     places: DataFrame
     written: int
 

@@ -47,6 +47,7 @@ def update_history(
 
 
 def update_waiting_events(warehouse: Warehouse, readings: DataFrame, full_refresh: bool = False) -> int:
+    """Add the events after the newest stored one. Their previous readings may be older than that."""
     table = warehouse.table(WAITING_EVENTS)
     if full_refresh or not table.exists():
         return _reported(table, table.replace(waiting.waiting_events(readings)))
@@ -64,10 +65,12 @@ def update_waiting_daily(warehouse: Warehouse, full_refresh: bool = False) -> in
 
 
 def update_rating_history(warehouse: Warehouse, place_raw: DataFrame, run_no: int, full_refresh: bool = False) -> int:
+    """Add the ratings of the crawls after the newest stored one."""
     return _extend(warehouse.table(RATING_HISTORY), crawls.rating_history, place_raw, run_no, full_refresh)
 
 
 def update_name_history(warehouse: Warehouse, place_raw: DataFrame, run_no: int, full_refresh: bool = False) -> int:
+    """Add the names of the crawls after the newest stored one."""
     return _extend(warehouse.table(NAME_HISTORY), crawls.name_history, place_raw, run_no, full_refresh)
 
 

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def refresh_features(warehouse: Warehouse, place_raw: DataFrame, model: ClusterModel, run_time: datetime) -> int:
+    """Rebuild the feature table from each place's latest crawl."""
     features = place_features(place_raw, model).withColumn("calculated_at", instant(run_time))
     return _refresh(warehouse, tables.FEATURES, features)
 
@@ -58,6 +59,7 @@ def publish(warehouse: Warehouse, rows: DataFrame) -> int:
 
 
 def refresh_dashboards(warehouse: Warehouse, place_raw: DataFrame, readings: DataFrame, model: ClusterModel) -> None:
+    """Rebuild the dashboards' copy of the serving table, then the two tables that follow from it."""
     places = warehouse.table(tables.DASHBOARD_PLACES)
     places.replace(serving.dashboard_rows(serving.labelled_places(place_raw, model), serving.newest_scores(readings)))
     warehouse.table(tables.WAITING_PER_RATING).replace(places.read())

@@ -17,8 +17,8 @@ from placeflow.models.forecast import QueueForecast
 from placeflow.operators.reuse import cached, materialize
 from placeflow.plans.crawls import current_places
 from placeflow.plans.features import current_measures
-from placeflow.plans.waiting import TIME, settled_readings
-from placeflow.schemas import no_rows
+from placeflow.plans.waiting import settled_readings
+from placeflow.schemas import TIME, no_rows
 from placeflow.sources.inputs import read_input
 from placeflow.sources.warehouse import Warehouse
 

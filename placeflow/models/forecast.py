@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.clock import local_day, local_hour
 from placeflow.functions.values import constant
-from placeflow.operators.reuse import cached
+from placeflow.operators.reuse import cached, collect_small
 from placeflow.operators.skew import spread_join
+from placeflow.schemas import TIME
 from placeflow.sources.files import Location
 
-TIME = "calculation_timestamp"
 WEEK_HOURS = 7 * 24
 # How many queueing visitors' worth of evidence the fallback of each factor counts for.
 PLACE_PRIOR = 5.0
@@ -38,12 +38,15 @@ class QueueForecast:
         """Learn from settled readings with a known queue, and save the model in a new folder."""
         cells = readings.groupBy("id", _week_hour().alias("week_hour"))
         with cached(cells.agg(F.count("*").alias("readings"), F.sum("waiting").alias("total"))) as cells:
-            # A mean of the places' means, so that a place scored around the clock does not set the pattern.
-            week = cells.groupBy("week_hour").agg(F.expr("avg(total / readings)"), F.sum("total"), F.sum("readings"))
-            hours = {hour: figures for hour, *figures in week.collect()}
-            usual = [max(hours[hour][0], 0.0) if hour in hours else None for hour in range(WEEK_HOURS)]
-            mean = sum(total for _, total, _ in hours.values()) / max(1, sum(n for _, _, n in hours.values()))
-            usual = _filled(usual, max(mean, 0.0))
+            week = cells.groupBy("week_hour").agg(
+                # A mean of the places' means, so that a place scored around the clock does not set the pattern.
+                F.expr("greatest(avg(total / readings), 0) as usual"),
+                F.sum("total").alias("total"),
+                F.sum("readings").alias("readings"),
+            )
+            hours = collect_small(week, WEEK_HOURS, "the week")
+            mean = sum(hour.total for hour in hours) / max(1, sum(hour.readings for hour in hours))
+            usual = _whole_week({hour.week_hour: hour.usual for hour in hours}, max(mean, 0.0))
             _factors(cells, usual).write.parquet(f"{folder}/factors")
         Location(readings.sparkSession, f"{folder}/week.json").create_record({"usual": usual, "mean": mean})
 
@@ -64,14 +67,15 @@ def _week_hour() -> Column:
     return F.weekday(local_day(TIME)) * 24 + local_hour(TIME)
 
 
-def _filled(usual: list[float | None], fallback: float) -> list[float]:
+def _whole_week(usual: dict[int, float], fallback: float) -> list[float]:
     """An hour of the week without readings takes the mean of that hour on the other days."""
-    other_days = [[value for value in usual[hour::24] if value is not None] or [fallback] for hour in range(24)]
+    other_days = [[usual[known] for known in sorted(usual) if known % 24 == hour] or [fallback] for hour in range(24)]
     means = [sum(values) / len(values) for values in other_days]
-    return [means[hour % 24] if value is None else value for hour, value in enumerate(usual)]
+    return [usual.get(hour, means[hour % 24]) for hour in range(WEEK_HOURS)]
 
 
 def _factors(cells: DataFrame, usual: list[float]) -> DataFrame:
+    """Per place and hour of the day, the queues `seen` over those `due` by the usual week."""
     expected = constant(usual, "array<double>")[F.col("week_hour")] * F.col("readings")
     hours = cells.select("id", F.expr("week_hour % 24 as hour"), F.col("total").alias("seen"), expected.alias("due"))
     by_hour = (

@@ -18,4 +18,5 @@ def top_per_key(
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """One row per key; `order` must decide between rows that differ, or the choice is arbitrary."""
     return top_per_key(rows, keys, order, 1)

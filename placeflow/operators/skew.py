@@ -16,11 +16,13 @@ SAMPLES_PER_SLICE = 16
 
 
 def slice_count(rows: DataFrame) -> int:
+    """How many slices the session's shuffles call for."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
 
 
 def key_hash(keys: list[Column | str]) -> Column:
+    """One number for a key of any type, by which heavy keys are named."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 

@@ -16,6 +16,7 @@ def crawl_outcomes(search_pages: DataFrame, place_pages: DataFrame) -> DataFrame
 
 
 def collected_places(outcomes: DataFrame) -> DataFrame:
+    """The restaurants that have page details, in the field order of a day file."""
     return outcomes.where("collected").withColumnRenamed("crawl_date", "update_time").select(*PLACE)
 
 

@@ -38,18 +38,22 @@ def crawls_leading_to(place_raw: DataFrame, day: date) -> DataFrame:
 
 
 def crawl_order() -> WindowSpec:
+    """A place's crawls from first to last. Only for settled crawls."""
     return Window.partitionBy("id").orderBy("update_time")
 
 
 def is_rated(rating: Column) -> Column:
+    """Whether a rating is a real one: 0 means unrated, and what lies outside the scale is a fault."""
     return (rating > 0) & (rating <= 5)
 
 
 def rating_history(place_raw: DataFrame) -> DataFrame:
+    """Every crawl of a place with its rating, the one before and the difference, changed or not."""
     return _history(place_raw, "rating", "rating").withColumn("rating_diff", F.expr("new_rating - prev_rating"))
 
 
 def name_history(place_raw: DataFrame) -> DataFrame:
+    """Every crawl of a place with its name and the one before, changed or not."""
     return _history(place_raw, "place_name", "name")
 
 

@@ -36,6 +36,7 @@ def with_measures(places: DataFrame) -> DataFrame:
 
 
 def current_measures(place_raw: DataFrame) -> DataFrame:
+    """The measures of each place's latest crawl. Older crawls are dropped before any profile is parsed."""
     return with_measures(current_places(place_raw))
 
 
@@ -56,11 +57,13 @@ def place_features(place_raw: DataFrame, model: ClusterModel | None = None) -> D
 
 
 def day_parts(place_raw: DataFrame) -> DataFrame:
+    """The day parts of every crawl; all 0 unless `hours_valid`."""
     crawls = with_measures(settled_crawls(place_raw))
     return crawls.select("id", "update_time", fits_levels(F.col("profile")).alias("hours_valid"), *DAY_PARTS)
 
 
 def model_inputs(place_raw: DataFrame, scaler: Scaler) -> DataFrame:
+    """Each place's `features` in the order and scale of the model's columns."""
     return current_measures(place_raw).select("id", scaler.vector().alias("features"))
 
 

@@ -17,6 +17,7 @@ _DATE = "(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
+    """The numbered lines without the header of each file."""
     return lines.where("line_no != 1")
 
 

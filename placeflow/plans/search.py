@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.text import number
 from placeflow.functions.values import constant
-from placeflow.operators.reuse import collect_small, distinct_days
+from placeflow.operators.reuse import distinct_days
 from placeflow.operators.sequence import Sequence, descending
 
 # The search service's group code for restaurants, and the number of places asked for per page.
 RESTAURANT_CODE = "FD6"
 PAGE_SIZE = 6
-MAX_SEARCH_WORDS = 100_000
 
+MAX_BROADCAST_WORDS = 100_000
 DOCUMENT_TEXTS = ["place_name", "category_name", "category_group_code", "address_name", "phone", "x", "y"]
 DOCUMENT_SCHEMA = ", ".join(f"{name} string" for name in ["id", *DOCUMENT_TEXTS])
 # Documents and `meta` are read in a second step, so that an odd one does not spoil its page.
@@ -21,28 +21,27 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def planned_searches(districts: DataFrame, words: DataFrame) -> DataFrame:
-    """Each district row once per search word, with the word's `word_index` among all `word_count` and the `query`."""
-    listed = sorted(collect_small(words.select("word_no", "word"), MAX_SEARCH_WORDS, "the list of search words"))
-    vocabulary = constant([word.asDict() for word in listed], "array<struct<word_no: bigint, word: string>>")
-    return districts.select("*", F.posexplode(vocabulary).alias("word_index", "term")).withColumns(
-        {
-            "word_no": F.col("term.word_no"),
-            "word_count": F.lit(len(listed)),
-            "query": F.concat_ws(" ", "district", "term.word"),
-        }
-    )
+    """Each district row once per search word, with the `query` and the word's `word_rank` among all `word_count`."""
+    count, ranked = words.count(), _ranked(words, "word_no", "word_rank")
+    slots = districts.withColumn("word_count", F.lit(count).cast("bigint"))
+    slots = slots.withColumn("word_rank", F.explode(F.sequence(F.lit(1), "word_count")))
+    searches = slots.join(F.broadcast(ranked) if count <= MAX_BROADCAST_WORDS else ranked, "word_rank")
+    return searches.withColumn("query", F.concat_ws(" ", "district", "word"))
 
 
 def search_seeds(districts: DataFrame, words: DataFrame, pages: int = 1) -> DataFrame:
-    """The calls of a crawl, numbered by district, word and page. Only the districts are ranked; the rest is counted."""
-    ranked = Sequence.of(districts, [], [F.col("district_id")]).rank("district_no", salt_by="district_id").rows
-    page_numbers = constant(list(range(1, pages + 1)), "array<int>")
-    calls = planned_searches(ranked, words).withColumn("page", F.explode(page_numbers))
-    earlier_searches = (F.col("district_no") - 1) * F.col("word_count") + F.col("word_index")
+    """The calls of a crawl, numbered by district, word and page. Only the two lists are sorted, not the calls."""
+    searches = planned_searches(_ranked(districts, "district_id", "district_rank"), words)
+    calls = searches.withColumn("page", F.explode(constant(list(range(1, pages + 1)), "array<int>")))
+    earlier_searches = F.expr("(district_rank - 1) * word_count + word_rank - 1")
     call_no = (earlier_searches * pages + F.col("page")).alias("call_no")
     return calls.select(call_no, "district_id", "word_no", "query", "page", F.lit(PAGE_SIZE).alias("page_size"))
 
 
+def _ranked(rows: DataFrame, by: str, name: str) -> DataFrame:
+    return Sequence.of(rows, [], [F.col(by)]).rank(name, salt_by=by).rows
+
+
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Replaces `body` by `documents` (null unless the body is valid JSON with such a list) and `is_end`."""
     # Spark stops reading after the first JSON value. The envelope's last field shows that nothing else followed it.
@@ -98,6 +97,7 @@ def tally_hits(hits: DataFrame) -> DataFrame:
 
 
 def restaurant_list(hits: DataFrame) -> DataFrame:
+    """One row per day and restaurant. An earlier hit under another group code does not hide a place."""
     return tally_hits(hits).where("hit_count > 0 and id is not null").drop("hits")
 
 

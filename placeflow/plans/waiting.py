@@ -10,8 +10,8 @@ from placeflow.functions.values import surrogate_key
 from placeflow.operators.sequence import Sequence, descending
 from placeflow.operators.skew import spread_join
 from placeflow.plans.crawls import is_rated, settled_crawls
+from placeflow.schemas import TIME
 
-TIME = "calculation_timestamp"
 # 2^14 registers: a standard error of 0.8% in about 8 KB per day.
 SKETCH_BITS = 14
 
@@ -48,6 +48,7 @@ def events_among(steps: DataFrame) -> DataFrame:
 
 
 def waiting_events(readings: DataFrame) -> DataFrame:
+    """Every change of a place's queue. A null after a number is none, while anything after a null is one."""
     return events_among(queue_steps(readings))
 
 
@@ -60,6 +61,7 @@ def waiting_events_after(readings: DataFrame, mark: datetime) -> DataFrame:
 
 
 def waiting_daily(events: DataFrame) -> DataFrame:
+    """The events of each place and local day summed up; every change weighs the same, however long it held."""
     return events.groupBy(local_day("measured_at").alias("snapshot_date"), "restaurant_id").agg(
         F.avg("waiting_count").alias("avg_waiting"),
         F.max("waiting_count").alias("max_waiting"),

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Schema = dict[str, str]
 
+# When a reading was scored.
+TIME = "calculation_timestamp"
 HOURS = range(24)
 HOUR_COLUMNS = [f"time{hour}" for hour in HOURS]
 SCORE_COLUMNS = ["rec_quality", "rec_balanced", "rec_convenience"]

@@ -10,8 +10,8 @@ from placeflow.jobs.backfill import absorb_readings
 from placeflow.jobs.serve import adopt_app_places
 from placeflow.operators.reuse import cached
 from placeflow.plans.serving import newest_scores
-from placeflow.plans.waiting import TIME, regions
-from placeflow.schemas import SCORE_COLUMNS
+from placeflow.plans.waiting import regions
+from placeflow.schemas import SCORE_COLUMNS, TIME
 from placeflow.sources import tables
 from placeflow.sources.warehouse import Warehouse
 from placeflow.streaming.batches import Batch, writer
@@ -39,7 +39,7 @@ def region_waiting(warehouse: Warehouse, readings: DataFrame, app_places: DataFr
 
     def apply(batch: Batch) -> None:
         span = batch.rows.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
-        if None in span:
+        if span[0] is None:
             return
         first, last = map(from_micros, span)
         seen = counted.read(since=to_local(first).date()).where(F.col("loaded_at").between(first, last))
