@@ -13,6 +13,7 @@ from placeflow.functions.values import constant
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 16
+WRITERS_PER_FOLDER = 16
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -68,3 +69,15 @@ def across_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a table of few files ahead of costly work per row. One with enough files is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def for_writing(rows: DataFrame, folder: str, spread_by: str | None = None) -> DataFrame:
+    """Bring together the rows of each output `folder`, so that it gets few files.
+
+    Spark splits a folder that is too large for one task and merges small shares. `spread_by` lets several tasks write
+    one of middling size as well.
+    """
+    if not spread_by:
+        return rows.hint("rebalance", folder)
+    dealt = rows.withColumn("_share", F.pmod(F.hash(spread_by), F.lit(WRITERS_PER_FOLDER)))
+    return dealt.hint("rebalance", folder, "_share").drop("_share")

@@ -125,4 +125,5 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it fall away."""
-    return spark.range(0).limit(0).selectExpr(*(f"cast(null as {kind}) as `{name}`" for name, kind in schema.items()))
+    nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())
+    return spark.range(1).where("false").selectExpr(*nulls)

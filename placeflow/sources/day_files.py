@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.functions.values import floor_div
-from placeflow.operators.skew import slice_count
+from placeflow.operators.skew import for_writing, slice_count
 from placeflow.schemas import PLACE, ddl
 from placeflow.sources.files import Location
 
@@ -57,7 +57,7 @@ def _editions(day: Location) -> list[str]:
 def write_days(places: DataFrame, root: str) -> Written:
     """Write the places under their `update_time`. A day written before is replaced as a whole; other days stay."""
     days, counted, folders = Location(places.sparkSession, root), Observation(), []
-    rows = places.select(*PLACE, F.date_format("update_time", "yyyyMMdd").alias("day")).hint("rebalance", "day")
+    rows = for_writing(places.select(*PLACE, F.date_format("update_time", "yyyyMMdd").alias("day")), "day", "id")
     writer = rows.observe(counted, F.count("*").alias("rows")).write.options(**DIALECT, emptyValue="")
     staging = days.new_child("_")
     try:

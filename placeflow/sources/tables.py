@@ -8,12 +8,19 @@ _SCORES = dict.fromkeys(SCORE_COLUMNS, "double")
 _LINE_ORIGIN = {"file_name": "string", "line_no": "bigint", "file_date": "date"}
 
 SEARCH_CALLS = TableSpec(
-    "search_calls", INPUTS["search_pages"] | {"fetch_error": "string", "attempts": "int"}, by_day="crawl_date"
+    "search_calls",
+    INPUTS["search_pages"] | {"fetch_error": "string", "attempts": "int"},
+    by_day="crawl_date",
+    spread_by="request_id",
+)
+PAGE_FETCHES = TableSpec(
+    "page_fetches", INPUTS["place_pages"] | {"attempts": "int"}, by_day="crawl_date", spread_by="fetch_id"
 )
-PAGE_FETCHES = TableSpec("page_fetches", INPUTS["place_pages"] | {"attempts": "int"}, by_day="crawl_date")
 
 RAW_PLACES = TableSpec("raw_places", PLACE)
-ACCEPTED_LINES = TableSpec("accepted_lines", _LINE_ORIGIN | PLACE, ("file_name", "line_no"), by_day="file_date")
+ACCEPTED_LINES = TableSpec(
+    "accepted_lines", _LINE_ORIGIN | PLACE, ("file_name", "line_no"), by_day="file_date", spread_by="line_no"
+)
 QUARANTINE = TableSpec(
     "quarantine", _LINE_ORIGIN | {"reason": "string", "line": "string"}, ("file_name", "line_no"), by_day="file_date"
 )
@@ -78,6 +85,7 @@ RATING_HISTORY = TableSpec(
     },
     ("rating_history_id",),
     by_day="changed_at",
+    spread_by="restaurant_id",
 )
 NAME_HISTORY = TableSpec(
     "name_history",
@@ -91,6 +99,7 @@ NAME_HISTORY = TableSpec(
     },
     ("name_history_id",),
     by_day="changed_at",
+    spread_by="restaurant_id",
 )
 HISTORY_RUNS = TableSpec(
     "history_runs",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.clock import local_day
 from placeflow.operators.reuse import MAX_DAYS, cached, collect_small
+from placeflow.operators.skew import for_writing
 from placeflow.schemas import Schema, conform, ddl, no_rows
 from placeflow.sources.day_files import replaced_editions
 from placeflow.sources.files import Location, OwnLocation, Versions
@@ -34,7 +35,8 @@ class TableSpec:
     """A table's declaration.
 
     `by_day` names a date or timestamp column whose local day divides the table. `by_key` divides it into hash buckets
-    of the key instead, one per core of the cluster that creates it. `order` sorts the rows of each file.
+    of the key instead, one per core of the cluster that creates it. `order` sorts the rows of each file. Where a write
+    holds only a day or two, `spread_by` names a column by which each is dealt to several tasks.
     """
 
     name: str
@@ -43,6 +45,7 @@ class TableSpec:
     by_day: str | None = None
     by_key: bool = False
     order: tuple[str, ...] = ()
+    spread_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -164,8 +167,7 @@ class Table:
         parts = ["part"] if self.spec.by_day or self.spec.by_key else []
         rows = conform(rows, self.spec.schema)
         if parts:
-            # Rebalancing gives each part few files, and splits a part that is too large for one task.
-            rows = rows.select("*", self._part_column(base)).hint("rebalance", "part")
+            rows = for_writing(rows.select("*", self._part_column(base)), "part", self.spec.spread_by)
         if parts or self.spec.order:
             rows = rows.sortWithinPartitions(*parts, *self.spec.order)
         count = 0

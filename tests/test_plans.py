@@ -7,6 +7,7 @@ import pytest
 from placeflow.plans import waiting
 from placeflow.queries.catalog import all_queries
 from placeflow.sources.inputs import read_input
+from placeflow.sources.tables import RAW_PLACES
 from tests.support import given_tables
 
 
@@ -67,6 +68,12 @@ def test_documents_are_parsed_once_although_their_fields_are_filtered(plan_of):
     assert plan_of("restaurant_list").count("from_json(StructField(id") == 1
 
 
+def test_joining_a_table_without_rows_costs_nothing(spark, warehouse, plan_of):
+    batch = read_input(spark, given_tables("sf0.01"), "place_raw")
+    plan = plan_of(warehouse.read(RAW_PLACES).join(batch, "id", "anti"))
+    assert not re.search("Join|Exchange|parquet", plan)
+
+
 def test_state_filters_reach_the_scan(plan_of):
     assert "EqualTo(state,failed)" in plan_of("failed_run_causes")
 
