@@ -18,15 +18,16 @@ from placeflow.operators.skew import spread_join
 LINKS_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
     """From two bigint columns to (`node`, `root`), where the root is the smallest node of the component.
 
-    Roots themselves get no row.
+    Roots themselves get no row. Given the `edge_count`, each task gets a full chunk of links, which saves passes.
     """
+    tasks = None if edge_count is None else edge_count // LINKS_PER_CHUNK + 1
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    links = _shortened(links.where("node != root"))
-    while not _is_settled(links):
-        links = _shortened(_small_star(_large_star(links)))
+    links = _shortened(links.where("node != root"), tasks)
+    while tasks != 1 and not _is_settled(links):
+        links = _shortened(_small_star(_large_star(links)), tasks)
     return links
 
 
@@ -49,9 +50,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(root = lowest, node, root) as node", "lowest as root")
 
 
-def _shortened(links: DataFrame) -> DataFrame:
+def _shortened(links: DataFrame, tasks: int | None) -> DataFrame:
     """Let each task settle the paths that lie wholly among its own links, which saves passes."""
-    return materialize(links.distinct().mapInArrow(shipped(_shorten_chunks), "node bigint, root bigint"))
+    links = links.distinct().coalesce(tasks) if tasks else links.distinct()
+    return materialize(links.mapInArrow(shipped(_shorten_chunks), "node bigint, root bigint"))
 
 
 def _shorten_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
