@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.queries.catalog import all_queries, equivalent_sql
@@ -30,8 +31,13 @@ class Stopped(Exception):
     """Stands for a run that is killed."""
 
 
+def folder_from(variable: str) -> str:
+    """The folder that an environment variable names. A test that needs it is skipped while it is unset."""
+    return os.environ.get(variable) or pytest.skip(f"set {variable} to run this test; see the README")
+
+
 def given_tables(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return os.path.join(folder_from("TEST_DATA_DIR"), scale)
 
 
 def at(text: str, **later) -> datetime:
