@@ -265,5 +265,5 @@ def _probabilities(model: LanguageModel, tables: list[MappedTable], ids: np.ndar
         if after:
             contexts = rows[places - 1]
             total = after[0][contexts]
-            reserve = sum(discount * followers for discount, followers in zip(discounts, after[1:]))[contexts]
+            reserve = sum(map(np.multiply, model.discounts[length], after[1:]))[contexts]
     return probabilities
