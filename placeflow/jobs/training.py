@@ -11,9 +11,10 @@ from placeflow.functions.clock import instant
 from placeflow.functions.text import main_category
 from placeflow.functions.values import constant, uniform_draw
 from placeflow.models import kmeans
-from placeflow.models.categories import CategoryModel
+from placeflow.models.categories import HASHES, CategoryModel
 from placeflow.models.clusters import MEASURES, ClusterModel, Scaler, nearest_position
 from placeflow.models.forecast import QueueForecast
+from placeflow.models.kmeans import Effort
 from placeflow.operators.reuse import cached, materialize
 from placeflow.plans.crawls import current_places
 from placeflow.plans.features import current_measures
@@ -28,17 +29,19 @@ CLUSTER_MODEL, FORECAST_MODEL, CATEGORY_MODEL = "clusters", "queue_forecast", "c
 TEST_SHARE = 0.2
 
 
-def train_clusters(warehouse: Warehouse, place_raw: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
+def train_clusters(
+    warehouse: Warehouse, place_raw: DataFrame, clusters: int = 6, seed: int = 0, effort: Effort = Effort()
+) -> DataFrame:
     """Learn columns, scaler and centroids from the current places, and label these with the result."""
     places = materialize(current_measures(place_raw).select("id", "category", *MEASURES))
     complete = places.dropna(subset=MEASURES)
     scaler = Scaler.fit(complete)
     with cached(_points(complete, scaler)) as points:
-        sample = kmeans.seeding_sample(points, scaler, seed, clusters)
-        if not (count := min(clusters, len(sample.flags))):
+        candidates = kmeans.draw_candidates(points, scaler, clusters, seed, effort)
+        if not (count := min(clusters, len(candidates.flags))):
             log.warning("no place has complete features, so no cluster model was saved")
             return places.select("id", F.lit(None).cast("int").alias("cluster"))
-        model = kmeans.fit(points, scaler, sample, [count], seed)[count].model
+        model = kmeans.fit(points, scaler, candidates, [count], seed, effort)[count].model
     return ClusterModel.load(warehouse.spark, _save_clusters(warehouse, model)).label(places).select("id", "cluster")
 
 
@@ -54,12 +57,18 @@ def refit_clusters(warehouse: Warehouse, place_raw: DataFrame, model: ClusterMod
 
 
 def choose_clusters(
-    warehouse: Warehouse, place_raw: DataFrame, scaler: Scaler, counts: range = range(2, 9), seed: int = 0
+    warehouse: Warehouse,
+    place_raw: DataFrame,
+    scaler: Scaler,
+    counts: range = range(2, 9),
+    seed: int = 0,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """Cluster the places for each count in the same passes, and save the model that separates them best."""
     points = materialize(_points(current_measures(place_raw), scaler))
-    sample = kmeans.seeding_sample(points, scaler, seed, max(counts) + 1)
-    fits = kmeans.fit(points, scaler, sample, [count for count in counts if count < len(sample.flags)], seed)
+    candidates = kmeans.draw_candidates(points, scaler, max(counts), seed, effort)
+    possible = [count for count in counts if count < len(candidates.flags)]
+    fits = kmeans.fit(points, scaler, candidates, possible, seed, effort)
     best = max(fits, key=lambda count: fits[count].separation, default=None)
     if fits:
         log.info("separation by number of clusters: %s", {count: fit.separation for count, fit in fits.items()})
@@ -94,13 +103,13 @@ def train_forecast(warehouse: Warehouse, readings: DataFrame, test_from: datetim
     return tested
 
 
-def train_categories(warehouse: Warehouse, place_raw: DataFrame, seed: int = 0) -> DataFrame:
+def train_categories(warehouse: Warehouse, place_raw: DataFrame, seed: int = 0, hashes: int = HASHES) -> DataFrame:
     """Learn categories from the 'train' places, and predict them for these, the 'test' places and those to 'fill'."""
     places = current_places(place_raw).withColumn("category", F.nullif(main_category("category_name"), F.lit("")))
     held_out = uniform_draw(F.lit(seed), F.col("id")) < TEST_SHARE
     split = F.when(F.isnull("category"), "fill").when(held_out, "test").otherwise("train")
     places = materialize(places.select("id", "category", split.alias("split"), "place_name", "hourly_visit"))
-    model = CategoryModel.train(places.where("split = 'train'"))
+    model = CategoryModel.train(places.where("split = 'train'"), hashes)
     warehouse.save_model(CATEGORY_MODEL, partial(model.save, warehouse.spark))
     predicted = materialize(model.predict(places).drop("place_name", "hourly_visit"))
     (accuracy,) = predicted.where("split = 'test'").selectExpr("avg(int(predicted <=> category))").first()

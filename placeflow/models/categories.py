@@ -17,10 +17,9 @@ from placeflow.functions.visits import parse_profile, visit_levels
 from placeflow.operators.reuse import collect_small
 from placeflow.sources.files import Location
 
-MAX_CATEGORIES = 100_000
-# The model has one weight per category and hashed clue. With very many categories, clues share fewer hashes.
-MAX_WEIGHTS = 1 << 23
-MAX_HASHES = 1 << 14
+# Clues are hashed into this many features. The model has a weight for each feature and category, and must fit in memory.
+HASHES = 1 << 14
+MAX_WEIGHTS = 1 << 24
 SMOOTHING = 0.05
 # An hour's level is told apart in this many steps between nothing and the place's own peak.
 LEVEL_STEPS = 6
@@ -34,14 +33,15 @@ class CategoryModel:
     classifier: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, places: DataFrame) -> Self:
-        """Learn from rows with `category`, `place_name` and `hourly_visit`."""
-        found = collect_small(places.select("category").distinct(), MAX_CATEGORIES, "the list of categories")
+    def train(cls, places: DataFrame, hashes: int = HASHES) -> Self:
+        """Learn from rows with `category`, `place_name` and `hourly_visit`; an error if the model would be too large."""
+        what = f"for a model of {hashes:,} hashes, the list of categories"
+        found = collect_small(places.select("category").distinct(), MAX_WEIGHTS // hashes, what)
         categories = sorted(category for (category,) in found)
         if len(categories) < 2:
             return cls(categories, None)
         label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
-        examples = _with_clues(places, min(MAX_HASHES, MAX_WEIGHTS // len(categories))).withColumn("label", label)
+        examples = _with_clues(places, hashes).withColumn("label", label)
         return cls(categories, NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(examples))
 
     @classmethod

@@ -1,11 +1,15 @@
-"""k-means over encoded places.
+"""k-means over encoded places, seeded by k-means|| (Bahmani et al., 2012).
 
-Spark ML's k-means cannot start from saved centroids, and its seeding changes with the partitioning. Here a pass is one
-aggregation, which serves several models at once and returns one row per model, cluster and category flag.
+Spark ML's k-means cannot start from saved centroids, and its seeding changes with the partitioning. Here all draws are
+hashes of a place's id, and a pass is one aggregation over all places, which serves several models at once and returns
+one row per model, cluster and category flag.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count as count_from
 from typing import NamedTuple
 
 import numpy as np
@@ -13,16 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.functions.values import uniform_draw
 from placeflow.functions.workers import shipped
-from placeflow.models.clusters import ClusterModel, Scaler
+from placeflow.models.clusters import MAX_COORDINATES, ClusterModel, Scaler
+from placeflow.operators.reuse import collect_small
 from placeflow.schemas import ddl
 
-SEEDING_SAMPLE = 512
-SEEDING_TRIES = 4
-SEEDING_PASSES = 20
-MAX_PASSES = 100
-# Fitting ends once no more than this share of the places would still change cluster.
-SETTLED_SHARE = 0.02
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Effort:
+    """How thoroughly to fit.
+
+    Seeding makes `rounds` passes that each draw `oversampling` candidates per cluster, and keeps the best of `tries`
+    ways to reduce them. Fitting ends once no more than the share `tolerance` of the places changes cluster in a pass;
+    at 0, every centroid is exactly the mean of its cluster. After `max_passes` it ends with a warning.
+    """
+
+    tolerance: float = 0.0
+    max_passes: int = 200
+    rounds: int = 3
+    oversampling: int = 16
+    tries: int = 12
 
 
 class Groups(NamedTuple):
@@ -40,23 +57,23 @@ class Groups(NamedTuple):
 class Pass:
     """The outcome of assigning all places with `model`: the `sizes` of its clusters and their `means`.
 
-    `switched` and `scatter` judge the assignment before it: how many places have left their cluster, and the sum of
-    squared distances from each place to its former cluster's centroid in `model`.
+    `switched` places have left the cluster of the pass before. `cost` sums the squared distances to the centroids.
     """
 
     model: ClusterModel
     means: ClusterModel
     sizes: np.ndarray
     switched: int
-    scatter: float
+    cost: float
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, with the Calinski-Harabasz index of the clusters that it assigns."""
+    """A fitted model, the Calinski-Harabasz index of the clusters that it assigns, and whether it met the tolerance."""
 
     model: ClusterModel
     separation: float | None
+    settled: bool
 
 
 def refit(points: DataFrame, model: ClusterModel, passes: int) -> Pass:
@@ -69,29 +86,48 @@ def refit(points: DataFrame, model: ClusterModel, passes: int) -> Pass:
     return outcome
 
 
-def seeding_sample(points: DataFrame, scaler: Scaler, seed: int, distinct: int) -> Groups:
-    """A bounded, repeatable choice of different points: at least `distinct` of them, if there are so many."""
+def draw_candidates(points: DataFrame, scaler: Scaler, clusters: int, seed: int, effort: Effort) -> Groups:
+    """Different points to start from, each weighted by the places nearest to it: more than `clusters`, if they exist.
+
+    In each round every place may be drawn, in proportion to its squared distance from the candidates so far.
+    """
     columns = ["flag", *scaler.scaled_names]
-    found = points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").select(*columns).take(SEEDING_SAMPLE)
-    if len(found) == SEEDING_SAMPLE and len(set(found)) < distinct:
-        found += points.select(*columns).distinct().orderBy(*columns).take(distinct)
-    table, counts = np.unique(np.array(found, float).reshape(-1, len(columns)), axis=0, return_counts=True)
-    return Groups(table[:, 0].astype(int), counts, table[:, 1:] * counts[:, None])
+    steps = np.append(0, scaler.spread[scaler.flag_positions] ** -2.0)
+    schema = ddl(dict(points.dtypes) | {"nearest": "bigint", "distance": "double"})
 
+    def measured(chosen: np.ndarray) -> DataFrame:
+        return points.mapInArrow(partial(shipped(_nearest_candidate), chosen=chosen, steps=steps), schema)
 
-def fit(points: DataFrame, scaler: Scaler, sample: Groups, cluster_counts: list[int], seed: int) -> dict[int, Fit]:
-    """A model for each number of clusters, none above the size of the sample. The sample only supplies the starts."""
-    starts = [_start(scaler, sample, count, seed) for count in cluster_counts]
+    chosen = np.empty((0, len(columns)))
+    for round_no in count_from():
+        if round_no >= effort.rounds and len(chosen) > clusters:
+            break
+        arrival = -F.log(uniform_draw(F.lit(seed), F.lit(round_no), F.col("id"))) / F.col("distance")
+        drawn = measured(chosen).where("distance > 0").orderBy(arrival, "id").select(*columns)
+        if not (found := drawn.take(effort.oversampling * clusters)):
+            break
+        chosen = np.unique(np.vstack([chosen, found]), axis=0)
+    weights = dict(measured(chosen).groupBy("nearest").count().collect())
+    counts = np.array([weights[position] for position in range(len(chosen))])
+    return Groups(chosen[:, 0].astype(int), counts, chosen[:, 1:] * counts[:, None])
+
+
+def fit(
+    points: DataFrame, scaler: Scaler, candidates: Groups, cluster_counts: list[int], seed: int, effort: Effort
+) -> dict[int, Fit]:
+    """A model for each number of clusters, none above that of the candidates. Centroids are means over all places."""
+    starts = [_start(scaler, candidates, count, seed, effort.tries) for count in cluster_counts]
     unsettled, fits = _assign_all(points, [(start, start) for start in starts]), {}
-    for passes_left in reversed(range(MAX_PASSES)):
-        moved = [(last.model, _without_empty(last.means, last.sizes, sample)) for last in unsettled]
-        steps, unsettled = zip(unsettled, _assign_all(points, moved)), []
-        for last, outcome in steps:
-            settled = last.sizes.all() and outcome.switched <= SETTLED_SHARE * last.sizes.sum()
-            if settled or not passes_left:
-                fits[len(last.model.clusters)] = Fit(last.model, _separation(last, outcome.scatter))
-            else:
+    for passes_left in reversed(range(effort.max_passes)):
+        outcomes, unsettled = _assign_all(points, [(last.model, _refilled(points, last)) for last in unsettled]), []
+        for outcome in outcomes:
+            settled = bool(outcome.sizes.all() and outcome.switched <= effort.tolerance * outcome.sizes.sum())
+            if passes_left and not settled:
                 unsettled.append(outcome)
+                continue
+            fits[len(outcome.sizes)] = Fit(outcome.model, _separation(outcome), settled)
+            if not settled:
+                log.warning("%d clusters did not settle: %d places still move", len(outcome.sizes), outcome.switched)
     return dict(sorted(fits.items()))
 
 
@@ -101,17 +137,17 @@ def _assign_all(points: DataFrame, models: list[tuple[ClusterModel, ClusterModel
         return []
     tables = [(_distance_tables(earlier), _distance_tables(model)) for earlier, model in models]
     measures = models[0][1].scaler.scaled_names
-    keys, figures = ["model", "cluster", "flag"], ["places", "switched", "scatter", *measures]
+    keys, figures = ["model", "cluster", "flag"], ["places", "switched", "cost", *measures]
     schema = ddl(dict.fromkeys(keys, "bigint") | dict.fromkeys(figures, "double"))
-    tally = shipped(_tally)
-    tallies = points.select("flag", *measures).mapInArrow(lambda rows: tally(rows, tables, keys + figures), schema)
-    totals = np.array(sorted(tallies.groupBy(*keys).sum(*figures).collect()), float).reshape(-1, len(keys + figures))
-    outcomes = []
+    tally = partial(shipped(_tally), tables=tables, names=keys + figures)
+    sums = points.select("flag", *measures).mapInArrow(tally, schema).groupBy(*keys).sum(*figures)
+    totals = np.array(sorted(collect_small(sums, MAX_COORDINATES, "the table of clusters by category")), float)
+    totals, outcomes = totals.reshape(-1, len(keys + figures)), []
     for number, (_, model) in enumerate(models):
         own = totals[totals[:, 0] == number]
-        _, clusters, flags, places, switched, scatter = own[:, :6].T
+        _, clusters, flags, places, switched, cost = own[:, :6].T
         means, sizes = _means(model, clusters.astype(int), Groups(flags.astype(int), places, own[:, 6:]))
-        outcomes.append(Pass(model, means, sizes, int(switched.sum()), scatter.sum()))
+        outcomes.append(Pass(model, means, sizes, int(switched.sum()), cost.sum()))
     return outcomes
 
 
@@ -124,11 +160,30 @@ def _tally(batches: Iterator[pa.RecordBatch], tables: list[tuple], names: list[s
             distances = _distances(scaled, flags, *current)
             cluster, former = distances.argmin(1), _distances(scaled, flags, *earlier).argmin(1)
             groups, group_of = np.unique(cluster * span + flags, return_inverse=True)
-            figures = [np.ones(len(batch)), cluster != former, distances[np.arange(len(batch)), former], *scaled.T]
+            figures = [np.ones(len(batch)), cluster != former, distances.min(1), *scaled.T]
             keys = [np.full(len(groups), number), *np.divmod(groups, span)]
             yield pa.record_batch([*keys, *(np.bincount(group_of, figure) for figure in figures)], names=names)
 
 
+def _nearest_candidate(
+    batches: Iterator[pa.RecordBatch], chosen: np.ndarray, steps: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Add the `nearest` of the chosen (flag, measures) rows and its squared `distance`; 1 while none is chosen."""
+    for batch in filter(len, batches):
+        places = np.column_stack(batch.drop_columns(["id"]).columns).astype(float)
+        distances = _point_distances(places, chosen, steps) if len(chosen) else np.ones((len(batch), 1))
+        yield batch.append_column("nearest", pa.array(distances.argmin(1))).append_column(
+            "distance", pa.array(distances.min(1))
+        )
+
+
+def _point_distances(places: np.ndarray, others: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Squared distances that are exactly 0 between equal points. `steps` has the squared length of each flag."""
+    flags, other_flags = places[:, :1].astype(int), others[:, 0].astype(int)
+    by_flag = (steps[flags] + steps[other_flags]) * (flags != other_flags)
+    return sum(((places[:, [axis]] - others[:, axis]) ** 2 for axis in range(1, others.shape[1])), by_flag)
+
+
 def _distance_tables(model: ClusterModel) -> tuple[np.ndarray, np.ndarray]:
     return model.measure_coordinates, model.flag_distances
 
@@ -153,18 +208,19 @@ def _means(model: ClusterModel, labels: np.ndarray, groups: Groups) -> tuple[Clu
     return replace(model, centroids=np.where(sizes > 0, means, model.centroids)), sizes.ravel().astype(int)
 
 
-def _separation(outcome: Pass, scatter: float) -> float | None:
-    centroids, sizes = outcome.means.centroids, outcome.sizes
-    if len(sizes) < 2 or sizes.sum() == len(sizes) or not scatter:
+def _separation(outcome: Pass) -> float | None:
+    means, sizes = outcome.means.centroids, outcome.sizes
+    within = outcome.cost - sizes @ ((means - outcome.model.centroids) ** 2).sum(1)
+    if len(sizes) < 2 or sizes.sum() == len(sizes) or within <= 0:
         return None
-    between = sizes @ ((centroids - np.average(centroids, axis=0, weights=sizes)) ** 2).sum(1)
-    index = (between / (len(sizes) - 1)) / (scatter / (sizes.sum() - len(sizes)))
+    between = sizes @ ((means - np.average(means, axis=0, weights=sizes)) ** 2).sum(1)
+    index = (between / (len(sizes) - 1)) / (within / (sizes.sum() - len(sizes)))
     # Later digits depend on the order in which the tasks' sums were added.
     return float(f"{index:.12g}")
 
 
-def _sample_distances(model: ClusterModel, sample: Groups) -> np.ndarray:
-    return np.maximum(_distances(sample.sums / sample.counts[:, None], sample.flags, *_distance_tables(model)), 0)
+def _group_distances(model: ClusterModel, groups: Groups) -> np.ndarray:
+    return np.maximum(_distances(groups.sums / groups.counts[:, None], groups.flags, *_distance_tables(model)), 0)
 
 
 def _centred_on(scaler: Scaler, chosen: Groups) -> ClusterModel:
@@ -173,27 +229,31 @@ def _centred_on(scaler: Scaler, chosen: Groups) -> ClusterModel:
     return _means(blank, np.arange(count), chosen)[0]
 
 
-def _start(scaler: Scaler, sample: Groups, count: int, seed: int) -> ClusterModel:
-    """The best of a few k-means++ runs on the sample."""
-    random, tries = np.random.default_rng([seed, count]), []
-    for _ in range(SEEDING_TRIES):
-        chosen, odds = [], sample.counts.astype(float)
+def _start(scaler: Scaler, candidates: Groups, count: int, seed: int, tries: int) -> ClusterModel:
+    """Reduce the weighted candidates to `count` centres, by the best of several k-means++ runs over them."""
+    random, found = np.random.default_rng([seed, count]), []
+    for _ in range(tries):
+        chosen, odds = [], candidates.counts.astype(float)
         while len(chosen) < count:
             odds[chosen] = 0
             chosen.append(random.choice(len(odds), p=odds / odds.sum()))
-            model = _centred_on(scaler, sample.pick(chosen))
-            odds = sample.counts * _sample_distances(model, sample).min(1) + 1e-300
-        for _ in range(SEEDING_PASSES):
-            model, _ = _means(model, _sample_distances(model, sample).argmin(1), sample)
-        tries.append(model)
-    return min(tries, key=lambda model: sample.counts @ _sample_distances(model, sample).min(1))
-
-
-def _without_empty(model: ClusterModel, sizes: np.ndarray, sample: Groups) -> ClusterModel:
-    """Move each centroid that lost all its places to the sampled point that is served worst."""
-    for empty in np.flatnonzero(sizes == 0):
-        farthest = sample.pick([_sample_distances(model, sample).min(1).argmax()])
-        centroids = model.centroids.copy()
-        centroids[empty] = _centred_on(model.scaler, farthest).centroids[0]
+            model = _centred_on(scaler, candidates.pick(chosen))
+            odds = candidates.counts * _group_distances(model, candidates).min(1) + 1e-300
+        cost, distances = np.inf, _group_distances(model, candidates)
+        while (lower := candidates.counts @ distances.min(1)) < cost:
+            model, _ = _means(model, distances.argmin(1), candidates)
+            cost, distances = lower, _group_distances(model, candidates)
+        found.append((cost, model))
+    return min(found, key=lambda outcome: outcome[0])[1]
+
+
+def _refilled(points: DataFrame, last: Pass) -> ClusterModel:
+    """The means of a pass, with each centroid that lost all its places moved to the place that is served worst."""
+    model = last.means
+    for empty in np.flatnonzero(last.sizes == 0):
+        worst = points.orderBy(F.array_min(model.distances()).desc(), "id")
+        flag, *measures = worst.select("flag", *model.scaler.scaled_names).first()
+        centroids, place = model.centroids.copy(), Groups(np.array([flag]), np.ones(1), np.array([measures]))
+        centroids[empty] = _centred_on(model.scaler, place).centroids[0]
         model = replace(model, centroids=centroids)
     return model

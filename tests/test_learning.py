@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from placeflow.jobs import training
 from placeflow.models.categories import CategoryModel
 from placeflow.models.clusters import MEASURES, ClusterModel
+from placeflow.models.kmeans import Effort
 from placeflow.operators.neighbours import nearest_neighbours
 from placeflow.plans.crawls import current_places
 from placeflow.queries import learning
@@ -76,11 +77,14 @@ def test_trained_clusters_are_tight_and_do_not_depend_on_partitioning(spark, dat
         place: label is None for place, label in labels.items()
     }
     places = [place for place in places if place["quality_score"] is not None]
-    categories = {place["category"] for place in places} - {None}
+    categories = sorted({place["category"] for place in places} - {None})
     raw = np.array([[*map(place.get, MEASURES), *(place["category"] == one for one in categories)] for place in places])
     points = (raw - raw.mean(0)) / np.where(raw.std(0) > 0, raw.std(0), 1)
     within, total = judge_clusters(points, np.array([labels[place["id"]] for place in places]), 6)
     assert within < 0.75 * total
+    saved = ClusterModel.load(spark, warehouse.model_path(training.CLUSTER_MODEL))
+    for cluster, centroid in enumerate(saved.centroids):
+        assert np.allclose(centroid, points[[labels[place["id"]] == cluster for place in places]].mean(0))
 
     assert dict(values(training.train_clusters(warehouse, place_raw.repartition(5)), "id", "cluster")) == labels
     versions = [warehouse.model_path(training.CLUSTER_MODEL, version) for version in (1, 2)]
@@ -95,6 +99,30 @@ def test_rare_places_get_clusters_although_nearly_all_others_are_alike(spark, wa
     assert values(labels.select("cluster").distinct(), "cluster") == [(cluster,) for cluster in range(kinds)]
 
 
+def _crowd_with_outliers(spark):
+    """50,000 similar places, and twelve with far more reviews."""
+    place = frame(spark, "place_raw", [{"record_id": 1, "update_time": MONDAY, "blog_count": 0, "rating": 4}])
+    places = place.withColumn("id", F.explode(F.sequence(F.lit(-12), F.lit(49_999))))
+    return places.withColumn("review_count", F.expr("if(id < 0, 1000000000000, 100 + pmod(hash(id), 100))"))
+
+
+def test_a_small_distant_group_gets_a_cluster_of_its_own(spark, warehouse):
+    labels = training.train_clusters(warehouse, _crowd_with_outliers(spark), clusters=3)
+    sizes = labels.groupBy("cluster").agg(F.count("*").alias("places"), F.max("id").alias("last"))
+    assert values(sizes, "places", "last")[0] == (12, -1)
+
+
+def test_a_fit_that_does_not_settle_says_so(spark, warehouse, caplog):
+    place_raw = read_input(spark, given_tables("sf0.1"), "place_raw").withColumn("category_name", F.lit("food"))
+    training.train_clusters(warehouse, place_raw, effort=Effort(max_passes=1))
+    assert "6 clusters did not settle" in caplog.text
+
+
+def test_a_category_model_that_would_not_fit_is_refused(spark, awkward, warehouse):
+    with pytest.raises(ValueError, match="list of categories has more than 2 rows"):
+        training.train_categories(warehouse, read_input(spark, awkward, "place_raw"), hashes=1 << 23)
+
+
 def test_models_train_with_a_category_for_nearly_every_place(spark, warehouse):
     place_raw = read_input(spark, given_tables("sf0.01"), "place_raw")
     place_raw = place_raw.withColumn("category_name", F.expr("'food > kind ' || id % 300"))
