@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.values import constant, once
 from placeflow.operators.dedupe import first_per_key
+from placeflow.operators.reuse import materialize
 from placeflow.operators.skew import heavy_keys, key_hash, slice_count
 
 
@@ -30,28 +31,35 @@ class Sequence:
     """Rows in order within each key. Methods add columns, and their windows share one shuffle.
 
     `frame` has the rows with their `_slice` and the columns named in `order`. `heavy` lists the hashes of the heavy
-    keys, and `heavy_ties` says whether a single position fills more than a slice.
+    keys, and `heavy_frame` has only their rows. `heavy_ties` says whether a single position fills more than a slice.
     """
 
     frame: DataFrame
+    heavy_frame: DataFrame
     keys: list[str]
     order: list[str]
     heavy: list[int]
     heavy_ties: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str], order: list[Column], like: DataFrame | None = None) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: list[str], order: list[Column], like: DataFrame | None = None, chained: bool = False
+    ) -> Self:
         """Order the rows by whole numbers that are never null.
 
-        The cuts come from a sample of `rows`, or of `like`, a cheaper frame with about the same keys and order.
+        The cuts come from a sample of `rows`, or of `like`, a cheaper frame with about the same keys and order. Each
+        step reads the rows of the heavy keys once more. If several are to be `chained`, those rows are stored first,
+        so that no step reads the source again.
         """
         numbers = {f"_order{index}": number.cast("bigint") for index, number in enumerate(order)}
         heavy = heavy_keys(rows if like is None else like, keys, list(numbers.values()))
         cuts = [(key, *start) for key, starts in heavy.items() for start in starts]
         heavy_ties = len(set(cuts)) < len(cuts)
-        sequence = cls(rows.withColumns(numbers), keys, list(numbers), list(heavy), heavy_ties)
+        sequence = cls(rows, rows, keys, list(numbers), list(heavy), heavy_ties)
         number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), set(cuts)))
-        return replace(sequence, frame=sequence.frame.withColumn("_slice", number.otherwise(0)))
+        frame = rows.withColumns(numbers).withColumn("_slice", number.otherwise(0))
+        heavy_frame = frame.where(sequence._is_heavy())
+        return replace(sequence, frame=frame, heavy_frame=materialize(heavy_frame) if heavy and chained else heavy_frame)
 
     @property
     def rows(self) -> DataFrame:
@@ -64,10 +72,10 @@ class Sequence:
         in the map tasks first, at the price of a second shuffle.
         """
         if self.heavy_ties:
-            return replace(self, frame=first_per_key(self.frame, [*self.keys, *self.order], [preferred]))
+            return self._apply(lambda frame: first_per_key(frame, [*self.keys, *self.order], [preferred]))
         window = self._window().orderBy(*self.order, preferred)
         tied = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(window)) for name in self.order))
-        return replace(self, frame=self.frame.withColumn("_tied", tied).where("not _tied").drop("_tied"))
+        return self._apply(lambda frame: frame.withColumn("_tied", tied).where("not _tied").drop("_tied"))
 
     def previous(self, **values: Column) -> Self:
         """Each value in the row before, null in a key's first row. The order must have no ties."""
@@ -113,22 +121,28 @@ class Sequence:
 
     def _extend(self, inside: dict, whole: dict, earlier: Callable, combine: Callable) -> Self:
         """Combine a window `inside` each slice with the `earlier` aggregate over the `whole` slices before it."""
-        frame = self.frame.withColumns({f"_inside_{name}": column for name, column in inside.items()})
-        carried = dict.fromkeys(inside, F.lit(None))
-        if self.heavy:
-            # Rows look up their slice number alone, which is cheap. The range test tells apart keys of equal hash.
-            address = F.col("_address")
-            own_slice = (F.col("_slice") == F.col("_number")) & self._address().between(address, address)
-            frame = frame.join(F.broadcast(self._carry(whole, earlier)), own_slice, "left")
-            carried = {name: F.col(f"_carried_{name}") for name in whole}
+        carry = F.broadcast(self._carry(whole, earlier)) if self.heavy else None
+        carried = {name: F.col(f"_carried_{name}") if self.heavy else F.lit(None) for name in inside}
         added = [combine(F.col(f"_inside_{name}"), carried[name]).alias(name) for name in inside]
-        return replace(self, frame=frame.select(*self.frame.columns, *added))
+        # Rows look up their slice number alone, which is cheap. The range test tells apart keys of equal hash.
+        address = F.col("_address")
+        own_slice = (F.col("_slice") == F.col("_number")) & self._address().between(address, address)
+
+        def extended(frame: DataFrame) -> DataFrame:
+            windowed = frame.withColumns({f"_inside_{name}": column for name, column in inside.items()})
+            return (windowed.join(carry, own_slice, "left") if self.heavy else windowed).select(*frame.columns, *added)
+
+        return self._apply(extended)
+
+    def _apply(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        heavy_frame = step(self.heavy_frame) if self.heavy else self.heavy_frame
+        return replace(self, frame=step(self.frame), heavy_frame=heavy_frame)
 
     def _carry(self, whole: dict, earlier: Callable) -> DataFrame:
         """One row for each slice of a heavy key, with what the key's earlier slices amount to."""
         # The hash gives the window below a partition column also where there are no keys.
         summaries = {"_hash": F.first(key_hash(self.keys)), **whole}
-        slices = self.frame.where(self._is_heavy()).groupBy(*self.keys, "_slice")
+        slices = self.heavy_frame.groupBy(*self.keys, "_slice")
         before = Window.partitionBy("_hash", *self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         return slices.agg(*(summary.alias(name) for name, summary in summaries.items())).select(
             F.col("_slice").alias("_number"),

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.plans.pages import place_details
+from placeflow.plans.pages import chosen_fetches, with_details
 from placeflow.plans.search import search_hits, tally_hits
 from placeflow.schemas import PLACE
 
 
 def crawl_outcomes(search_pages: DataFrame, place_pages: DataFrame) -> DataFrame:
-    """What became of each id that a day's searches listed: whether it is a `restaurant`, and was `collected`."""
-    outcomes = tally_hits(search_hits(search_pages)).join(place_details(place_pages), ["crawl_date", "id"], "left")
+    """What became of each id that a day's searches listed: whether it is a `restaurant`, and was `collected`.
+
+    Only the pages of those collected are parsed.
+    """
+    outcomes = tally_hits(search_hits(search_pages)).join(chosen_fetches(place_pages), ["crawl_date", "id"], "left")
     restaurant = F.col("id").isNotNull() & (F.col("hit_count") > 0)
-    return outcomes.withColumns({"restaurant": restaurant, "collected": restaurant & F.col("fetch_id").isNotNull()})
+    verdicts = {"restaurant": restaurant, "collected": restaurant & F.col("fetch_id").isNotNull()}
+    return with_details(outcomes.withColumns(verdicts | {"html": F.when(restaurant, F.col("html"))}))
 
 
 def collected_places(outcomes: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ REVIEW_TITLE = "후기"
 BLOG_TITLE = "블로그"
 FAILED_PHOTO = "None"
 
+_FETCH_COLUMNS = ["crawl_date", "id", "fetch_id", "failed"]
+
 
 def page_fields(fetches: DataFrame) -> DataFrame:
     """Rating, counts and photo of each successful fetch. What is absent is 0; what is unreadable is null."""
@@ -36,27 +38,31 @@ def visit_profiles(fetches: DataFrame) -> DataFrame:
     )
 
 
-def place_details(fetches: DataFrame) -> DataFrame:
-    """Per day and place, the first fetch that has a readable chart or failed; a failed one gives placeholders.
-
-    Pages and charts are read before the choice, so that only the few extracted values are shuffled.
-    """
+def chosen_fetches(fetches: DataFrame) -> DataFrame:
+    """Per day and place, the first fetch that `failed` or has readable `bars`, with its `html` still unread."""
     failed = F.col("failed")
     marked = fetches.withColumn("failed", F.col("fetch_error").isNotNull())
     read = across_cores(marked.where("failed or chart_png is not null"), "fetch_id").withColumns(
-        {"texts": page_texts(F.when(~failed, F.col("html"))), "bars": bar_heights(F.when(~failed, F.col("chart_png")))}
-    )
-    fields = _fields(F.col("texts"))
-    usable = read.where(failed | F.col("bars").isNotNull()).select(
-        "crawl_date",
-        "id",
-        "fetch_id",
-        "failed",
-        *(fields[name].alias(name) for name in ("rating", "review_count", "blog_count")),
-        F.when(failed, no_visits()).otherwise(fill_gaps(F.col("bars"))).alias("hourly_visit"),
-        F.when(failed, FAILED_PHOTO).otherwise(fields["img_url"]).alias("img_url"),
+        {"html": F.when(~failed, F.col("html")), "bars": bar_heights(F.when(~failed, F.col("chart_png")))}
     )
-    return first_per_key(usable, ["crawl_date", "id"], ["fetch_id"])
+    usable = read.where(failed | F.col("bars").isNotNull())
+    return first_per_key(usable.select(*_FETCH_COLUMNS, "bars", "html"), ["crawl_date", "id"], ["fetch_id"])
+
+
+def with_details(chosen: DataFrame) -> DataFrame:
+    """Read the pages of chosen fetches, which is the costliest step. A failed fetch gives placeholders."""
+    failed, fields = F.col("failed"), _fields(F.col("texts"))
+    details = {
+        **{name: fields[name] for name in ("rating", "review_count", "blog_count")},
+        "hourly_visit": F.when(failed, no_visits()).otherwise(fill_gaps(F.col("bars"))),
+        "img_url": F.when(failed, FAILED_PHOTO).otherwise(fields["img_url"]),
+    }
+    return chosen.withColumn("texts", page_texts("html")).withColumns(details).drop("texts", "bars", "html")
+
+
+def place_details(fetches: DataFrame) -> DataFrame:
+    """One set of page details per day and place."""
+    return with_details(chosen_fetches(fetches))
 
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:

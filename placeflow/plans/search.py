@@ -44,8 +44,9 @@ def _ranked(rows: DataFrame, by: str, name: str) -> DataFrame:
 
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Replaces `body` by `documents` (null unless the body is valid JSON with such a list) and `is_end`."""
-    # Spark stops reading after the first JSON value. The envelope's last field shows that nothing else followed it.
-    envelope = F.concat(F.lit('{"response":'), "body", F.lit(',"whole":true}'))
+    # Spark stops reading after the first JSON value. No text after that value is legal both in a list and in an object.
+    is_one_item = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    envelope = F.when(is_one_item, F.concat(F.lit('{"response":'), "body", F.lit(',"whole":true}')))
     parsed = pages.withColumn("body", F.from_json(envelope, ENVELOPE_SCHEMA, STRICT_JSON))
     response = F.when(F.col("body.whole") & F.col("body.corrupt").isNull(), F.col("body.response"))
     is_end = F.from_json(response["meta"], "is_end boolean")["is_end"].eqNullSafe(True)
@@ -74,7 +75,8 @@ def followed_pages(pages: DataFrame) -> DataFrame:
     One is `reached` if it is its page's last attempt and no earlier page ended the search.
     """
     responses = parse_responses(pages).withColumn("listed", F.array_size("documents"))
-    searches = Sequence.of(responses, ["crawl_date", "query"], [F.col("page"), descending("request_id")], like=pages)
+    order = [F.col("page"), descending("request_id")]
+    searches = Sequence.of(responses, ["crawl_date", "query"], order, like=pages, chained=True)
     last_attempt = ~F.col("page").eqNullSafe(F.col("previous_page"))
     ends = (last_attempt & (F.col("is_end") | (_hit_count() == 0))).cast("int")
     searches = searches.previous(previous_page=F.col("page")).running_sum(endings=ends)
