@@ -13,6 +13,7 @@ from placeflow.functions.clock import to_local
 from placeflow.jobs import backfill, serve, training
 from placeflow.jobs.alerts import check_health
 from placeflow.jobs.archive import archive_refresh
+from placeflow.jobs.backlog import publish_backlog
 from placeflow.jobs.crawl import crawl_day
 from placeflow.jobs.history import update_history
 from placeflow.jobs.weekly import STAGES, WeeklyRefresh
@@ -25,7 +26,7 @@ from placeflow.sources.app_database import AppDatabase
 from placeflow.sources.files import Location
 from placeflow.sources.inputs import input_path, read_input
 from placeflow.sources.warehouse import Warehouse
-from placeflow.sources.web import HttpService, Pace
+from placeflow.sources.web import HttpService, LiveCalls, Pace
 from placeflow.streaming import alerts, places, readings
 from placeflow.streaming.batches import catch_up
 from placeflow.streaming.feeds import landing_folder
@@ -45,7 +46,7 @@ class Run:
     def __init__(self, options: argparse.Namespace):
         self.options = options
         self.spark = build_session(options.master)
-        self.warehouse = Warehouse(self.spark, options.warehouse)
+        self.warehouse = Warehouse(self.spark, options.warehouse, options.buckets)
 
     def table(self, name: str) -> DataFrame:
         is_given = Location(self.spark, input_path(self.options.data, name)).exists()
@@ -106,8 +107,8 @@ def crawl(options: argparse.Namespace) -> None:
     """Search for every district and word, and fetch the pages of the restaurants found."""
     run = Run(options)
     service = HttpService(options.search_url, options.page_url, options.chart_url, options.headers)
-    day, pace = to_local(options.run_time).date(), Pace(options.connections)
-    crawl_day(run.warehouse, run.table("districts"), run.table("search_words"), service, day, pace, options.pages)
+    day, calls = to_local(options.run_time).date(), LiveCalls(service, Pace(options.connections))
+    crawl_day(run.warehouse, run.table("districts"), run.table("search_words"), calls, day, options.pages)
 
 
 def refresh(options: argparse.Namespace) -> str | None:
@@ -119,6 +120,12 @@ def refresh(options: argparse.Namespace) -> str | None:
     return None if all(counts.values()) else "a stage yielded no rows"
 
 
+def backlog(options: argparse.Namespace) -> None:
+    """Publish every loaded crawl that has not been published yet, oldest first."""
+    run = Run(options)
+    publish_backlog(run.warehouse, run.table("place_raw"), run.table("app_places"), run.model(), options.run_time)
+
+
 def export(options: argparse.Namespace) -> None:
     """Upsert the serving table into the app's database."""
     rows = app_extract(Run(options).warehouse.read(tables.SERVING)).withColumnRenamed("restaurant_id", options.key)
@@ -187,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     data, warehouse, model, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables and models")
+    warehouse.add_argument("--buckets", type=int, help="parts of each new per-place table (default: one per core)")
     model.add_argument("--model", help="folder of the cluster model (default: the input folder)")
     clock.add_argument(
         "--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="ISO time, UTC unless it says so"
@@ -214,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command(refresh, data, warehouse, model, clock)
     added.add_argument("--stage", choices=STAGES, help="run only this stage")
     added.add_argument("--seed", type=int, help="draw the queues instead of taking their expected length")
+    command(backlog, data, warehouse, model, clock)
     added = command(export, warehouse)
     added.add_argument("--url", required=True, help="JDBC address")
     added.add_argument("--table", required=True)

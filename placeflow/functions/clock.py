@@ -32,10 +32,6 @@ def from_micros(value: int) -> datetime:
     return EPOCH + timedelta(microseconds=value)
 
 
-def local_midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), LOCAL_ZONE)
-
-
 def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment)))
 

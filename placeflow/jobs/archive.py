@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.clock import instant
+from placeflow.operators.sequence import Sequence
 from placeflow.plans.crawls import with_record_ids
 from placeflow.sources import tables
 from placeflow.sources.warehouse import Table, Warehouse
@@ -15,16 +16,21 @@ log = logging.getLogger(__name__)
 
 
 def archive_refresh(warehouse: Warehouse, now: datetime) -> None:
-    """Append the present raw table and score table to their archives. Each version of them is appended once."""
-    raw, scores = warehouse.table(tables.RAW_PLACES), warehouse.table(tables.SCORES)
-    _keep(raw, with_record_ids(raw.read()), warehouse.table(tables.CRAWL_ARCHIVE), now)
-    # Scoring the same time again gives a higher version, which makes the new readings corrections of the old ones.
-    readings = scores.read().withColumn("reading_id", F.lit(scores.snapshot().version))
-    _keep(scores, readings, warehouse.table(tables.SCORE_ARCHIVE), now)
+    """Append the present raw table and score table to their archives. Each version of them is appended once.
 
+    Ids rise from load to load. So a crawl loaded again does not displace the first, and readings for a time that is
+    scored again are corrections of the old ones.
+    """
+    _keep(warehouse.table(tables.RAW_PLACES), warehouse.table(tables.CRAWL_ARCHIVE), "record_id", now)
+    _keep(warehouse.table(tables.SCORES), warehouse.table(tables.SCORE_ARCHIVE), "reading_id", now)
 
-def _keep(source: Table, rows: DataFrame, archive: Table, now: datetime) -> None:
+
+def _keep(source: Table, archive: Table, id_column: str, now: datetime) -> None:
+    """Only copies share an id. Within a load, ids follow the order in which the refresh settles a repeated place."""
     name, version = source.spec.name, source.snapshot().version
     if source.exists() and not archive.has_reached(name, version):
-        kept = archive.append(rows.withColumn("loaded_at", instant(now)), marks={name: version})
+        rows, last_id = source.read(), archive.mark(id_column) or 0
+        ranked = Sequence.of(with_record_ids(rows), [], [F.col("id"), F.col("record_id")]).rank("rank", salt_by="id").rows
+        stamped = ranked.withColumns({id_column: F.col("rank") + last_id, "loaded_at": instant(now)})
+        kept = archive.append(stamped, marks={name: version, id_column: last_id + rows.count()})
         log.info("archived %d rows of %s", kept, name)

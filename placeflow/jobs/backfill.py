@@ -1,24 +1,25 @@
 """History that takes in late and corrected rows, so that it always equals a full rebuild.
 
-Each job notes the latest `loaded_at` it has absorbed, in the last table that it commits. A run reads what has arrived
-since, and rewrites only the days from the earliest one that those rows concern.
+Each job notes the latest `loaded_at` it has absorbed. A run reads what has arrived since, recomputes only the places
+that those rows concern, and writes only the rows that change.
 """
 
 import logging
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.functions.clock import instant, local_day, local_midnight
+from placeflow.functions.clock import local_day
 from placeflow.jobs.concurrency import together
 from placeflow.operators.dedupe import first_per_key
+from placeflow.operators.skew import spread_join
 from placeflow.plans import crawls, waiting
 from placeflow.schemas import TIME
 from placeflow.sources import tables
-from placeflow.sources.warehouse import Marks, Table, Warehouse
+from placeflow.sources.warehouse import Marks, Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,44 +53,68 @@ def store_readings(warehouse: Warehouse, readings: DataFrame, run_no: int) -> No
         log.info("merged %d readings into the history", merged)
 
 
-def absorb_readings(warehouse: Warehouse, readings: DataFrame, first_day: date) -> DataFrame:
-    """Put readings of `first_day` and later into the queue log, and return all events from that day on.
+def note_changed_steps(warehouse: Warehouse, new: Arrivals) -> None:
+    """Store what the readings change in the queue log. From this commit on, a retry applies exactly these changes."""
+    apply_changed_steps(warehouse)
+    logged = warehouse.table(tables.QUEUE_LOG).read(since=new.first_day)
+    steps = waiting.changed_steps(new.rows, logged, warehouse.read(tables.NEWEST_QUEUES))
+    warehouse.table(tables.CHANGED_STEPS).replace(steps, marks=new.marks)
 
-    The days before are not read. A place's last length before them is noted beside its first logged reading since,
-    or else it is the place's newest reading. Absorbing the same readings again changes nothing.
-    """
-    queue_log, newest = warehouse.table(tables.QUEUE_LOG), warehouse.table(tables.NEWEST_QUEUES)
-    columns = list(newest.spec.schema)
-    eve = instant(local_midnight(first_day) - timedelta(microseconds=1))
-    logged = queue_log.read(since=first_day)
-    lengths = logged.groupBy("id").agg(F.min_by("previous_waiting", TIME).alias("waiting"))
-    lengths = lengths.union(newest.read().where(F.col(TIME) <= eve).select("id", "waiting"))
-    recent = logged.select(*columns).union(readings.select(*columns))
-    steps = waiting.queue_steps(recent.union(lengths.select("id", eve, F.lit(0), "waiting")), like=recent)
-    queue_log.replace(steps.where(F.col(TIME) > eve), since=first_day)
-    newest.merge(
-        waiting.newest_readings(readings, ["waiting"]),
-        lambda stored, batch: waiting.newest_readings(stored.union(batch), ["waiting"]),
+
+def apply_changed_steps(warehouse: Warehouse) -> None:
+    """Bring the queue log, the newest queues and the events up to the steps noted last."""
+
+    def events(steps: DataFrame) -> DataFrame:
+        return waiting.event_changes(steps).withColumn("withdrawn", F.col("action") == "delete")
+
+    together(
+        warehouse.spark,
+        lambda: _amend_once(warehouse, tables.QUEUE_LOG, lambda steps: steps),
+        lambda: _amend_once(warehouse, tables.NEWEST_QUEUES, waiting.newest_queues),
+        lambda: _amend_once(warehouse, tables.WAITING_EVENTS, events),
     )
-    return waiting.events_among(queue_log.read(since=first_day))
 
 
 def repair_waiting_history(warehouse: Warehouse, readings: DataFrame, run_no: int) -> None:
-    """Repair events and daily snapshot, and log the changed events once under `run_no`."""
-    events, daily = warehouse.table(tables.WAITING_EVENTS), warehouse.table(tables.WAITING_DAILY)
-    changes = warehouse.table(tables.EVENT_CHANGES)
-    if not (new := arrivals(events, readings, local_day(TIME))):
-        return
-    repaired = absorb_readings(warehouse, new.rows, new.first_day)
+    """Repair events and daily snapshot, and log the changed events once under `run_no`.
+
+    A run that was stopped is finished first, with the rows that it saw. Its retry leaves later rows to the next run.
+    """
+    noted = warehouse.table(tables.CHANGED_STEPS)
+    _finish_repair(warehouse)
+    if not noted.has_reached("run", run_no) and (new := arrivals(noted, readings, local_day(TIME))):
+        note_changed_steps(warehouse, new._replace(marks=new.marks | {"run": run_no}))
+        _finish_repair(warehouse)
+
+
+def _finish_repair(warehouse: Warehouse) -> None:
+    noted, change_log = warehouse.table(tables.CHANGED_STEPS), warehouse.table(tables.EVENT_CHANGES)
+    run_no = noted.mark("run")
 
     def log_changes() -> None:
-        if not changes.has_reached("run", run_no):
-            changed = waiting.event_changes(events.read(since=new.first_day), repaired)
-            count = changes.append(changed.withColumn("run_no", F.lit(run_no)), marks={"run": run_no})
-            log.info("run %d changes %d events from %s on", run_no, count, new.first_day)
+        if run_no is not None and not change_log.has_reached("run", run_no):
+            changes = waiting.event_changes(noted.read()).withColumn("run_no", F.lit(run_no))
+            log.info("run %d changes %d events", run_no, change_log.append(changes, marks={"run": run_no}))
+
+    def summaries(steps: DataFrame) -> DataFrame:
+        key, day = list(tables.WAITING_DAILY.key), local_day("measured_at").alias("snapshot_date")
+        touched = waiting.event_changes(steps).select(day, "restaurant_id")
+        (first_day,) = touched.agg(F.min("snapshot_date")).first()
+        events = warehouse.table(tables.WAITING_EVENTS).read(since=first_day or date.max)
+        days = touched.distinct().join(waiting.waiting_daily(events), key, "left")
+        return days.withColumn("withdrawn", F.isnull("waiting_event_count"))
+
+    apply_changed_steps(warehouse)
+    together(warehouse.spark, log_changes, lambda: _amend_once(warehouse, tables.WAITING_DAILY, summaries))
+
 
-    together(warehouse.spark, log_changes, lambda: daily.replace(waiting.waiting_daily(repaired), since=new.first_day))
-    events.replace(repaired, since=new.first_day, marks=new.marks)
+def _amend_once(warehouse: Warehouse, spec: TableSpec, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """The first steps noted are those of all readings, so they replace whatever another job has left in the table."""
+    noted, table = warehouse.table(tables.CHANGED_STEPS), warehouse.table(spec)
+    version = noted.snapshot().version
+    if version and not table.has_reached(noted.spec.name, version):
+        write = table.replace if version == 1 else table.amend
+        log.info("wrote %d rows to %s", write(derive(noted.read()), marks={noted.spec.name: version}), spec.name)
 
 
 def repair_place_history(warehouse: Warehouse, place_raw: DataFrame, run_no: int) -> None:
@@ -104,9 +129,14 @@ def repair_place_history(warehouse: Warehouse, place_raw: DataFrame, run_no: int
 def _repair(table: Table, history: Callable[[DataFrame], DataFrame], place_raw: DataFrame, run_no: int) -> None:
     if not (new := arrivals(table, place_raw, F.col("update_time"))):
         return
-    due = history(crawls.crawls_leading_to(place_raw, new.first_day)).where(F.col("changed_at") >= new.first_day)
-    stored = table.read(since=new.first_day)
-    stamped = due.join(stored, [due[name].eqNullSafe(stored[name]) for name in due.columns], "left")
-    stamped = stamped.select(due["*"], F.coalesce("written_in", F.lit(run_no)).alias("written_in"))
-    written = table.replace(stamped, since=new.first_day, marks=new.marks)
-    log.info("run %d rewrote %d rows of %s from %s on", run_no, written, table.spec.name, new.first_day)
+    concerned = spread_join(place_raw, new.rows.select("id").distinct(), ["id"], "semi", salt_by="record_id")
+    due = history(concerned).where(F.col("changed_at") >= new.first_day)
+    (key,), crawl = table.spec.key, ["restaurant_id", "changed_at"]
+    stored = table.read(since=new.first_day).select(*crawl, F.struct(*due.columns).alias("old"))
+    compared = due.select(*crawl, F.struct(*due.columns).alias("new")).join(stored, crawl, "left")
+    # The key is made from the value, so a corrected value withdraws the row under its former key.
+    edits = F.array_compact(F.array("new", F.when(F.col("old")[key] != F.col("new")[key], F.col("old"))))
+    rows = compared.where("new is distinct from old").select(F.posexplode(edits).alias("withdrawn", "row"))
+    write = table.replace if table.mark("loaded_at") is None else table.amend
+    written = write(rows.select("row.*", "withdrawn", F.lit(run_no).alias("written_in")), marks=new.marks)
+    log.info("run %d wrote %d rows to %s", run_no, written, table.spec.name)

@@ -6,16 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeflow.operators.reuse import materialize
 from placeflow.plans.search import parse_responses, restaurant_list, search_hits, search_seeds
 from placeflow.sources.tables import PAGE_FETCHES, SEARCH_CALLS
 from placeflow.sources.warehouse import Table, Warehouse
-from placeflow.sources.web import Pace, Service, call_searches, fetch_pages
+from placeflow.sources.web import Calls
 
 log = logging.getLogger(__name__)
 
 
 def crawl_day(
-    warehouse: Warehouse, districts: DataFrame, words: DataFrame, service: Service, day: date, pace: Pace, pages: int
+    warehouse: Warehouse, districts: DataFrame, words: DataFrame, calls: Calls, day: date, pages: int
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the day's search responses and place pages, in the form that `collect_days` takes.
 
@@ -23,20 +24,32 @@ def crawl_day(
     and a restart makes no stored call again.
     """
     responses, fetches = warehouse.table(SEARCH_CALLS), warehouse.table(PAGE_FETCHES)
-    seeds = search_seeds(districts, words, pages).groupBy("query", "page", "page_size")
-    seeds = seeds.agg(F.min("call_no").alias("request_id"), F.lit(day).alias("crawl_date"))
+    seeds = search_seeds(districts, words).groupBy("query", "page_size").agg(F.min("call_no").alias("search_no"))
+    seeds = materialize(seeds.withColumn("crawl_date", F.lit(day)))
     for page in range(1, pages + 1):
-        due = seeds.where(F.col("page") == page).join(_of_day(responses, day), ["query", "page"], "anti")
+        stored = _of_day(responses, day)
+        done = stored.where(F.col("page") == page)
+        due = seeds.withColumns({"page": F.lit(page), "request_id": (F.col("search_no") - 1) * pages + page})
         if page > 1:
-            before = parse_responses(_of_day(responses, day).where(F.col("page") == page - 1))
+            before = parse_responses(stored.where(F.col("page") == page - 1))
             due = due.join(before.where("array_size(documents) > 0 and not is_end"), "query", "semi")
-        log.info("made %d calls for page %d", responses.append(call_searches(due, service, pace)), page)
+        made = responses.append(calls.searches(due.join(done, "query", "anti"), page))
+        log.info("made %d calls for page %d", made, page)
+        if not made and done.isEmpty():
+            break
 
     found = restaurant_list(search_hits(_of_day(responses, day))).join(_of_day(fetches, day), "id", "anti")
     due = found.select(F.xxhash64("crawl_date", "id").alias("fetch_id"), "id", "crawl_date")
-    log.info("fetched %d place pages", fetches.append(fetch_pages(due, service, pace)))
+    log.info("fetched %d place pages", fetches.append(calls.places(due)))
     return _of_day(responses, day), _of_day(fetches, day)
 
 
+def call_log(responses: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per search call and per page fetched, with how it ended and the size of its answer."""
+    outcome = ["crawl_date", "attempts", "fetch_error"]
+    searches = responses.selectExpr("'search' kind", "query request", "page", *outcome, "octet_length(body) bytes")
+    return searches.union(fetches.selectExpr("'place'", "string(id)", "1", *outcome, "octet_length(html)"))
+
+
 def _of_day(table: Table, day: date) -> DataFrame:
     return table.read(since=day).where(F.col("crawl_date") == day)

@@ -1,21 +1,31 @@
 """The four history tables, extended from their high-water marks.
 
 A table is built in full when it is absent or `full_refresh` is set. Otherwise only rows newer than those stored are
-derived and merged by key; rows that arrive late for an earlier time are left to `backfill`.
+derived and merged by key; rows that arrive late for an earlier time are ignored. To take those in, keep the tables
+with `backfill` instead.
 """
 
 import logging
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeflow.functions.clock import from_micros
+from placeflow.functions.clock import from_micros, local_day, micros
 from placeflow.jobs.concurrency import together
 from placeflow.plans import crawls, waiting
-from placeflow.sources.tables import HISTORY_RUNS, NAME_HISTORY, RATING_HISTORY, WAITING_DAILY, WAITING_EVENTS
+from placeflow.schemas import TIME
+from placeflow.sources.tables import (
+    HISTORY_RUNS,
+    HISTORY_TALLIES,
+    NAME_HISTORY,
+    QUEUES_AT_MARK,
+    RATING_HISTORY,
+    WAITING_DAILY,
+    WAITING_EVENTS,
+)
 from placeflow.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,18 +52,45 @@ def update_history(
         lambda: update_rating_history(warehouse, place_raw, run_no, full_refresh),
         lambda: update_name_history(warehouse, place_raw, run_no, full_refresh),
     )
-    sizes = (_size(warehouse.table(spec)) for spec in (WAITING_EVENTS, WAITING_DAILY, RATING_HISTORY, NAME_HISTORY))
-    warehouse.table(HISTORY_RUNS).upsert(reduce(DataFrame.union, sizes).withColumn("run_no", F.lit(run_no)))
+    warehouse.table(HISTORY_RUNS).upsert(_sizes(warehouse, full_refresh).withColumn("run_no", F.lit(run_no)), unique=True)
 
 
 def update_waiting_events(warehouse: Warehouse, readings: DataFrame, full_refresh: bool = False) -> int:
-    """Add the events after the newest stored one. Their previous readings may be older than that."""
-    table = warehouse.table(WAITING_EVENTS)
-    if full_refresh or not table.exists():
-        return _reported(table, table.replace(waiting.waiting_events(readings)))
-    (newest,) = table.read(since=table.newest_day()).agg(F.max(F.unix_micros("measured_at"))).first()
-    mark = NO_EVENTS_YET if newest is None else from_micros(newest)
-    return _reported(table, table.upsert(waiting.waiting_events_after(readings, mark)))
+    """Add the events after the newest stored one.
+
+    Their previous readings may be older than that, so each place's last reading up to the mark is kept as well. A run
+    then reads only the readings that are past the mark or newly loaded.
+    """
+    table, at_mark = warehouse.table(WAITING_EVENTS), warehouse.table(QUEUES_AT_MARK)
+    afresh = full_refresh or not table.exists()
+    unseen = readings if afresh else unseen_readings(warehouse, readings)
+
+    def extend() -> tuple[int, int]:
+        if afresh:
+            return table.replace(waiting.waiting_events(readings)), _high_water_mark(table)
+        known = unseen.select(*waiting.QUEUE_COLUMNS).union(at_mark.read())
+        events = waiting.waiting_events_after(known, from_micros(_high_water_mark(table)))
+        return table.upsert(events, unique=True), _high_water_mark(table)
+
+    (written, mark), (loaded,) = together(warehouse.spark, extend, unseen.agg(F.max(F.unix_micros("loaded_at"))).first)
+    if loaded is not None:
+        queues = waiting.newest_queues(unseen.where(F.col(TIME) <= F.timestamp_micros(F.lit(mark))))
+        (at_mark.replace if afresh else at_mark.amend)(queues, marks={TIME: mark, "loaded_at": loaded})
+    return _reported(table, written)
+
+
+def unseen_readings(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
+    """The readings for which the stored queues at the mark do not yet account. The condition reaches the scan."""
+    marks = warehouse.table(QUEUES_AT_MARK).snapshot().marks
+    if not marks:
+        return readings
+    mark, loaded = (F.timestamp_micros(F.lit(marks[name])) for name in (TIME, "loaded_at"))
+    return readings.where((F.col(TIME) > mark) | (F.col("loaded_at") >= loaded))
+
+
+def _high_water_mark(events: Table) -> int:
+    (newest,) = events.read(since=events.newest_day()).agg(F.max(F.unix_micros("measured_at"))).first()
+    return micros(NO_EVENTS_YET) if newest is None else newest
 
 
 def update_waiting_daily(warehouse: Warehouse, full_refresh: bool = False) -> int:
@@ -61,7 +98,8 @@ def update_waiting_daily(warehouse: Warehouse, full_refresh: bool = False) -> in
     events, table = warehouse.table(WAITING_EVENTS), warehouse.table(WAITING_DAILY)
     if full_refresh or not table.exists():
         return _reported(table, table.replace(waiting.waiting_daily(events.read())))
-    return _reported(table, table.upsert(waiting.waiting_daily(events.read(since=table.newest_day()))))
+    mark = table.newest_day()
+    return _reported(table, table.replace(waiting.waiting_daily(events.read(since=mark)), since=mark))
 
 
 def update_rating_history(warehouse: Warehouse, place_raw: DataFrame, run_no: int, full_refresh: bool = False) -> int:
@@ -82,16 +120,33 @@ def _extend(table: Table, history: Callable, place_raw: DataFrame, run_no: int,
         log.warning("%s is empty and so has no high-water mark; fill it with a full refresh", table.spec.name)
         return 0
     newer = place_raw.where(F.col("update_time") > mark)
-    return _reported(table, table.upsert(history(newer).withColumn("written_in", F.lit(run_no))))
-
-
-def _size(table: Table) -> DataFrame:
-    return table.read().select(
-        F.lit(table.spec.name).alias("model"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("restaurant_id").alias("place_count"),
-        F.lit(table.newest_day()).cast("date").alias("newest_day"),
-    )
+    return _reported(table, table.upsert(history(newer).withColumn("written_in", F.lit(run_no)), unique=True))
+
+
+def _sizes(warehouse: Warehouse, afresh: bool) -> DataFrame:
+    """Rows, places and newest day of each table, from stored counts per place and the days that were still open."""
+    tallies = warehouse.table(HISTORY_TALLIES)
+    parts, newest = [], {}
+    for table in map(warehouse.table, (WAITING_EVENTS, WAITING_DAILY, RATING_HISTORY, NAME_HISTORY)):
+        spec = table.spec
+        counted_until = None if afresh else tallies.mark(spec.name)
+        newest[spec.name] = table.newest_day()
+        day = F.col(spec.by_day) if spec.schema[spec.by_day] == "date" else local_day(spec.by_day)
+        is_closed = (day < F.lit(newest[spec.name])).cast("int")
+        rows = table.read(since=counted_until and date.fromordinal(counted_until))
+        parts.append(rows.select(F.lit(spec.name), "restaurant_id", is_closed, F.lit(1)))
+    stored = tallies.read().where(F.lit(not afresh)).withColumn("all_rows", F.col("closed_rows"))
+    sums = reduce(DataFrame.union, parts, stored).groupBy("model", "restaurant_id").sum("closed_rows", "all_rows")
+    marks = {name: (day or date.min).toordinal() for name, day in newest.items()}
+    tallies.replace(sums.toDF(*HISTORY_TALLIES.schema), marks=marks)
+
+    def size(name: str) -> Column:
+        is_own = F.col("model") == name
+        rows = F.coalesce(F.sum(F.when(is_own, F.col("all_rows"))), F.lit(0))
+        figures = [F.lit(name), rows, F.count_if(is_own), F.lit(newest[name]).cast("date")]
+        return F.struct(*(figure.alias(column) for figure, column in zip(figures, list(HISTORY_RUNS.schema)[1:])))
+
+    return tallies.read().agg(F.array(*map(size, newest)).alias("sizes")).select(F.inline("sizes"))
 
 
 def _reported(table: Table, written: int) -> int:

@@ -58,8 +58,8 @@ def _require_sound(spark: SparkSession, path: str) -> None:
 def sift_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[int, int]:
     """Store good lines typed and bad ones with their reason. Returns how many there are of each."""
     with cached(check_lines(data_lines(lines))) as checked:
-        good = warehouse.table(ACCEPTED_LINES).upsert(checked.where("reason is null"))
-        bad = warehouse.table(QUARANTINE).upsert(checked.where("reason is not null"))
+        good = warehouse.table(ACCEPTED_LINES).upsert(checked.where("reason is null"), unique=True)
+        bad = warehouse.table(QUARANTINE).upsert(checked.where("reason is not null"), unique=True)
     log.info("accepted %d lines and quarantined %d", good, bad)
     return good, bad
 

@@ -52,8 +52,8 @@ def adopt_app_places(warehouse: Warehouse, app_places: DataFrame) -> None:
 
 
 def publish(warehouse: Warehouse, rows: DataFrame) -> int:
-    """Upsert serving rows into the stored app table, all or nothing."""
-    upserted = warehouse.table(tables.APP_PLACES).upsert(_not_streamed(serving.app_extract(rows)))
+    """Upsert serving rows into the stored app table, all or nothing. Of a repeated id, the last row wins."""
+    upserted = warehouse.table(tables.APP_PLACES).upsert(_not_streamed(rows.withColumnRenamed("id", "restaurant_id")))
     log.info("extracted and upserted %d places", upserted)
     return upserted
 

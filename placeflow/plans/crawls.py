@@ -4,8 +4,6 @@ Once repeats are settled, a place has at most one row per crawl day. The windows
 calendar, however many raw rows a place has.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,12 +29,6 @@ def current_places(place_raw: DataFrame) -> DataFrame:
     return first_per_key(place_raw, ["id"], [F.desc("update_time"), "record_id"])
 
 
-def crawls_leading_to(place_raw: DataFrame, day: date) -> DataFrame:
-    """All that a history from `day` on depends on: the rows since then, and each place's last one before."""
-    earlier = F.col("update_time") < day
-    return place_raw.where(~earlier).union(current_places(place_raw.where(earlier)))
-
-
 def crawl_order() -> WindowSpec:
     """A place's crawls from first to last. Only for settled crawls."""
     return Window.partitionBy("id").orderBy("update_time")

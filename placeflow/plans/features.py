@@ -41,8 +41,13 @@ def current_measures(place_raw: DataFrame) -> DataFrame:
 
 
 def place_features(place_raw: DataFrame, model: ClusterModel | None = None) -> DataFrame:
-    """The feature row of every place, with the `update_time` and `record_id` it came from. No model, no cluster."""
-    measured = current_measures(place_raw)
+    """The feature row of every place, from its latest crawl."""
+    return row_features(current_places(place_raw), model)
+
+
+def row_features(crawled: DataFrame, model: ClusterModel | None = None) -> DataFrame:
+    """The features of each crawled row, with its `update_time` and `record_id`. No model, no cluster."""
+    measured = with_measures(crawled)
     labelled = model.label(measured) if model else measured.withColumn("cluster", F.lit(None).cast("int"))
     fixed_point = ("base_population", "quality_score", "rating")
     return labelled.selectExpr(

@@ -26,10 +26,10 @@ def region_stats(app_places: DataFrame) -> DataFrame:
 def search_stats(searches: DataFrame, app_places: DataFrame) -> DataFrame:
     """Searches, searching users and places looked for by region, city and category, at the depths of `region_stats`.
 
-    `searches` has a `user_id` and the `restaurant_id` looked for. An unknown place counts under null.
+    Each `search_id` counts once. A search for no place, or for one that the app lacks, counts under null.
     """
     # Counting first leaves a famous place with one row per user, and these are then dealt out for the join.
-    interests = searches.groupBy("restaurant_id", "user_id").count()
+    interests = searches.groupBy("restaurant_id", "user_id").agg(F.count_distinct("search_id").alias("count"))
     places = app_places.select("restaurant_id", *FILTER_LEVELS)
     located = spread_join(interests, places, ["restaurant_id"], "left", salt_by="user_id", like=searches)
     return _with_subtotals(

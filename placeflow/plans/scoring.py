@@ -16,13 +16,15 @@ from placeflow.schemas import HOUR_COLUMNS, SCORE_COLUMNS
 _FIGURES = ["id", "double(base_population) as base_population", "double(quality_score) as quality_score"]
 
 
-def features_at(features: DataFrame, run_time: datetime) -> DataFrame:
-    """The only columns that scoring needs at that time."""
-    return features.selectExpr(*_FIGURES, _hour_column(run_time))
+def features_at(features: DataFrame, run_time: datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The only columns that scoring needs at that time, and those to `keep`."""
+    return features.selectExpr(*_FIGURES, _hour_column(run_time), *keep)
 
 
-def scores_at(features: DataFrame, run_time: datetime, seed: int | None = None) -> DataFrame:
-    """Score every place for the local hour of `run_time`.
+def scores_at(
+    features: DataFrame, run_time: datetime, seed: int | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Score every row for the local hour of `run_time`, passing on the columns to `keep`.
 
     With a seed the queue is drawn around its expected length; the draw depends only on seed, id and run time.
     """
@@ -30,9 +32,10 @@ def scores_at(features: DataFrame, run_time: datetime, seed: int | None = None)
     lowest, highest = _level_ranges(features, [level])
     now = instant(run_time)
     deviations = None if seed is None else normal_draw(F.lit(seed).cast("bigint"), F.col("id"), now)
-    rows = features_at(features, run_time).withColumn("hour_ratio", hour_ratio(F.col(level), lowest[0], highest[0]))
+    rows = features_at(features, run_time, keep)
+    rows = rows.withColumn("hour_ratio", hour_ratio(F.col(level), lowest[0], highest[0]))
     return _scored(rows, deviations).select(
-        "id", "hour_ratio", "current_visitors", "waiting", *SCORE_COLUMNS, now.alias("calculation_timestamp")
+        "id", "hour_ratio", "current_visitors", "waiting", *SCORE_COLUMNS, now.alias("calculation_timestamp"), *keep
     )
 
 

@@ -32,7 +32,12 @@ def served_places(place_raw: DataFrame, readings: DataFrame) -> DataFrame:
 
 def map_rows(places: DataFrame, scores: DataFrame) -> DataFrame:
     """The serving rows of the places that have scores. Both sides have one row per id; `places` has the cluster."""
-    return _with_scores(places.withColumns(_map_texts()), scores)
+    return _with_scores(with_map_texts(places), scores)
+
+
+def with_map_texts(places: DataFrame) -> DataFrame:
+    """Adds the texts that the map shows to crawled rows."""
+    return places.withColumns(_map_texts())
 
 
 def dashboard_rows(places: DataFrame, scores: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def oversized_texts(places: DataFrame) -> DataFrame:
         f"{limit} as size_limit)"
         for name, limit in TEXT_SIZES.items()
     )
-    measured = places.withColumns(_map_texts()).selectExpr("id", f"inline(array({', '.join(sizes)}))")
+    measured = with_map_texts(places).selectExpr("id", f"inline(array({', '.join(sizes)}))")
     return measured.where("byte_count > size_limit")
 
 

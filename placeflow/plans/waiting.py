@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.clock import DAY, instant, local_day, local_hour, micros, time_of_day, utc_text
 from placeflow.functions.values import surrogate_key
+from placeflow.operators.reuse import materialize
 from placeflow.operators.sequence import Sequence, descending
 from placeflow.operators.skew import spread_join
 from placeflow.plans.crawls import is_rated, settled_crawls
@@ -14,6 +15,9 @@ from placeflow.schemas import TIME
 
 # 2^14 registers: a standard error of 0.8% in about 8 KB per day.
 SKETCH_BITS = 14
+QUEUE_COLUMNS = ["id", TIME, "reading_id", "waiting"]
+
+_IS_EVENT = "(previous_waiting is null or waiting != previous_waiting) is true"
 
 
 def settled_readings(readings: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,9 +31,14 @@ def newest_readings(readings: DataFrame, columns: list[str]) -> DataFrame:
     return newest.select("id", "newest.*")
 
 
-def _timeline(readings: DataFrame, order: Column, like: DataFrame | None = None) -> Sequence:
-    """The settled readings of each place, in an order made from their time."""
-    return Sequence.of(readings, ["id"], [order], like).without_ties(F.desc("reading_id"))
+def newest_queues(readings: DataFrame) -> DataFrame:
+    return newest_readings(readings, ["waiting"])
+
+
+def _timeline(readings: DataFrame, order: Column, like: DataFrame | None = None, chained: bool = False) -> Sequence:
+    """The settled queue lengths of each place, in an order made from their time."""
+    queues = readings.select(*QUEUE_COLUMNS)
+    return Sequence.of(queues, ["id"], [order], like, chained).without_ties(F.desc("reading_id"))
 
 
 def queue_steps(readings: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -37,14 +46,45 @@ def queue_steps(readings: DataFrame, like: DataFrame | None = None) -> DataFrame
     return _timeline(readings, F.unix_micros(TIME), like).previous(previous_waiting=F.col("waiting")).rows
 
 
+def changed_steps(arrived: DataFrame, logged: DataFrame, newest: DataFrame) -> DataFrame:
+    """The steps that arriving readings add to a log of `queue_steps` or change in it: their own, and the next ones.
+
+    Each says whether it `was_event` before, and its `old_waiting`. Only the places with arrivals are put in order, from
+    their first arrival on, so `logged` need not reach further back. A place's length before that is noted beside its
+    next logged reading, or else it is that of the place's `newest` one.
+    """
+    firsts = arrived.groupBy("id").agg(F.min(TIME).alias("first"))
+    later = spread_join(logged, firsts, ["id"], salt_by=TIME, like=arrived).where(F.col(TIME) >= F.col("first"))
+    later = later.select(*logged.columns, F.col("reading_id").alias("old_id"), F.col("waiting").alias("old_waiting"))
+    earlier = newest.join(firsts, "id").where(F.col(TIME) < F.col("first")).drop("first")
+    both = later.unionByName(earlier.withColumn("is_earlier", F.lit(True)), allowMissingColumns=True)
+    both = both.unionByName(arrived.select(*QUEUE_COLUMNS), allowMissingColumns=True)
+    settled = both.groupBy("id", TIME).agg(
+        F.max_by("waiting", "reading_id").alias("waiting"),
+        F.max("previous_waiting").alias("old_previous"),
+        *(F.max(name).alias(name) for name in ("reading_id", "old_id", "old_waiting", "is_earlier")),
+    )
+    opening = later.groupBy("id").agg(F.min_by("previous_waiting", TIME).alias("waiting")).join(firsts, "id")
+    opening = opening.selectExpr("id", f"first - interval 1 microsecond as {TIME}", "waiting", "true as is_earlier")
+    timeline = materialize(settled.unionByName(opening, allowMissingColumns=True))
+    steps = Sequence.of(timeline, ["id"], [F.unix_micros(TIME)]).previous(previous_waiting=F.col("waiting")).rows
+    changed = steps.where("is_earlier is null and not (reading_id <=> old_id and previous_waiting <=> old_previous)")
+    was_event = "old_id is not null and (old_previous is null or old_waiting != old_previous) is true"
+    return changed.selectExpr(*QUEUE_COLUMNS, "previous_waiting", f"{was_event} as was_event", "old_waiting")
+
+
 def events_among(steps: DataFrame) -> DataFrame:
     """The steps at which a queue changed, or that have no known length to compare with."""
-    return steps.where("previous_waiting is null or waiting != previous_waiting").select(
+    return steps.where(_IS_EVENT).select(*_event_columns())
+
+
+def _event_columns() -> list[Column]:
+    return [
         surrogate_key(F.col("id"), utc_text(TIME)).alias("event_id"),
         F.col("id").alias("restaurant_id"),
         F.col("waiting").alias("waiting_count"),
         F.col(TIME).alias("measured_at"),
-    )
+    ]
 
 
 def waiting_events(readings: DataFrame) -> DataFrame:
@@ -55,8 +95,8 @@ def waiting_events(readings: DataFrame) -> DataFrame:
 def waiting_events_after(readings: DataFrame, mark: datetime) -> DataFrame:
     """The events later than `mark`. Of the older readings only each place's newest is shuffled."""
     is_new = F.col(TIME) > instant(mark)
-    recent = readings.where(is_new).select("id", TIME, "reading_id", "waiting")
-    steps = queue_steps(recent.union(newest_readings(readings.where(~is_new), ["waiting"])), like=recent)
+    recent = readings.where(is_new).select(*QUEUE_COLUMNS)
+    steps = queue_steps(recent.union(newest_queues(readings.where(~is_new))), like=recent)
     return events_among(steps.where(is_new))
 
 
@@ -69,25 +109,26 @@ def waiting_daily(events: DataFrame) -> DataFrame:
     )
 
 
-def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn one set of events into another."""
-    key = ["restaurant_id", "measured_at"]
-    old = before.selectExpr(*key, "waiting_count as old_count", "true as was_there")
-    new = after.selectExpr(*key, "waiting_count as new_count", "true as is_there")
+def event_changes(steps: DataFrame) -> DataFrame:
+    """The events that `changed_steps` insert, update or delete, with the `action` and the old and new count."""
+    is_event, was_event = F.expr(_IS_EVENT), F.col("was_event")
     action = (
-        F.when(F.isnull("was_there"), "insert")
-        .when(F.isnull("is_there"), "delete")
-        .when(F.expr("old_count is distinct from new_count"), "update")
+        F.when(is_event & ~was_event, "insert")
+        .when(was_event & ~is_event, "delete")
+        .when(is_event & F.expr("old_waiting is distinct from waiting"), "update")
+    )
+    return steps.where(action.isNotNull()).select(
+        *_event_columns(),
+        action.alias("action"),
+        F.when(was_event, F.col("old_waiting")).alias("old_count"),
+        F.when(is_event, F.col("waiting")).alias("new_count"),
     )
-    changes = old.join(new, key, "full").withColumn("action", action).where("action is not null")
-    event_id = surrogate_key(F.col("restaurant_id"), utc_text("measured_at"))
-    return changes.select(event_id.alias("event_id"), "action", *key, "old_count", "new_count")
 
 
 def queue_episodes(readings: DataFrame, longest_gap: timedelta = timedelta(minutes=90)) -> DataFrame:
     """Each unbroken spell during which a place had a queue."""
     now, queued = F.unix_micros(TIME), F.col("waiting") > 0
-    timeline = _timeline(readings, now).previous(queued_before=F.when(queued, now))
+    timeline = _timeline(readings, now, chained=True).previous(queued_before=F.when(queued, now))
     continues = (now - F.col("queued_before") <= micros(longest_gap)).eqNullSafe(True)
     spells = timeline.last_known(started_at=F.when(~continues, F.col(TIME))).rows.where(queued)
     return spells.groupBy("id", "started_at").agg(

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeflow.functions.clock import instant, to_local
 from placeflow.jobs.collect import collect_days
+from placeflow.jobs.crawl import call_log, crawl_day
 from placeflow.plans import collect, pages, search
-from placeflow.queries.setting import new_warehouse
+from placeflow.queries.setting import RUN_TIME, new_warehouse
 from placeflow.sources.inputs import read_input, read_inputs
+from placeflow.sources.recorded import RecordedCalls
+from placeflow.sources.web import Pace
 
 
 def search_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +17,13 @@ def search_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_seeds(*read_inputs(spark, data_dir, "districts", "search_words"))
 
 
+def live_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a whole crawl, replayed from the service's recorded answers: each call, its attempts and its error."""
+    districts, words, answers = read_inputs(spark, data_dir, "districts", "search_words", "service_answers")
+    calls, day = RecordedCalls(answers, Pace(), instant(RUN_TIME)), to_local(RUN_TIME).date()
+    return call_log(*crawl_day(new_warehouse(spark), districts, words, calls, day, calls.last_page + 1))
+
+
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place that a search listed before it ran out of results."""
     return search.search_hits(read_input(spark, data_dir, "search_pages"))

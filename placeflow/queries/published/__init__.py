@@ -1,9 +1,12 @@
-"""Views of the places that the app has published."""
+"""Views of the places that the app has published, and of the searches for them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.plans import published
-from placeflow.sources.inputs import read_input
+from placeflow.plans.sessions import search_sessions
+from placeflow.queries.setting import stored_as
+from placeflow.sources.inputs import read_input, read_inputs
+from placeflow.sources.tables import SEARCH_HISTORY
 
 
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +14,17 @@ def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.region_stats(read_input(spark, data_dir, "app_places"))
 
 
+def user_search_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches on the map, their users and the places looked for by region, city and category, with subtotals."""
+    searches, app_places = read_inputs(spark, data_dir, "map_searches", "app_places")
+    return published.search_stats(searches, app_places)
+
+
+def user_search_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions of searching, with how many places were new to them."""
+    return stored_as(SEARCH_HISTORY, search_sessions(read_input(spark, data_dir, "map_searches")))
+
+
 def top_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best places of each city under each strategy."""
     return published.top_places(read_input(spark, data_dir, "app_places"))

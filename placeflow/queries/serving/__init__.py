@@ -5,8 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.jobs import serve
-from placeflow.jobs.load import BadDayFile
+from placeflow.jobs import backlog, serve
 from placeflow.jobs.weekly import WeeklyRefresh
 from placeflow.models.clusters import ClusterModel
 from placeflow.plans import serving
@@ -33,6 +32,13 @@ def publish_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(warehouse.read(tables.APP_PLACES), INPUTS["app_places"])
 
 
+def publish_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app's table after every loaded crawl has been published in turn, with when and how often each row was."""
+    warehouse, sources = new_warehouse(spark), read_inputs(spark, data_dir, "place_raw", "app_places")
+    backlog.publish_backlog(warehouse, *sources, ClusterModel.load(spark, data_dir), RUN_TIME)
+    return warehouse.read(tables.BACKLOG_PLACES)
+
+
 def serving_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are handed to the app's database, in the order of its key."""
     return serving.app_extract(map_search(spark, data_dir))
@@ -50,13 +56,13 @@ def serving_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app's table after today's crawl has gone through every stage; unchanged if a stage refuses its input."""
+    """The app's table after today's crawl has gone through every stage; unchanged if a stage fails."""
     warehouse = new_warehouse(spark)
     serve.adopt_app_places(warehouse, read_input(spark, data_dir, "app_places"))
     try:
         WeeklyRefresh(warehouse, partial(read_input, spark, data_dir), data_dir, RUN_TIME).run()
-    except (BadDayFile, FileNotFoundError) as failure:
-        log.error("nothing was published: %s", failure)
+    except Exception:
+        log.exception("a stage failed, so nothing was published")
     return warehouse.read(tables.APP_PLACES).select(*INPUTS["app_places"])
 
 

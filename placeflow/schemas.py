@@ -91,6 +91,18 @@ INPUTS: dict[str, Schema] = {
         "loaded_at": "timestamp",
     },
     "app_places": {"restaurant_id": "bigint", **MAP_FIELDS},
+    "map_searches": {"search_id": "bigint", "user_id": "bigint", "searched_at": "timestamp", "restaurant_id": "bigint"},
+    "service_answers": {
+        "answer_id": "bigint",
+        "kind": "string",
+        "request": "string",
+        "page": "int",
+        "attempt": "int",
+        "delay_ms": "int",
+        "error": "string",
+        "body": "string",
+        "chart_png": "binary",
+    },
     "model_columns": {"column_name": "string", "column_no": "int", "center": "double", "spread": "double"},
     "model_centroids": {"cluster": "int", "column_name": "string", "coordinate": "double"},
     "job_runs": {

@@ -4,6 +4,7 @@ import json
 import uuid
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +24,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def new_child(self, prefix: str = "") -> "OwnLocation":
         """A path inside this folder that nothing has used yet."""
         return OwnLocation(self.spark, f"{self.path}/{prefix}{uuid.uuid4().hex}")
@@ -58,6 +63,15 @@ class Location:
             stream.close()
         draft.publish_as(self)
 
+    def modified(self) -> int | None:
+        """When the file was last changed, in milliseconds since the epoch; None if it is absent."""
+        try:
+            return self._files.getFileStatus(self._path).getModificationTime()
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return None
+
     def set_modified(self, epoch_millis: int) -> None:
         self._files.setTimes(self._path, epoch_millis, -1)
 

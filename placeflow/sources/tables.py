@@ -1,5 +1,8 @@
 """The tables that the jobs keep in a warehouse."""
 
+from placeflow.plans.crawls import current_places
+from placeflow.plans.latest import newest_lines, pooled, rescored, summed_sightings
+from placeflow.plans.waiting import newest_queues
 from placeflow.schemas import HOUR_COLUMNS, INPUTS, MAP_FIELDS, PLACE, PLACE_FEATURES, RATING, SCORE_COLUMNS
 from placeflow.sources.warehouse import TableSpec
 
@@ -25,13 +28,11 @@ QUARANTINE = TableSpec(
     "quarantine", _LINE_ORIGIN | {"reason": "string", "line": "string"}, ("file_name", "line_no"), by_day="file_date"
 )
 
-# Features and scores leave their plans hashed by id. Sorted too, their files let a join on id skip row groups.
-FEATURES = TableSpec("features", {"id": "bigint", **PLACE_FEATURES, "calculated_at": "timestamp"}, order=("id",))
-SCORES = TableSpec(
-    "scores",
-    {"id": "bigint", "current_visitors": "double", "waiting": "int", **_SCORES, "calculation_timestamp": "timestamp"},
-    order=("id",),
+_FIGURES = {"current_visitors": "double", "waiting": "int", **_SCORES, "calculation_timestamp": "timestamp"}
+FEATURES = TableSpec(
+    "features", {"id": "bigint", **PLACE_FEATURES, "calculated_at": "timestamp"}, ("id",), bucketed=True
 )
+SCORES = TableSpec("scores", {"id": "bigint"} | _FIGURES, ("id",), bucketed=True)
 SERVING = TableSpec("serving", {"id": "bigint"} | MAP_FIELDS | _SCORES)
 # `scored_at` and `reading_id` name the reading behind scores that came from the stream.
 APP_PLACES = TableSpec(
@@ -40,6 +41,35 @@ APP_PLACES = TableSpec(
     ("restaurant_id",),
     by_key=True,
     order=("restaurant_id",),
+    resolve=rescored,
+)
+
+# The same chain for a backlog of crawls, in which a place may have several records a day.
+_RECORD = {"id": "bigint", "record_id": "bigint"}
+BACKLOG_FEATURES = TableSpec("backlog_features", _RECORD | PLACE_FEATURES, ("id",), bucketed=True)
+BACKLOG_SCORES = TableSpec("backlog_scores", _RECORD | _FIGURES, ("id",), bucketed=True)
+BACKLOG_SERVING = TableSpec("backlog_serving", _RECORD | SERVING.schema)
+BACKLOG_PLACES = TableSpec(
+    "backlog_places",
+    INPUTS["app_places"] | _SCORES | {"published_from": "date", "upserts": "bigint"},
+    ("restaurant_id",),
+    by_key=True,
+)
+
+SEARCH_HISTORY = TableSpec(
+    "search_history",
+    {
+        "user_id": "bigint",
+        "session_no": "int",
+        "started_at": "timestamp",
+        "ended_at": "timestamp",
+        "searches": "bigint",
+        "places": "bigint",
+        "new_places": "bigint",
+        "last_restaurant_id": "bigint",
+    },
+    ("user_id", "session_no"),
+    order=("user_id", "session_no"),
 )
 
 CRAWL_ARCHIVE = TableSpec("crawl_archive", INPUTS["place_raw"], by_day="update_time")
@@ -106,6 +136,10 @@ HISTORY_RUNS = TableSpec(
     {"run_no": "int", "model": "string", "row_count": "bigint", "place_count": "bigint", "newest_day": "date"},
     ("run_no", "model"),
 )
+# How many rows each place has in each history table: in all, and on the closed days before the table's newest.
+HISTORY_TALLIES = TableSpec(
+    "history_tallies", {"model": "string", "restaurant_id": "bigint", "closed_rows": "bigint", "all_rows": "bigint"}
+)
 
 READING_HISTORY = TableSpec(
     "reading_history",
@@ -115,8 +149,18 @@ READING_HISTORY = TableSpec(
     order=("calculation_timestamp",),
 )
 _QUEUE = {"id": "bigint", "calculation_timestamp": "timestamp", "reading_id": "bigint", "waiting": "int"}
-QUEUE_LOG = TableSpec("queue_log", _QUEUE | {"previous_waiting": "int"}, by_day="calculation_timestamp")
-NEWEST_QUEUES = TableSpec("newest_queues", _QUEUE, ("id",), by_key=True)
+QUEUE_LOG = TableSpec(
+    "queue_log",
+    _QUEUE | {"previous_waiting": "int"},
+    ("id", "calculation_timestamp"),
+    by_day="calculation_timestamp",
+    order=("id",),
+)
+# What the latest arrivals change in the queue log. It is stored first, and all other tables are amended from it.
+CHANGED_STEPS = TableSpec("changed_steps", QUEUE_LOG.schema | {"was_event": "boolean", "old_waiting": "int"})
+NEWEST_QUEUES = TableSpec("newest_queues", _QUEUE, ("id",), by_key=True, resolve=pooled(newest_queues))
+# Each place's last reading up to the high-water mark of the event table.
+QUEUES_AT_MARK = TableSpec("queues_at_mark", _QUEUE, ("id",), resolve=pooled(newest_queues))
 EVENT_CHANGES = TableSpec(
     "event_changes",
     {
@@ -131,12 +175,13 @@ EVENT_CHANGES = TableSpec(
 )
 QUEUED_SKETCHES = TableSpec("queued_sketches", {"local_day": "date", "sketch": "binary"}, ("local_day",))
 
-LATEST_PLACES = TableSpec("latest_places", PLACE | _LINE_ORIGIN, ("id",), by_key=True)
+LATEST_PLACES = TableSpec("latest_places", PLACE | _LINE_ORIGIN, ("id",), by_key=True, resolve=pooled(newest_lines))
 LATEST_FEATURES = TableSpec(
     "latest_features",
     {"id": "bigint", "update_time": "date", **PLACE_FEATURES, "record_id": "bigint"},
     ("id",),
     by_key=True,
+    resolve=pooled(current_places),
 )
 DISCOVERIES = TableSpec(
     "discoveries",
@@ -151,6 +196,7 @@ DISCOVERIES = TableSpec(
     },
     ("id",),
     by_key=True,
+    resolve=pooled(summed_sightings),
 )
 COUNTED_READINGS = TableSpec("counted_readings", {"reading_id": "bigint", "loaded_at": "timestamp"}, by_day="loaded_at")
 REGION_WAITING = TableSpec(

@@ -2,14 +2,14 @@
 
 Spark writes each change into a new staging folder. It takes effect when a small version record names the folders that
 now make up the table, so a reader sees the old table or the new one and a stopped run changes nothing. A table divided
-by day or by key bucket rewrites only the parts that a change touches.
+by day or by key bucket rewrites only the parts that a change touches. Small, frequent changes are not merged at once:
+they are appended as amendments, resolved on reading, and folded into the table at intervals.
 
 Replaced folders are removed if this run wrote them. Those of earlier runs are only listed, by `Warehouse.leftovers`.
 """
 
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 
@@ -17,17 +17,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.functions.clock import local_day
+from placeflow.operators.dedupe import first_per_key
 from placeflow.operators.reuse import MAX_DAYS, cached, collect_small
 from placeflow.operators.skew import for_writing
 from placeflow.schemas import Schema, conform, ddl, no_rows
+from placeflow.sources.buckets import read_bucketed, write_bucketed
 from placeflow.sources.day_files import replaced_editions
 from placeflow.sources.files import Location, OwnLocation, Versions
+from placeflow.sources.leases import LEASE, leased
 
 Marks = dict[str, int]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-
-class RunInProgress(RuntimeError):
-    """Another run of the same job holds the lock."""
+FOLD_EVERY = 16
+_AMENDMENT_PREFIX, _AMENDMENT_COLUMNS = "amendment-", {"amended_in": "bigint", "withdrawn": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,9 @@ class TableSpec:
     """A table's declaration.
 
     `by_day` names a date or timestamp column whose local day divides the table. `by_key` divides it into hash buckets
-    of the key instead, one per core of the cluster that creates it. `order` sorts the rows of each file. Where a write
-    holds only a day or two, `spread_by` names a column by which each is dealt to several tasks.
+    of the key instead. A `bucketed` table is only ever replaced whole, and joins on its key without a shuffle. `order`
+    sorts the rows of each file. Where a write holds only a day or two, `spread_by` names a column by which each is
+    dealt to several tasks. `resolve(rows, amendments)` gives the table's content; by default the last amendment wins.
     """
 
     name: str
@@ -46,6 +50,8 @@ class TableSpec:
     by_key: bool = False
     order: tuple[str, ...] = ()
     spread_by: str | None = None
+    bucketed: bool = False
+    resolve: Combine | None = None
 
 
 @dataclass(frozen=True)
@@ -61,17 +67,15 @@ class Snapshot:
 class Table:
     """A stored table. Each change is one commit, and fails if another run has committed since it began."""
 
-    def __init__(self, root: Location, spec: TableSpec):
-        self.spark, self.spec = root.spark, spec
+    def __init__(self, root: Location, spec: TableSpec, buckets: int, fold_every: int):
+        self.spark, self.spec, self._buckets, self._fold_every = root.spark, spec, buckets, fold_every
         self._data = root / "data"
         self._versions = Versions(root / "versions")
         self._own_writes: dict[str, OwnLocation] = {}
 
     def snapshot(self) -> Snapshot:
         version = self._versions.newest()
-        if not version:
-            return Snapshot(0, self.spark.sparkContext.defaultParallelism)
-        return Snapshot(**self._versions.read(version))
+        return Snapshot(**self._versions.read(version)) if version else Snapshot(0, self._buckets)
 
     def exists(self) -> bool:
         return self._versions.newest() > 0
@@ -96,7 +100,7 @@ class Table:
 
     def read(self, since: date | None = None) -> DataFrame:
         """The stored rows; with `since`, only the files of that day and later ones are opened."""
-        return self._scan(_since(self.snapshot().folders, since))
+        return self._resolved(_since(self.snapshot().folders, since))
 
     def replace(
         self, rows: DataFrame, *, since: date | None = None, unless_empty: bool = False, marks: Marks | None = None
@@ -108,33 +112,66 @@ class Table:
     def append(self, rows: DataFrame, *, marks: Marks | None = None) -> int:
         return self._write(self.snapshot(), rows, [], marks)
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], *, marks: Marks | None = None
-    ) -> int:
+    def amend(self, rows: DataFrame, *, marks: Marks | None = None) -> int:
+        """Write only these rows, one per key, and return their number. A true `withdrawn` column deletes the key."""
+        base = self.snapshot()
+        absent = {name: F.lit(None) for name in self.spec.schema | _AMENDMENT_COLUMNS if name not in rows.columns}
+        folders, count = self._stage(base, rows.withColumns(absent | {"amended_in": F.lit(base.version)}), True)
+        self._commit(base, base.folders + folders, marks or {})
+        base = self.snapshot()
+        amendments = [folder for folder in base.folders if folder.startswith(_AMENDMENT_PREFIX)]
+        if len({folder.partition("/")[0] for folder in amendments}) >= self._fold_every:
+            amended = _in_parts(base.folders, set(map(_part, amendments)))
+            self._write(base, self._resolved(amended), amended, None)
+        return count
+
+    def merge(self, batch: DataFrame, combine: Combine, *, marks: Marks | None = None) -> int:
         """Rewrite the parts that the batch touches as `combine(stored, batch)`. Returns how many rows came in."""
         base = self.snapshot()
         if not base.folders:
-            return self._write(base, combine(self._scan([]), batch), [], marks, unless_empty=True)
+            return self._write(base, combine(self._resolved([]), batch), [], marks, unless_empty=True)
         with cached(batch):
             sizes = batch.groupBy(self._part_column(base)).count()
             touched = dict(collect_small(sizes, MAX_DAYS, f"the list of parts of {self.spec.name}"))
             if touched:
-                replaced = [folder for folder in base.folders if _part(folder) in touched]
-                self._write(base, combine(self._scan(replaced), batch), replaced, marks)
+                replaced = _in_parts(base.folders, set(touched))
+                self._write(base, combine(self._resolved(replaced), batch), replaced, marks)
         return sum(touched.values())
 
-    def upsert(self, batch: DataFrame) -> int:
-        """Insert the batch's rows, each in place of any stored row with the same key."""
-        return self.merge(conform(batch, self.spec.schema), self._batch_wins)
+    def upsert(self, batch: DataFrame, *, unique: bool = False) -> int:
+        """Insert the batch's rows, each in place of any stored row with the same key.
+
+        Of a key that is repeated in the batch, the row that comes last wins. `unique` promises that none is.
+        """
+        rows = conform(batch, self.spec.schema)
+        if not unique:
+            numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
+            rows = first_per_key(numbered, list(self.spec.key), [F.desc("row_no")]).drop("row_no")
+        return self.merge(rows, self._batch_wins)
 
     def _batch_wins(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         return stored.join(batch, [stored[name].eqNullSafe(batch[name]) for name in self.spec.key], "anti").union(batch)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(ddl(self.spec.schema)).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+    def _last_amendment_wins(self, stored: DataFrame, amendments: DataFrame) -> DataFrame:
+        untouched = stored.join(amendments, [stored[name].eqNullSafe(amendments[name]) for name in self.spec.key], "anti")
+        last = first_per_key(amendments, list(self.spec.key), [F.desc("amended_in")])
+        return untouched.union(last.where("withdrawn is not true").select(*stored.columns))
+
+    def _resolved(self, folders: list[str]) -> DataFrame:
+        amendments = [folder for folder in folders if folder.startswith(_AMENDMENT_PREFIX)]
+        rows = self._scan(sorted(set(folders) - set(amendments)), self.spec.schema)
+        if not amendments:
+            return rows
+        resolve = self.spec.resolve or self._last_amendment_wins
+        return conform(resolve(rows, self._scan(amendments, self.spec.schema | _AMENDMENT_COLUMNS)), self.spec.schema)
+
+    def _scan(self, folders: list[str], schema: Schema) -> DataFrame:
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        if self.spec.bucketed and len(paths) == 1:
+            return read_bucketed(self.spark, paths[0], schema, self.spec.key, self.snapshot().buckets)
+        return self.spark.read.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(*paths)
 
     def _part_column(self, base: Snapshot) -> Column:
         spec = self.spec
@@ -151,29 +188,34 @@ class Table:
         if count or not unless_empty:
             kept = sorted(set(base.folders) - set(replaced))
             self._commit(base, kept + folders, marks or {})
-            self._drop_own(replaced, kept)
+            self._drop_own(replaced, kept + folders)
         return count
 
-    def _drop_own(self, replaced: list[str], kept: list[str]) -> None:
-        """Remove the replaced folders that this run wrote, and with the last part of a write its whole folder."""
-        in_use = {folder.partition("/")[0] for folder in kept}
+    def _drop_own(self, replaced: list[str], live: list[str]) -> None:
+        """Remove what this run wrote and the table no longer uses, the staging of its stopped writes included."""
+        for name in self._own_writes.keys() - {folder.partition("/")[0] for folder in live}:
+            self._own_writes.pop(name).discard()
         for name, _, part in (folder.partition("/") for folder in replaced):
             if name in self._own_writes:
-                (self._own_writes[name] / part if name in in_use else self._own_writes.pop(name)).discard()
+                (self._own_writes[name] / part).discard()
 
-    def _stage(self, base: Snapshot, rows: DataFrame) -> tuple[list[str], int]:
+    def _stage(self, base: Snapshot, rows: DataFrame, is_amendment: bool = False) -> tuple[list[str], int]:
         """Write the rows where no reader looks yet. Returns the folders that hold them, and their number."""
-        staging, written = self._data.new_child(), Observation()
+        staging, written = self._data.new_child(_AMENDMENT_PREFIX if is_amendment else ""), Observation()
         parts = ["part"] if self.spec.by_day or self.spec.by_key else []
-        rows = conform(rows, self.spec.schema)
+        rows = conform(rows, self.spec.schema | (_AMENDMENT_COLUMNS if is_amendment else {}))
         if parts:
             rows = for_writing(rows.select("*", self._part_column(base)), "part", self.spec.spread_by)
         if parts or self.spec.order:
             rows = rows.sortWithinPartitions(*parts, *self.spec.order)
         count = 0
         try:
-            rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*parts).parquet(staging.path)
-            count = written.get["rows"]
+            if self.spec.bucketed:
+                write_bucketed(rows, staging.path, self.spec.key, base.buckets)
+                count = self.spark.read.schema(rows.schema).parquet(staging.path).count()
+            else:
+                rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*parts).parquet(staging.path)
+                count = written.get["rows"]
         finally:
             if not count:
                 staging.discard()
@@ -192,22 +234,30 @@ def _part(folder: str) -> str:
     return folder.partition("/part=")[2]
 
 
+def _in_parts(folders: list[str], parts: set[str]) -> list[str]:
+    return [folder for folder in folders if _part(folder) in parts]
+
+
 def _since(folders: list[str], day: date | None) -> list[str]:
     return [folder for folder in folders if day is None or _part(folder) >= day.isoformat()]
 
 
 class Warehouse:
-    """The folder in which the jobs keep their tables, models, day files and progress."""
+    """The folder in which the jobs keep their tables, models, day files and progress.
+
+    A new table that is divided by key gets `buckets` parts, by default one per core. A table is rewritten with its
+    amendments whenever it has `fold_every` of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, fold_every: int = FOLD_EVERY):
+        self.spark, self.buckets, self.fold_every = spark, buckets or spark.sparkContext.defaultParallelism, fold_every
         self.root = Location(spark, str(path))
         self.day_files = f"{self.root.path}/day_files"
         self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.root / f"tables/{spec.name}", spec)
+            self._tables[spec.name] = Table(self.root / f"tables/{spec.name}", spec, self.buckets, self.fold_every)
         return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -229,19 +279,9 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root.path} holds no such version of the model {name}")
         return f"{self.root.path}/models/{name}/data/{versions.read(version)['folder']}"
 
-    @contextmanager
-    def exclusive(self, job: str, lease: timedelta = timedelta(hours=6)) -> Iterator[None]:
-        """Refuse to run beside another run of the job. The claim of a run that died lapses with its lease."""
-        claims = self.root / f"locks/{job}"
-        mine = claims.new_child(f"{int(time.time() + lease.total_seconds())}-")
-        mine.create_record({"application": self.spark.sparkContext.applicationId})
-        try:
-            for claim in claims.names():
-                if claim != mine.name and int(claim.partition("-")[0]) > time.time():
-                    raise RunInProgress(f"{job} is already running: {claims.path}/{claim}")
-            yield
-        finally:
-            mine.discard()
+    def exclusive(self, job: str, lease: timedelta = LEASE) -> AbstractContextManager[None]:
+        """Refuse to run beside another run of the job. After one that died, wait for its short lease to lapse."""
+        return leased(self.root / f"locks/{job}", lease)
 
     def leftovers(self) -> list[str]:
         """Table folders and day files that are no longer in use. They can be deleted while no job is running."""

@@ -82,23 +82,39 @@ class Pace:
         return row | answer | {"attempts": attempt, "fetched_at": datetime.now(UTC)}
 
 
-def call_searches(calls: DataFrame, service: Service, pace: Pace) -> DataFrame:
-    """Adds the response `body` to rows with `query`, `page` and `page_size`."""
+class Calls(Protocol):
+    """Makes one call per row, and adds its answer with `fetch_error`, `attempts` and `fetched_at`."""
 
-    def search(call: dict) -> dict:
-        return {"body": service.search(call["query"], call["page"], call["page_size"], pace.time_limit)}
+    def searches(self, due: DataFrame, page: int) -> DataFrame:
+        """Adds the response `body` for that page to rows with `query` and `page_size`."""
 
-    return _answered(calls, "query", search, "body string", pace)
+    def places(self, due: DataFrame) -> DataFrame:
+        """Adds `html` and `chart_png` to rows with an `id`."""
 
 
-def fetch_pages(places: DataFrame, service: Service, pace: Pace) -> DataFrame:
-    """Adds `html` and `chart_png` to rows with an `id`."""
+@dataclass(frozen=True)
+class LiveCalls:
+    """Calls that Spark's tasks make to a service."""
+
+    service: Service
+    pace: Pace
+
+    def searches(self, due: DataFrame, page: int) -> DataFrame:
+        service, pace = self.service, self.pace
+
+        def search(call: dict) -> dict:
+            return {"body": service.search(call["query"], page, call["page_size"], pace.time_limit)}
+
+        return _answered(due, "query", search, "body string", pace)
+
+    def places(self, due: DataFrame) -> DataFrame:
+        service, pace = self.service, self.pace
 
-    def fetch(place: dict) -> dict:
-        html, chart_png = service.place(place["id"], pace.time_limit)
-        return {"html": html, "chart_png": chart_png}
+        def fetch(place: dict) -> dict:
+            html, chart_png = service.place(place["id"], pace.time_limit)
+            return {"html": html, "chart_png": chart_png}
 
-    return _answered(places, "id", fetch, "html string, chart_png binary", pace)
+        return _answered(due, "id", fetch, "html string, chart_png binary", pace)
 
 
 def _answered(rows: DataFrame, key: str, call: Callable[[dict], dict], answer: str, pace: Pace) -> DataFrame:

@@ -31,7 +31,8 @@ def failure_counts(warehouse: Warehouse, task_runs: DataFrame, lateness: timedel
     )
     counts = counts.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     table = warehouse.table(tables.FAILURE_COUNTS)
-    return writer(warehouse, "failure_counts", counts, lambda batch: table.upsert(batch.rows)).outputMode("update")
+    stream = writer(warehouse, "failure_counts", counts, lambda batch: table.upsert(batch.rows, unique=True))
+    return stream.outputMode("update")
 
 
 def failed_run_tasks(warehouse: Warehouse, job_runs: DataFrame, task_runs: DataFrame) -> DataStreamWriter:

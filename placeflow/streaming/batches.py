@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from placeflow.plans.latest import pooled
 from placeflow.sources.warehouse import Table, Warehouse
 
 
@@ -24,13 +25,15 @@ class Batch:
         else:
             table.append(rows, marks={self.stream: self.number})
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def amend(self, table: Table, rows: DataFrame) -> None:
+        """Add one row per key, to be resolved on reading. For tables of which a batch would touch every part."""
         if not table.has_reached(self.stream, self.number):
-            table.merge(rows, combine, marks={self.stream: self.number})
+            table.amend(rows, marks={self.stream: self.number})
 
     def fold(self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge by reducing the stored rows and the new ones together."""
-        self.merge(table, rows, lambda stored, new: reduce(stored.union(new.select(*stored.columns))))
+        """Rewrite the parts that the rows touch, by reducing the stored rows and the new ones together."""
+        if not table.has_reached(self.stream, self.number):
+            table.merge(rows, pooled(reduce), marks={self.stream: self.number})
 
 
 def writer(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Batch], None]) -> DataStreamWriter:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placeflow.models.clusters import ClusterModel
-from placeflow.operators.dedupe import first_per_key
 from placeflow.operators.reuse import cached
-from placeflow.plans.crawls import current_places
 from placeflow.plans.features import place_features
+from placeflow.plans.latest import newest_lines, summed_sightings
 from placeflow.plans.lines import check_lines, data_lines
 from placeflow.plans.search import is_restaurant, listed_places, parse_responses
 from placeflow.sources import tables
@@ -22,20 +21,16 @@ def day_files(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     def apply(batch: Batch) -> None:
         with cached(batch.rows) as checked:
             batch.append(warehouse.table(tables.QUARANTINE), checked.where("reason is not null"))
-            batch.fold(warehouse.table(tables.LATEST_PLACES), checked.where("reason is null"), _newest_lines)
+            batch.amend(warehouse.table(tables.LATEST_PLACES), newest_lines(checked.where("reason is null")))
 
     return writer(warehouse, "day_files", check_lines(data_lines(lines)), apply)
 
 
-def _newest_lines(lines: DataFrame) -> DataFrame:
-    return first_per_key(lines, ["id"], [F.desc("file_date"), "file_name", "line_no"])
-
-
 def features(warehouse: Warehouse, place_raw: DataFrame, model: ClusterModel) -> DataStreamWriter:
     """Keep the features and cluster of each place's newest crawl."""
 
     def apply(batch: Batch) -> None:
-        batch.fold(warehouse.table(tables.LATEST_FEATURES), place_features(batch.rows, model), current_places)
+        batch.amend(warehouse.table(tables.LATEST_FEATURES), place_features(batch.rows, model))
 
     return writer(warehouse, "features", place_raw, apply)
 
@@ -45,8 +40,8 @@ def discoveries(warehouse: Warehouse, search_pages: DataFrame, app_places: DataF
     published = app_places.selectExpr("restaurant_id as id", "false as is_new")
 
     def apply(batch: Batch) -> None:
-        sighted = _register(batch.rows).drop("is_new").join(published, "id", "left").fillna({"is_new": True})
-        batch.fold(warehouse.table(tables.DISCOVERIES), sighted, _register)
+        sighted = summed_sightings(batch.rows).drop("is_new").join(published, "id", "left").fillna({"is_new": True})
+        batch.amend(warehouse.table(tables.DISCOVERIES), sighted)
 
     listed = listed_places(parse_responses(search_pages), ["request_id", "query", "fetched_at"])
     sightings = listed.where(is_restaurant() & F.col("id").isNotNull()).selectExpr(
@@ -59,13 +54,3 @@ def discoveries(warehouse: Warehouse, search_pages: DataFrame, app_places: DataF
         "true as is_new",
     )
     return writer(warehouse, "discoveries", sightings, apply)
-
-
-def _register(entries: DataFrame) -> DataFrame:
-    places = entries.groupBy("id").agg(
-        F.sum("sightings").alias("sightings"),
-        F.min(F.struct("first_seen", "first_request", "first_query")).alias("first"),
-        F.max("last_seen").alias("last_seen"),
-        F.bool_and("is_new").alias("is_new"),
-    )
-    return places.select("id", "sightings", "first.*", "last_seen", "is_new")

@@ -1,12 +1,14 @@
 """Streams of queue readings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placeflow.functions.clock import from_micros, hour_start, local_day, to_local
 from placeflow.functions.values import mean_of
-from placeflow.jobs.backfill import absorb_readings
+from placeflow.jobs.backfill import Arrivals, apply_changed_steps, note_changed_steps
 from placeflow.jobs.serve import adopt_app_places
 from placeflow.operators.reuse import cached
 from placeflow.plans.serving import newest_scores
@@ -21,10 +23,10 @@ def waiting_events(warehouse: Warehouse, readings: DataFrame) -> DataStreamWrite
     """Keep the event table right: a late or corrected reading may add, change or withdraw events."""
 
     def apply(batch: Batch) -> None:
-        (first_day,) = batch.rows.agg(F.min(local_day(TIME))).first()
-        if first_day:
-            events = absorb_readings(warehouse, batch.rows, first_day)
-            warehouse.table(tables.WAITING_EVENTS).replace(events, since=first_day)
+        if not warehouse.table(tables.CHANGED_STEPS).has_reached(batch.stream, batch.number):
+            (first_day,) = batch.rows.agg(F.min(local_day(TIME))).first()
+            note_changed_steps(warehouse, Arrivals(batch.rows, first_day or date.max, {batch.stream: batch.number}))
+        apply_changed_steps(warehouse)
 
     return writer(warehouse, "waiting_events", readings.select("id", TIME, "reading_id", "waiting"), apply)
 
@@ -75,14 +77,7 @@ def publish_scores(warehouse: Warehouse, readings: DataFrame, app_places: DataFr
 
     def apply(batch: Batch) -> None:
         newest = newest_scores(batch.rows).withColumnsRenamed({"id": "restaurant_id", TIME: "scored_at"})
-        batch.merge(warehouse.table(tables.APP_PLACES), newest, _rescored)
+        batch.amend(warehouse.table(tables.APP_PLACES), newest)
 
     needed = readings.select("id", TIME, "reading_id", "waiting", *SCORE_COLUMNS)
     return writer(warehouse, "publish_scores", needed, apply)
-
-
-def _rescored(stored: DataFrame, newest: DataFrame) -> DataFrame:
-    updated = ["scored_at", "reading_id", "waiting", *SCORE_COLUMNS]
-    offered = stored.join(newest.select("restaurant_id", F.struct(*updated).alias("new")), "restaurant_id", "left")
-    is_newer = F.expr("(new.scored_at, new.reading_id) > (scored_at, reading_id)")
-    return offered.withColumns({name: F.when(is_newer, F.col("new")[name]).otherwise(F.col(name)) for name in updated})

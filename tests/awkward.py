@@ -49,6 +49,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "model_centroids": _model_centroids(draw),
         "job_runs": [{"run_id": number, **_run(draw), "logical_date": _moment(draw)} for number in range(200)],
         "task_runs": [_task(draw, number) for number in range(400)],
+        "map_searches": _with_copies(draw, [_map_search(draw, number) for number in draw.sample(range(9000), 500)]),
+        "service_answers": [_service_answer(draw, number) for number in draw.sample(range(9000), 260)],
     }
 
 
@@ -169,6 +171,29 @@ def _search_page(draw: random.Random, number: int) -> dict:
     }
 
 
+def _map_search(draw: random.Random, number: int) -> dict:
+    return {
+        "search_id": number,
+        "user_id": 1 if draw.random() < 0.4 else draw.choice([None, *range(2, 20)]),
+        "searched_at": at("2025-01-06 00:00", minutes=30 * draw.randrange(150), microseconds=draw.randrange(2)),
+        "restaurant_id": None if draw.random() < 0.2 else _place(draw, PLACES),
+    }
+
+
+def _service_answer(draw: random.Random, number: int) -> dict:
+    search, is_search = _search_page(draw, number), draw.random() < 0.6
+    return {
+        "answer_id": number,
+        "kind": "search" if is_search else "place",
+        "request": search["query"] if is_search else str(draw.choice(PLACES)),
+        "page": search["page"] if is_search else 1,
+        "attempt": draw.randint(1, 3),
+        "delay_ms": draw.choice([5, 5, 5, 10_000, 10_001, None]),
+        "error": draw.choice([None, None, None, None, "refused"]),
+        "body": search["body"] if is_search else draw.choice([None, "<p>가</p>"]),
+    }
+
+
 def _day_file_lines(draw: random.Random) -> list[dict]:
     def good() -> list[str]:
         text = draw.choice(["", '""', " a ", '"a, b"', '"say ""hi"""', 'mid"dle', ' "a"', '"a\\"', '""""', "#", "국밥"])

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from placeflow.session import build_session
@@ -51,6 +53,20 @@ def stop_at_commit(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def rows_written(monkeypatch) -> Counter:
+    """How many rows have been written to each table."""
+    stage, counts = Table._stage, Counter()
+
+    def counted(table, *arguments):
+        folders, count = stage(table, *arguments)
+        counts[table.spec.name] += count
+        return folders, count
+
+    monkeypatch.setattr(Table, "_stage", counted)
+    return counts
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Makes small data behave like large: no partitions are merged and nothing is broadcast unasked."""

@@ -1,14 +1,18 @@
 """History jobs that are stopped, repeated or told to start afresh."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from placeflow.jobs import backfill
-from placeflow.jobs.history import update_history
-from placeflow.plans.waiting import stored_days
+from placeflow.jobs.history import unseen_readings, update_history, update_waiting_events
+from placeflow.plans.crawls import rating_history
+from placeflow.plans.waiting import stored_days, waiting_daily, waiting_events
 from placeflow.queries.setting import runs
 from placeflow.sources import tables
 from placeflow.sources.inputs import read_input, read_inputs
-from tests.support import Stopped, assert_same_rows, sql_rows
+from tests.support import MONDAY, Stopped, assert_same_rows, at, frame, rows_of, sql_rows, values
 
 MODELS = [tables.WAITING_EVENTS, tables.WAITING_DAILY, tables.RATING_HISTORY, tables.NAME_HISTORY]
 
@@ -33,7 +37,7 @@ def test_a_failed_model_holds_up_only_its_dependants_and_retries_catch_up(spark,
 
 def test_a_repair_stopped_before_each_of_its_commits_ends_like_a_rebuild(spark, awkward, warehouse, stop_at_commit):
     readings = read_input(spark, awkward, "waiting_readings")
-    stops = {1: ["queue_log"], 2: ["newest_queues", "event_changes"], 3: ["waiting_daily", "waiting_events"]}
+    stops = {1: ["changed_steps", "queue_log"], 2: ["newest_queues", "event_changes"], 3: ["waiting_events", "waiting_daily"]}
     for run_no, loaded in runs():
         for table in stops[run_no]:
             stop_at_commit(table)
@@ -54,3 +58,72 @@ def test_running_again_without_new_rows_stamps_nothing(spark, awkward, warehouse
     assert_same_rows(stored_days(warehouse.read(tables.READING_HISTORY)), days)
     for spec in MODELS[2:]:
         assert_same_rows(warehouse.read(spec), [row | {"written_in": 1} for row in sql_rows(awkward, spec.name)])
+
+
+def _steady_readings(spark):
+    """100 places with a queue of 1, read every six hours for 25 days."""
+    time = "timestamp '2025-01-06 00:00:00Z' + make_dt_interval(0, int(6 * (id div 100)))"
+    return spark.range(10_000).selectExpr(
+        "id as reading_id", "id % 100 as id", "1 as waiting", f"{time} as calculation_timestamp", f"{time} as loaded_at"
+    )
+
+
+def _with_late(readings, number: int, time: str, length: int):
+    late = {"id": 7, "reading_id": 10**6 + number, "calculation_timestamp": at(time), "waiting": length}
+    arrived = frame(readings.sparkSession, "waiting_readings", [late | {"loaded_at": at("2025-03-01", days=number)}])
+    return readings.union(arrived.select(readings.columns))
+
+
+def test_one_late_reading_writes_only_the_rows_that_it_changes(spark, warehouse, rows_written):
+    readings = _steady_readings(spark)
+    backfill.repair_waiting_history(warehouse, readings, 1)
+    for run_no, length in [(2, 5), (3, 1)]:
+        rows_written.clear()
+        readings = _with_late(readings, run_no, "2025-01-08 01:00", length)
+        backfill.repair_waiting_history(warehouse, readings, run_no)
+        assert len(rows_written) == 6 and max(rows_written.values()) == 2
+        assert_same_rows(warehouse.read(tables.WAITING_EVENTS), waiting_events(readings))
+        assert_same_rows(warehouse.read(tables.WAITING_DAILY), waiting_daily(waiting_events(readings)))
+
+
+def test_the_log_replays_to_the_table_after_a_retry_that_sees_new_rows(spark, warehouse, stop_at_commit):
+    readings = _with_late(_steady_readings(spark), 1, "2025-01-08 01:00", 5)
+    stop_at_commit("event_changes", after=True)
+    with pytest.raises(Stopped):
+        backfill.repair_waiting_history(warehouse, readings, 1)
+    readings = _with_late(_with_late(readings, 2, "2025-01-08 01:00", 6), 3, "2025-01-08 02:00", 1)
+    for run_no in (1, 2):
+        backfill.repair_waiting_history(warehouse, readings, run_no)
+    changes, replayed = rows_of(warehouse.read(tables.EVENT_CHANGES).orderBy("run_no")), {}
+    for change in changes:
+        assert replayed.pop(change["event_id"], None) == change["old_count"]
+        if change["action"] != "delete":
+            replayed[change["event_id"]] = change["new_count"]
+    assert Counter(change["action"] for change in changes) == {"insert": 103, "update": 1, "delete": 1}
+    for events in (warehouse.read(tables.WAITING_EVENTS), waiting_events(readings)):
+        assert values(events, "event_id", "waiting_count") == sorted(replayed.items())
+
+
+def test_one_late_crawl_writes_only_its_row_and_the_next(spark, warehouse, rows_written):
+    days = [MONDAY.replace(day=day) for day in (6, 13, 20, 27)]
+    crawl = {"record_id": 5, "rating": 4, "place_name": "a", "loaded_at": at("2025-02-01")}
+    rows = [crawl | {"id": place, "update_time": day} for place in range(200) for day in days]
+    backfill.repair_place_history(warehouse, frame(spark, "place_raw", rows), 1)
+    rows_written.clear()
+    place_raw = frame(spark, "place_raw", [*rows, rows[1] | {"record_id": 1, "rating": 2, "loaded_at": at("2025-03-01")}])
+    backfill.repair_place_history(warehouse, place_raw, 2)
+    assert +rows_written == {"rating_history": 3}
+    assert_same_rows(warehouse.read(tables.RATING_HISTORY).drop("written_in"), rating_history(place_raw))
+
+
+def test_a_later_run_reads_only_new_rows_and_a_late_reading_serves_as_the_previous_one(spark, warehouse, tmp_path, capsys):
+    history = _steady_readings(spark).withColumn("waiting", F.expr("int(reading_id div 100)"))
+    update_waiting_events(warehouse, history)
+    arrivals = _with_late(_with_late(history.limit(0), 1, "2025-01-30 18:00", 3), 2, "2025-02-01 00:00", 3)
+    _with_late(arrivals, 3, "2025-02-02 00:00", 4).union(history).write.parquet(str(tmp_path / "readings"))
+    readings = spark.read.parquet(str(tmp_path / "readings"))
+    unseen = unseen_readings(warehouse, readings)
+    unseen.explain("formatted")
+    assert "PushedFilters: [Or(GreaterThan(calculation_timestamp" in capsys.readouterr().out and unseen.count() == 103
+    assert update_waiting_events(warehouse, readings) == 1
+    assert update_waiting_events(warehouse, _with_late(history.limit(0), 4, "2025-02-03 00:00", 4)) == 0

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from placeflow.jobs import serve
+from placeflow.operators.sequence import Sequence
 from placeflow.plans import waiting
 from placeflow.queries.catalog import all_queries
+from placeflow.queries.setting import RUN_TIME
 from placeflow.sources.inputs import read_input
-from placeflow.sources.tables import RAW_PLACES
+from placeflow.sources.tables import FEATURES, RAW_PLACES, SCORES
 from tests.support import given_tables
 
 
@@ -82,3 +86,23 @@ def test_pages_and_charts_are_read_once_and_only_where_needed(plan_of):
     details, counts = plan_of("place_details"), plan_of("collect_stage_counts")
     assert (details.count("read_pages("), details.count("read_charts(")) == (1, 1)
     assert (counts.count("read_pages("), counts.count("read_charts(")) == (0, 1)
+
+
+@pytest.mark.parametrize("steps", [1, 3])
+def test_chained_steps_over_a_heavy_key_add_no_scan_of_the_source(spark, plan_of, steps):
+    readings = read_input(spark, given_tables("sf0.01"), "waiting_readings")
+    sequence = Sequence.of(readings, ["id"], [F.col("reading_id")], chained=True)
+    for step in range(steps):
+        sequence = sequence.running_sum(**{f"sum{step}": F.col(f"sum{step - 1}") if step else F.lit(1)})
+    assert sequence.heavy and plan_of(sequence.rows).count("waiting_readings.parquet") == 1
+
+
+def test_spells_scan_the_readings_once(plan_of):
+    assert plan_of("queue_episodes").count("waiting_readings.parquet") == 1
+
+
+def test_stored_features_and_scores_join_without_a_shuffle(spark, warehouse, plan_of):
+    places = serve.refresh_features(warehouse, read_input(spark, given_tables("sf0.01"), "place_raw"), None, RUN_TIME)
+    serve.refresh_scores(warehouse, warehouse.read(FEATURES), RUN_TIME, None)
+    joined = warehouse.read(FEATURES).join(warehouse.read(SCORES), "id")
+    assert _count(plan_of(joined), "Exchange") == 0 and joined.count() == places

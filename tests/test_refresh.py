@@ -28,7 +28,8 @@ from placeflow.schemas import INPUTS, PLACE, SCORE_COLUMNS
 from placeflow.sources import tables
 from placeflow.sources.day_files import day_folder
 from placeflow.sources.inputs import read_input, read_inputs
-from placeflow.sources.warehouse import RunInProgress, Warehouse
+from placeflow.sources.leases import RunInProgress
+from placeflow.sources.warehouse import Warehouse
 from tests import pictures
 from tests.support import (
     Stopped,
@@ -160,6 +161,22 @@ def test_each_version_of_the_scores_is_archived_once_and_a_later_one_corrects_it
     readings = warehouse.read(tables.SCORE_ARCHIVE)
     assert readings.count() == 4 and not warehouse.table(tables.CRAWL_ARCHIVE).exists()
     assert values(waiting_events(readings), "restaurant_id", "waiting_count") == [(1, 0), (2, 10)]
+    assert values(readings, "reading_id", "id") == [(1, 1), (2, 2), (3, 1), (4, 2)]
+
+
+def test_archived_records_share_an_id_only_with_their_copies_and_rise_from_load_to_load(spark, warehouse):
+    for names in (["a", "a", "b"], ["c"]):
+        loaded = frame(spark, "place_raw", [{"id": 1, "update_time": TODAY, "place_name": name} for name in names])
+        warehouse.table(tables.RAW_PLACES).replace(loaded)
+        archive_refresh(warehouse, RUN_TIME)
+    a, copy, b, c = (number for _, number in values(warehouse.read(tables.CRAWL_ARCHIVE), "place_name", "record_id"))
+    assert a == copy != b and c > max(a, b)
+
+
+def test_any_failure_of_a_stage_leaves_the_app_unchanged(spark, crawled, stop_at_commit):
+    stop_at_commit("raw_places")
+    before = values(read_input(spark, crawled, "app_places"), "restaurant_id", "name", "waiting")
+    assert values(serving.weekly_refresh(spark, crawled), "restaurant_id", "name", "waiting") == before
 
 
 def test_a_day_without_a_crawl_stops_the_chain(crawled, warehouse):

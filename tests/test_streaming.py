@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from placeflow.queries import streams
-from placeflow.sources.tables import FAILURE_COUNTS
+from placeflow.sources.tables import APP_PLACES, FAILURE_COUNTS
 from placeflow.sources.warehouse import Warehouse
 from placeflow.streaming.alerts import failure_counts
 from placeflow.streaming.batches import catch_up
 from placeflow.streaming.feeds import landing_folder, replay
-from tests.support import Stopped, arrow_table, assert_matches_sql, assert_same_rows, at, sql_rows, values
+from placeflow.streaming.readings import publish_scores
+from tests.support import Stopped, arrow_table, assert_matches_sql, assert_same_rows, at, frame, sql_rows, values
 
 
 @pytest.fixture
@@ -54,6 +55,20 @@ def test_a_batch_written_but_not_acknowledged_counts_once(spark, awkward, scramb
     assert_matches_sql(spark, awkward, name)
 
 
+def test_a_small_batch_writes_only_its_own_places(spark, warehouse, tmp_path, rows_written):
+    blank = frame(spark, "app_places", [{"name": "kept", "waiting": 0}]).drop("restaurant_id")
+    places = blank.selectExpr("*", "explode(sequence(1L, 100000L)) as restaurant_id")
+    reading = {"reading_id": 1, "waiting": 9, "calculation_timestamp": at("2025-02-17")}
+    (tmp_path / "in").mkdir()
+    pq.write_table(arrow_table("waiting_readings", [reading | {"id": n} for n in range(100)]), tmp_path / "in/0.parquet")
+    stream = publish_scores(warehouse, landing_folder(spark, str(tmp_path / "in"), "waiting_readings", 1), places)
+    rows_written.clear()
+    catch_up(stream)
+    assert rows_written == {"app_places": 100}
+    counts = warehouse.read(APP_PLACES).groupBy("name", "waiting").count()
+    assert values(counts, *counts.columns) == [("kept", 0, 99_901), ("kept", 9, 99)]
+
+
 def test_a_limit_on_lateness_closes_old_failure_windows(spark, warehouse, tmp_path):
     folder = tmp_path / "tasks"
     folder.mkdir()

@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from placeflow.operators.reuse import collect_small, scratch_folder
-from placeflow.sources.warehouse import RunInProgress, TableSpec, Warehouse
+from placeflow.sources.leases import RunInProgress
+from placeflow.sources.warehouse import TableSpec, Warehouse
 from tests.support import Stopped, values
 
 SCHEMA = {"id": "bigint", "day": "date", "note": "string"}
@@ -44,6 +46,29 @@ def test_only_touched_parts_are_rewritten(spark, warehouse, spec):
     assert len(before) > 2 and len(before - set(table.snapshot().folders)) == 1
 
 
+@pytest.mark.parametrize("stored", [0, 3])
+def test_the_last_row_of_a_key_in_one_batch_wins(spark, warehouse, stored):
+    table = warehouse.table(BUCKETED)
+    table.replace(_notes(spark, "'old'", 0, stored))
+    table.upsert(_notes(spark, "string(-id)", 0, 60).selectExpr("id % 3 as id", "day", "note"))
+    assert values(table.read(), "id", "note") == [(0, "-57"), (1, "-58"), (2, "-59")]
+
+
+@pytest.mark.parametrize("spec", [PLAIN, DAILY, BUCKETED], ids=lambda spec: spec.name)
+def test_amendments_show_at_once_and_are_folded_in_at_intervals(spark, tmp_path, spec):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=2, fold_every=3)
+    table = warehouse.table(spec)
+    table.replace(_notes(spark, "'old'", 0, 3))
+    stored = set(table.snapshot().folders)
+    table.amend(_notes(spark, "'first'", 1, 4))
+    table.amend(_notes(spark, "'second'", 2, 4).selectExpr("*", "id = 2 as withdrawn"))
+    assert stored < set(table.snapshot().folders)
+    assert values(table.read(), "id", "note") == [(0, "old"), (1, "first"), (3, "second")]
+    table.amend(_notes(spark, "'third'", 3, 4))
+    assert values(table.read(), "id", "note") == [(0, "old"), (1, "first"), (3, "third")]
+    assert len(table.snapshot().folders) <= 2 and warehouse.leftovers() == []
+
+
 def test_days_from_a_date_on_are_read_and_replaced_alone(spark, warehouse):
     table = warehouse.table(DAILY)
     table.replace(_notes(spark, "'old'", 0, 3))
@@ -91,10 +116,22 @@ def test_a_merge_that_was_overtaken_fails_instead_of_losing_the_other_change(spa
     assert values(warehouse.read(PLAIN), "note") == [("other",)]
 
 
-def test_a_lock_refuses_others_until_it_is_released_or_lapses(warehouse):
+def test_a_lock_refuses_others_until_it_is_released(warehouse):
     with warehouse.exclusive("job"), pytest.raises(RunInProgress), warehouse.exclusive("job"):
         pass
-    with warehouse.exclusive("job", lease=timedelta(seconds=-1)), warehouse.exclusive("job"):
+    with warehouse.exclusive("job"):
+        pass
+
+
+def test_a_live_run_outlasts_its_lease_but_a_killed_one_does_not(warehouse):
+    with warehouse.exclusive("job", lease=timedelta(seconds=2)):
+        time.sleep(2.5)
+        (claim,) = Path(warehouse.root.path).glob("locks/job/[0-9]*")
+        with pytest.raises(RunInProgress), warehouse.exclusive("job"):
+            pass
+    # A killed run leaves its freshly renewed claim behind.
+    claim.write_text("{}")
+    with warehouse.exclusive("job"):
         pass
 
 

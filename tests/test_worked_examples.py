@@ -28,6 +28,14 @@ def test_seeds_count_through_districts_words_and_pages(spark):
     assert calls[:3] + calls[-1:] == [(1, "a x", 1), (2, "a x", 2), (3, "a y", 1), (8, "b y", 2)]
 
 
+@pytest.mark.parametrize("trailing", ["", " \n", ',"meta":{"is_end":true}', ',"whole":true}', ",{}", "]", "}", " x"])
+def test_a_body_with_text_after_its_json_value_lists_nothing(spark, trailing):
+    # The bodies are corrupted on purpose for the test.
+    body = '{"documents":[{"id":"1","category_group_code":"FD6"}]}' + trailing
+    page = {"request_id": 1, "crawl_date": MONDAY, "query": "q", "page": 1, "body": body}
+    assert search.search_hits(frame(spark, "search_pages", [page])).count() == (not trailing.strip())
+
+
 def test_features_and_scores_of_a_half_full_place(spark):
     place = {"record_id": 1, "update_time": MONDAY, "rating": 4, "review_count": 99, "blog_count": 9}
     raw = frame(spark, "place_raw", [place | {"id": n, "hourly_visit": str([40.9 * n] * 24)} for n in (0, 1, 2)])
@@ -60,8 +68,8 @@ def test_time_is_split_at_local_midnight_but_a_spell_is_not(spark):
 
 def test_searches_are_counted_with_subtotals_and_unknown_places_under_null(spark):
     places = frame(spark, "app_places", [{"restaurant_id": n, "region": "North", "city": f"c{n}"} for n in (0, 1)])
-    searches = spark.range(120).selectExpr("id % 3 as restaurant_id", "id % 10 as user_id")
-    stats = published.search_stats(searches, places).where("depth < 2")
+    searches = spark.range(120).selectExpr("id as search_id", "id % 3 as restaurant_id", "id % 10 as user_id")
+    stats = published.search_stats(searches.union(searches), places).where("depth < 2")
     assert values(stats, "depth", "region", "searches", "users", "places") == [
         (0, None, 120, 10, 3),
         (1, None, 40, 10, 1),
