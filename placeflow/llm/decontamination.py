@@ -75,7 +75,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     known = materialize(
         map_batches(items, _seeds, _SEEDS, overlap=overlap, wanted=None)
-        .groupBy("seed", F.col("around").alias("item_around"), F.least("n_words", F.lit(overlap.window)).alias("needed"))
+        .withColumn("needed", F.least("n_words", F.lit(overlap.window)))
+        .groupBy("seed", F.col("around").alias("item_around"), "needed")
         .agg(F.min("doc_id").alias("item_id"))
     )
     seeds = materialize(map_batches(texts_of(documents), _seeds, _SEEDS, overlap=overlap, wanted=_bloom_filter(known)))
@@ -151,7 +152,8 @@ def _seeds(batches: Batches, overlap: Overlap, wanted: Broadcast | None) -> Batc
         words = _normal_words(batch["text"])
         padded = np.pad(words.hashes, (0, overlap.window))
         for number, mask in enumerate(overlap.masks):
-            seeds = combined((padded[shift : shift + len(words.hashes)] for shift in _cared(mask)), number).view(np.int64)
+            cared_words = (padded[shift : shift + len(words.hashes)] for shift in _cared(mask))
+            seeds = combined(cared_words, number).view(np.int64)
             starts = np.arange(len(seeds))
             if wanted is not None:
                 cells, bits = _cell_and_bits(seeds, len(wanted.value))

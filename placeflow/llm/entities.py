@@ -60,12 +60,13 @@ def mention_pattern(text: Column, names: Names) -> Column:
     # The cheap test for two capitalised words in a row spares nearly all positions the long alternatives.
     introduced = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_WORD_START}{introduction}"))
     parts = F.array_distinct(F.flatten(F.transform(introduced, lambda name: F.split(name, " "))))
-    own = F.array_join(F.sort_array(parts, asc=False), "|")
+    # In descending order, a double name is tried before its first half.
+    own = F.transform(F.sort_array(parts, asc=False), lambda part: F.concat(F.lit("|"), part, F.lit(_WORD_END)))
     fixed = (
         rf"{_WORD_START}(?:(?<![._%+-]){EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
         rf"|{IBAN}{_WORD_END}|(?=[가-힣]){_any_of(names.korean_family)}{_any_of(*names.korean_given)}"
     )
-    return F.concat(F.lit(fixed), F.regexp_replace(own, "^(.+)$", "|(?:$1)" + _WORD_END.replace("\\", "\\\\")), F.lit(")"))
+    return F.concat_ws("", F.lit(fixed), own, F.lit(")"))
 
 
 def kind_of(mention: Column, names: Names) -> Column:

@@ -35,7 +35,8 @@ def pack_pieces(
     def place(group: pa.Table) -> pa.Table:
         return _placed(group, capacity, max(LEAST_STEPS, steps_per_piece * len(group)))
 
-    return unplaced.repartition(groups, "sequence_id").groupBy("sequence_id").applyInArrow(for_workers(place), unplaced.schema)
+    grouped = unplaced.repartition(groups, "sequence_id").groupBy("sequence_id")
+    return grouped.applyInArrow(for_workers(place), unplaced.schema)
 
 
 def _placed(group: pa.Table, capacity: int, steps: int) -> pa.Table:

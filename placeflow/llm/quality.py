@@ -77,7 +77,8 @@ class QualityModel:
         counts = moments[:, 0, 0]
         log_priors = np.log((counts + 1) / (counts.sum() + 2))
         if not counts.all():
-            return cls(*(ClassDensity(prior, np.zeros(len(STATISTICS)), np.eye(len(STATISTICS))) for prior in log_priors))
+            same_shape = np.zeros(len(STATISTICS)), np.eye(len(STATISTICS))
+            return cls(*(ClassDensity(prior, *same_shape) for prior in log_priors))
         means, covariances = zip(*map(_mean_and_covariance, moments))
         pooled = np.average(covariances, axis=0, weights=counts)
         units = np.maximum(np.diag(_mean_and_covariance(moments.sum(axis=0))[1]), 1e-4)

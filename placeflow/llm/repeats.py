@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +50,8 @@ def remove_repeats(
     texts = texts_of(documents)
     wanted = _contested_segments(texts, length, windows_per_block)
     segments = (
-        texts.join(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "part", "start", "windows")).alias("at")), "doc_id")
-        .select("doc_id", "text", F.inline("at"))
+        texts.join(_per_document(wanted, "key", "part", "start", "windows"), "doc_id")
+        .select("doc_id", "text", F.inline("spans"))
         .withColumn("text", F.substring("text", F.col("start") + 1, F.col("windows") + (length - 1)))
     )
     findings = map_batches(
@@ -61,17 +62,23 @@ def remove_repeats(
         keep_first=keep_first,
         windows_per_block=windows_per_block,
     )
-    spans = _across_blocks(findings, keep_first).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _per_document(_across_blocks(findings, keep_first), "start", "end")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
     return map_batches(texts.join(spans, "doc_id", "left"), _cut, schema)
 
 
+def _per_document(rows: DataFrame, *fields: str) -> DataFrame:
+    """Each document's rows as a list of `spans`. Both joins with such lists share one shuffle of the texts."""
+    return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
+
+
 def _contested_segments(texts: DataFrame, length: int, windows_per_block: int) -> DataFrame:
     """The segments that could hold a repeat. `part` is 0 unless their key is dealt over several blocks."""
     schema = "doc_id bigint, start int, windows int, key bigint, periodic boolean"
     segments = materialize(map_batches(texts, _segments, schema, length=length))
     keys = segments.groupBy("key").agg(
-        F.sum(F.col("periodic").cast("int") + 1).alias("anchors"), F.ceil(F.sum("windows") / windows_per_block).alias("parts")
+        F.sum(F.col("periodic").cast("int") + 1).alias("anchors"),
+        F.ceil(F.sum("windows") / windows_per_block).alias("parts"),
     )
     shared = keys.where("anchors > 1").select("key", "parts").hint("shuffle_hash")
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", "start"), "parts") + 1).otherwise(0)
@@ -176,7 +183,7 @@ def _repeats_in(block: pa.RecordBatch, length: int, keep_first: bool) -> Batches
 
 
 def _findings(
-    block: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray | int, sizes: np.ndarray | int, digests: list | None = None
+    block: pa.RecordBatch, rows: np.ndarray, offsets: ArrayLike, sizes: ArrayLike, digests: list | None = None
 ) -> pa.RecordBatch:
     """Spans within these segments: repeated ones, or with `digests` those that other blocks may yet show to be."""
     starts = block["start"].to_numpy()[rows] + offsets
@@ -200,9 +207,8 @@ def _cut(batches: Batches) -> Batches:
             edges = _merged_edges(starts[first:end], ends[first:end]) if end > first else []
             removed.append(list(zip(edges[::2], edges[1::2])))
             kept.append(b"".join(text[start:stop] for start, stop in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "n_bytes": list(map(len, texts)), "removed": pa.array(removed, _SPANS), "kept": kept}
-        )
+        columns = [batch["doc_id"], list(map(len, texts)), pa.array(removed, _SPANS), kept]
+        yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def _merged_edges(starts: np.ndarray, ends: np.ndarray) -> list[int]:

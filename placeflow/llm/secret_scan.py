@@ -33,7 +33,9 @@ FALSE_DISCOVERY_RATE = 0.005
 LEVELS_PER_DECADE, DECADES = 20, 20
 
 _SPANS = "array<struct<kind: string, start: int, end: int, stratum: string, p_value: double>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "stratum": pa.string(), "p_value": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "stratum": pa.string(), "p_value": pa.float64()}
+)
 
 
 def find_secrets(

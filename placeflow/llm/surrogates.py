@@ -11,6 +11,7 @@ The key appears in query plans, so guard Spark's event logs as you do the key.
 
 import hashlib
 import hmac
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,8 +61,7 @@ def replace_personal_data(documents: DataFrame, key: str, names: Names = Names()
     edits = materialize(replaced.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(edit)).alias("edits")))
     size = mentions.select(F.sum(F.octet_length("mention") + 128)).first()[0] or 0
     joined = texts.join(F.broadcast(edits) if size <= MAX_BROADCAST_BYTES else edits, ["doc_id", "version"], "left")
-    between = F.split("text", mention_pattern(F.col("text"), names))
-    rewritten = F.array_join(F.zip_with(between, "edits.replacement", lambda kept, new: F.concat_ws("", kept, new)), "")
+    rewritten = _interleaved(F.split("text", mention_pattern(F.col("text"), names)), F.col("edits.replacement"))
     kinds = F.coalesce("edits.kind", F.array().cast("array<string>"))
     return joined.select(
         "doc_id",
@@ -126,6 +126,11 @@ def _symbols(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
+def _interleaved(first: Column, second: Column) -> Column:
+    """The texts of two lists taken in turn, as one text."""
+    return F.array_join(F.zip_with(first, second, lambda one, other: F.concat_ws("", one, other)), "")
+
+
 def _draw(place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64("seed", place), F.lit(choices)).cast("int")
 
@@ -160,8 +165,8 @@ def _ip_address(value: Column, any_width: bool) -> Column:
     def octet(real: Column, place: Column) -> Column:
         if any_width:
             return _draw(place, 256)
-        width = F.length(real)
-        return F.when(width == 1, _draw(place, 10)).when(width == 2, 10 + _draw(place, 90)).otherwise(100 + _draw(place, 156))
+        least, choices = (F.element_at(F.lit(by_width), F.length(real)) for by_width in ([0, 10, 100], [10, 90, 156]))
+        return least + _draw(place, choices)
 
     return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
@@ -170,7 +175,7 @@ def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(_symbols(F.reverse(digits)), weighted), F.lit(0), lambda so_far, more: so_far + more)
+    total = F.aggregate(F.transform(_symbols(F.reverse(digits)), weighted), F.lit(0), operator.add)
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -190,12 +195,12 @@ def _rendered(name_cycles: dict[str, str]) -> Column:
     def in_its_case(symbol: Column, place: Column) -> Column:
         return F.when(F.substring(mention, place + 1, 1).rlike(r"\p{Lu}"), F.upper(symbol)).otherwise(symbol)
 
-    separators = F.split(_after_prefix(), "[0-9A-Z]")
-    punctuated = F.zip_with(separators, _symbols(F.upper(surrogate)), lambda before, symbol: F.concat_ws("", before, symbol))
+    punctuated = _interleaved(F.split(_after_prefix(), "[0-9A-Z]"), _symbols(F.upper(surrogate)))
+    family, given = F.left(mention, F.lit(1)), F.substr(mention, F.lit(2))
     return (
         F.when(kind == "given_name", successors[mention])
-        .when(kind == "korean_name", F.concat(successors[F.left(mention, F.lit(1))], successors[F.substr(mention, F.lit(2))]))
+        .when(kind == "korean_name", F.concat(successors[family], successors[given]))
         .when(kind.isin(*_SPELLED), F.array_join(F.transform(_symbols(surrogate), in_its_case), ""))
         .when(kind == "ip_address", surrogate)
-        .otherwise(F.concat("prefix", F.array_join(punctuated, "")))
+        .otherwise(F.concat("prefix", punctuated))
     )

@@ -51,7 +51,9 @@ def header(name: str, block: Column | str = "headers") -> Column:
     return F.get(F.regexp_extract_all(block, F.lit(rf"(?i)\n\Q{name}\E:[ \t]*([^\r\n]*)")), 0)
 
 
-def page_chunks(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def page_chunks(
+    pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The chunk table with one record for each (`page_id`, `url`, `html`) row.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the largest id is the response and the others are
@@ -214,7 +216,8 @@ def _chunks_in(archive: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
         if version.isspace():
             continue
         headers = (version + _head(archive, MAX_HEAD_BYTES)).decode(errors="replace")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in headers.split("\n"))}
+        lines = (line.partition(":") for line in headers.split("\n"))
+        fields = {name.lower(): value.strip() for name, _, value in lines}
         if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"not the start of a WARC record: {headers[:80]!r}")
         left = int(fields["content-length"])

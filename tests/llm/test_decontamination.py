@@ -10,7 +10,7 @@ from placeflow.llm.decontamination import Overlap, contamination_report
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_edits
 from tests.support import values
 
-ITEMS = [(1, prose(101, 13)), (2, prose(102, 45)), (3, prose(103, 8)), (4, "too short"), (5, None), (None, prose(104, 20))]
+ITEMS = [*enumerate([prose(101, 13), prose(102, 45), prose(103, 8), "too short", None], 1), (None, prose(104, 20))]
 
 
 def report(spark, rows, items=ITEMS):
@@ -39,7 +39,7 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_limit):
         *(with_edits(long, draw.sample(range(45), edits)) for edits in range(20)),
         *(tiny, with_edits(tiny, [7]), f"{short} {tiny} {short}", "too short", " ".join(long.split()[5:15])),
     ]
-    rows = [(at, f"{prose(at, at % 4)} {passage} {prose(at + 999, at % 3)}") for at, passage in enumerate(passages, 200)]
+    rows = [(at, f"{prose(at, at % 4)} {passage} {prose(-at, at % 3)}") for at, passage in enumerate(passages, 200)]
     found = by_id(report(spark, rows), rows)
     for doc_id, text in rows:
         words, items = brute_force(text)
@@ -54,7 +54,8 @@ def test_case_and_punctuation_hide_nothing_and_documents_are_not_joined(spark):
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark):
-    assert values(report(spark, [(1, prose(1, 50))], []), "contaminated", "overlap_words", "item_ids") == [(False, 0, [])]
+    found = report(spark, [(1, prose(1, 50))], [])
+    assert values(found, "contaminated", "overlap_words", "item_ids") == [(False, 0, [])]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -1,13 +1,12 @@
 import hashlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from placeflow.llm.exact_dedup import Directory, HashIndex, exact_duplicates
 from tests.llm.corpus import by_id, documents, forbid_python_on_executors, odd_rows, prose, readable
 from tests.support import values
 
-TEXTS = [*(prose(number % 90, 9) for number in range(150)), *["hot"] * 90, "Hot", "hot ", "é", "é", "y" * 70_000]
+TEXTS = [*(prose(number % 90, 9) for number in range(150)), *["hot"] * 90, "Hot", "hot ", "é", "e\u0301", "y" * 70_000]
 ROWS = [*enumerate(TEXTS, -10), *odd_rows()]
 
 
@@ -33,7 +32,8 @@ def test_texts_of_one_hash_are_chained_and_told_apart(spark, tmp_path):
 
 def test_the_directory_doubles_only_when_a_bucket_has_no_slot_to_spare():
     directory = Directory([1])
-    for bucket, slots in [(1, [2, 3]), (3, [2, 2, 6, 7]), (3, [2, 2, 6, 7]), (2, [4, 5, 6, 7]), (5, [4, 4, 10, 11, 6, 6, 7, 7])]:
+    stages = [[2, 3], [2, 2, 6, 7], [2, 2, 6, 7], [4, 5, 6, 7], [4, 4, 10, 11, 6, 6, 7, 7]]
+    for bucket, slots in zip([1, 3, 3, 2, 5], stages):
         directory.split(bucket)
         assert directory.slots == slots
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from placeflow.llm.bin_completion import best_fit, complete_bins, fewest_bins_possible
 from placeflow.llm.packing import pack_pieces
 from placeflow.llm.tokens import token_pieces
-from tests.llm.corpus import documents, odd_rows, prose, readable
+from tests.llm.corpus import documents, odd_rows, readable
 from tests.support import folder_from, rows_of, values
 
 
@@ -60,7 +60,8 @@ def test_a_search_cut_short_is_whole_and_no_worse_than_best_fit(steps):
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_are_the_tokenizers_own_ids(spark, name, by_word):
     file = os.path.join(folder_from("TOKENIZER_DIR"), name)
-    texts = ["a " * 63, "a " * 64, "it's O'Neil's ΣΑΣ é ́İ\x1c\x85x y 1,5", " a<|endoftext|>b\x0b<|ENDOFTEXT|>"]
+    texts = ["a " * 63, "a " * 64, "a ~ b~ ~~", " a<|endoftext|>b\x0b<|ENDOFTEXT|>"]
+    texts.append("it's O'Neil's ΣΑΣ é ́İ\x1c\x85x\xa0y 1,5")
     rows, expected = [*enumerate(texts), *odd_rows()], []
     tokenizer = Tokenizer.from_file(file)
     for doc_id, text in readable(rows):

@@ -26,7 +26,8 @@ def test_scores_equal_the_textbook_formula(spark):
     docs = documents(spark, ROWS)
     statistics = document_statistics(docs).cache()
     given = [(number, 1 - number % 2) for number in range(80)]
-    model = fit_quality_model(statistics, labels(spark, [*given, *given[:9], (1, 1), (9000, None), (None, 1)]), 0.25, 0.05)
+    odd_labels = [*given[:9], (1, 1), (9000, None), (None, 1)]
+    model = fit_quality_model(statistics, labels(spark, given + odd_labels), pooling=0.25, shrinkage=0.05)
 
     points = {doc_id: np.array(row["statistics"]) for doc_id, row in by_id(statistics, ROWS).items()}
     classes = [np.array([points[doc_id] for doc_id, label in given if label == wanted]) for wanted in (0, 1)]

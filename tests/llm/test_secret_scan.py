@@ -66,7 +66,8 @@ def test_random_keys_are_reported_and_identifiers_are_not(spark):
 @pytest.mark.parametrize("encoding, length", [("hex", 32), ("base32", 26), ("base62", 20), ("base64", 400)])
 def test_p_values_of_random_keys_are_about_uniform(encoding, length):
     draw = random.Random(length)
-    p_values = np.array([randomness.randomness_p_value(random_key(draw, encoding, length), encoding) for _ in range(800)])
+    keys = [random_key(draw, encoding, length) for _ in range(800)]
+    p_values = np.array([randomness.randomness_p_value(key, encoding) for key in keys])
     assert np.mean(p_values < 0.005) < 0.03 and 0.4 < np.mean(p_values < 0.5) < 0.6
 
 

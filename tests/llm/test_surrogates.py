@@ -25,7 +25,8 @@ ROWS = [*enumerate(TEXTS), (0, TEXTS[0]), *odd_rows()]
 
 
 def shape(text: str) -> str:
-    return "".join("9" if sign.isdigit() else "A" if sign.isupper() else "a" if sign.isalpha() else sign for sign in text)
+    letters = ("A" if sign.isupper() else "a" if sign.isalpha() else sign for sign in text)
+    return re.sub(r"\d", "9", "".join(letters))
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +45,8 @@ def test_formats_are_kept_and_values_are_not(replaced):
     assert [shape(replaced[doc_id]["text"]) for doc_id in range(3)] == list(map(shape, TEXTS[:3]))
     assert replaced[1]["kinds"] == ["phone", "phone", "phone", "ip_address"]
     assert replaced[2]["kinds"] == ["card", "card", "card", "national_id", "iban"]
-    everything = " ".join(replaced[doc_id]["text"] for doc_id in range(7)).lower()
-    assert not re.search(r"doe7|example|555.015|10\.0\.200|1111 1111|123-45|3704 0044|schmidt|okafor|иванова", everything)
+    joined = " ".join(replaced[doc_id]["text"] for doc_id in range(7)).lower()
+    assert not re.search(r"doe7|example|555.015|10\.0\.200|1111 1111|123-45|3704 0044|schmidt|okafor|иванова", joined)
 
 
 def test_mentions_of_one_entity_share_a_surrogate_and_others_do_not(replaced):
