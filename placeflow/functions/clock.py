@@ -1,6 +1,6 @@
 """Local time (UTC+9) by arithmetic on epoch microseconds, so no result depends on the session's time zone."""
 
-from datetime import UTC, date, datetime, time, timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -3,7 +3,6 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions.clock import instant
@@ -30,7 +29,8 @@ def _keep(source: Table, archive: Table, id_column: str, now: datetime) -> None:
     name, version = source.spec.name, source.snapshot().version
     if source.exists() and not archive.has_reached(name, version):
         rows, last_id = source.read(), archive.mark(id_column) or 0
-        ranked = Sequence.of(with_record_ids(rows), [], [F.col("id"), F.col("record_id")]).rank("rank", salt_by="id").rows
+        ordered = Sequence.of(with_record_ids(rows), [], [F.col("id"), F.col("record_id")])
+        ranked = ordered.rank("rank", salt_by="id").rows
         stamped = ranked.withColumns({id_column: F.col("rank") + last_id, "loaded_at": instant(now)})
         kept = archive.append(stamped, marks={name: version, id_column: last_id + rows.count()})
         log.info("archived %d rows of %s", kept, name)

@@ -32,7 +32,8 @@ def publish_backlog(
         target.replace(app_places.withColumns({"published_from": F.lit(None), "upserts": F.lit(0)}))
     for day in distinct_days(place_raw, "update_time"):
         if not target.has_reached("crawl_day", day.toordinal()):
-            extracted = serving.replace(_served(warehouse, place_raw.where(F.col("update_time") == day), model, run_time))
+            crawl = place_raw.where(F.col("update_time") == day)
+            extracted = serving.replace(_served(warehouse, crawl, model, run_time))
             batch = serving.read().withColumnRenamed("id", "restaurant_id")
             batch = batch.withColumns({"published_from": F.lit(day), "upserts": F.lit(1)})
             upserted = target.merge(batch, _last_row_wins, marks={"crawl_day": day.toordinal()})
@@ -46,7 +47,8 @@ def _served(warehouse: Warehouse, crawl: DataFrame, model: ClusterModel, run_tim
     scores.replace(scores_at(features.read(), run_time, keep=("record_id",)))
     key = ["id", "record_id"]
     figures = scores.read().join(features.read().select(*key, "cluster"), key)
-    return spread_join(with_map_texts(crawl).withColumn("row_no", F.monotonically_increasing_id()), figures, key, salt_by="row_no")
+    rows = with_map_texts(crawl).withColumn("row_no", F.monotonically_increasing_id())
+    return spread_join(rows, figures, key, salt_by="row_no")
 
 
 def _last_row_wins(stored: DataFrame, batch: DataFrame) -> DataFrame:

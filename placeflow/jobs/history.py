@@ -52,7 +52,8 @@ def update_history(
         lambda: update_rating_history(warehouse, place_raw, run_no, full_refresh),
         lambda: update_name_history(warehouse, place_raw, run_no, full_refresh),
     )
-    warehouse.table(HISTORY_RUNS).upsert(_sizes(warehouse, full_refresh).withColumn("run_no", F.lit(run_no)), unique=True)
+    sizes = _sizes(warehouse, full_refresh).withColumn("run_no", F.lit(run_no))
+    warehouse.table(HISTORY_RUNS).upsert(sizes, unique=True)
 
 
 def update_waiting_events(warehouse: Warehouse, readings: DataFrame, full_refresh: bool = False) -> int:

@@ -17,7 +17,7 @@ from placeflow.functions.visits import parse_profile, visit_levels
 from placeflow.operators.reuse import collect_small
 from placeflow.sources.files import Location
 
-# Clues are hashed into this many features. The model has a weight for each feature and category, and must fit in memory.
+# Clues are hashed into this many features. The model, one weight per feature and category, must fit in memory.
 HASHES = 1 << 14
 MAX_WEIGHTS = 1 << 24
 SMOOTHING = 0.05
@@ -34,7 +34,7 @@ class CategoryModel:
 
     @classmethod
     def train(cls, places: DataFrame, hashes: int = HASHES) -> Self:
-        """Learn from rows with `category`, `place_name` and `hourly_visit`; an error if the model would be too large."""
+        """Learn from rows with `category`, `place_name` and `hourly_visit`; a model too large is an error."""
         what = f"for a model of {hashes:,} hashes, the list of categories"
         found = collect_small(places.select("category").distinct(), MAX_WEIGHTS // hashes, what)
         categories = sorted(category for (category,) in found)

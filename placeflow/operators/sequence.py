@@ -59,7 +59,9 @@ class Sequence:
         number = F.when(sequence._is_heavy(), _slice_number(F.array(key_hash(keys), *numbers), set(cuts)))
         frame = rows.withColumns(numbers).withColumn("_slice", number.otherwise(0))
         heavy_frame = frame.where(sequence._is_heavy())
-        return replace(sequence, frame=frame, heavy_frame=materialize(heavy_frame) if heavy and chained else heavy_frame)
+        if heavy and chained:
+            heavy_frame = materialize(heavy_frame)
+        return replace(sequence, frame=frame, heavy_frame=heavy_frame)
 
     @property
     def rows(self) -> DataFrame:

@@ -147,15 +147,14 @@ class Table:
         if not unique:
             numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
             rows = first_per_key(numbered, list(self.spec.key), [F.desc("row_no")]).drop("row_no")
-        return self.merge(rows, self._batch_wins)
+        return self.merge(rows, lambda stored, new: self._without_keys(stored, new).union(new))
 
-    def _batch_wins(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, [stored[name].eqNullSafe(batch[name]) for name in self.spec.key], "anti").union(batch)
+    def _without_keys(self, stored: DataFrame, others: DataFrame) -> DataFrame:
+        return stored.join(others, [stored[name].eqNullSafe(others[name]) for name in self.spec.key], "anti")
 
     def _last_amendment_wins(self, stored: DataFrame, amendments: DataFrame) -> DataFrame:
-        untouched = stored.join(amendments, [stored[name].eqNullSafe(amendments[name]) for name in self.spec.key], "anti")
         last = first_per_key(amendments, list(self.spec.key), [F.desc("amended_in")])
-        return untouched.union(last.where("withdrawn is not true").select(*stored.columns))
+        return self._without_keys(stored, amendments).union(last.where("withdrawn is not true").select(*stored.columns))
 
     def _resolved(self, folders: list[str]) -> DataFrame:
         amendments = [folder for folder in folders if folder.startswith(_AMENDMENT_PREFIX)]

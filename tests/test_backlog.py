@@ -3,7 +3,6 @@
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow.parquet as pq
 import pytest
 
 from placeflow.jobs.backlog import publish_backlog
@@ -20,11 +19,12 @@ def row_by_row(data_dir: str) -> list[dict]:
     doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in SCORE_COLUMNS)
     start = run_sql(data_dir, f"SELECT * REPLACE ({doubles}), NULL AS published_from, 0 AS upserts FROM app_places")
     target = {row["restaurant_id"]: row for row in start.to_pylist()}
-    rows = sorted(pq.read_table(f"{data_dir}/place_raw.parquet").to_pylist(), key=itemgetter("update_time", "record_id"))
+    rows = run_sql(data_dir, "SELECT * FROM place_raw ORDER BY update_time, record_id").to_pylist()
+    scoring = f"SELECT *, 1 AS reading_id FROM ({equivalent_sql('expected_scores')})"
     for day, (*batch,) in groupby(rows, itemgetter("update_time")):
         # Each record is scored as a place of its own.
         raw = arrow_table("place_raw", [row | {"id": row["record_id"]} for row in batch])
-        scores = run_sql(data_dir, f"SELECT *, 1 AS reading_id FROM ({equivalent_sql('expected_scores')})", place_raw=raw)
+        scores = run_sql(data_dir, scoring, place_raw=raw)
         unrounded = equivalent_sql("map_search").replace("DECIMAL(15, 14)", "DOUBLE")
         served = run_sql(data_dir, unrounded, place_raw=raw, waiting_readings=scores).to_pylist()
         by_record = {row.pop("id"): row for row in served}

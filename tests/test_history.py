@@ -37,7 +37,11 @@ def test_a_failed_model_holds_up_only_its_dependants_and_retries_catch_up(spark,
 
 def test_a_repair_stopped_before_each_of_its_commits_ends_like_a_rebuild(spark, awkward, warehouse, stop_at_commit):
     readings = read_input(spark, awkward, "waiting_readings")
-    stops = {1: ["changed_steps", "queue_log"], 2: ["newest_queues", "event_changes"], 3: ["waiting_events", "waiting_daily"]}
+    stops = {
+        1: ["changed_steps", "queue_log"],
+        2: ["newest_queues", "event_changes"],
+        3: ["waiting_events", "waiting_daily"],
+    }
     for run_no, loaded in runs():
         for table in stops[run_no]:
             stop_at_commit(table)
@@ -110,13 +114,14 @@ def test_one_late_crawl_writes_only_its_row_and_the_next(spark, warehouse, rows_
     rows = [crawl | {"id": place, "update_time": day} for place in range(200) for day in days]
     backfill.repair_place_history(warehouse, frame(spark, "place_raw", rows), 1)
     rows_written.clear()
-    place_raw = frame(spark, "place_raw", [*rows, rows[1] | {"record_id": 1, "rating": 2, "loaded_at": at("2025-03-01")}])
+    late = rows[1] | {"record_id": 1, "rating": 2, "loaded_at": at("2025-03-01")}
+    place_raw = frame(spark, "place_raw", [*rows, late])
     backfill.repair_place_history(warehouse, place_raw, 2)
     assert +rows_written == {"rating_history": 3}
     assert_same_rows(warehouse.read(tables.RATING_HISTORY).drop("written_in"), rating_history(place_raw))
 
 
-def test_a_later_run_reads_only_new_rows_and_a_late_reading_serves_as_the_previous_one(spark, warehouse, tmp_path, capsys):
+def test_a_later_run_reads_only_new_rows_yet_compares_with_a_late_reading(spark, warehouse, tmp_path, capsys):
     history = _steady_readings(spark).withColumn("waiting", F.expr("int(reading_id div 100)"))
     update_waiting_events(warehouse, history)
     arrivals = _with_late(_with_late(history.limit(0), 1, "2025-01-30 18:00", 3), 2, "2025-02-01 00:00", 3)

@@ -46,7 +46,8 @@ def test_crawl_pages_retries_and_resumes_without_repeating_calls(spark, warehous
     districts = [{"district_id": number, "district": name} for number, name in enumerate(["north", "south", "north"])]
     words = [{"word_no": 1, "word": "soup"}, {"word_no": 2, "word": "grill"}]
     plan = frame(spark, "districts", districts), frame(spark, "search_words", words)
-    arguments = warehouse, *plan, web.LiveCalls(MadeUpService(), web.Pace(connections=2, pause=0, attempts=2)), MONDAY, 3
+    pace = web.Pace(connections=2, pause=0, attempts=2)
+    arguments = warehouse, *plan, web.LiveCalls(MadeUpService(), pace), MONDAY, 3
     stop_at_commit("search_calls", after=True)
     with pytest.raises(Stopped):
         crawl_day(*arguments)

@@ -70,7 +70,10 @@ EXPECTED = {
         (3, None, "North", "", "soup", 9, None, None),
     ),
     "publish_diff": _table(
-        "restaurant_id action changed_columns", (1, "update", ["rating", "waiting"]), (2, "stale", []), (3, "insert", [])
+        "restaurant_id action changed_columns",
+        (1, "update", ["rating", "waiting"]),
+        (2, "stale", []),
+        (3, "insert", []),
     ),
     "rating_history": _table(
         "restaurant_id changed_at prev_rating new_rating rating_diff rating_history_id",
@@ -135,7 +138,9 @@ EXPECTED = {
         (3, at("2025-02-03 01:00"), 9, FEB_3, None),
     ),
     "job_outages": _table(
-        "first_run_id failed_runs recovered_at outage_seconds", (1, 2, at("2025-01-07 03:00:00.9"), 10_800), (5, 1, None, None)
+        "first_run_id failed_runs recovered_at outage_seconds",
+        (1, 2, at("2025-01-07 03:00:00.9"), 10_800),
+        (5, 1, None, None),
     ),
 }
 

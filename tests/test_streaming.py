@@ -60,7 +60,8 @@ def test_a_small_batch_writes_only_its_own_places(spark, warehouse, tmp_path, ro
     places = blank.selectExpr("*", "explode(sequence(1L, 100000L)) as restaurant_id")
     reading = {"reading_id": 1, "waiting": 9, "calculation_timestamp": at("2025-02-17")}
     (tmp_path / "in").mkdir()
-    pq.write_table(arrow_table("waiting_readings", [reading | {"id": n} for n in range(100)]), tmp_path / "in/0.parquet")
+    batch = arrow_table("waiting_readings", [reading | {"id": place} for place in range(100)])
+    pq.write_table(batch, tmp_path / "in/0.parquet")
     stream = publish_scores(warehouse, landing_folder(spark, str(tmp_path / "in"), "waiting_readings", 1), places)
     rows_written.clear()
     catch_up(stream)
