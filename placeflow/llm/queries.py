@@ -1,7 +1,6 @@
 """Each operator applied to the tables in a data folder, with the settings used in production."""
 
 import os
-import secrets
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,8 +91,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with surrogates for its personal data. Unless the session sets a key, every run draws its own."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex()
+    """Each text with surrogates for its personal data. The session may set the key."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     return replace_personal_data(read_table(spark, data_dir, "documents"), key)
 
 

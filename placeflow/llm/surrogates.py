@@ -45,17 +45,22 @@ MAX_BROADCAST_BYTES = 32 << 20
 _SPELLED = ("email", "surname")
 
 
-def replace_personal_data(documents: DataFrame, key: str, names: Names = Names()) -> DataFrame:
+def replace_personal_data(documents: DataFrame, key: str | None, names: Names = Names()) -> DataFrame:
     """(`doc_id`, `text`, `n_entities`, `kinds`): the rewritten text, its number of mentions, and their kinds in order.
 
     The same entity gets the same surrogate in all documents, and different entities different ones; if two draw the
     same, the smaller value keeps it. A text without mentions is unchanged, and a null text becomes empty.
+
+    Without a `key`, one is derived from all the real values found. Reruns then agree, and only someone who has or can
+    guess every one of those values can compute it. Give a key for small corpora, or to agree across corpora.
     """
     texts = texts_of(documents).select("doc_id", F.col("text").cast("string"), F.xxhash64("text").alias("version"))
     searched = texts.withColumn("pattern", mention_pattern(F.col("text"), names))
     found = F.posexplode(F.regexp_extract_all("text", F.col("pattern"), 0)).alias("place", "mention")
     mentions = materialize(_described(searched.select("doc_id", "version", found), names))
-    drawn = mentions.where(~F.col("kind").isin("given_name", "korean_name")).select("kind", "value").distinct()
+    entities = materialize(mentions.select("kind", "value").distinct())
+    key = key or str(tuple(entities.agg(*(F.bit_xor(F.xxhash64(F.lit(lane), "value")) for lane in range(4))).first()))
+    drawn = entities.where(~F.col("kind").isin("given_name", "korean_name"))
     replaced = spread_join(mentions, assign_surrogates(drawn, key), ["kind", "value"], "left", salt_by="doc_id")
     edit = F.struct("place", "kind", _rendered(_name_cycles(key, names)).alias("replacement"))
     edits = materialize(replaced.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(edit)).alias("edits")))
@@ -72,9 +77,8 @@ def replace_personal_data(documents: DataFrame, key: str, names: Names = Names()
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Add a `surrogate` to distinct (`kind`, `value`) rows that no other row of the kind has as surrogate or value."""
-    pending = entities = materialize(entities)
-    settled, left = [], entities.count()
+    """Give stored, distinct (`kind`, `value`) rows a `surrogate` that no row of the kind has as surrogate or value."""
+    pending, settled, left = entities, [], entities.count()
     taken = entities.select("kind", F.lit(None).cast("string").alias("value"), F.col("value").alias("surrogate"))
     for draw in range(MAX_DRAWS):
         seeded = pending.withColumn("seed", _keyed_hash(key, F.concat_ws(":", "kind", F.lit(draw), "value")))

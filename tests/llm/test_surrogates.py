@@ -86,6 +86,12 @@ def test_the_key_alone_decides_the_surrogates(spark, replaced, monkeypatch, many
     assert replace_personal_data(documents(spark, ROWS[:1]), "another key").first().text != replaced[0]["text"]
 
 
+def test_without_a_key_reruns_agree_but_other_corpora_do_not(spark):
+    corpora = [ROWS[:2], ROWS[1::-1], ROWS[:3]]
+    first, again, other = (by_id(replace_personal_data(documents(spark, rows), None), rows)[0] for rows in corpora)
+    assert first == again != other
+
+
 def test_surrogates_stay_distinct_when_a_format_is_used_up(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "DRAWS_PER_LENGTH", 1)
     real = [f"{number:02}" for number in range(70)]
