@@ -5,6 +5,8 @@ columns unchanged, whatever those are called. A null text counts as empty, a row
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from placeflow.llm.packing import pack_pieces
 from placeflow.llm.quality import THRESHOLD, document_statistics, fit_quality_model, quality_score
 from placeflow.llm.queries import SEQUENCE_TOKENS, training_labels, training_pieces
 from placeflow.operators.reuse import materialize
+from placeflow.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the packed pieces as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
