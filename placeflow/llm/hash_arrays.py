@@ -1,6 +1,8 @@
 """Tables of counts under 64-bit hashes: as compressed blocks for a shuffle, and as sorted arrays for memory mapping.
 
-A table is divided into shards by equal ranges of the hash, so shards are even in size whatever was counted.
+A table is divided into shards by equal ranges of the hash, so shards are even in size whatever was counted. In a
+stored shard, a directory stands for the leading bits of the sorted hashes, so only the bits after those are kept, and
+each row has a short code for its counts, since few combinations of them occur.
 """
 
 import uuid
@@ -12,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from placeflow.llm.batches import run_starts
+from placeflow.llm.batches import bounds_of, run_starts
+from placeflow.llm.words import combined, scrambled
 
 BLOCKS = "shard int, size int, planes array<array<binary>>"
+ROWS_PER_SLOT = 16
 
 
 class Counts(NamedTuple):
@@ -27,7 +31,8 @@ class Counts(NamedTuple):
     @classmethod
     def joined(cls, parts: Iterable[Self]) -> Self:
         keys, labels, counts = zip(*parts)
-        return cls(np.concatenate(keys), *([np.concatenate(column) for column in zip(*side)] for side in (labels, counts)))
+        labels, counts = ([np.concatenate(column) for column in zip(*side)] for side in (labels, counts))
+        return cls(np.concatenate(keys), labels, counts)
 
     def summed(self) -> Self:
         """One row per key, in the order of the keys."""
@@ -40,12 +45,15 @@ class Counts(NamedTuple):
     def blocks(self, shards: int) -> pa.RecordBatch:
         """Summed rows as one block per shard. The keys are left out, since the labels determine them.
 
-        Sorting a block by its first label and compressing each byte position of a column apart leaves a few bytes a row.
+        A block is sorted by its first label, of which the steps are kept. Compressing each byte position of a column
+        apart then leaves a few bytes a row.
         """
         rows = []
         for shard, first, end in _shard_ranges(self.keys, shards):
             order = first + np.argsort(self.labels[0][first:end])
-            rows.append((shard, end - first, [_planes(column[order]) for column in self.labels + self.counts]))
+            leading, *others = (column[order] for column in self.labels + self.counts)
+            steps = np.diff(leading, prepend=leading.dtype.type(0))
+            rows.append((shard, end - first, [_planes(column) for column in (steps, *others)]))
         kinds = (pa.int32(), pa.int32(), pa.list_(pa.list_(pa.binary())))
         columns = [pa.array([row[place] for row in rows], kind) for place, kind in enumerate(kinds)]
         return pa.record_batch(columns, ["shard", "size", "planes"])
@@ -60,52 +68,90 @@ def block_columns(size: int, planes: list[list[bytes]]) -> list[np.ndarray]:
         for place, part in enumerate(parts):
             digits[:, place] = np.frombuffer(pa.decompress(part, size, "zstd"), np.uint8)
         columns.append(digits.view(f"<u{width}")[:, 0])
-    return columns
+    return [narrowed(np.cumsum(columns[0], dtype=np.uint64)), *columns[1:]]
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def write_shard(folder: str, shard: int, keys: np.ndarray, columns: list[np.ndarray]) -> None:
-    """Store sorted keys and their columns as an Arrow file, which appears whole. A retry writes the same again."""
+def write_shard(
+    folder: str, shard: int, shards: int, keys: np.ndarray, columns: list[np.ndarray], kept_bits: int
+) -> None:
+    """Store distinct keys and their columns as an Arrow file, which appears whole. A retry writes the same again.
+
+    With 64 `kept_bits` no key is taken for another. With 32, about one look-up in 300 million is, at any table size.
+    """
+    slot_bits = (len(keys) // ROWS_PER_SLOT).bit_length()
+    order = np.argsort(keys * np.uint64(shards), kind="stable")
+    slots, remainders = _split(keys[order], shards, slot_bits, np.dtype(f"u{kept_bits // 8}"))
+    mixed = combined(scrambled(column.astype(np.uint64)) for column in columns)
+    _, examples, codes = np.unique(mixed, return_index=True, return_inverse=True)
+    directory = narrowed(bounds_of(np.bincount(slots, minlength=1 << slot_bits)))
+    arrays = {"directory": directory, "remainders": remainders, "codes": narrowed(codes[order])}
+    arrays |= {f"column{number}": column[examples] for number, column in enumerate(columns)}
+    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
-    batch = pa.record_batch([keys, *columns], ["key", *map(str, range(len(columns)))])
     draft = f"{path}/_{uuid.uuid4().hex}"
     with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
     files.move(draft, f"{path}/{shard}.arrow")
 
 
+class MappedShard:
+    """One shard, mapped into memory. Workers on one machine share its pages."""
+
+    def __init__(self, folder: str, shard: int):
+        batch = pa.ipc.open_file(pa.memory_map(f"{folder}/{shard}.arrow")).get_batch(0)
+        arrays = [column.values.to_numpy() for column in batch.columns]
+        self.directory, self.remainders, self.codes, *self.columns = arrays
+
+    def find(self, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are present, and their codes. All keys bisect their slots in step."""
+        if not len(self.codes):
+            return np.empty((2, 0), np.int64)
+        slots, wanted = _split(keys, shards, (len(self.directory) - 1).bit_length() - 1, self.remainders.dtype)
+        first, last = self.directory[slots].astype(np.int64), self.directory[slots + 1].astype(np.int64) - 1
+        at = np.minimum(first, last)
+        for bit in reversed(range(int((last - at).max()).bit_length())):
+            further = np.minimum(at + (1 << bit), last)
+            at = np.where(self.remainders[further] <= wanted, further, at)
+        present = np.flatnonzero((self.remainders[at] == wanted) & (first <= last))
+        return present, self.codes[at[present]]
+
+
 class MappedTable:
-    """The shards in a mounted folder. They are mapped when first needed, and workers on one machine share the pages."""
+    """The shards in a mounted folder, each mapped when it is first needed."""
 
     def __init__(self, folder: str, shards: int, width: int):
         self.folder, self.shards, self.width = folder, shards, width
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._mapped: dict[int, MappedShard] = {}
 
-    def arrays(self, shard: int) -> list[np.ndarray]:
-        """The keys and columns of a shard; nothing if it has no rows."""
-        if shard not in self._mapped:
-            batch = pa.ipc.open_file(pa.memory_map(f"{self.folder}/{shard}.arrow")).get_batch(0)
-            self._mapped[shard] = [column.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+    def shard(self, number: int) -> MappedShard:
+        if number not in self._mapped:
+            self._mapped[number] = MappedShard(self.folder, number)
+        return self._mapped[number]
 
     def look_up(self, keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The columns for the distinct keys, 0 for absent ones, and which of their rows belongs to each key."""
+        """The first `width` columns for the distinct keys, 0 for absent ones, and which row belongs to each key."""
         wanted, rows = np.unique(keys, return_inverse=True)
         found = [np.zeros(len(wanted), np.int64) for _ in range(self.width)]
-        for shard, first, end in _shard_ranges(wanted, self.shards):
-            stored, *columns = self.arrays(shard)
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, wanted[first:end]), len(stored) - 1)
-                present = stored[at] == wanted[first:end]
-                for target, column in zip(found, columns):
-                    target[first:end] = column[at] * present
+        for number, first, end in _shard_ranges(wanted, self.shards):
+            present, codes = self.shard(number).find(wanted[first:end], self.shards)
+            for target, column in zip(found, self.shard(number).columns):
+                target[first + present] = column[codes]
         return found, rows
 
 
+def _split(keys: np.ndarray, shards: int, slot_bits: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The leading bits of each key's place within its shard's range, and as many of the next as `kind` holds."""
+    places = keys * np.uint64(shards)
+    slots = places >> np.uint64(32) >> np.uint64(32 - slot_bits)
+    return slots.view(np.int64), (places << np.uint64(slot_bits) >> np.uint64(64 - 8 * kind.itemsize)).astype(kind)
+
+
 def _shard_ranges(sorted_keys: np.ndarray, shards: int) -> list[tuple[int, int, int]]:
     owners = (sorted_keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     return [(int(owners[first]), first, end) for first, end in pairwise([*run_starts(owners).tolist(), len(owners)])]

@@ -206,13 +206,13 @@ def _store_words(batches: Batches, folder: str, shards: int) -> Batches:
         (counts,) = words.counts
         ids = np.empty(len(counts), np.int64)
         ids[np.argsort(counts, kind="stable")[::-1]] = FIRST_WORD_ID + shard + shards * np.arange(len(counts))
-        write_shard(_table(folder, 0), shard, words.keys, [narrowed(ids), counts])
+        write_shard(_table(folder, 0), shard, shards, words.keys, [narrowed(ids), counts], kept_bits=64)
         yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
 
 def _store_grams(batches: Batches, folder: str, length: int, order: int, shards: int) -> Batches:
     for shard, grams in _owned_shards(batches, length, 1 if length == order else CONTEXT_WIDTH, _gram_keys):
-        write_shard(_table(folder, length), shard, grams.keys, grams.counts)
+        write_shard(_table(folder, length), shard, shards, grams.keys, grams.counts, kept_bits=32)
         if length > 1:
             yield from (part.summed().blocks(shards) for part in _shorter_grams(grams))
 
@@ -230,7 +230,8 @@ def _tally(batches: Batches, tables: list[str], shards: int) -> Batches:
     totals = np.zeros((len(tables), 6), np.int64)
     for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
         for row, table in zip(totals, tables):
-            counts = _mapped(table, shards, 1).arrays(shard)[1]
+            stored = _mapped(table, shards, 1).shard(shard)
+            counts = stored.columns[0][stored.codes]
             row += [int(counts.sum()), *np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)[1:]]
     yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
 
