@@ -6,7 +6,7 @@ each row has a short code for its counts, since few combinations of them occur.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -59,16 +59,18 @@ class Counts(NamedTuple):
         return pa.record_batch(columns, ["shard", "size", "planes"])
 
 
-def block_columns(size: int, planes: list[list[bytes]]) -> list[np.ndarray]:
-    """The labels and counts of one block."""
-    columns = []
-    for parts in planes:
-        width = 1 << (max(len(parts), 1) - 1).bit_length()
-        digits = np.zeros((size, width), np.uint8)
-        for place, part in enumerate(parts):
-            digits[:, place] = np.frombuffer(pa.decompress(part, size, "zstd"), np.uint8)
-        columns.append(digits.view(f"<u{width}")[:, 0])
-    return [narrowed(np.cumsum(columns[0], dtype=np.uint64)), *columns[1:]]
+class Layout(NamedTuple):
+    """How many label and count columns the rows of a table have, and how their keys follow from the labels."""
+
+    labels: int
+    counts: int
+    keys_of: Callable[[list[np.ndarray]], np.ndarray]
+
+    def unpacked(self, size: int, planes: list[list[bytes]]) -> Counts:
+        """The rows of one block."""
+        steps, *others = (_from_planes(size, parts) for parts in planes or [[]] * (self.labels + self.counts))
+        labels = [narrowed(np.cumsum(steps, dtype=np.uint64)), *others[: self.labels - 1]]
+        return Counts(self.keys_of(labels), labels, others[self.labels - 1 :])
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -161,3 +163,11 @@ def _planes(values: np.ndarray) -> list[bytes]:
     used = (int(values.max()).bit_length() + 7) // 8
     digits = values.astype(values.dtype.newbyteorder("<"), copy=False).view(np.uint8).reshape(len(values), -1)
     return [pa.compress(digits[:, place].tobytes(), "zstd", asbytes=True) for place in range(used)]
+
+
+def _from_planes(size: int, planes: list[bytes]) -> np.ndarray:
+    width = 1 << (max(len(planes), 1) - 1).bit_length()
+    digits = np.zeros((size, width), np.uint8)
+    for place, plane in enumerate(planes):
+        digits[:, place] = np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8)
+    return digits.view(f"<u{width}")[:, 0]

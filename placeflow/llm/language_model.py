@@ -9,8 +9,9 @@ pad the first contexts.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import urlparse
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, map_batches, owners_of, text_batches
 from placeflow.llm.frames import shuffle_partitions, texts_of
-from placeflow.llm.hash_arrays import BLOCKS, Counts, MappedTable, block_columns, narrowed, write_shard
+from placeflow.llm.hash_arrays import BLOCKS, Counts, Layout, MappedTable, narrowed, write_shard
 from placeflow.llm.words import combined, scrambled, split_words
 from placeflow.sources.files import Location
 
 GRAMS_PER_SHARD = 1_000_000
 BATCH_BYTES = 6 << 20
+# A task divides its counts into at most this many blocks, so that they stay large. More shards take further hops.
+FAN_OUT = 256
 END_HASH = 0
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 # The discounts of counts 1, 2 and 3 or more where a corpus is too small to estimate them.
@@ -36,6 +39,8 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # An n-gram that can be a context has its count, the total count after it, and how many followers have 1, 2 or more.
 CONTEXT_WIDTH = 5
 
+_WORDS = Layout(1, 1, lambda labels: labels[0].astype(np.uint64))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -56,26 +61,28 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, folder: str, order: int = 3, grams_per_shard: int = GRAMS_PER_SHARD
+    documents: DataFrame, folder: str, order: int = 3, grams_per_shard: int = GRAMS_PER_SHARD, fan_out: int = FAN_OUT
 ) -> LanguageModel:
     """Count all documents, repeated ones each time, into a new shared folder.
 
     An empty text is just its end mark. Without documents the model knows no word, and gives every token probability 1.
     """
     home = Location(documents.sparkSession, folder)
-    if order < 1 or home.exists():
-        raise ValueError("a model needs an order of 1 or more and a folder of its own")
+    if order < 1 or fan_out < 2 or home.exists():
+        raise ValueError("a model needs an order of 1 or more, a fan-out of 2 or more, and a folder of its own")
     texts, word_shards = texts_of(documents).select("text"), shuffle_partitions(documents)
-    word_blocks = _to_owners(map_batches(texts, _count_words, BLOCKS, shards=word_shards), word_shards)
+    word_blocks = map_batches(texts, _count_words, BLOCKS, ranges=min(word_shards, fan_out))
+    word_blocks = _to_owners(word_blocks, _WORDS, word_shards, fan_out)
     sizes = map_batches(word_blocks, _store_words, "tokens bigint, words bigint", folder=folder, shards=word_shards)
     tokens, vocabulary = sizes.groupBy().sum().first()
 
     shards = tokens // grams_per_shard + 1
-    words = _mounted(documents.sparkSession, _table(folder, 0))
-    blocks = map_batches(texts, _count_grams, BLOCKS, words=words, word_shards=word_shards, order=order, shards=shards)
+    words, ranges = _mounted(documents.sparkSession, _table(folder, 0)), min(shards, fan_out)
+    blocks = map_batches(texts, _count_grams, BLOCKS, words=words, word_shards=word_shards, order=order, ranges=ranges)
     for length in range(order, 0, -1):
-        settings = {"folder": folder, "length": length, "order": order, "shards": shards}
-        blocks = map_batches(_to_owners(blocks, shards), _store_grams, BLOCKS, **settings)
+        layout = Layout(length, 1 if length == order else CONTEXT_WIDTH, _gram_keys)
+        settings = {"folder": folder, "layout": layout, "shards": shards, "ranges": ranges}
+        blocks = map_batches(_to_owners(blocks, layout, shards, fan_out), _store_grams, BLOCKS, **settings)
     blocks.write.format("noop").mode("overwrite").save()
 
     tallies = _counts_of_counts(documents.sparkSession, folder, order, shards)
@@ -121,8 +128,16 @@ def _mapped(mounted: str, shards: int, width: int) -> MappedTable:
     return MappedTable(mounted if os.path.isabs(mounted) else SparkFiles.get(mounted), shards, width)
 
 
-def _to_owners(blocks: DataFrame, shards: int) -> DataFrame:
-    """Bring the blocks of each shard together. An empty block is added, so that even a shard without rows is stored."""
+def _to_owners(blocks: DataFrame, layout: Layout, shards: int, fan_out: int) -> DataFrame:
+    """Bring the blocks of each shard together, summing and dividing them ever more finely on the way.
+
+    An empty block is added, so that even a shard without rows is stored.
+    """
+    ranges = fan_out
+    while ranges < shards:
+        ranges = min(ranges * fan_out, shards)
+        gathered = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+        blocks = map_batches(gathered, _divide, BLOCKS, layout=layout, ranges=ranges)
     empty = blocks.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) shard", "0 size", "array() planes")
     return blocks.union(empty).repartition("shard").sortWithinPartitions("shard")
 
@@ -164,45 +179,56 @@ def _grams(ids: list[np.ndarray], counts: list[np.ndarray]) -> Counts:
     return Counts(_gram_keys(ids), ids, counts)
 
 
-def _count_words(batches: Batches, shards: int) -> Batches:
+def _count_words(batches: Batches, ranges: int) -> Batches:
     held = []
     for batch in text_batches(batches):
         hashes, counts = np.unique(_token_hashes(batch["text"])[0], return_counts=True)
         held.append(Counts(hashes, [hashes], [counts]))
         if sum(len(part.keys) for part in held) >= GRAMS_PER_SHARD:
-            yield Counts.joined(held).summed().blocks(shards)
+            yield Counts.joined(held).summed().blocks(ranges)
             held = []
     if held:
-        yield Counts.joined(held).summed().blocks(shards)
+        yield Counts.joined(held).summed().blocks(ranges)
 
 
-def _count_grams(batches: Batches, words: str, word_shards: int, order: int, shards: int) -> Batches:
+def _count_grams(batches: Batches, words: str, word_shards: int, order: int, ranges: int) -> Batches:
     vocabulary = _mapped(words, word_shards, 1)
     for batch in text_batches(batches, BATCH_BYTES):
         hashes, bounds = _token_hashes(batch["text"])
         (ids,), rows = vocabulary.look_up(hashes)
         padded, places = _padded(narrowed(ids)[rows], bounds, order)
         grams = _grams([padded[places - back] for back in reversed(range(order))], [np.ones(len(places), np.uint8)])
-        yield grams.summed().blocks(shards)
+        yield grams.summed().blocks(ranges)
 
 
-def _owned_shards(batches: Batches, labels: int, width: int, keys_of: Callable) -> Iterator[tuple[int, Counts]]:
-    """The summed rows of each shard. Sums are taken along the way, so memory follows the distinct rows."""
+def _partial_sums(batches: Batches, layout: Layout) -> Iterator[tuple[int, Counts]]:
+    """The blocks of each shard, summed in portions of bounded size."""
     blocks = (block for batch in batches for row in range(len(batch)) for block in batch.slice(row, 1).to_pylist())
     for shard, own in groupby(blocks, itemgetter("shard")):
-        held, waiting = [], 0
+        held, size = [], 0
         for block in own:
-            columns = block_columns(block["size"], block["planes"] or [[]] * (labels + width))
-            held.append(Counts(keys_of(columns[:labels]), columns[:labels], columns[labels:]))
-            waiting += block["size"]
-            if waiting > 2 * GRAMS_PER_SHARD:
-                held, waiting = [Counts.joined(held).summed()], 0
-        yield shard, Counts.joined(held).summed()
+            held.append(layout.unpacked(block["size"], block["planes"]))
+            size += block["size"]
+            if size > 2 * GRAMS_PER_SHARD:
+                yield shard, Counts.joined(held).summed()
+                held, size = [], 0
+        if held:
+            yield shard, Counts.joined(held).summed()
+
+
+def _divide(batches: Batches, layout: Layout, ranges: int) -> Batches:
+    for _, counts in _partial_sums(batches, layout):
+        yield counts.blocks(ranges)
+
+
+def _owned_shards(batches: Batches, layout: Layout) -> Iterator[tuple[int, Counts]]:
+    for shard, portions in groupby(_partial_sums(batches, layout), itemgetter(0)):
+        yield shard, reduce(lambda *both: Counts.joined(both).summed(), map(itemgetter(1), portions))
 
 
 def _store_words(batches: Batches, folder: str, shards: int) -> Batches:
     """Shards take turns in the numbering, each from its commonest word down, so common words get small ids."""
-    for shard, words in _owned_shards(batches, 1, 1, lambda labels: labels[0].astype(np.uint64)):
+    for shard, words in _owned_shards(batches, _WORDS):
         (counts,) = words.counts
         ids = np.empty(len(counts), np.int64)
         ids[np.argsort(counts, kind="stable")[::-1]] = FIRST_WORD_ID + shard + shards * np.arange(len(counts))
@@ -210,11 +236,11 @@ def _store_words(batches: Batches, folder: str, shards: int) -> Batches:
         yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
 
-def _store_grams(batches: Batches, folder: str, length: int, order: int, shards: int) -> Batches:
-    for shard, grams in _owned_shards(batches, length, 1 if length == order else CONTEXT_WIDTH, _gram_keys):
-        write_shard(_table(folder, length), shard, shards, grams.keys, grams.counts, kept_bits=32)
-        if length > 1:
-            yield from (part.summed().blocks(shards) for part in _shorter_grams(grams))
+def _store_grams(batches: Batches, folder: str, layout: Layout, shards: int, ranges: int) -> Batches:
+    for shard, grams in _owned_shards(batches, layout):
+        write_shard(_table(folder, layout.labels), shard, shards, grams.keys, grams.counts, kept_bits=32)
+        if layout.labels > 1:
+            yield from (part.summed().blocks(ranges) for part in _shorter_grams(grams))
 
 
 def _shorter_grams(grams: Counts) -> Iterator[Counts]:

@@ -54,11 +54,11 @@ def zipf_text(seed: int) -> str:
     return " ".join(f"{draw.choice('wW')}{int(draw.paretovariate(0.5))}" for _ in range(draw.randint(1, 120)))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_definition(spark, tmp_path, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 256), (3, 2), (4, 256)])
+def test_scores_equal_the_definition(spark, tmp_path, order, fan_out):
     training = [(number, zipf_text(number)) for number in range(150)] + odd_rows()
     rows = training + [(number, zipf_text(number) + " unseen") for number in range(200, 230)]
-    trained = train_language_model(documents(spark, training), str(tmp_path / "model"), order, grams_per_shard=6000)
+    trained = train_language_model(documents(spark, training), str(tmp_path / "model"), order, 6000, fan_out)
     model = load_language_model(spark, trained.folder)
     plain = PlainKneserNey([text for _, text in readable(training)], order)
     assert (model.tokens, model.vocabulary) == (plain.words.total(), len(plain.words))
