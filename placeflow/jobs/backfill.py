@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from placeflow.functions.clock import local_day
 from placeflow.jobs.concurrency import together
 from placeflow.operators.dedupe import first_per_key
-from placeflow.operators.skew import spread_join
+from placeflow.operators.reuse import materialize
+from placeflow.operators.skew import join_keys
 from placeflow.plans import crawls, waiting
 from placeflow.schemas import TIME
 from placeflow.sources import tables
@@ -101,6 +102,8 @@ def _finish_repair(warehouse: Warehouse) -> None:
         touched = waiting.event_changes(steps).select(day, "restaurant_id")
         (first_day,) = touched.agg(F.min("snapshot_date")).first()
         events = warehouse.table(tables.WAITING_EVENTS).read(since=first_day or date.max)
+        places = touched.select("restaurant_id").distinct()
+        events = join_keys(events, places, ["restaurant_id"], "semi", salt_by="measured_at")
         days = touched.distinct().join(waiting.waiting_daily(events), key, "left")
         return days.withColumn("withdrawn", F.isnull("waiting_event_count"))
 
@@ -129,10 +132,12 @@ def repair_place_history(warehouse: Warehouse, place_raw: DataFrame, run_no: int
 def _repair(table: Table, history: Callable[[DataFrame], DataFrame], place_raw: DataFrame, run_no: int) -> None:
     if not (new := arrivals(table, place_raw, F.col("update_time"))):
         return
-    concerned = spread_join(place_raw, new.rows.select("id").distinct(), ["id"], "semi", salt_by="record_id")
-    due = history(concerned).where(F.col("changed_at") >= new.first_day)
+    places = materialize(new.rows.select("id").distinct())
+    due = history(join_keys(place_raw, places, ["id"], "semi", salt_by="record_id"))
+    due = due.where(F.col("changed_at") >= new.first_day)
     (key,), crawl = table.spec.key, ["restaurant_id", "changed_at"]
     stored = table.read(since=new.first_day).select(*crawl, F.struct(*due.columns).alias("old"))
+    stored = join_keys(stored, places.toDF("restaurant_id"), ["restaurant_id"], "semi", salt_by="changed_at")
     compared = due.select(*crawl, F.struct(*due.columns).alias("new")).join(stored, crawl, "left")
     # The key is made from the value, so a corrected value withdraws the row under its former key.
     edits = F.array_compact(F.array("new", F.when(F.col("old")[key] != F.col("new")[key], F.col("old"))))

@@ -30,14 +30,14 @@ log = logging.getLogger(__name__)
 class Effort:
     """How thoroughly to fit.
 
-    Seeding makes `rounds` passes that each draw `oversampling` candidates per cluster, and keeps the best of `tries`
+    Seeding makes `draws` passes that each draw `oversampling` candidates per cluster, and keeps the best of `tries`
     ways to reduce them. Fitting ends once no more than the share `tolerance` of the places changes cluster in a pass;
     at 0, every centroid is exactly the mean of its cluster. After `max_passes` it ends with a warning.
     """
 
     tolerance: float = 0.0
     max_passes: int = 200
-    rounds: int = 3
+    draws: int = 3
     oversampling: int = 16
     tries: int = 12
 
@@ -89,7 +89,7 @@ def refit(points: DataFrame, model: ClusterModel, passes: int) -> Pass:
 def draw_candidates(points: DataFrame, scaler: Scaler, clusters: int, seed: int, effort: Effort) -> Groups:
     """Different points to start from, each weighted by the places nearest to it: more than `clusters`, if they exist.
 
-    In each round every place may be drawn, in proportion to its squared distance from the candidates so far.
+    In each pass every place may be drawn, in proportion to its squared distance from the candidates so far.
     """
     columns = ["flag", *scaler.scaled_names]
     steps = np.append(0, scaler.spread[scaler.flag_positions] ** -2.0)
@@ -99,10 +99,10 @@ def draw_candidates(points: DataFrame, scaler: Scaler, clusters: int, seed: int,
         return points.mapInArrow(partial(shipped(_nearest_candidate), chosen=chosen, steps=steps), schema)
 
     chosen = np.empty((0, len(columns)))
-    for round_no in count_from():
-        if round_no >= effort.rounds and len(chosen) > clusters:
+    for draw_no in count_from():
+        if draw_no >= effort.draws and len(chosen) > clusters:
             break
-        arrival = -F.log(uniform_draw(F.lit(seed), F.lit(round_no), F.col("id"))) / F.col("distance")
+        arrival = -F.log(uniform_draw(F.lit(seed), F.lit(draw_no), F.col("id"))) / F.col("distance")
         drawn = measured(chosen).where("distance > 0").orderBy(arrival, "id").select(*columns)
         if not (found := drawn.take(effort.oversampling * clusters)):
             break

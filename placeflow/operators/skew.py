@@ -14,6 +14,8 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 16
 WRITERS_PER_FOLDER = 16
+# So many keys take a few tens of megabytes as a hash table on each executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -65,6 +67,13 @@ def spread_join(
     return dealt.join(copied, [*on, "_share"], how).drop("_share")
 
 
+def join_keys(many: DataFrame, keys: DataFrame, on: list[str], how: str = "inner", *, salt_by: str) -> DataFrame:
+    """Join with a narrow frame that is cheap to count: by broadcast if it is short, and else like `spread_join`."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return many.join(F.broadcast(keys), on, how)
+    return spread_join(many, keys, on, how, salt_by=salt_by)
+
+
 def across_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a table of few files ahead of costly work per row. One with enough files is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from placeflow.functions.clock import DAY, instant, local_day, local_hour, micro
 from placeflow.functions.values import surrogate_key
 from placeflow.operators.reuse import materialize
 from placeflow.operators.sequence import Sequence, descending
-from placeflow.operators.skew import spread_join
+from placeflow.operators.skew import join_keys, spread_join
 from placeflow.plans.crawls import is_rated, settled_crawls
 from placeflow.schemas import TIME
 
@@ -53,8 +53,8 @@ def changed_steps(arrived: DataFrame, logged: DataFrame, newest: DataFrame) -> D
     their first arrival on, so `logged` need not reach further back. A place's length before that is noted beside its
     next logged reading, or else it is that of the place's `newest` one.
     """
-    firsts = arrived.groupBy("id").agg(F.min(TIME).alias("first"))
-    later = spread_join(logged, firsts, ["id"], salt_by=TIME, like=arrived).where(F.col(TIME) >= F.col("first"))
+    firsts = materialize(arrived.groupBy("id").agg(F.min(TIME).alias("first")))
+    later = join_keys(logged, firsts, ["id"], salt_by=TIME).where(F.col(TIME) >= F.col("first"))
     later = later.select(*logged.columns, F.col("reading_id").alias("old_id"), F.col("waiting").alias("old_waiting"))
     earlier = newest.join(firsts, "id").where(F.col(TIME) < F.col("first")).drop("first")
     both = later.unionByName(earlier.withColumn("is_earlier", F.lit(True)), allowMissingColumns=True)

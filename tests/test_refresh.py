@@ -35,6 +35,7 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
+    frame,
     given_tables,
     rows_of,
     run_sql,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from placeflow.operators import skew
 from placeflow.operators.sequence import Sequence
 from placeflow.operators.skew import spread_join
 from tests.support import assert_same_rows
@@ -77,3 +78,13 @@ def test_spread_join_equals_the_plain_join(spark, lopsided, many_tasks, how):
 def test_spread_join_deals_out_the_heavy_key(spark, lopsided, many_tasks):
     labels = spark.range(-1, 200).selectExpr("id as key", "id as label")
     assert _busiest_task(spread_join(lopsided, labels, ["key"], "left", salt_by="time"), "label") < 0.5
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(101, True), (100, False)])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, lopsided, many_tasks, monkeypatch, capsys, limit, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    keys = spark.range(-1, 100).toDF("key")
+    joined = skew.join_keys(lopsided, keys, ["key"], "semi", salt_by="time")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(joined, lopsided.join(keys, "key", "semi"))
