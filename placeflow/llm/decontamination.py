@@ -3,6 +3,9 @@
 A seed hashes the words under the 1s of a mask and ignores those under its 0s, so it survives substitutions there.
 Training seeds are joined with benchmark seeds, and each hit is verified on the words around it. A Bloom filter of the
 benchmark's seeds keeps nearly all training seeds out of the join; it has no false negatives.
+
+A seed that very many items share, such as one from a prompt template, would pair every hit with each of them. There
+the windows around it are hashed under all full-length masks instead, whose equality is proof enough.
 """
 
 from dataclasses import dataclass
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, column_matrix, map_batches, matrix_column, text_batches
 from placeflow.llm.frames import broadcast_if_few, texts_of
-from placeflow.llm.words import Words, combined, split_words
+from placeflow.llm.words import Words, combined, scrambled, split_words
 from placeflow.operators.reuse import materialize
-from placeflow.operators.skew import spread_join
+from placeflow.operators.skew import join_keys, spread_join
 
 # Letters in lower case, digits and all bytes beyond ASCII make up words. Everything else separates them.
 WITHOUT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -27,6 +30,7 @@ FILTER_BITS_PER_SEED = 256
 # The filter never exceeds 64 MB. For a larger benchmark it lets more seeds through to the join.
 MAX_FILTER_CELLS = 1 << 23
 MAX_BROADCAST_SEEDS = 200_000
+MAX_CONTEXTS_PER_SEED = 256
 
 _SEEDS = "doc_id bigint, n_words int, position int, seed bigint, around array<int>"
 
@@ -65,6 +69,14 @@ class Overlap:
         """How many words before a seed a window around it can begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def full_masks(self) -> list[str]:
+        """One mask for each way in which a window, or a shorter item, can match."""
+        places = range(self.window)
+        gaps = combinations(places, self.substitutions)
+        tolerant = ["".join("0" if place in gap else "1" for place in places) for gap in gaps]
+        return tolerant + ["1" * length for length in places[self.window - self.lead :]]
+
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """(`doc_id`, `item_id`, `start`, `end`): the words of a document, counted from 0, around each verified hit.
@@ -80,11 +92,13 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
         .agg(F.min("doc_id").alias("item_id"))
     )
     seeds = materialize(map_batches(texts_of(documents), _seeds, _SEEDS, overlap=overlap, wanted=_bloom_filter(known)))
-    if known.count() <= MAX_BROADCAST_SEEDS:
-        hits = seeds.join(F.broadcast(known), "seed")
-    else:
-        hits = spread_join(seeds, known, ["seed"], salt_by="doc_id")
-    return map_batches(hits, _verify, "doc_id bigint, item_id bigint, start int, end int", overlap=overlap)
+    crowded = known.groupBy("seed").count().where(F.col("count") > MAX_CONTEXTS_PER_SEED).select("seed")
+    if crowded.isEmpty():
+        return _verified(seeds, known, overlap)
+    crowded = materialize(crowded)
+    rare, common = (join_keys(known, crowded, ["seed"], how, salt_by="item_id") for how in ("anti", "semi"))
+    hits = join_keys(seeds, crowded, ["seed"], "semi", salt_by="doc_id")
+    return _verified(seeds, rare, overlap).union(_by_whole_windows(hits, common, overlap))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -110,6 +124,27 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, overlap: Ov
     )
 
 
+def _verified(seeds: DataFrame, known: DataFrame, overlap: Overlap) -> DataFrame:
+    schema = "doc_id bigint, item_id bigint, start int, end int"
+    return map_batches(_hits(seeds, known), _verify, schema, overlap=overlap)
+
+
+def _by_whole_windows(seeds: DataFrame, known: DataFrame, overlap: Overlap) -> DataFrame:
+    """The same overlaps as verifying finds, from a join in which each hash has one row of the benchmark."""
+    schema = "doc_id bigint, seed bigint, start int, end int"
+    items = known.selectExpr("item_id as doc_id", "0 as position", "item_around as around", "needed")
+    windows = map_batches(items, _window_seeds, schema, overlap=overlap, wanted=None)
+    windows = materialize(windows.groupBy("seed").agg(F.min("doc_id").alias("item_id")))
+    ours = materialize(map_batches(seeds, _window_seeds, schema, overlap=overlap, wanted=_bloom_filter(windows)))
+    return _hits(ours, windows).select("doc_id", "item_id", "start", "end")
+
+
+def _hits(seeds: DataFrame, known: DataFrame) -> DataFrame:
+    if known.count() <= MAX_BROADCAST_SEEDS:
+        return seeds.join(F.broadcast(known), "seed")
+    return spread_join(seeds, known, ["seed"], salt_by="doc_id")
+
+
 def _words_covered(sorted_stretches: Column) -> Column:
     def add(so_far: Column, stretch: Column) -> Column:
         end = F.greatest(so_far["end"], stretch["end"])
@@ -120,7 +155,7 @@ def _words_covered(sorted_stretches: Column) -> Column:
 
 
 def _bloom_filter(known: DataFrame) -> Broadcast:
-    """64-bit cells in which each seed sets two bits. Spark merges the cells, so no seed reaches the driver."""
+    """64-bit cells in which each seed sets two bits. Spark merges the cells, so no seed is collected."""
     size = min(known.count() * FILTER_BITS_PER_SEED // 64 + 1, MAX_FILTER_CELLS)
     marks = map_batches(known.select("seed"), _filter_marks, "cell bigint, bits bigint", size=size)
     merged = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
@@ -138,6 +173,14 @@ def _cell_and_bits(seeds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return ((seeds >> 32) & 0xFFFFFFFF) * size >> 32, 1 << (seeds & 63) | 1 << (seeds >> 6 & 63)
 
 
+def _passing(seeds: np.ndarray, wanted: Broadcast | None) -> np.ndarray:
+    """The places of the seeds that the filter lets through; without one, all."""
+    if wanted is None:
+        return np.arange(len(seeds))
+    cells, bits = _cell_and_bits(seeds, len(wanted.value))
+    return np.flatnonzero(wanted.value[cells] & bits == bits)
+
+
 def _normal_words(texts: pa.Array) -> Words:
     try:
         lowered = pc.utf8_lower(texts.cast(pa.string()))
@@ -154,10 +197,7 @@ def _seeds(batches: Batches, overlap: Overlap, wanted: Broadcast | None) -> Batc
         for number, mask in enumerate(overlap.masks):
             cared_words = (padded[shift : shift + len(words.hashes)] for shift in _cared(mask))
             seeds = combined(cared_words, number).view(np.int64)
-            starts = np.arange(len(seeds))
-            if wanted is not None:
-                cells, bits = _cell_and_bits(seeds, len(wanted.value))
-                starts = starts[wanted.value[cells] & bits == bits]
+            starts = _passing(seeds, wanted)
             rows = np.searchsorted(words.bounds, starts, "right") - 1
             fits = starts + len(mask) <= words.bounds[rows + 1]
             starts, rows = starts[fits], rows[fits]
@@ -175,6 +215,27 @@ def _seeds(batches: Batches, overlap: Overlap, wanted: Broadcast | None) -> Batc
             )
 
 
+def _window_seeds(batches: Batches, overlap: Overlap, wanted: Broadcast | None) -> Batches:
+    """Each distinct window around the seeds under every full mask. An item has only windows of its `needed` length."""
+    for batch in filter(len, batches):
+        around = column_matrix(batch["around"], overlap.lead + overlap.window)
+        rows, begins = np.divmod(np.arange(len(batch) * (overlap.lead + 1)), overlap.lead + 1)
+        starts = batch["position"].to_numpy()[rows] - overlap.lead + begins
+        windows = around[rows[:, None], begins[:, None] + np.arange(overlap.window)]
+        _, distinct = np.unique(np.column_stack([batch["doc_id"].take(rows), starts, windows]), True, axis=0)
+        rows, starts, words = rows[distinct], starts[distinct], scrambled(windows[distinct].T.astype(np.uint64))
+        present = np.logical_and.accumulate(words != 0).sum(axis=0)
+        for number, mask in enumerate(overlap.full_masks):
+            fits = present >= len(mask)
+            if "needed" in batch.column_names:
+                fits &= batch["needed"].to_numpy()[rows] == len(mask)
+            seeds = combined(words[_cared(mask)], number).view(np.int64)
+            chosen = np.flatnonzero(fits)[_passing(seeds[fits], wanted)]
+            start = starts[chosen].astype(np.int32)
+            columns = [batch["doc_id"].take(rows[chosen]), seeds[chosen], start, start + len(mask)]
+            yield pa.record_batch(columns, ["doc_id", "seed", "start", "end"])
+
+
 def _verify(batches: Batches, overlap: Overlap) -> Batches:
     width, begins = overlap.lead + overlap.window, np.arange(overlap.lead + 1)
     for batch in batches:

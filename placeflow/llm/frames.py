@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeflow.operators.skew import MAX_BROADCAST_KEYS
 from placeflow.sources.inputs import input_path
 
-# Up to this many ids, a few tens of megabytes as a hash table, are sent to every executor. More are shuffled.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
@@ -19,7 +17,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text)
 
 
-def broadcast_if_few(stored: DataFrame, limit: int = MAX_BROADCAST_IDS) -> DataFrame:
+def broadcast_if_few(stored: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Count a frame that is cheap to read, and mark it for broadcast only if it is within the limit."""
     return F.broadcast(stored) if stored.count() <= limit else stored
 

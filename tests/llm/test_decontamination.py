@@ -29,8 +29,9 @@ def brute_force(text: str) -> tuple[int, list[int]]:
     return len(covered), sorted(found)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
-def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("broadcast_limit, crowd_limit", [(0, 256), (100_000, 256), (100_000, 0)])
+def test_overlaps_equal_brute_force(spark, monkeypatch, broadcast_limit, crowd_limit):
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS_PER_SEED", crowd_limit)
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SEEDS", broadcast_limit)
     draw, (short, long, tiny) = random.Random(0), (text for _, text in ITEMS[:3])
     passages = [
@@ -53,6 +54,20 @@ def test_case_and_punctuation_hide_nothing_and_documents_are_not_joined(spark):
     assert [doc_id for doc_id, row in found.items() if row["contaminated"]] == [3]
 
 
+def test_a_template_of_many_items_is_not_paired_with_each_of_them(spark, monkeypatch):
+    pairs, hits = [], decontamination._hits
+
+    def counting(*sides):
+        pairs.append(hits(*sides).count())
+        return hits(*sides)
+
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    items = [(number, f"{prose(0, 9)} {prose(number, 12)}") for number in range(1, 301)]
+    rows = [(number, f"{prose(0, 9)} w x y z") for number in range(200)] + [(200, items[41][1])]
+    assert values(report(spark, rows, items).where("contaminated"), "doc_id", "overlap_words") == [(200, 21)]
+    assert sum(pairs) < 2000
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     found = report(spark, [(1, prose(1, 50))], [])
     assert values(found, "contaminated", "overlap_words", "item_ids") == [(False, 0, [])]
