@@ -27,6 +27,14 @@ SEQUENCE_TOKENS, END_ID, TOKENIZER = 2048, 0, "word_bpe_49k.json"
 CAPTURED_AT = datetime(2025, 2, 17, 3, tzinfo=UTC)
 SURROGATE_KEY_SETTING = "spark.placeflow.surrogates.secret"
 
+# The result of `exact_copies`, stated for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def is_held_out(folds: int) -> Column:
     """Whether a document is kept out of training, so that a model can be judged on it."""
