@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from placeflow.sources.files import OwnLocation
+
 MAX_DAYS = 100_000
 
+_made_on_the_way: ContextVar[list[OwnLocation] | None] = ContextVar("made_on_the_way", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`. Only a local session may do without that setting."""
@@ -20,7 +25,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="placeflow-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/placeflow-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared.rstrip('/')}/placeflow-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_on_the_way.get()) is not None:
+        made.append(OwnLocation(spark, path))
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keep_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and then remove the scratch folders that it has made on the way."""
+    made, scope = [], copy_context()
+    scope.run(_made_on_the_way.set, made)
+    try:
+        return materialize(scope.run(build))
+    finally:
+        for folder in made:
+            folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the actions inside the block. Blocks lost with an executor are recomputed."""

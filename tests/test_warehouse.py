@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from placeflow.operators.reuse import collect_small, scratch_folder
+from placeflow.operators.reuse import collect_small, keep_only, materialize, scratch_folder
+from placeflow.sources.files import Location
 from placeflow.sources.leases import RunInProgress
 from placeflow.sources.warehouse import TableSpec, Warehouse
 from tests.support import Stopped, values
@@ -145,6 +146,18 @@ def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one():
         scratch_folder(cluster({}), "x")
 
 
+def test_only_the_steps_made_on_the_way_to_a_result_are_removed(spark):
+    given, files = materialize(spark.range(3)), []
+
+    def doubled():
+        step = materialize(given.selectExpr("2 * id as id"))
+        files.extend(step.inputFiles())
+        return step
+
+    assert values(keep_only(doubled), "id") == [(0,), (2,), (4,)] and given.count() == 3
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_collecting_more_than_the_bound_is_an_error(spark):
     assert len(collect_small(spark.range(3), 3, "the range")) == 3
     with pytest.raises(ValueError, match="the range has more than 3 rows"):
