@@ -17,7 +17,7 @@ from placeflow.llm.near_dedup import near_duplicates
 from placeflow.llm.packing import pack_pieces
 from placeflow.llm.quality import THRESHOLD, document_statistics, fit_quality_model, quality_score
 from placeflow.llm.queries import SEQUENCE_TOKENS, training_labels, training_pieces
-from placeflow.operators.reuse import materialize
+from placeflow.operators.reuse import keep_only, materialize
 from placeflow.session import build_session
 
 
@@ -30,21 +30,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep the one with the largest id, and of a repeated row only one."""
-    verdicts = exact_duplicates(docs).where("group_size > 1").groupBy("doc_id").agg(F.count_if("kept").alias("rows"))
-    affected = materialize(verdicts.where("rows != 1"))
+
+    def rows_kept() -> DataFrame:
+        copies = exact_duplicates(docs).where("group_size > 1")
+        return copies.groupBy("doc_id").agg(F.count_if("kept").alias("rows")).where("rows != 1")
+
+    affected = keep_only(rows_kept)
     single, repeated = without_ids(docs, affected.select("doc_id")), affected.where("rows > 1").select("doc_id")
     return single if repeated.isEmpty() else single.union(only_ids(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the smallest id. Texts without words and repeats of a kept row stay."""
-    return without_ids(docs, materialize(near_duplicates(docs).where("not kept").select("doc_id")))
+    return without_ids(docs, keep_only(lambda: near_duplicates(docs).where("not kept").select("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of the documents that hold a passage of the benchmark."""
-    overlaps = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, materialize(overlaps.select("doc_id").distinct()))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return without_ids(docs, keep_only(lambda: benchmark_overlaps(docs, benchmark).select("doc_id").distinct()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
