@@ -27,10 +27,10 @@ def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, **se
     return rows.mapInArrow(for_workers(partial(work, **settings)), schema)
 
 
-def text_batches(batches: Batches, max_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches down to `max_bytes` of their column `text`. A longer text gets a batch to itself."""
+def text_batches(batches: Batches, max_bytes: int = BATCH_BYTES, column: str = "text") -> Batches:
+    """Cut batches down to `max_bytes` of a column. A longer value gets a batch to itself."""
     for batch in batches:
-        offsets = bounds_of(pc.binary_length(batch["text"]).to_numpy())
+        offsets = bounds_of(pc.binary_length(batch[column]).to_numpy())
         first = 0
         while first < len(batch):
             end = max(first + 1, np.searchsorted(offsets, offsets[first] + max_bytes, "right") - 1)

@@ -1,12 +1,12 @@
 """Groups of near copies, from banded MinHash buckets and star-shaped candidate edges.
 
 Documents with equal shingle sets become one node. The members of a bucket are compared with one centre, not with each
-other, and every edge is confirmed on the full sets. One star can miss a link between two other members, so a bucket
-stays open while its members lie in different components, and gets further centres until none can be missing. Two exact
-bounds close most of them at once, such as those that only a shared passage holds together:
+other, and every edge is confirmed on the full sets.
 
-- Two sets whose sizes differ too much cannot be similar.
-- Shingles that occur in no other component cannot be part of the overlap with another component.
+One star can miss a link between two other members. So where a bucket still spans several components, its members are
+searched exactly, by prefix filtering (Xiao et al., 2008): two similar sets share one of their rarest shingles, and how
+many shingles follow that one bounds their overlap. Those shingles form new buckets, which get further stars until no
+link can be missing. Sets that only a common passage holds together drop out there without being compared.
 """
 
 from itertools import count
@@ -14,14 +14,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, map_batches, matrix_column, text_batches
 from placeflow.llm.frames import broadcast_if_few, only_ids, texts_of
 from placeflow.llm.minhash import MinHash
 from placeflow.operators.components import connected_components
-from placeflow.operators.dedupe import top_per_key
+from placeflow.operators.dedupe import first_per_key, top_per_key
 from placeflow.operators.reuse import materialize
 from placeflow.operators.skew import spread_join
 
@@ -48,8 +48,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, minhash: MinHash =
         .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
     )
     members = materialize(_shared_buckets(nodes))
-    candidates = only_ids(texts_of(documents), members.select("node").distinct())
-    sets = materialize(map_batches(candidates, _full_sets, "node bigint, shingles binary", minhash=minhash))
+    sets = _full_sets(documents, materialize(members.select("node").distinct()), minhash)
     classes = _in_components(nodes.select("digest", "node"), _components(members, sets, percent))
     labelled = spread_join(sketches.drop("buckets"), classes, ["digest"], "left", salt_by="doc_id")
     component = F.coalesce("component", "doc_id")
@@ -68,6 +67,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return spread_join(members, shared.hint("shuffle_hash"), ["bucket"], "left_semi", salt_by="node")
 
 
+def _full_sets(documents: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """(`node`, `shingles`), once for each of the nodes even if its row is repeated."""
+    texts = only_ids(texts_of(documents), nodes)
+    sets = materialize(map_batches(texts, _packed_sets, "node bigint, shingles binary", minhash=minhash))
+    return sets if sets.count() == nodes.count() else materialize(first_per_key(sets, ["node"], ["shingles"]))
+
+
 def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(`node`, `root`) for every node that is linked to a smaller one."""
     # The smallest set is the best centre: sets that are similar through a shared passage are all similar to it.
@@ -76,10 +82,10 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     edges = spokes.where(100 * F.col("first.size") >= percent * F.col("size")).selectExpr("first.node centre", "node")
     links = _confirmed(edges, sets, percent)
     roots = connected_components(links, links.count())
-    members = _still_open(spokes.select("bucket", "node", "size"), roots)
+    members = _still_open(spokes.selectExpr("bucket", "node", "size", f"size * 100 div {percent} as reach"), roots)
+    if not members.isEmpty():
+        members = _still_open(_prefix_buckets(_sets_of(sets, members, "node"), percent), roots)
     for round_no in count(1):
-        if not members.isEmpty():
-            members = _still_open(_within_reach(members, sets, percent), roots)
         if members.isEmpty():
             return roots
         edges, members = _more_stars(members, min(CENTRE_GROWTH**round_no, MAX_CENTRES_PER_ROUND))
@@ -96,47 +102,50 @@ def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the `largest` of those and the `least` set size."""
-    members = materialize(_in_components(members, roots).hint("rebalance"))
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("size"))
+    """The members that might yet link with another component in their bucket, with the bucket's `largest` component.
+
+    A member's `reach` is the size of the largest set to which it can be linked through that bucket.
+    """
+    members = materialize(_in_components(members, roots))
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("nodes"), F.min("size").alias("least"), F.max("reach").alias("farthest")
+    )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("components"),
         F.max(F.struct("nodes", "component"))["component"].alias("largest"),
-        F.min("size").alias("least"),
+        F.min("least").alias("least"),
+        F.max("farthest").alias("farthest"),
     )
-    return materialize(_by_bucket(members, buckets.where("components > 1").drop("components")))
-
+    placed = spread_join(members, buckets.where("components > 1"), ["bucket"], salt_by="node")
+    return materialize(placed.where("reach >= least and size <= farthest").select(*members.columns, "largest"))
 
-def _by_bucket(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    return spread_join(members, buckets, ["bucket"], salt_by="node")
 
-
-def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add `reach`, the size of the largest set in another component to which a node could still be similar.
-
-    A member that cannot even reach the smallest set of its bucket leaves it.
-    """
-    open_sets = sets.join(broadcast_if_few(members.select("node", "component").distinct()), "node")
-    shingles = materialize(map_batches(open_sets, _single_shingles, "node bigint, component bigint, shingle bigint"))
-    spans = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
-    crossing = spread_join(shingles, spans.where("crosses"), ["shingle"], "left_semi", salt_by="node")
-    overlaps = crossing.groupBy("node").agg(F.count("*").alias("overlap"))
-    reach = F.floor(F.col("overlap") * (100 + percent) / percent) - F.col("size")
-    bounded = members.join(overlaps, "node").withColumn("reach", reach)
-    return bounded.where("reach >= least").select("bucket", "node", "size", "reach")
+def _prefix_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """A membership for each shingle that could be the rarest one which its set has in common with a similar set."""
+    shingles = materialize(map_batches(sets, _single_shingles, "node bigint, size bigint, bucket bigint"))
+    shared = shingles.groupBy("bucket").count().where("count > 1")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    ranked = spread_join(shingles, shared, ["bucket"], salt_by="node")
+    ranked = ranked.withColumn("overlap", F.row_number().over(commonest_first))
+    prefixes = ranked.where(f"100L * overlap >= {percent} * size")
+    return prefixes.selectExpr("bucket", "node", "size", f"overlap * {100 + percent}L div {percent} - size as reach")
 
 
 def _more_stars(members: DataFrame, centres_per_bucket: int) -> tuple[DataFrame, DataFrame]:
     """The edges around new centres, and the members other than those centres.
 
-    Every pair across components has an end outside the bucket's largest component, so only those ends become centres.
+    Every pair across components has an end outside the bucket's largest component, so those ends become centres. So
+    does one member inside it, which often takes in all of them at once.
     """
+    sided = members.withColumn("outside", F.col("component") != F.col("largest"))
     most_typical = [F.desc(F.col("reach") / F.col("size")), "node"]
-    centres = top_per_key(members.where("component != largest"), ["bucket"], most_typical, centres_per_bucket)
-    pairs = _by_bucket(members, centres.select("bucket", F.struct("node", "component", "size", "reach").alias("other")))
+    centres = top_per_key(sided, ["bucket", "outside"], most_typical, centres_per_bucket, "place")
+    centres = centres.where("outside or place = 1")
+    others = centres.select("bucket", F.struct("node", "component", "size", "reach").alias("other"))
+    pairs = spread_join(members, others, ["bucket"], salt_by="node")
     possible = pairs.where("component != other.component and size <= other.reach and other.size <= reach")
-    others = members.join(centres, ["bucket", "node"], "left_anti")
-    return possible.selectExpr("other.node centre", "node"), others.select("bucket", "node", "size")
+    rest = members.join(centres, ["bucket", "node"], "left_anti")
+    return possible.selectExpr("other.node centre", "node"), rest.select("bucket", "node", "size", "reach")
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,11 +153,17 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     edges = materialize(edges.distinct())
     if edges.isEmpty():
         return edges
-    centres = sets.toDF("centre", "centre_shingles")
-    pairs = spread_join(edges.join(sets, "node"), centres, ["centre"], salt_by="node", like=edges)
+    centres = _sets_of(sets, edges, "centre").toDF("centre", "centre_shingles")
+    spokes = edges.join(_sets_of(sets, edges, "node"), "node")
+    pairs = spread_join(spokes, centres, ["centre"], salt_by="node", like=edges)
     return materialize(map_batches(pairs, _similar_pairs, "centre bigint, node bigint", percent=percent))
 
 
+def _sets_of(sets: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The sets of the nodes in a column, chosen before any set is shuffled if those are few."""
+    return sets.join(broadcast_if_few(stored.select(F.col(column).alias("node")).distinct()), "node", "left_semi")
+
+
 def _sketch(batches: Batches, minhash: MinHash) -> Batches:
     for batch in text_batches(batches):
         sets = list(minhash.shingle_sets(batch["text"]))
@@ -166,19 +181,19 @@ def _sketch(batches: Batches, minhash: MinHash) -> Batches:
         )
 
 
-def _full_sets(batches: Batches, minhash: MinHash) -> Batches:
+def _packed_sets(batches: Batches, minhash: MinHash) -> Batches:
     for batch in text_batches(batches):
         packed = [shingles.tobytes() for shingles in minhash.shingle_sets(batch["text"])]
         yield pa.record_batch({"node": batch["doc_id"], "shingles": packed})
 
 
 def _single_shingles(batches: Batches) -> Batches:
-    renamed = (batch.rename_columns({"shingles": "text"}) for batch in batches)
-    for batch in text_batches(renamed):
-        packed = batch["text"].to_pylist()
-        owners = np.repeat(np.arange(len(batch)), [len(shingles) // 8 for shingles in packed])
-        shingles = pa.array(np.frombuffer(b"".join(packed), np.int64))
-        yield batch.select(["node", "component"]).take(owners).append_column("shingle", shingles)
+    for batch in text_batches(batches, column="shingles"):
+        packed = batch["shingles"].to_pylist()
+        sizes = np.array([len(shingles) // 8 for shingles in packed])
+        shingles = np.frombuffer(b"".join(packed), np.int64)
+        columns = [np.repeat(batch["node"], sizes), np.repeat(sizes, sizes), shingles]
+        yield pa.record_batch(columns, ["node", "size", "bucket"])
 
 
 def _similar_pairs(batches: Batches, percent: int) -> Batches:
