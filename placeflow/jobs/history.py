@@ -7,7 +7,7 @@ with `backfill` instead.
 
 import logging
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,7 @@ def update_history(
         lambda: update_name_history(warehouse, place_raw, run_no, full_refresh),
     )
     sizes = _sizes(warehouse, full_refresh).withColumn("run_no", F.lit(run_no))
-    warehouse.table(HISTORY_RUNS).upsert(sizes, unique=True)
+    warehouse.table(HISTORY_RUNS).amend(sizes)
 
 
 def update_waiting_events(warehouse: Warehouse, readings: DataFrame, full_refresh: bool = False) -> int:
@@ -121,7 +121,8 @@ def _extend(table: Table, history: Callable, place_raw: DataFrame, run_no: int,
         log.warning("%s is empty and so has no high-water mark; fill it with a full refresh", table.spec.name)
         return 0
     newer = place_raw.where(F.col("update_time") > mark)
-    return _reported(table, table.upsert(history(newer).withColumn("written_in", F.lit(run_no)), unique=True))
+    rows = history(newer).withColumn("written_in", F.lit(run_no))
+    return _reported(table, table.upsert(rows, unique=True, since=mark + timedelta(days=1)))
 
 
 def _sizes(warehouse: Warehouse, afresh: bool) -> DataFrame:

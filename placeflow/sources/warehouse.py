@@ -138,15 +138,19 @@ class Table:
                 self._write(base, combine(self._resolved(replaced), batch), replaced, marks)
         return sum(touched.values())
 
-    def upsert(self, batch: DataFrame, *, unique: bool = False) -> int:
+    def upsert(self, batch: DataFrame, *, unique: bool = False, since: date | None = None) -> int:
         """Insert the batch's rows, each in place of any stored row with the same key.
 
-        Of a key that is repeated in the batch, the row that comes last wins. `unique` promises that none is.
+        Of a key that is repeated in the batch, the row that comes last wins. `unique` promises that none is, and
+        `since` that no row lies before that day.
         """
         rows = conform(batch, self.spec.schema)
         if not unique:
             numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
             rows = first_per_key(numbered, list(self.spec.key), [F.desc("row_no")]).drop("row_no")
+        base = self.snapshot()
+        if not _since(base.folders, since):
+            return self._write(base, rows, [], None, unless_empty=True)
         return self.merge(rows, lambda stored, new: self._without_keys(stored, new).union(new))
 
     def _without_keys(self, stored: DataFrame, others: DataFrame) -> DataFrame:
