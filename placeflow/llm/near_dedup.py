@@ -25,10 +25,10 @@ from placeflow.operators.dedupe import first_per_key, top_per_key
 from placeflow.operators.reuse import materialize
 from placeflow.operators.skew import spread_join
 
-# An open bucket gets this many new centres in its first round, and that many times more in each further one.
+# An open bucket gets this many new centres in its first pass, and that many times more in each further one.
 CENTRE_GROWTH = 16
-# Beyond this, Spark would no longer pick a bucket's centres in the map tasks. More rounds take care of the rest.
-MAX_CENTRES_PER_ROUND = 1000
+# Beyond this, Spark would no longer pick a bucket's centres in the map tasks. More passes take care of the rest.
+MAX_CENTRES_PER_PASS = 1000
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75, minhash: MinHash = MinHash()) -> DataFrame:
@@ -85,10 +85,10 @@ def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = _still_open(spokes.selectExpr("bucket", "node", "size", f"size * 100 div {percent} as reach"), roots)
     if not members.isEmpty():
         members = _still_open(_prefix_buckets(_sets_of(sets, members, "node"), percent), roots)
-    for round_no in count(1):
+    for pass_no in count(1):
         if members.isEmpty():
             return roots
-        edges, members = _more_stars(members, min(CENTRE_GROWTH**round_no, MAX_CENTRES_PER_ROUND))
+        edges, members = _more_stars(members, min(CENTRE_GROWTH**pass_no, MAX_CENTRES_PER_PASS))
         links = _confirmed(edges, sets, percent)
         if not links.isEmpty():
             links = links.union(roots)
