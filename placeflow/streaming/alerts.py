@@ -35,11 +35,16 @@ def failure_counts(warehouse: Warehouse, task_runs: DataFrame, lateness: timedel
     return stream.outputMode("update")
 
 
-def failed_run_tasks(warehouse: Warehouse, job_runs: DataFrame, task_runs: DataFrame) -> DataStreamWriter:
-    """Append an alert for each failed task of a failed run, as soon as both have arrived."""
-    shares = F.explode(F.sequence(F.lit(0), F.lit(TASK_SHARES - 1)))
+def failed_run_tasks(
+    warehouse: Warehouse, job_runs: DataFrame, task_runs: DataFrame, task_shares: int = TASK_SHARES
+) -> DataStreamWriter:
+    """Append an alert for each failed task of a failed run, as soon as both have arrived.
+
+    Raise `task_shares` before the stream's first start if a single run can fail with very many tasks.
+    """
+    shares = F.explode(F.sequence(F.lit(0), F.lit(task_shares - 1)))
     runs = failed(job_runs).select("run_id", "dag_id", "logical_date", shares.alias("share"))
-    share = F.pmod(F.hash("task_run_id"), F.lit(TASK_SHARES))
+    share = F.pmod(F.hash("task_run_id"), F.lit(task_shares))
     tasks = failed(task_runs).select("task_run_id", "run_id", "task_id", "start_date", share.alias("share"))
     alerts = tasks.join(runs, ["run_id", "share"]).select(
         "task_run_id",
