@@ -3,10 +3,12 @@
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -27,6 +29,16 @@ def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, **se
     return rows.mapInArrow(for_workers(partial(work, **settings)), schema)
 
 
+def as_uri(absolute: str) -> str:
+    """A path with its scheme, as Spark writes it, with the characters escaped that a URI does not allow."""
+    return quote(absolute, safe=":/@")
+
+
+def open_store(absolute: str) -> tuple[FileSystem, str]:
+    """The file system through which workers reach a shared path, and the path within it."""
+    return FileSystem.from_uri(as_uri(absolute))
+
+
 def text_batches(batches: Batches, max_bytes: int = BATCH_BYTES, column: str = "text") -> Batches:
     """Cut batches down to `max_bytes` of a column. A longer value gets a batch to itself."""
     for batch in batches:

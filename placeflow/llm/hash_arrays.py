@@ -12,9 +12,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
-from placeflow.llm.batches import bounds_of, run_starts
+from placeflow.llm.batches import bounds_of, open_store, run_starts
 from placeflow.llm.words import combined, scrambled
 
 BLOCKS = "shard int, size int, planes array<array<binary>>"
@@ -94,7 +93,7 @@ def write_shard(
     arrays |= {f"column{number}": column[examples] for number, column in enumerate(columns)}
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
 
-    files, path = FileSystem.from_uri(folder)
+    files, path = open_store(folder)
     files.create_dir(path)
     draft = f"{path}/_{uuid.uuid4().hex}"
     with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:

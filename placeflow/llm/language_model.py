@@ -9,12 +9,12 @@ pad the first contexts.
 """
 
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.batches import Batches, map_batches, owners_of, text_batches
+from placeflow.llm.batches import Batches, as_uri, map_batches, owners_of, text_batches
 from placeflow.llm.frames import shuffle_partitions, texts_of
 from placeflow.llm.hash_arrays import BLOCKS, Counts, Layout, MappedTable, narrowed, write_shard
 from placeflow.llm.words import combined, scrambled, split_words
@@ -32,6 +32,8 @@ GRAMS_PER_SHARD = 1_000_000
 BATCH_BYTES = 6 << 20
 # A task divides its counts into at most this many blocks, so that they stay large. More shards take further hops.
 FAN_OUT = 256
+# Paths that start like this lie on a mount that all executors share.
+MOUNTED = "file:"
 END_HASH = 0
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 # The discounts of counts 1, 2 and 3 or more where a corpus is too small to estimate them.
@@ -44,9 +46,13 @@ _WORDS = Layout(1, 1, lambda labels: labels[0].astype(np.uint64))
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where a model's arrays are, and its few global numbers. Lists go by order, from unigrams up."""
+    """Where a model's arrays are, and its few global numbers.
+
+    `tables` names the subfolder of the words, and then those of the n-grams. Like `discounts`, they go by length.
+    """
 
     folder: str
+    tables: list[str]
     tokens: int
     vocabulary: int
     word_shards: int
@@ -67,35 +73,38 @@ def train_language_model(
 
     An empty text is just its end mark. Without documents the model knows no word, and gives every token probability 1.
     """
-    home = Location(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    home, names = Location(spark, folder), [f"{length}-{uuid.uuid4().hex}" for length in range(order + 1)]
     if order < 1 or fan_out < 2 or home.exists():
         raise ValueError("a model needs an order of 1 or more, a fan-out of 2 or more, and a folder of its own")
+    tables = [(home / name).absolute for name in names]
     texts, word_shards = texts_of(documents).select("text"), shuffle_partitions(documents)
     word_blocks = map_batches(texts, _count_words, BLOCKS, ranges=min(word_shards, fan_out))
     word_blocks = _to_owners(word_blocks, _WORDS, word_shards, fan_out)
-    sizes = map_batches(word_blocks, _store_words, "tokens bigint, words bigint", folder=folder, shards=word_shards)
+    sizes = map_batches(word_blocks, _store_words, "tokens bigint, words bigint", table=tables[0], shards=word_shards)
     tokens, vocabulary = sizes.groupBy().sum().first()
 
     shards = tokens // grams_per_shard + 1
-    words, ranges = _mounted(documents.sparkSession, _table(folder, 0)), min(shards, fan_out)
+    words, ranges = _mounted(spark, tables[0]), min(shards, fan_out)
     blocks = map_batches(texts, _count_grams, BLOCKS, words=words, word_shards=word_shards, order=order, ranges=ranges)
     for length in range(order, 0, -1):
         layout = Layout(length, 1 if length == order else CONTEXT_WIDTH, _gram_keys)
-        settings = {"folder": folder, "layout": layout, "shards": shards, "ranges": ranges}
+        settings = {"table": tables[length], "layout": layout, "shards": shards, "ranges": ranges}
         blocks = map_batches(_to_owners(blocks, layout, shards, fan_out), _store_grams, BLOCKS, **settings)
     blocks.write.format("noop").mode("overwrite").save()
 
-    tallies = _counts_of_counts(documents.sparkSession, folder, order, shards)
+    tallies = _counts_of_counts(spark, tables[1:], shards)
     discounts = [_discounts(tally[1:5]) for tally in tallies]
     total, ones, twos, *more = tallies[0]
     reserve = float(np.dot(discounts[0], [ones, twos, sum(more)]))
-    model = LanguageModel(folder, tokens, vocabulary, word_shards, shards, discounts, total, reserve)
+    model = LanguageModel(home.absolute, names, tokens, vocabulary, word_shards, shards, discounts, total, reserve)
     (home / "model.json").create_record(asdict(model))
     return model
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    return LanguageModel(**(Location(spark, folder) / "model.json").read_record())
+    home = Location(spark, folder)
+    return LanguageModel(**(home / "model.json").read_record() | {"folder": home.absolute})
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -104,23 +113,17 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's log10 probability of the text, in which all unknown words share one place in the vocabulary.
     `base_score` is that of an add-one unigram model, for comparison.
     """
-    tables = [_mounted(documents.sparkSession, _table(model.folder, length)) for length in range(model.order + 1)]
+    tables = [_mounted(documents.sparkSession, f"{model.folder}/{name}") for name in model.tables]
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     scores = map_batches(texts_of(documents), _score, schema, model=model, tables=tables)
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
-def _table(folder: str, length: int) -> str:
-    """The folder of the n-grams of one length, or of the words for length 0. Its last part is unique to the model."""
-    return f"{folder}/{folder.rstrip('/').rpartition('/')[2]}-{length}"
-
-
 def _mounted(spark: SparkSession, folder: str) -> str:
     """A mounted folder's own path. A folder in any other store is fetched once per executor, and goes by its name."""
-    address = urlparse(folder)
-    if address.scheme in ("", "file"):
-        return address.path
-    spark.sparkContext.addFile(folder, recursive=True)
+    if folder.startswith(MOUNTED):
+        return folder.removeprefix(MOUNTED)
+    spark.sparkContext.addFile(as_uri(folder), recursive=True)
     return folder.rpartition("/")[2]
 
 
@@ -142,12 +145,12 @@ def _to_owners(blocks: DataFrame, layout: Layout, shards: int, fan_out: int) ->
     return blocks.union(empty).repartition("shard").sortWithinPartitions("shard")
 
 
-def _counts_of_counts(spark: SparkSession, folder: str, order: int, shards: int) -> list[list[int]]:
+def _counts_of_counts(spark: SparkSession, tables: list[str], shards: int) -> list[list[int]]:
     """For each order, its total count and how many n-grams have a count of 1, 2, 3, 4 and more."""
-    tables = [_mounted(spark, _table(folder, length)) for length in range(1, order + 1)]
+    tables = [_mounted(spark, table) for table in tables]
     parts = map_batches(spark.range(shards), _tally, "cell bigint, total bigint", tables=tables, shards=shards)
     totals = [total for _, total in sorted(parts.groupBy("cell").sum("total").collect())]
-    return np.reshape(totals, (order, -1)).tolist()
+    return np.reshape(totals, (len(tables), -1)).tolist()
 
 
 def _discounts(having: list[int]) -> list[float]:
@@ -226,19 +229,19 @@ def _owned_shards(batches: Batches, layout: Layout) -> Iterator[tuple[int, Count
         yield shard, reduce(lambda *both: Counts.joined(both).summed(), map(itemgetter(1), portions))
 
 
-def _store_words(batches: Batches, folder: str, shards: int) -> Batches:
+def _store_words(batches: Batches, table: str, shards: int) -> Batches:
     """Shards take turns in the numbering, each from its commonest word down, so common words get small ids."""
     for shard, words in _owned_shards(batches, _WORDS):
         (counts,) = words.counts
         ids = np.empty(len(counts), np.int64)
         ids[np.argsort(counts, kind="stable")[::-1]] = FIRST_WORD_ID + shard + shards * np.arange(len(counts))
-        write_shard(_table(folder, 0), shard, shards, words.keys, [narrowed(ids), counts], kept_bits=64)
+        write_shard(table, shard, shards, words.keys, [narrowed(ids), counts], kept_bits=64)
         yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
 
-def _store_grams(batches: Batches, folder: str, layout: Layout, shards: int, ranges: int) -> Batches:
+def _store_grams(batches: Batches, table: str, layout: Layout, shards: int, ranges: int) -> Batches:
     for shard, grams in _owned_shards(batches, layout):
-        write_shard(_table(folder, layout.labels), shard, shards, grams.keys, grams.counts, kept_bits=32)
+        write_shard(table, shard, shards, grams.keys, grams.counts, kept_bits=32)
         if layout.labels > 1:
             yield from (part.summed().blocks(ranges) for part in _shorter_grams(grams))
 

@@ -15,14 +15,14 @@ from datetime import UTC, datetime
 from itertools import chain, count
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.batches import Batches, map_batches
+from placeflow.llm.batches import Batches, map_batches, open_store
 from placeflow.llm.frames import broadcast_if_few
 from placeflow.operators.reuse import materialize
 from placeflow.operators.skew import spread_join
+from placeflow.sources.files import Location
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
@@ -89,6 +89,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     Each attempt of a task writes under names of its own, and the result lists only those of attempts that Spark
     accepted; so read that list rather than the folder if executors may have been lost.
     """
+    folder = Location(chunks.sparkSession, folder).absolute
     settings = {"folder": folder, "archive_bytes": archive_bytes, "level": level}
     return materialize(map_batches(chunks.select(_WRITTEN), _write, "path string, records bigint", **settings))
 
@@ -171,7 +172,7 @@ def _write(batches: Batches, folder: str, archive_bytes: int, level: int) -> Bat
     slices = (batch.slice(first, 16) for batch in batches for first in range(0, len(batch), 16))
     chunks = (chunk for rows in slices for chunk in rows.to_pylist())
     for opening in chunks:
-        files, home = FileSystem.from_uri(folder)
+        files, home = open_store(folder)
         files.create_dir(home)
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{home}/_{name}", compression=None, buffer_size=BATCH_BYTES) as archive:
@@ -199,7 +200,7 @@ def _write_record(archive: pa.NativeFile, first: dict, following: Iterator[dict]
 
 def _read(batches: Batches, chunk_bytes: int) -> Batches:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        files, name = FileSystem.from_uri(path)
+        files, name = open_store(path)
         with files.open_input_stream(name) as unpacked:
             held, size = [], 0
             for chunk in _chunks_in(io.BufferedReader(unpacked, 1 << 16), chunk_bytes):

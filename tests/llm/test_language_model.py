@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from placeflow.llm import language_model
 from placeflow.llm.language_model import FALLBACK_DISCOUNTS, load_language_model, score_documents, train_language_model
 from placeflow.llm.queries import language_scores
 from tests.llm.corpus import by_id, documents, odd_rows, readable, words_of
@@ -84,6 +85,14 @@ def test_a_model_of_nothing_knows_no_word(spark, tmp_path):
         train_language_model(documents(spark, []), model.folder)
 
 
+def test_a_model_in_a_store_without_a_mount_is_fetched_and_scores_the_same(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(number, zipf_text(number)) for number in range(20)])
+    model = train_language_model(docs, str(tmp_path / "a model"), order=2)
+    mounted = values(score_documents(docs, model), "doc_id", "score")
+    monkeypatch.setattr(language_model, "MOUNTED", "nothing:")
+    assert values(score_documents(docs, model), "doc_id", "score") == mounted
+
+
 def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark):
     held_out = language_scores(spark, given_tables("sf0.01")).where("held_out")
     assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]
