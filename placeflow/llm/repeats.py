@@ -73,16 +73,24 @@ def _per_document(rows: DataFrame, *fields: str) -> DataFrame:
 
 
 def _contested_segments(texts: DataFrame, length: int, windows_per_block: int) -> DataFrame:
-    """The segments that could hold a repeat. `part` is 0 unless their key is dealt over several blocks."""
+    """The segments that could hold a repeat. `part` is 0 unless their key is dealt over several blocks.
+
+    Segments are computed twice, which is cheaper than storing all of them.
+    """
     schema = "doc_id bigint, start int, windows int, key bigint, periodic boolean"
-    segments = materialize(map_batches(texts, _segments, schema, length=length))
-    keys = segments.groupBy("key").agg(
-        F.sum(F.col("periodic").cast("int") + 1).alias("anchors"),
-        F.ceil(F.sum("windows") / windows_per_block).alias("parts"),
-    )
-    shared = keys.where("anchors > 1").select("key", "parts").hint("shuffle_hash")
+    segments = map_batches(texts, _segments, schema, length=length)
+    # Even a segment of one window brings the bytes of a whole one into its block.
+    load = F.sum(F.col("windows") + length // 4)
+    anchors = F.sum(F.col("periodic").cast("int") + 1)
+    keys = segments.groupBy("key").agg(anchors.alias("anchors"), F.ceil(load / windows_per_block).alias("parts"))
+    shared = materialize(keys.where("anchors > 1"))
+    # About one row per contested segment, which shows the heavy keys without another pass over the texts.
+    outline = shared.selectExpr("*", "explode(sequence(1, parts))")
+    outline = outline.selectExpr("key", "explode(sequence(1, anchors div parts))")
+    parts = shared.select("key", "parts").hint("shuffle_hash")
+    joined = spread_join(segments.drop("periodic"), parts, ["key"], salt_by="doc_id", like=outline)
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", "start"), "parts") + 1).otherwise(0)
-    return spread_join(segments.drop("periodic"), shared, ["key"], salt_by="doc_id").withColumn("part", part)
+    return joined.withColumn("part", part)
 
 
 def _across_blocks(findings: DataFrame, keep_first: bool) -> DataFrame:
