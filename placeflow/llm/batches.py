@@ -26,7 +26,18 @@ def for_workers[Work: Callable](work: Work) -> Work:
 
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, **settings) -> DataFrame:
     """Apply `work(batches, **settings)` to each partition."""
-    return rows.mapInArrow(for_workers(partial(work, **settings)), schema)
+    return rows.mapInArrow(for_workers(partial(_run_task, partial(work, **settings))), schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _run_task(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    yield from work(batches)
+    release_memory()
 
 
 def as_uri(absolute: str) -> str:

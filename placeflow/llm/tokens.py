@@ -1,6 +1,6 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
-from collections.abc import Iterator
+import os
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from placeflow.llm.batches import Batches, bounds_of, map_batches, text_batches
+from placeflow.llm.batches import Batches, map_batches, text_batches
 from placeflow.llm.frames import texts_of
 
 ID_BYTES = 4
-BATCH_BYTES = 4 << 20
-MAX_CACHED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+BATCH_BYTES = 2 << 20
+CACHE_BYTES = 32 << 20
+WORDS_PER_CALL = 256
+SEPARATOR = "~"
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
+) -> DataFrame:
     """(`doc_id`, `piece`, `start`, `length`, `ids`), with the ids as little-endian unsigned 32-bit integers.
 
     A document is its token ids, without added special tokens, and then `end_id`; so an empty text has one id. Only a
@@ -45,32 +48,47 @@ class _Encoder:
     """Turns texts into their packed ids."""
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._separator = np.frombuffer(self._packed(SEPARATOR), "<u4")
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def whole(self, texts: pa.Array) -> Iterator[bytes]:
-        for text in texts.to_pylist():
-            yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        return list(map(self._packed, texts.to_pylist()))
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         coded = pc.dictionary_encode(split.flatten())
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[first : first + WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in words], pa.large_binary()).take(coded.indices)
+        ids = self._of_words(coded.dictionary.cast(self._words.type)).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        bounds = bounds_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))) * ID_BYTES
-        self._known.update(zip(words, (packed[first:end] for first, end in pairwise(bounds.tolist()))))
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those seen before are kept in two flat arrays, a fraction of a dict's size."""
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        wanted, rows = pc.index_in(self._words, words), np.full(len(words), -1)
+        rows[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        encoded = (pa.array(self._each(call.to_numpy(zero_copy_only=False)), self._ids.type) for call in calls)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        return self._ids.take(rows)
+
+    def _each(self, words: np.ndarray) -> list[bytes]:
+        """Encode the words as one text with separators between them, or one by one if those prove ambiguous."""
+        packed = self._packed(f" {SEPARATOR} ".join(words))
+        cuts = np.flatnonzero(np.frombuffer(packed, "<u4") == self._separator[0]) * ID_BYTES
+        if len(self._separator) != 1 or len(cuts) != len(words) - 1:
+            return list(map(self._packed, words))
+        return [packed[cut + ID_BYTES : end] for cut, end in pairwise([-ID_BYTES, *cuts.tolist(), len(packed)])]
+
+    def _packed(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
 
 
 def _pieces(batches: Batches, definition: Broadcast, capacity: int, end_id: int, by_word: bool) -> Batches:
