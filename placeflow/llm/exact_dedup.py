@@ -97,7 +97,8 @@ class HashIndex:
 
         folder = self._home.new_child("buckets-")
         arrivals = _as_entries(texts, keys).unionByName(stored).withColumn("bucket", directory.bucket_of("key"))
-        _merged_by_owners(arrivals).write.partitionBy("bucket").parquet(folder.path)
+        owners = max(1, len(set(directory.slots) - (set(self.directory.slots) - touched)))
+        _merged_by_owners(arrivals, owners).write.partitionBy("bucket").parquet(folder.path)
         folders = {bucket: name for bucket, name in self._folders.items() if bucket not in touched}
         folders |= {int(name.removeprefix("bucket=")): folder.name for name in folder.names()}
         self._versions.add(self._version + 1, {"slots": directory.slots, "folders": folders})
@@ -141,9 +142,9 @@ def _merged(entries: DataFrame, *columns: str) -> DataFrame:
     return entries.groupBy(*columns).agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
-def _merged_by_owners(arrivals: DataFrame) -> DataFrame:
+def _merged_by_owners(arrivals: DataFrame, owners: int) -> DataFrame:
     """The only shuffle of the texts: grouping and chaining both reuse the division by bucket."""
-    groups = _merged(arrivals.repartition("bucket"), "bucket", "key", "text")
+    groups = _merged(arrivals.repartitionById(owners, "bucket"), "bucket", "key", "text")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text")) - 1
     return groups.withColumns({"chain": chain, "text_sha256": F.sha2("text", 256)})
 
