@@ -132,7 +132,7 @@ def _mapped(mounted: str, shards: int, width: int) -> MappedTable:
 
 
 def _to_owners(blocks: DataFrame, layout: Layout, shards: int, fan_out: int) -> DataFrame:
-    """Bring the blocks of each shard together, summing and dividing them ever more finely on the way.
+    """Bring the blocks of each shard to a task of its own, summing and dividing them ever more finely on the way.
 
     An empty block is added, so that even a shard without rows is stored.
     """
@@ -142,7 +142,7 @@ def _to_owners(blocks: DataFrame, layout: Layout, shards: int, fan_out: int) ->
         gathered = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
         blocks = map_batches(gathered, _divide, BLOCKS, layout=layout, ranges=ranges)
     empty = blocks.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) shard", "0 size", "array() planes")
-    return blocks.union(empty).repartition("shard").sortWithinPartitions("shard")
+    return blocks.union(empty).repartitionById(shards, "shard")
 
 
 def _counts_of_counts(spark: SparkSession, tables: list[str], shards: int) -> list[list[int]]:
