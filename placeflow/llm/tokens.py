@@ -1,8 +1,11 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
+import json
 import os
-from itertools import pairwise
+import struct
+from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +20,48 @@ from placeflow.llm.frames import texts_of
 
 ID_BYTES = 4
 BATCH_BYTES = 2 << 20
-CACHE_BYTES = 32 << 20
-WORDS_PER_CALL = 256
-SEPARATOR = "~"
-
+CACHE_BYTES = 24 << 20
+
+# The steps of a tokenizer that lower-cases, drops white space and encodes runs of letters and of other signs apart.
+WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# To such a tokenizer, a word of these letters followed by these marks is just those two runs.
+LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = "!#$%&*,.:;?|"
+
+_NO_IDS = pa.scalar(b"", pa.large_binary())
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
 
-def token_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
-) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """(`doc_id`, `piece`, `start`, `length`, `ids`), with the ids as little-endian unsigned 32-bit integers.
 
     A document is its token ids, without added special tokens, and then `end_id`; so an empty text has one id. Only a
     document of more than `capacity` ids is cut, into full pieces and a rest. The tokenizer's JSON file needs to exist
     only where this function is called.
-
-    Set `by_word` if the tokenizer drops white space and never merges across it. The ids are then the same, but each
-    task encodes a word only once.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    kind = WordEncoder if WordEncoder.suits(definition) else TextEncoder
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(texts, _pieces, schema, definition=definition, capacity=capacity, end_id=end_id, by_word=by_word)
+    return map_batches(texts, _pieces, schema, kind=kind, definition=shared, capacity=capacity, end_id=end_id)
 
 
-class _Encoder:
-    """Turns texts into their packed ids."""
+class TextEncoder:
+    """Turns texts into their packed ids with any tokenizer."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -53,51 +69,79 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = np.frombuffer(self._packed(SEPARATOR), "<u4")
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def whole(self, texts: pa.Array) -> list[bytes]:
-        return list(map(self._packed, texts.to_pylist()))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return list(map(self._of_text, texts.to_pylist()))
+
+    def _of_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return _packed(encoding.ids)
+
+
+class WordEncoder(TextEncoder):
+    """The same ids many times faster, for a tokenizer with the WORD_STEPS: each distinct word is encoded once."""
 
-    def by_word(self, texts: pa.Array) -> list[bytes]:
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        split, self._model = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model
+        self._byte_symbols = {ord(letter): split(letter)[0][0] for letter in LETTERS}
+        self._runs, self._other_words = _Cache(), _Cache()
+
+    @staticmethod
+    def suits(definition: str) -> bool:
+        parts = json.loads(definition)
+        normalizer, splitter = parts["normalizer"] or {}, parts["pre_tokenizer"] or {}
+        steps = normalizer.get("normalizers", []) + splitter.get("pretokenizers", [])
+        added = (token["content"] for token in parts["added_tokens"])
+        return steps == WORD_STEPS and all(token.split() == [token] and token.strip(LETTERS + MARKS) for token in added)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         coded = pc.dictionary_encode(split.flatten())
-        ids = self._of_words(coded.dictionary.cast(self._words.type)).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+        ids = self._of_words(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), _NO_IDS).to_pylist()
 
     def _of_words(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Those seen before are kept in two flat arrays, a fraction of a dict's size."""
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        wanted, rows = pc.index_in(self._words, words), np.full(len(words), -1)
+        letters, marks = pc.utf8_rtrim(words, MARKS), pc.utf8_ltrim(words, LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        runs = pa.concat_arrays([pc.if_else(is_plain, run, "") for run in (pc.utf8_lower(letters), marks)])
+        runs = self._runs.ids_of(runs, self._of_run)
+        others = self._other_words.ids_of(pc.if_else(is_plain, "", words), self._of_text)
+        return pc.binary_join_element_wise(runs[: len(words)], runs[len(words) :], others, _NO_IDS)
+
+    def _of_run(self, run: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(run.translate(self._byte_symbols))])
+
+
+class _Cache:
+    """The ids of the strings seen so far, in two flat arrays that take a fraction of a dict's memory."""
+
+    def __init__(self):
+        self._strings, self._ids = pa.array([], pa.large_string()), pa.array([], _NO_IDS.type)
+
+    def ids_of(self, strings: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        if self._strings.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._strings, self._ids = self._strings[:0], self._ids[:0]
+        coded = pc.dictionary_encode(strings.cast(self._strings.type))
+        wanted, rows = pc.index_in(self._strings, coded.dictionary), np.full(len(coded.dictionary), -1)
         rows[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
-        encoded = (pa.array(self._each(call.to_numpy(zero_copy_only=False)), self._ids.type) for call in calls)
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(rows)
-
-    def _each(self, words: np.ndarray) -> list[bytes]:
-        """Encode the words as one text with separators between them, or one by one if those prove ambiguous."""
-        packed = self._packed(f" {SEPARATOR} ".join(words))
-        cuts = np.flatnonzero(np.frombuffer(packed, "<u4") == self._separator[0]) * ID_BYTES
-        if len(self._separator) != 1 or len(cuts) != len(words) - 1:
-            return list(map(self._packed, words))
-        return [packed[cut + ID_BYTES : end] for cut, end in pairwise([-ID_BYTES, *cuts.tolist(), len(packed)])]
-
-    def _packed(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._strings) + np.arange(len(new))
+        ids = pa.array(map(encode, new.to_numpy(zero_copy_only=False)), self._ids.type)
+        self._strings, self._ids = pa.concat_arrays([self._strings, new]), pa.concat_arrays([self._ids, ids])
+        return self._ids.take(rows[coded.indices])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _pieces(batches: Batches, definition: Broadcast, capacity: int, end_id: int, by_word: bool) -> Batches:
-    encoder, ending = None, end_id.to_bytes(ID_BYTES, "little")
+def _pieces(batches: Batches, kind: type[TextEncoder], definition: Broadcast, capacity: int, end_id: int) -> Batches:
+    encoder, ending = None, _packed([end_id])
     for batch in text_batches(batches, BATCH_BYTES):
-        encoder = encoder or _Encoder(definition.value)
-        encoded = encoder.by_word(batch["text"]) if by_word else encoder.whole(batch["text"])
+        encoder = encoder or kind(definition.value)
         rows = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids += ending
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]

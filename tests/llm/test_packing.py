@@ -3,13 +3,16 @@ import random
 from collections import defaultdict
 from functools import cache
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from placeflow.llm import tokens
 from placeflow.llm.bin_completion import best_fit, complete_bins, fewest_bins_possible
 from placeflow.llm.packing import pack_pieces
 from placeflow.llm.tokens import token_pieces
@@ -57,6 +60,17 @@ def test_a_search_cut_short_is_whole_and_no_worse_than_best_fit(steps):
     assert len(bins) <= len(best_fit(lengths, 2048))
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
+    definition = Path(folder_from("TOKENIZER_DIR"), "word_bpe_49k.json").read_text("utf-8")
+    by_word, whole, draw = tokens.WordEncoder(definition), tokens.TextEncoder(definition), random.Random(0)
+    signs = [*map(chr, range(0x140)), *tokens.LETTERS * 9, *tokens.MARKS * 20, *" " * 400]
+    signs += ["\u0301", "'s", "<|endoftext|>"]
+    for _ in range(20):
+        texts = pa.array(["".join(draw.choices(signs, k=draw.randrange(400))) for _ in range(20)])
+        assert by_word.encode(texts) == whole.encode(texts)
+
+
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_are_the_tokenizers_own_ids(spark, name, by_word):
     file = os.path.join(folder_from("TOKENIZER_DIR"), name)
@@ -68,7 +82,8 @@ def test_pieces_are_the_tokenizers_own_ids(spark, name, by_word):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 7], "<u4")
         parts = [ids[start : start + 64] for start in range(0, len(ids), 64)]
         expected += [(doc_id, piece, 64 * piece, len(part), part.tobytes()) for piece, part in enumerate(parts)]
-    pieces = token_pieces(documents(spark, rows), file, 64, 7, by_word)
+    pieces = token_pieces(documents(spark, rows), file, 64, 7)
+    assert tokens.WordEncoder.suits(Path(file).read_text("utf-8")) == by_word
     assert values(pieces, "doc_id", "piece", "start", "length", "ids") == sorted(expected)
 
 
