@@ -24,7 +24,8 @@ from placeflow.session import build_session
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Unless labels of both kinds apply to them, all stay."""
     docs = docs.where(F.col("doc_id").isNotNull())
-    model = fit_quality_model(document_statistics(docs), training_labels(spark, sf_dir))
+    # Storing the statistics keeps measuring and summing in different tasks, so each needs only one Python worker.
+    model = fit_quality_model(materialize(document_statistics(docs)), training_labels(spark, sf_dir))
     return docs.where(quality_score(F.col("text"), model) >= THRESHOLD) if model.discriminates else docs
 
 
