@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from placeflow.llm.batches import bounds_of, for_workers, owners_of
 from placeflow.llm.bin_completion import complete_bins
@@ -29,14 +30,15 @@ def pack_pieces(
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-pieces.count() // pieces_per_group))
-    first_sequence = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)), 32)
-    unplaced = pieces.withColumns({"sequence_id": first_sequence, "offset": F.lit(0).cast("bigint")})
+    group_no = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int")
+    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
 
     def place(group: pa.Table) -> pa.Table:
         return _placed(group, capacity, max(LEAST_STEPS, steps_per_piece * len(group)))
 
-    grouped = unplaced.repartition(groups, "sequence_id").groupBy("sequence_id")
-    return grouped.applyInArrow(for_workers(place), unplaced.schema)
+    # Until its pieces are placed, `sequence_id` holds the number of a group.
+    grouped = pieces.withColumn("sequence_id", group_no).repartitionById(groups, "sequence_id").groupBy("sequence_id")
+    return grouped.applyInArrow(for_workers(place), schema)
 
 
 def _placed(group: pa.Table, capacity: int, steps: int) -> pa.Table:
@@ -48,6 +50,6 @@ def _placed(group: pa.Table, capacity: int, steps: int) -> pa.Table:
     slot_of_row = np.empty(len(group), np.int64)
     rows_by_length = np.lexsort((group["piece"].to_numpy(), group["doc_id"].to_numpy(), lengths))
     slot_of_row[rows_by_length] = np.argsort(slots, kind="stable")
-    placed = group.drop_columns(["sequence_id", "offset"])
-    placed = placed.append_column("sequence_id", pa.array(group["sequence_id"].to_numpy() + sequences[slot_of_row]))
+    sequence_ids = (group["sequence_id"][0].as_py() << 32) + sequences[slot_of_row]
+    placed = group.drop_columns("sequence_id").append_column("sequence_id", pa.array(sequence_ids))
     return placed.append_column("offset", pa.array(offsets[slot_of_row]))
