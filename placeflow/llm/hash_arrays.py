@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from placeflow.llm.batches import bounds_of, open_store, run_starts
-from placeflow.llm.words import combined, scrambled
+from placeflow.llm.words import combined
 
 BLOCKS = "shard int, size int, planes array<array<binary>>"
 ROWS_PER_SLOT = 16
@@ -35,10 +35,9 @@ class Counts(NamedTuple):
 
     def summed(self) -> Self:
         """One row per key, in the order of the keys."""
-        order = np.argsort(self.keys)
-        firsts = run_starts(self.keys[order])
+        order, firsts = _sorted_runs(self.keys)
         chosen = order[firsts]
-        counts = [narrowed(np.add.reduceat(column[order], firsts, dtype=np.uint64)) for column in self.counts]
+        counts = [_run_sums(column, order, firsts) for column in self.counts]
         return type(self)(self.keys[chosen], [column[chosen] for column in self.labels], counts)
 
     def blocks(self, shards: int) -> pa.RecordBatch:
@@ -86,8 +85,8 @@ def write_shard(
     slot_bits = (len(keys) // ROWS_PER_SLOT).bit_length()
     order = np.argsort(keys * np.uint64(shards), kind="stable")
     slots, remainders = _split(keys[order], shards, slot_bits, np.dtype(f"u{kept_bits // 8}"))
-    mixed = combined(scrambled(column.astype(np.uint64)) for column in columns)
-    _, examples, codes = np.unique(mixed, return_index=True, return_inverse=True)
+    mixed = combined(column.astype(np.uint64) for column in columns)
+    examples, codes = _distinct(mixed)
     directory = narrowed(bounds_of(np.bincount(slots, minlength=1 << slot_bits)))
     arrays = {"directory": directory, "remainders": remainders, "codes": narrowed(codes[order])}
     arrays |= {f"column{number}": column[examples] for number, column in enumerate(columns)}
@@ -137,7 +136,8 @@ class MappedTable:
 
     def look_up(self, keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """The first `width` columns for the distinct keys, 0 for absent ones, and which row belongs to each key."""
-        wanted, rows = np.unique(keys, return_inverse=True)
+        examples, rows = _distinct(keys)
+        wanted = keys[examples]
         found = [np.zeros(len(wanted), np.int64) for _ in range(self.width)]
         for number, first, end in _shard_ranges(wanted, self.shards):
             present, codes = self.shard(number).find(wanted[first:end], self.shards)
@@ -146,6 +146,37 @@ class MappedTable:
         return found, rows
 
 
+def _sorted_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the hashes, and where each run of equal ones starts in it.
+
+    Sorting values is several times faster than sorting indexes, so each index rides in the low bits of its hash. The
+    rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, run_starts(ordered)
+
+
+def _run_sums(column: np.ndarray, order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    if not column.any():
+        return np.zeros(len(firsts), np.uint8)
+    before = bounds_of(column[order])
+    return narrowed(np.diff(before[firsts], append=before[-1]))
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct hash, in ascending order, and for every hash its number among those."""
+    order, firsts = _sorted_runs(hashes)
+    opens, numbers = np.zeros(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+    opens[firsts[1:]] = 1
+    numbers[order] = np.cumsum(opens, out=opens)
+    return order[firsts], numbers
+
+
 def _split(keys: np.ndarray, shards: int, slot_bits: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The leading bits of each key's place within its shard's range, and as many of the next as `kind` holds."""
     places = keys * np.uint64(shards)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from placeflow.llm.batches import Batches, as_uri, map_batches, owners_of, text_batches
 from placeflow.llm.frames import shuffle_partitions, texts_of
 from placeflow.llm.hash_arrays import BLOCKS, Counts, Layout, MappedTable, narrowed, write_shard
-from placeflow.llm.words import combined, scrambled, split_words
+from placeflow.llm.words import combined, split_words
 from placeflow.sources.files import Location
 
 GRAMS_PER_SHARD = 1_000_000
@@ -175,7 +175,7 @@ def _padded(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray
 
 
 def _gram_keys(ids: list[np.ndarray]) -> np.ndarray:
-    return combined(scrambled(column.astype(np.uint64)) for column in ids)
+    return combined(column.astype(np.uint64) for column in ids)
 
 
 def _grams(ids: list[np.ndarray], counts: list[np.ndarray]) -> Counts:

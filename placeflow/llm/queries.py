@@ -48,7 +48,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids. The tokenizer's folder defaults to the variable TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return token_pieces(documents, file, SEQUENCE_TOKENS, END_ID, by_word=True)
+    return token_pieces(documents, file, SEQUENCE_TOKENS, END_ID)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from placeflow.llm import language_model
+from placeflow.llm.hash_arrays import Counts
 from placeflow.llm.language_model import FALLBACK_DISCOUNTS, load_language_model, score_documents, train_language_model
 from placeflow.llm.queries import language_scores
 from tests.llm.corpus import by_id, documents, odd_rows, readable, words_of
@@ -77,6 +79,12 @@ def test_scores_equal_the_definition(spark, tmp_path, order, fan_out):
         assert list(found[doc_id].values()) == pytest.approx(expected)
 
 
+def test_counts_are_summed_by_whole_keys_even_if_these_differ_only_in_their_last_bits():
+    keys = np.array([5, 2**63, 4, 5, 4, 5], np.uint64)
+    summed = Counts(keys, [], [np.full(6, 200, np.uint8)]).summed()
+    assert (summed.keys.tolist(), summed.counts[0].tolist()) == ([4, 5, 2**63], [400, 600, 200])
+
+
 def test_a_model_of_nothing_knows_no_word(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path / "model"))
     scores = score_documents(documents(spark, [(1, "a b")]), model)
