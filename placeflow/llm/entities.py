@@ -6,12 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_HEXTET = "[0-9a-f]{1,4}"
+_IN_MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
+_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
 _NUMBER_END = r"(?![\p{L}\p{N}]|[.-]\d)"
-_SURNAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]++(?:-?\p{Lu}[\p{Ll}\p{M}]++)?"
 
 # The formats of personal data, as Java regular expressions. The first that fits a mention gives its kind.
-EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}"
+EMAIL = r"(?!\p{M})" + _IN_MAILBOX + r"++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++){1,8}"
+# Only global, private and link-local addresses, which tells them from scoped names in program code.
+IPV6 = (
+    r"(?i:(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}))"
+)
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"
 NUMBERS = {
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}",
@@ -22,9 +29,10 @@ NUMBERS = {
         r"|\(\d{2,4}\) ?\d{3,4}[ .-]\d{4}|\d{2,3}[.-]\d{3,4}[.-]\d{4}"
     ),
 }
-FORMATS = {"email": EMAIL, "iban": IBAN} | NUMBERS
-# Forms of address after which a capitalised word is a surname.
+FORMATS = {"email": EMAIL, "ipv6_address": IPV6, "iban": IBAN} | NUMBERS
+# Forms of address after which capitalised words are a name, and the particles that may stand before a surname.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+PARTICLES = "bin da de del den der di du ibn la le van von".split()
 
 
 @dataclass(frozen=True)
@@ -52,18 +60,17 @@ class Names:
 def mention_pattern(text: Column, names: Names) -> Column:
     """The pattern of all mentions in this text: the FORMATS, Korean full names, and each part of its other names.
 
-    A name is introduced by a listed given name or a title before a capitalised word. Its parts are then mentions
-    wherever they stand in the same text, also alone.
+    A name is up to four capitalised words that follow titles or begin with a listed given name, so in a headline it may
+    take in a word too many. Its parts, other than initials and particles, are then mentions wherever they stand in the
+    same text, also alone.
     """
-    given = _any_of(*names.given)
-    introduction = rf"(?:(?:{'|'.join(TITLES)})\.? |(?={given} ))((?:{given} ){{0,3}}{_SURNAME}){_WORD_END}"
-    # The cheap test for two capitalised words in a row spares nearly all positions the long alternatives.
-    introduced = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_WORD_START}{introduction}"))
-    parts = F.array_distinct(F.flatten(F.transform(introduced, lambda name: F.split(name, " "))))
+    introduced = F.array_join(F.regexp_extract_all(text, F.lit(_full_name(names))), " ")
+    parts = F.array_distinct(F.regexp_extract_all(introduced, F.lit(_NAME), 0))
     # In descending order, a double name is tried before its first half.
     own = F.transform(F.sort_array(parts, asc=False), lambda part: F.concat(F.lit("|"), part, F.lit(_WORD_END)))
     fixed = (
-        rf"{_WORD_START}(?:(?<![._%+-]){EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
+        rf"{_WORD_START}(?:(?<![._%+-])(?<!{_IN_MAILBOX}\p{{M}}){EMAIL}|{IPV6}{_NUMBER_END}"
+        rf"|(?=[\d+(])(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
         rf"|{IBAN}{_WORD_END}|(?=[가-힣]){_any_of(names.korean_family)}{_any_of(*names.korean_given)}"
     )
     return F.concat_ws("", F.lit(fixed), own, F.lit(")"))
@@ -76,5 +83,15 @@ def kind_of(mention: Column, names: Names) -> Column:
     return kind.when(mention.rlike("^[가-힣]"), "korean_name").otherwise("surname")
 
 
+def _full_name(names: Names) -> str:
+    """A pattern whose group is a name without its titles."""
+    given, particle = _any_of(*names.given), _any_of(*PARTICLES)
+    title = rf"{_any_of(*TITLES)}\.? "
+    surname = rf"(?:\p{{Lu}}\. ){{0,3}}(?:{particle} ){{0,2}}(?!{title}){_NAME}{_WORD_END}"
+    # This cheap test spares nearly all positions the long alternatives.
+    likely = rf"(?=\p{{Lu}}\p{{Ll}}++\.? (?:\p{{Lu}}|{particle} ))"
+    return rf"{likely}{_WORD_START}(?:(?:{title}){{1,3}}+|(?={given} ))((?:(?!{title}){_NAME} ){{0,3}}{surname})"
+
+
 def _any_of(*groups: str) -> str:
     return f"(?:{'|'.join(' '.join(groups).split())})"

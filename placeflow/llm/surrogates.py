@@ -23,7 +23,7 @@ from placeflow.llm.frames import texts_of
 from placeflow.operators.reuse import materialize
 from placeflow.operators.skew import spread_join
 
-# What stands in for a symbol: the first alphabet whose class holds it. All other symbols stay.
+# What stands in for a symbol: the first alphabet whose class holds it. Combining marks go; other symbols stay.
 ALPHABETS = {
     r"\p{N}": "0123456789",
     "[aeiouà-åè-ïò-öù-ü]": "aeiou",
@@ -33,6 +33,12 @@ ALPHABETS = {
     r"\p{IsGreek}": "βγδκλμνπρτφχ",
     r"\p{IsHangul}": "가나다라마바사아자차카타파하",
     r"\p{IsHan}": "山川田中木林本村石井大小",
+    r"\p{IsHiragana}": "あかさたなはまやらわ",
+    r"\p{IsKatakana}": "アカサタナハマヤラワ",
+    r"\p{IsArabic}": "بتجدرسعفكلمن",
+    r"\p{IsHebrew}": "בגדהלמנסרשת",
+    r"\p{IsDevanagari}": "कगचजतदनपबमरलस",
+    r"\p{IsThai}": "กคงจดตนบมรลส",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 # Endings that a surrogate keeps: the top-level domain, and those of surnames that show gender.
@@ -43,6 +49,7 @@ MAX_DRAWS = 64
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SPELLED = ("email", "surname")
+_HEX_NUMBER = "(?i)[1-9a-f][0-9a-f]*"
 
 
 def replace_personal_data(documents: DataFrame, key: str | None, names: Names = Names()) -> DataFrame:
@@ -101,12 +108,18 @@ def _described(mentions: DataFrame, names: Names) -> DataFrame:
     mentions = mentions.withColumn("prefix", F.when(F.col("kind") == "phone", country).otherwise(""))
     value = (
         F.when(F.col("kind") == "ip_address", F.regexp_replace("mention", r"\b0+(?=\d)", ""))
+        .when(F.col("kind") == "ipv6_address", _all_eight_groups(F.col("mention")))
         .when(F.col("kind").isin("iban", *NUMBERS), F.regexp_replace(_after_prefix(), "[^0-9A-Z]", ""))
         .otherwise(F.col("mention"))
     )
     return mentions.withColumn("value", F.lower(value))
 
 
+def _all_eight_groups(address: Column) -> Column:
+    left_out = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(r"\w+")))
+    return F.regexp_replace(F.replace(address, F.lit("::"), F.concat(F.lit(":"), left_out)), r"\b0+(?=\w)", "")
+
+
 def _after_prefix() -> Column:
     return F.substr("mention", F.length("prefix") + 1)
 
@@ -144,7 +157,7 @@ def _redrawn(text: Column) -> Column:
         alphabet = F.coalesce(*(F.when(symbol.rlike(members), others) for members, others in ALPHABETS.items()), symbol)
         return F.substring(alphabet, _draw(place, F.length(alphabet)) + 1, 1)
 
-    return F.array_join(F.transform(_symbols(text), stand_in), "")
+    return F.array_join(F.transform(_symbols(F.regexp_replace(text, r"\p{M}", "")), stand_in), "")
 
 
 def _surrogate(extra: int) -> Column:
@@ -157,6 +170,7 @@ def _surrogate(extra: int) -> Column:
     def finished(drawn: Column) -> Column:
         return (
             F.when(kind == "ip_address", _ip_address(value, any_width=extra > 0))
+            .when(kind == "ipv6_address", _ipv6_address(value, any_width=extra > 0))
             .when(kind == "card", _with_luhn_digit(F.concat(F.left(value, F.lit(1)), F.substr(drawn, F.lit(3)))))
             .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(drawn, F.lit(5))))
             .otherwise(F.concat(drawn, ending))
@@ -175,6 +189,16 @@ def _ip_address(value: Column, any_width: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
 
 
+def _ipv6_address(value: Column, any_width: bool) -> Column:
+    """The first group, which gives the type of address, stays. So do groups of 0, which a mention may leave out."""
+
+    def group(real: Column, place: Column) -> Column:
+        least = F.lit(0x1000) if any_width else F.pow(F.lit(16), F.length(real) - 1).cast("int")
+        return F.when((place == 0) | (real == "0"), real).otherwise(F.lower(F.hex(least + _draw(place, 15 * least))))
+
+    return F.array_join(F.transform(F.split(value, ":"), group), ":")
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
@@ -200,11 +224,14 @@ def _rendered(name_cycles: dict[str, str]) -> Column:
         return F.when(F.substring(mention, place + 1, 1).rlike(r"\p{Lu}"), F.upper(symbol)).otherwise(symbol)
 
     punctuated = _interleaved(F.split(_after_prefix(), "[0-9A-Z]"), _symbols(F.upper(surrogate)))
+    grouped = _interleaved(F.split(mention, _HEX_NUMBER), F.regexp_extract_all(surrogate, F.lit(_HEX_NUMBER), 0))
+    grouped = F.regexp_replace(grouped, r"\b0+(?=\w{4})", "")
     family, given = F.left(mention, F.lit(1)), F.substr(mention, F.lit(2))
     return (
         F.when(kind == "given_name", successors[mention])
         .when(kind == "korean_name", F.concat(successors[family], successors[given]))
         .when(kind.isin(*_SPELLED), F.array_join(F.transform(_symbols(surrogate), in_its_case), ""))
         .when(kind == "ip_address", surrogate)
+        .when(kind == "ipv6_address", F.when(mention.rlike("[A-F]"), F.upper(grouped)).otherwise(grouped))
         .otherwise(F.concat("prefix", punctuated))
     )

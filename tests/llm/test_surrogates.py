@@ -1,6 +1,8 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
+import unicodedata
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -71,6 +73,38 @@ def test_names_keep_gender_and_script(replaced):
     assert re.fullmatch("[А-Я][а-я]{3}ова [А-Я][а-я]{3}ов [Α-Ω][α-ω]{7}", " ".join(others[1:6:2]))
 
 
+def test_names_are_found_behind_several_titles_initials_and_particles(spark):
+    hidden = {
+        "Prof. Dr. Okafor spoke, and Okafor left": {"Okafor"},
+        "ask Mrs. Ngozi Adeyemi or just Adeyemi": {"Ngozi", "Adeyemi"},
+        "by John F. Quillfeather and Dr. K. Osei": {"John", "Quillfeather", "Osei"},
+        "with Anna van der Meulen and Herr von Arx": {"Anna", "Meulen", "Arx"},
+        "to Maria Xochitl Arrieta Dr. Nu\u0301n\u0303ez wrote": {"Maria", "Xochitl", "Arrieta", "Nu\u0301n\u0303ez"},
+        "The Old Bridge by the Rio de Oro, says plan B. Then feed::add ran at 20:15:00": set(),
+    }
+    rows = list(enumerate(hidden))
+    found = by_id(replace_personal_data(documents(spark, rows), "a test key"), rows)
+    for doc_id, text in rows:
+        pairs = zip(text.split(), found[doc_id]["text"].split(), strict=True)
+        assert all((real != word) == (real in hidden[text]) for real, word in pairs)
+
+
+def test_addresses_keep_their_script_or_their_notation(spark):
+    mail = ["さくら@example.jp", "サクラ@example.jp", "سلمى@example.eg", "נועה@example.il", "अनिल@example.in"]
+    spellings = ["2001:db8::8a2e:7", "2001:0DB8:0000:0000:0000:0000:8A2E:0007", "2001:db8:0:0:0:0:8a2e:7"]
+    rows = list(enumerate([*spellings, "2001:db8:8a2e::7", "fe80::1c2d", *mail]))
+    found = by_id(replace_personal_data(documents(spark, rows), "a test key"), rows)
+    changed = {text: found[doc_id]["text"] for doc_id, text in rows}
+    for real in mail:
+        own = changed.pop(real).partition("@")[0]
+        scripts = {unicodedata.name(letter).split()[0] for letter in own + real[0]}
+        assert len(scripts) == 1 and not own.startswith(real[:3])
+    first, second, third, other, local = map(IPv6Address, changed.values())
+    assert first == second == third != other and local.is_link_local
+    for real, text in changed.items():
+        assert IPv6Address(text) != IPv6Address(real) and re.sub(r"\w", "x", text) == re.sub(r"\w", "x", real)
+
+
 def test_check_digits_and_ranges_are_valid(replaced):
     spaced, card, other_card, _, iban = replaced[2]["text"].replace(" ", "").split("|")
     assert spaced == card and (card[0], other_card[0]) == ("4", "5")
