@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeflow.functions.values import constant
-from placeflow.llm.frames import texts_of
+from placeflow.llm.frames import task_count, texts_of
 from placeflow.operators.reuse import materialize, scratch_folder
 from placeflow.operators.skew import heavy_keys, key_hash, spread_join
 from placeflow.sources.files import Location, Versions
@@ -97,7 +97,7 @@ class HashIndex:
 
         folder = self._home.new_child("buckets-")
         arrivals = _as_entries(texts, keys).unionByName(stored).withColumn("bucket", directory.bucket_of("key"))
-        owners = max(1, len(set(directory.slots) - (set(self.directory.slots) - touched)))
+        owners = task_count(arrivals, len(set(directory.slots) - (set(self.directory.slots) - touched)))
         _merged_by_owners(arrivals, owners).write.partitionBy("bucket").parquet(folder.path)
         folders = {bucket: name for bucket, name in self._folders.items() if bucket not in touched}
         folders |= {int(name.removeprefix("bucket=")): folder.name for name in folder.names()}

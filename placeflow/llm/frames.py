@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.operators.skew import MAX_BROADCAST_KEYS
+from placeflow.operators.skew import MAX_BROADCAST_KEYS, SLICES_PER_PARTITION
 from placeflow.sources.inputs import input_path
 
 
@@ -39,3 +39,8 @@ def _filtered(documents: DataFrame, stored_ids: DataFrame, how: str) -> DataFram
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: DataFrame, units: int) -> int:
+    """A task for each unit of work, up to a few per shuffle partition. Beyond that, a task takes several in turn."""
+    return max(1, min(units, SLICES_PER_PARTITION * shuffle_partitions(rows)))

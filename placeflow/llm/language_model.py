@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, as_uri, map_batches, owners_of, text_batches
-from placeflow.llm.frames import shuffle_partitions, texts_of
+from placeflow.llm.frames import shuffle_partitions, task_count, texts_of
 from placeflow.llm.hash_arrays import BLOCKS, Counts, Layout, MappedTable, narrowed, write_shard
 from placeflow.llm.words import combined, split_words
 from placeflow.sources.files import Location
@@ -132,7 +132,7 @@ def _mapped(mounted: str, shards: int, width: int) -> MappedTable:
 
 
 def _to_owners(blocks: DataFrame, layout: Layout, shards: int, fan_out: int) -> DataFrame:
-    """Bring the blocks of each shard to a task of its own, summing and dividing them ever more finely on the way.
+    """Bring the blocks of each shard together in one task, summing and dividing them ever more finely on the way.
 
     An empty block is added, so that even a shard without rows is stored.
     """
@@ -142,7 +142,9 @@ def _to_owners(blocks: DataFrame, layout: Layout, shards: int, fan_out: int) ->
         gathered = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
         blocks = map_batches(gathered, _divide, BLOCKS, layout=layout, ranges=ranges)
     empty = blocks.sparkSession.range(0, shards, 1, 1).selectExpr("int(id) shard", "0 size", "array() planes")
-    return blocks.union(empty).repartitionById(shards, "shard")
+    tasks = task_count(blocks, shards)
+    dealt = blocks.union(empty).repartitionById(tasks, "shard")
+    return dealt if tasks == shards else dealt.sortWithinPartitions("shard")
 
 
 def _counts_of_counts(spark: SparkSession, tables: list[str], shards: int) -> list[list[int]]:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from placeflow.llm.batches import bounds_of, for_workers, owners_of
 from placeflow.llm.bin_completion import complete_bins
+from placeflow.llm.frames import task_count
 from placeflow.operators.reuse import materialize
 
 PIECES_PER_GROUP = 12_000
@@ -37,8 +38,8 @@ def pack_pieces(
         return _placed(group, capacity, max(LEAST_STEPS, steps_per_piece * len(group)))
 
     # Until its pieces are placed, `sequence_id` holds the number of a group.
-    grouped = pieces.withColumn("sequence_id", group_no).repartitionById(groups, "sequence_id").groupBy("sequence_id")
-    return grouped.applyInArrow(for_workers(place), schema)
+    dealt = pieces.withColumn("sequence_id", group_no).repartitionById(task_count(pieces, groups), "sequence_id")
+    return dealt.groupBy("sequence_id").applyInArrow(for_workers(place), schema)
 
 
 def _placed(group: pa.Table, capacity: int, steps: int) -> pa.Table:

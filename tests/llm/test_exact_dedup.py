@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from placeflow.llm.exact_dedup import Directory, HashIndex, exact_duplicates
+from placeflow.llm.frames import task_count
 from tests.llm.corpus import by_id, documents, forbid_python_on_executors, odd_rows, prose, readable
 from tests.support import values
 
@@ -24,6 +25,13 @@ def test_groups_equal_brute_force_without_python_on_the_executors(spark, monkeyp
     assert by_id(exact_duplicates(documents(spark, ROWS), bucket_capacity=16), ROWS) == brute_force(ROWS)
 
 
+def test_an_owner_can_merge_several_buckets(spark, tmp_path):
+    index, docs = HashIndex(spark, str(tmp_path), 6), documents(spark, ROWS)
+    assert by_id(index.insert(docs), ROWS) == brute_force(ROWS)
+    buckets = len(set(index.directory.slots))
+    assert task_count(docs, buckets) < len(list(tmp_path.glob("buckets-*/bucket=*/*.parquet"))) <= buckets
+
+
 def test_texts_of_one_hash_are_chained_and_told_apart(spark, tmp_path):
     index = HashIndex(spark, str(tmp_path), 4, hash_of=lambda text: F.xxhash64(F.length(text)))
     assert by_id(index.insert(documents(spark, ROWS)), ROWS) == brute_force(ROWS)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from placeflow.llm import language_model
+from placeflow.llm.frames import task_count
 from placeflow.llm.hash_arrays import Counts
 from placeflow.llm.language_model import FALLBACK_DISCOUNTS, load_language_model, score_documents, train_language_model
 from placeflow.llm.queries import language_scores
@@ -101,6 +102,15 @@ def test_a_model_in_a_store_without_a_mount_is_fetched_and_scores_the_same(spark
     assert values(score_documents(docs, model), "doc_id", "score") == mounted
 
 
+def test_tasks_that_own_several_shards_store_the_same_model(spark, tmp_path):
+    docs = documents(spark, [(number, zipf_text(number)) for number in range(20)])
+    whole = train_language_model(docs, str(tmp_path / "whole"), order=2)
+    divided = train_language_model(docs, str(tmp_path / "divided"), order=2, grams_per_shard=whole.tokens // 30)
+    assert divided.gram_shards > task_count(docs, divided.gram_shards)
+    one, other = (values(score_documents(docs, model), "doc_id", "score") for model in (whole, divided))
+    assert one == other
+
+
 def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark):
     held_out = language_scores(spark, given_tables("sf0.01")).where("held_out")
     assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]

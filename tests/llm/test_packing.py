@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from placeflow.llm import tokens
@@ -103,3 +104,10 @@ def test_sequences_are_gapless_tight_and_independent_of_partitioning(spark):
     assert len(sequences) <= 1.005 * sum(lengths) / 512 + 4
     again = pack_pieces(pieces.repartition(7), 512, pieces_per_group=1000)
     assert values(again, "doc_id", "sequence_id", "offset") == values(packed, "doc_id", "sequence_id", "offset")
+
+
+def test_groups_that_share_a_task_get_sequences_of_their_own(spark):
+    pieces = spark.range(600).selectExpr("id as doc_id", "0 as piece", "id % 50 + 1 as length")
+    sequences = pack_pieces(pieces, 64, pieces_per_group=20).groupBy("sequence_id")
+    sizes = values(sequences.agg(F.expr("sum(length) as held"), F.expr("max(offset + length) as end")), "held", "end")
+    assert all(held == end <= 64 for held, end in sizes) and sum(held for held, _ in sizes) == 12 * 1275
