@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.llm.batches import Batches, column_matrix, map_batches, matrix_column, text_batches
-from placeflow.llm.frames import broadcast_if_few, texts_of
+from placeflow.llm.frames import texts_of
 from placeflow.llm.words import Words, combined, scrambled, split_words
 from placeflow.operators.reuse import materialize
 from placeflow.operators.skew import join_keys, spread_join
@@ -112,9 +112,10 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, overlap: Ov
         .groupBy("doc_id")
         .agg(_words_covered(stretches).alias("overlap_words"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    listed = found.select(F.sum(F.size("item_ids"))).first()[0] or 0
     return (
         texts_of(documents)
-        .join(broadcast_if_few(found, MAX_BROADCAST_SEEDS), "doc_id", "left")
+        .join(F.broadcast(found) if listed <= MAX_BROADCAST_SEEDS else found, "doc_id", "left")
         .select(
             "doc_id",
             F.col("item_ids").isNotNull().alias("contaminated"),
