@@ -27,13 +27,54 @@ SEQUENCE_TOKENS, END_ID, TOKENIZER = 2048, 0, "word_bpe_49k.json"
 CAPTURED_AT = datetime(2025, 2, 17, 3, tzinfo=UTC)
 SURROGATE_KEY_SETTING = "spark.placeflow.surrogates.secret"
 
-# The result of `exact_copies`, stated for DuckDB.
+# The results of `exact_copies`, `near_copies` and `archived_pages`, stated for DuckDB.
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
     doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+NEAR_COPIES_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+), words AS (
+    SELECT doc_id, len(list) AS n_words, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM lowered)
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+    FROM words
+    QUALIFY place >= least(n_words, 5)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM sized one JOIN sized other USING (shingle)
+    GROUP BY one.doc_id, one.size, other.doc_id, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+), reachable(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reachable.doc_id, links.other_id FROM reachable JOIN links ON links.doc_id = reachable.other_id
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
+FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+GROUP BY doc_id, size
+"""
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, url, coalesce(html, '') AS payload, sha1(payload) AS digest,
+        max(page_id) OVER (PARTITION BY payload) AS response_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(32), lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+        1 + (('0x' || substr(digest, 1 + place // 8 * 10, 10))::BIGINT >> (35 - place % 8 * 5)) % 32
+    ]), '') AS payload_digest,
+    if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to,
+    ltrim(replace(replace(coalesce(url, 'about:blank'), chr(13), '%0D'), chr(10), '%0A'), ' ' || chr(9)) AS url
+FROM payloads
+"""
 
 
 def is_held_out(folds: int) -> Column:

@@ -16,6 +16,12 @@ from tests.llm.corpus import by_id, words_of
 from tests.llm.test_repeats import brute_force as plain_removal
 from tests.support import assert_same_rows, folder_from, given_tables, run_sql, values
 
+STATED_IN_SQL = {
+    queries.exact_copies: queries.EXACT_COPIES_SQL,
+    queries.near_copies: queries.NEAR_COPIES_SQL,
+    queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
+}
+
 
 @pytest.fixture(scope="module")
 def data_dir() -> str:
@@ -27,9 +33,12 @@ def rows(data_dir) -> list[tuple[int, str]]:
     return [(row["doc_id"], row["text"] or "") for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()]
 
 
-def test_exact_copies_equal_their_sql(spark, data_dir):
-    expected = run_sql(data_dir, queries.EXACT_COPIES_SQL, documents=pq.read_table(f"{data_dir}/documents.parquet"))
-    assert_same_rows(queries.exact_copies(spark, data_dir), expected)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_queries_equal_their_sql(spark, query, scale):
+    data_dir = given_tables(scale)
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in ("documents", "pages")}
+    assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATED_IN_SQL[query], **tables))
 
 
 def test_repeated_strings_remove_every_copy(spark, data_dir, rows):
