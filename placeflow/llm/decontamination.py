@@ -104,7 +104,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
 def contamination_report(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """(`doc_id`, `contaminated`, `overlap_words`, `item_ids`) for each document.
 
-    Empty texts, and all texts if the benchmark is empty, are clean: no words and no items.
+    Null and empty texts, and all texts if the benchmark is empty, are clean: no words and no items. A long text is
+    searched whole, and repeated rows share their verdict. In both tables, rows without an id and other columns are
+    ignored. Without documents there are no rows.
     """
     stretches = F.sort_array(F.collect_set(F.struct("start", "end")))
     found = materialize(

@@ -110,7 +110,11 @@ class HashIndex:
 
 
 def exact_duplicates(documents: DataFrame, bucket_capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """The result of `HashIndex.insert` on a new index in the shared scratch folder."""
+    """The result of `HashIndex.insert` on a new index in the shared scratch folder.
+
+    Texts of any length are compared whole, a null one as empty, and repeated rows share their verdict. Rows without an
+    id and other columns are ignored, and an empty table gives no rows.
+    """
     spark = documents.sparkSession
     return HashIndex(spark, scratch_folder(spark, "hash-index"), bucket_capacity).insert(documents)
 

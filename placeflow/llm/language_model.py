@@ -112,6 +112,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the model's log10 probability of the text, in which all unknown words share one place in the vocabulary.
     `base_score` is that of an add-one unigram model, for comparison.
+
+    A null or empty text is scored as its end mark, a long one whole, and a repeated row each time. Rows without an id
+    and other columns are ignored, and an empty table gives no rows.
     """
     tables = [_mounted(documents.sparkSession, f"{model.folder}/{name}") for name in model.tables]
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"

@@ -37,6 +37,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, minhash: MinHash =
     Documents are linked if the Jaccard similarity of their shingle sets is at least `percent`. A component is named
     after its smallest id, which is the one that is kept. Words are separated by ASCII white space, and A to Z count as
     lower case. A text without words has no shingles and is linked with nothing. Repeated rows share their verdict.
+    A null text has no words, and a long one is shingled whole. Rows without an id and other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")

@@ -27,7 +27,8 @@ def pack_pieces(
 
     Every row is placed, a repeated one each time. The pieces of a sequence follow each other from offset 0 without
     gaps. Equal lengths are placed in the order of their ids, so the result does not depend on how rows are
-    partitioned. `steps_per_piece` limits only how long the search tries to improve on best fit.
+    partitioned. `steps_per_piece` limits only how long the search tries to improve on best fit. Other columns pass
+    through, nulls included, and an empty table gives no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     groups = max(1, -(-pieces.count() // pieces_per_group))

@@ -100,7 +100,11 @@ class QualityModel:
 
 
 def document_statistics(documents: DataFrame) -> DataFrame:
-    """(`doc_id`, `statistics`), in the order of STATISTICS: logarithms of sizes and arcsine roots of shares."""
+    """(`doc_id`, `statistics`), in the order of STATISTICS: logarithms of sizes and arcsine roots of shares.
+
+    Each row is measured by itself, a repeated one each time and a long text whole; a null or empty text gives zeros.
+    Rows without an id and other columns are ignored, and an empty table gives no rows.
+    """
     return map_batches(texts_of(documents), _measure, "doc_id bigint, statistics array<double>")
 
 

@@ -43,7 +43,8 @@ def remove_repeats(
     A byte is removed if it lies in a string of `length` UTF-8 bytes that also starts earlier, in the order of id and
     position. Without `keep_first` the earliest copy goes as well. Copies may overlap or lie in one document, but no
     string crosses documents, so shorter and empty texts stay as they are. Cuts may fall inside a character. A repeated
-    row is the same document, not a copy of it.
+    row is the same document, not a copy of it. A null text is empty, and a long one is searched whole. Rows without an
+    id and other columns are ignored, and an empty table gives no rows.
     """
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")

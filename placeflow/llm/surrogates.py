@@ -57,6 +57,8 @@ def replace_personal_data(documents: DataFrame, key: str | None, names: Names =
 
     The same entity gets the same surrogate in all documents, and different entities different ones; if two draw the
     same, the smaller value keeps it. A text without mentions is unchanged, and a null text becomes empty.
+    A long text is rewritten whole, and a repeated row each time alike. Rows without an id and other columns are
+    ignored, and an empty table gives no rows.
 
     Without a `key`, one is derived from all the real values found. Reruns then agree, and only someone who has or can
     guess every one of those values can compute it. Give a key for small corpora, or to agree across corpora.

@@ -59,6 +59,7 @@ def page_chunks(
     Of pages with equal payloads of at least `min_revisit_bytes`, the largest id is the response and the others are
     revisits of it, without payload. A null html is empty and a null url is about:blank; line breaks in a url are
     percent-encoded. A row without an id is left out, a repeated row is written each time, other columns are ignored.
+    A payload longer than `chunk_bytes` takes several chunks, and an empty table gives none.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     pages = pages.where(F.col("page_id").isNotNull()).select("page_id", "url", payload)
