@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from placeflow.llm.batches import Batches, map_batches, text_batches
+from placeflow.llm.batches import Batches, map_batches, release_memory, text_batches
 from placeflow.llm.frames import texts_of
 
 ID_BYTES = 4
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 CACHE_BYTES = 24 << 20
 
 # The steps of a tokenizer that lower-cases, drops white space and encodes runs of letters and of other signs apart.
@@ -140,6 +140,7 @@ def _pieces(batches: Batches, kind: type[TextEncoder], definition: Broadcast, ca
     encoder, ending = None, _packed([end_id])
     for batch in text_batches(batches, BATCH_BYTES):
         encoder = encoder or kind(definition.value)
+        release_memory()
         rows = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids += ending
