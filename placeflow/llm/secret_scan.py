@@ -44,9 +44,9 @@ def find_secrets(
     """(`doc_id`, `spans`): each secret as (`kind`, `start`, `end`) in code points, the end exclusive.
 
     Spans are ordered by start, and on a tie by kind: those of PATTERNS, then "random". Spans of different patterns may
-    overlap. A token that lies within a pattern's span is not tested again. A null or empty text has no spans, a long one
-    is scanned whole, and a repeated row each time. Rows without an id and other columns are ignored, and an empty table
-    gives no rows.
+    overlap. A token that lies within a pattern's span is not tested again. A null or empty text has no spans, a long
+    one is scanned whole, and a repeated row each time. Rows without an id and other columns are ignored, and an empty
+    table gives no rows.
     """
     if min_length < 8:
         raise ValueError("the tests need tokens of at least 8 symbols")
