@@ -170,7 +170,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count_of, PATTERNS),
         F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),

@@ -39,10 +39,15 @@ _SPAN = pa.struct(
 
 
 def find_secrets(
-    documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, min_length: int = MIN_TOKEN_LENGTH
+    documents: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    min_length: int = MIN_TOKEN_LENGTH,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """(`doc_id`, `spans`): each secret as (`kind`, `start`, `end`) in code points, the end exclusive.
 
+    The span of an assignment is its value. With `whole_matches` it starts at the keyword before that value.
+
     Spans are ordered by start, and on a tie by kind: those of PATTERNS, then "random". Spans of different patterns may
     overlap. A token that lies within a pattern's span is not tested again. A null or empty text has no spans, a long
     one is scanned whole, and a repeated row each time. Rows without an id and other columns are ignored, and an empty
@@ -51,7 +56,8 @@ def find_secrets(
     if min_length < 8:
         raise ValueError("the tests need tokens of at least 8 symbols")
     schema = f"doc_id bigint, spans {_SPANS}"
-    scanned = materialize(map_batches(texts_of(documents), _scan, schema, min_length=min_length))
+    texts = texts_of(documents)
+    scanned = materialize(map_batches(texts, _scan, schema, min_length=min_length, whole_matches=whole_matches))
     cutoffs = constant(_cutoffs(scanned, false_discovery_rate), "map<string, int>")
 
     def stands(span: Column) -> Column:
@@ -80,7 +86,7 @@ def _cutoffs(scanned: DataFrame, rate: float) -> dict[str, int]:
     return cutoffs
 
 
-def _scan(batches: Batches, min_length: int) -> Batches:
+def _scan(batches: Batches, min_length: int, whole_matches: bool) -> Batches:
     patterns = PATTERNS | {RANDOM: (rf"([A-Za-z0-9+/_-]{{{min_length},}})", min_length)}
     for batch in text_batches(batches):
         found = [[] for _ in range(len(batch))]
@@ -92,7 +98,7 @@ def _scan(batches: Batches, min_length: int) -> Batches:
                 if kind == RANDOM:
                     found[row] += _tested(matches, found[row], len(text))
                 else:
-                    found[row] += [(kind, *match.span(1), None, None) for match in matches]
+                    found[row] += [(kind, *match.span(0 if whole_matches else 1), None, None) for match in matches]
         ordered = [sorted(spans, key=lambda span: span[1]) for spans in found]
         yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(ordered, pa.list_(_SPAN))})
 

@@ -18,12 +18,12 @@ WORDS = "abstract factory service manager request handler config default buffer
 
 def base_spans(text: str) -> list[str]:
     matches = [
-        *(("assign", match.span(2), 6) for match in re.finditer(ASSIGNMENT, text, re.ASCII | re.IGNORECASE)),
-        *(("access", match.span(), 20) for match in re.finditer("AKIA[A-Z0-9]+", text)),
-        *(("hex", match.span(), 24) for match in re.finditer("[0-9a-f]+", text)),
+        *(("assign", match.span(), match[2], 6) for match in re.finditer(ASSIGNMENT, text, re.ASCII | re.IGNORECASE)),
+        *(("access", match.span(), match[0], 20) for match in re.finditer("AKIA[A-Z0-9]+", text)),
+        *(("hex", match.span(), match[0], 24) for match in re.finditer("[0-9a-f]+", text)),
     ]
     matches.sort(key=lambda match: match[1][0])
-    return [f"{kind}:{start}:{end}" for kind, (start, end), least in matches if end - start >= least]
+    return [f"{kind}:{start}:{end}" for kind, (start, end), secret, least in matches if len(secret) >= least]
 
 
 def random_key(draw: random.Random, encoding: str, length: int) -> str:
@@ -49,6 +49,15 @@ def test_pattern_spans_equal_plain_regular_expressions(spark, tmp_path):
         assert list(found[doc_id].values()) == [doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), spans]
 
 
+def test_the_query_spans_a_whole_assignment_and_the_operator_by_default_its_value(spark, tmp_path):
+    rows = [(1, f'é Token = "{"ab" * 12}"'), (2, "password=abcde"), (3, "passwd:abcdef")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_spans(spark, str(tmp_path)), rows)
+    assert [found[doc_id]["spans"] for doc_id, _ in rows] == ["assign:2:35,hex:11:35", "", "assign:0:13"]
+    assert found[1]["base_sha256"] == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert by_id(find_secrets(documents(spark, rows)), rows)[3]["spans"] == [{"kind": "assign", "start": 7, "end": 13}]
+
+
 def test_random_keys_are_reported_and_identifiers_are_not(spark):
     draw = random.Random(0)
     encodings = ["upper_hex", "base32", "base36", "base62", "base64", "base64url"]
