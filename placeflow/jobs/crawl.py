@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.operators.reuse import materialize
-from placeflow.plans.search import parse_responses, restaurant_list, search_hits, search_seeds
+from placeflow.plans.search import PAGE_SIZE, parse_responses, restaurant_list, search_hits, search_seeds
 from placeflow.sources.tables import PAGE_FETCHES, SEARCH_CALLS
 from placeflow.sources.warehouse import Table, Warehouse
 from placeflow.sources.web import Calls
@@ -21,21 +21,32 @@ def crawl_day(
     """Store and return the day's search responses and place pages, in the form that `collect_days` takes.
 
     A search goes on to its next page only while it has more results. Each page number is stored as soon as it is done,
-    and a restart makes no stored call again.
+    and a restart makes no stored call again. The next calls follow from the answers just stored, so the few searches
+    that run to many pages do not have the whole plan and all earlier answers read again for each.
     """
     responses, fetches = warehouse.table(SEARCH_CALLS), warehouse.table(PAGE_FETCHES)
     seeds = search_seeds(districts, words).groupBy("query", "page_size").agg(F.min("call_no").alias("search_no"))
     seeds = materialize(seeds.withColumn("crawl_date", F.lit(day)))
+    earlier = _of_day(responses, day)
+    last_stored = earlier.agg(F.max("page")).first()[0] or 0
+
+    def planned(page: int) -> DataFrame:
+        return seeds.withColumns({"page": F.lit(page), "request_id": (F.col("search_no") - 1) * pages + page})
+
+    due = planned(1)
     for page in range(1, pages + 1):
-        stored = _of_day(responses, day)
-        done = stored.where(F.col("page") == page)
-        due = seeds.withColumns({"page": F.lit(page), "request_id": (F.col("search_no") - 1) * pages + page})
-        if page > 1:
-            before = parse_responses(stored.where(F.col("page") == page - 1))
-            due = due.join(before.where("array_size(documents) > 0 and not is_end"), "query", "semi")
-        made = responses.append(calls.searches(due.join(done, "query", "anti"), page))
+        before, resumed = responses.snapshot(), page <= last_stored
+        if resumed:
+            due = due.join(earlier.where(F.col("page") == page), "query", "anti")
+        made = responses.append(calls.searches(due, page))
         log.info("made %d calls for page %d", made, page)
-        if not made and done.isEmpty():
+        if resumed:
+            # The stopped run may have had another plan, so its searches go on only if they are still planned.
+            following = _next_calls(_of_day(responses, day).where(F.col("page") == page))
+            due = planned(page + 1).join(following, "query", "semi")
+        elif made:
+            due = _next_calls(responses.added_after(before))
+        else:
             break
 
     found = restaurant_list(search_hits(_of_day(responses, day))).join(_of_day(fetches, day), "id", "anti")
@@ -51,5 +62,13 @@ def call_log(responses: DataFrame, fetches: DataFrame) -> DataFrame:
     return searches.union(fetches.selectExpr("'place'", "string(id)", "1", *outcome, "octet_length(html)"))
 
 
+def _next_calls(responses: DataFrame) -> DataFrame:
+    """The call for the next page of each response that lists places and is not the last of its search."""
+    # A filter would be pushed below the parsing, and parse each body again for every field that it tests.
+    next_page = F.explode(F.when(F.expr("array_size(documents) > 0 and not is_end"), F.array(F.col("page") + 1)))
+    following = parse_responses(responses).select("crawl_date", "query", "request_id", next_page.alias("page"))
+    return following.withColumns({"request_id": F.col("request_id") + 1, "page_size": F.lit(PAGE_SIZE)})
+
+
 def _of_day(table: Table, day: date) -> DataFrame:
     return table.read(since=day).where(F.col("crawl_date") == day)

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from placeflow.operators.skew import for_writing
 from placeflow.sources.files import OwnLocation
 
 MAX_DAYS = 100_000
@@ -42,6 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a folder for each value of the column, so that a filter on it opens no other files."""
+    path = scratch_folder(rows.sparkSession, "step")
+    for_writing(rows, column).write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def keep_only(build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `build` returns, and then remove the scratch folders that it has made on the way."""
     made, scope = [], copy_context()

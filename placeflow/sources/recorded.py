@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.operators.dedupe import first_per_key
-from placeflow.operators.reuse import materialize
+from placeflow.operators.reuse import materialize_by
 from placeflow.sources.web import Pace
 
 TIMED_OUT = "timed out"
+_CALL = ["kind", "request", "page"]
 
 
 class RecordedCalls:
@@ -15,21 +16,20 @@ class RecordedCalls:
 
     An attempt succeeds if its last recording came without an error and within the time limit. One that was never
     recorded has timed out. A call ends with its first success, or else with the error of its last attempt.
+
+    First pages, which are most of a recording, are settled when they are asked for. The later ones are settled together
+    and stored by page, so that each page of a crawl reads only its own answers.
     """
 
     def __init__(self, answers: DataFrame, pace: Pace, fetched_at: Column):
-        self.pace, self.fetched_at = pace, fetched_at
-        call = ["kind", "request", "page"]
-        made = answers.where(F.col("attempt").between(1, pace.attempts))
-        standing = first_per_key(made, [*call, "attempt"], [F.desc("answer_id")])
-        in_time = standing.where(F.col("delay_ms") <= 1000 * pace.time_limit)
-        decisive = in_time.where(F.col("error").isNull() | (F.col("attempt") == pace.attempts))
-        self._outcomes = materialize(first_per_key(decisive, call, ["attempt"]).sortWithinPartitions("kind", "page"))
+        self.pace, self.fetched_at, self._answers = pace, fetched_at, answers
+        self._later = materialize_by(self._outcomes(answers.where("page > 1"), _CALL), "page")
 
     @property
     def last_page(self) -> int:
         """The highest page for which any call has an answer."""
-        return self._outcomes.agg(F.max("page")).first()[0] or 0
+        last = self._later.agg(F.max("page")).first()[0]
+        return last or self._outcomes(self._answers, _CALL).agg(F.max("page")).first()[0] or 0
 
     def searches(self, due: DataFrame, page: int) -> DataFrame:
         return self._answered(due, "search", F.col("query"), page).drop("chart_png")
@@ -37,8 +37,20 @@ class RecordedCalls:
     def places(self, due: DataFrame) -> DataFrame:
         return self._answered(due, "place", F.col("id").cast("string"), 1).withColumnRenamed("body", "html")
 
+    def _outcomes(self, answers: DataFrame, call: list[str]) -> DataFrame:
+        """The answer that ends each call, unless that one timed out. The columns in `call` tell the calls apart."""
+        made = answers.where(F.col("attempt").between(1, self.pace.attempts))
+        standing = first_per_key(made, [*call, "attempt"], [F.desc("answer_id")])
+        in_time = standing.where(F.col("delay_ms") <= 1000 * self.pace.time_limit)
+        decisive = in_time.where(F.col("error").isNull() | (F.col("attempt") == self.pace.attempts))
+        return first_per_key(decisive, call, ["attempt"])
+
     def _answered(self, due: DataFrame, kind: str, request: Column, page: int) -> DataFrame:
-        recorded = self._outcomes.where((F.col("kind") == kind) & (F.col("page") == page)).drop("kind", "page")
+        asked = (F.col("kind") == kind) & (F.col("page") == page)
+        # Settled by request alone, first pages are already divided and sorted as the join needs them.
+        recorded = self._later.where(asked) if page > 1 else self._outcomes(self._answers.where(asked), ["request"])
+        # Bodies are far larger than their files suggest, so they are never broadcast.
+        recorded = recorded.drop("kind", "page").hint("merge")
         error = F.when(F.col("attempt").isNull(), TIMED_OUT).otherwise(F.col("error"))
         return due.join(recorded, request == F.col("request"), "left").select(
             *due.columns,

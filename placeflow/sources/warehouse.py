@@ -102,6 +102,10 @@ class Table:
         """The stored rows; with `since`, only the files of that day and later ones are opened."""
         return self._resolved(_since(self.snapshot().folders, since))
 
+    def added_after(self, earlier: Snapshot) -> DataFrame:
+        """The rows appended since that version, if nothing else has changed. No older file is listed or opened."""
+        return self._resolved(sorted(set(self.snapshot().folders) - set(earlier.folders)))
+
     def replace(
         self, rows: DataFrame, *, since: date | None = None, unless_empty: bool = False, marks: Marks | None = None
     ) -> int:
